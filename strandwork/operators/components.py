@@ -35,12 +35,13 @@ def connected_components(edges: DataFrame, near: Sequence[str] = (), level: int
     both_ways = stored.rows.selectExpr(*near, "stack(2, a, b, b, a) AS (a, b)")
     local = _solve_locally(both_ways.repartitionByRange(2 * tasks, *near, "a", "b"), level)
     # A vertex has at most one row per task here, however many edges it has.
-    chosen = F.min_by("component", F.xxhash64("component", F.lit(level)))
-    named = materialize(local.withColumn("chosen", chosen.over(Window.partitionBy("vertex"))))
+    by_rank = Window.partitionBy("vertex").orderBy(F.xxhash64("component", F.lit(level)))
+    choice = {"chosen": F.first("component").over(by_rank), "place": F.row_number().over(by_rank)}
+    named = materialize(local.withColumns(choice))
     ties = named.where("component != chosen").selectExpr("component AS a", "chosen AS b").distinct()
     merged = connected_components(ties, level=level + 1).toDF("chosen", "merged")
     return (
-        named.where("component = chosen")
+        named.where("place = 1")
         .join(lookup(merged), "chosen", "left")
         .select("vertex", F.coalesce("merged", "chosen").alias("component"))
     )

@@ -62,6 +62,7 @@ class Study:
         cls,
         spark: SparkSession,
         *,
+        tables: str | None = None,
         manifest: str | None = None,
         samples: Locations | None = None,
         beds: Locations | None = None,
@@ -76,6 +77,7 @@ class Study:
         ``samples`` narrows the manifest. Without ``beds``, the BED files are those that the
         remaining samples own; any that do not exist are logged and kept in ``missing_bed_files``.
         ``reference_rows`` is a table written by ``load_reference_rows``, in place of ``reference``.
+        Whatever is not given comes from the folder of ``tables``, if there is one.
         """
 
         def lines_at(locations: Locations) -> DataFrame:
@@ -88,13 +90,15 @@ class Study:
             "read_lines": reads,
             "screen_lines": screens,
         }
-        study = cls({name: partial(lines_at, where) for name, where in located.items() if where})
+        study = cls({}) if tables is None else cls.of(spark, tables)
+        study._loaders |= {name: partial(lines_at, at) for name, at in located.items() if at}
         if reference_rows is not None:
             study.genome = Genome(spark.read.parquet(Storage(spark).literal(reference_rows)))
         if manifest is not None:
-            study._tables["sample_manifest"] = only_samples(read_manifest(spark, manifest), samples)
-            if not beds:
-                study._loaders["bed_lines"] = partial(study._read_owned_files, spark)
+            study._tables["sample_manifest"] = read_manifest(spark, manifest)
+            study._loaders.setdefault("bed_lines", partial(study._read_owned_files, spark))
+        if samples:
+            study._tables["sample_manifest"] = only_samples(study.table("sample_manifest"), samples)
         return study
 
     def has(self, name: str) -> bool:
