@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from strandwork.functions.arithmetic import ColumnOrName, column
 from strandwork.functions.dna import BASES
+from strandwork.plans.batches import joined_bytes
 from strandwork.session import ship_with_tasks
 
 MAX_K = 31
@@ -29,6 +30,8 @@ _OTHER_LETTER = len(BASES)
 _DIGIT_OF_BYTE = np.full(256, _OTHER_LETTER, np.uint8)
 _DIGIT_OF_BYTE[list((BASES + BASES.lower()).encode())] = [0, 1, 2, 3] * 2
 _TRIPLETS = " ".join(map("".join, product(BASES, repeat=3)))
+# So many codes are worked out at a time, which keeps the intermediate arrays in the CPU's cache.
+_CODES_PER_SLICE = 16_384
 
 
 def kmer_codes(bases: ColumnOrName, k: int, strand: Strand = "canonical") -> Column:
@@ -36,17 +39,38 @@ def kmer_codes(bases: ColumnOrName, k: int, strand: Strand = "canonical") -> Col
 
     A k-mer with any other character is ``UNCLEAN``. A text shorter than ``k`` gives no entries.
     """
-    if not 1 <= k <= MAX_K:
-        raise ValueError(f"k must lie between 1 and {MAX_K}, got {k}")
+    require_packable(k)
     ship_with_tasks()
 
     @F.arrow_udf(ArrayType(LongType()))
     def pack_kmers(texts: pa.Array) -> pa.Array:
-        return _pack(texts, k, strand)
+        return code_lists(texts, k, strand)
 
     return pack_kmers(bases)
 
 
+def code_lists(texts: pa.Array, k: int, strand: Strand) -> pa.ListArray:
+    """For use inside a task: ``kmer_codes`` of a batch of texts."""
+    lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+    counts = np.maximum(lengths - k + 1, 0)
+    within_and_across = np.column_stack([counts, lengths + 1 - counts]).ravel()
+    is_within = np.repeat(np.tile([True, False], len(texts)), within_and_across)
+    bounds = np.cumulative_sum(counts, dtype=np.int32, include_initial=True)
+    return pa.ListArray.from_arrays(bounds, _codes_of_joined(texts, k, strand)[is_within[:-1]])
+
+
+def clean_codes(texts: pa.Array, k: int, strand: Strand) -> np.ndarray:
+    """For use inside a task: the codes of all clean k-mers in a batch of texts."""
+    codes = _codes_of_joined(texts, k, strand)
+    return codes[codes != UNCLEAN]
+
+
+def require_packable(k: int) -> None:
+    """Fail unless k-mers of this length fit a code."""
+    if not 1 <= k <= MAX_K:
+        raise ValueError(f"k must lie between 1 and {MAX_K}, got {k}")
+
+
 def kmer_text(code: ColumnOrName, k: int) -> Column:
     """The k-mer that a code stands for, looked up three bases at a time."""
     triplets = F.split(F.lit(_TRIPLETS), " ")
@@ -61,29 +85,30 @@ def mirror_code(code: ColumnOrName, k: int) -> Column:
     return F.conv(F.reverse(F.lpad(F.conv(complement, 10, 4), k, "0")), 4, 10).cast("long")
 
 
-def _pack(texts: pa.Array, k: int, strand: Strand) -> pa.Array:
-    texts = texts.fill_null("")
-    lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-    counts = np.maximum(lengths - k + 1, 0)
-    bounds = np.concatenate([[0], np.cumsum(counts)])
-    starts = np.repeat(np.cumsum(lengths) - lengths - bounds[:-1], counts) + np.arange(bounds[-1])
+def _codes_of_joined(texts: pa.Array, k: int, strand: Strand) -> np.ndarray:
+    """The code that starts at each character, once the texts are joined by spaces."""
+    encoded = joined_bytes(texts.fill_null(""), b" ")
+    if encoded.max(initial=0) >= 0x80:
+        # A character of several bytes is represented by its first.
+        encoded = encoded[encoded & 0xC0 != 0x80]
+    codes = np.full(len(encoded), UNCLEAN)
+    for start in range(0, len(encoded) - k + 1, _CODES_PER_SLICE):
+        digits = _DIGIT_OF_BYTE.take(encoded[start : start + _CODES_PER_SLICE + k - 1])
+        codes[start : start + len(digits) - k + 1] = _codes_of_digits(digits, k, strand)
+    return codes
 
-    digits = _DIGIT_OF_BYTE[_leading_bytes(texts)]
+
+def _codes_of_digits(digits: np.ndarray, k: int, strand: Strand) -> np.ndarray:
     codes = _rolling_codes(digits & 3, k)
     if strand != "forward":
         mirrored = _rolling_codes(~digits[::-1] & 3, k)[::-1]
         smaller = np.minimum(codes, mirrored)
-        codes = smaller if strand == "canonical" else 2 * smaller + (mirrored < codes)
-    others_before = np.cumulative_sum(digits == _OTHER_LETTER, dtype=np.int32, include_initial=True)
-    codes[others_before[k:] != others_before[:-k]] = UNCLEAN
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), codes[starts])
-
-
-def _leading_bytes(texts: pa.Array) -> np.ndarray:
-    """The first UTF-8 byte of every character of all texts, end to end."""
-    whole = pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string()))
-    encoded = np.frombuffer(pc.binary_join(whole, "")[0].as_buffer(), np.uint8)
-    return encoded if encoded.max(initial=0) < 0x80 else encoded[encoded & 0xC0 != 0x80]
+        codes = smaller if strand == "canonical" else 2 * smaller + (smaller != codes)
+    is_unclean, width = digits == _OTHER_LETTER, 1
+    while step := min(width, k - width):
+        is_unclean, width = is_unclean[:-step] | is_unclean[step:], width + step
+    codes[is_unclean] = UNCLEAN
+    return codes
 
 
 def _rolling_codes(digits: np.ndarray, k: int) -> np.ndarray:

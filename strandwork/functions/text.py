@@ -17,8 +17,9 @@ def chunks(text: ColumnOrName, step: int, overlap: int = 0) -> Column:
     characters lies in exactly one of them. A short or empty text is its own only piece.
     """
     pattern = rf"(?s)(?=(.{{{overlap + 1},{step + overlap}}})).{{1,{step}}}"
-    pieces = F.regexp_extract_all(text, F.lit(pattern), 1)
-    return F.when(F.length(text) > step + overlap, pieces).otherwise(F.array(text))
+    pieces = F.regexp_extract_all(text, F.lit(pattern if overlap else rf"(?s)(.{{1,{step}}})"), 1)
+    is_long = (F.octet_length(text) > step + overlap) & (F.length(text) > step + overlap)
+    return F.when(is_long, pieces).otherwise(F.array(text))
 
 
 def is_ascii(text: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strandwork.functions.dna import fasta_entry, has_clean_kmer
 from strandwork.operators import kmer_graph
 from strandwork.operators.components import connected_components
-from strandwork.operators.kmers import explode_codes
+from strandwork.operators.read_links import shared_kmer_links
 from strandwork.plans.joins import join_side, lookup
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.text import write_files
@@ -16,28 +16,16 @@ from strandwork.study import Study, StudySource
 def cluster_reads_by_kmers(spark: SparkSession, study: StudySource, *, k: int = 31) -> DataFrame:
     """Split each sample's reads into groups connected by shared canonical k-mers.
 
-    A read is linked only to the first read that has the same k-mer, which connects the same groups
-    as linking all pairs would. A cluster is named by its first ``line_id``.
+    A cluster is named by its first ``line_id``.
     """
-    reads = Study.of(spark, study).reads().where(has_clean_kmer("bases", k))
-    codes = explode_codes(reads.select("sample_key", "line_id", "bases"), k)
-    first_holders = (
-        codes.groupBy("code", "sample_key")
-        .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
-        .where("first_id != last_id")
-        .drop("last_id")
-    )
-    links = (
-        codes.join(lookup(first_holders), ["code", "sample_key"])
-        .where("line_id != first_id")
-        .selectExpr("sample_key", "first_id AS a", "line_id AS b")
-        .distinct()
-    )
-    members = connected_components(links, near=["sample_key"]).toDF("line_id", "component")
+    reads = Study.of(spark, study).reads()
+    members = connected_components(shared_kmer_links(reads, k)).toDF("line_id", "component")
     clusters = members.groupBy("component").agg(
         F.min("line_id").alias("first_id"), F.count("*").alias("size")
     )
-    return reads.join(members.join(lookup(clusters), "component"), "line_id", "left").select(
+    clustered = members.join(lookup(clusters), "component")
+    candidates = reads.where(has_clean_kmer("bases", k))
+    return candidates.join(clustered, "line_id", "left").select(
         "line_id",
         "sample_uuid",
         F.coalesce("first_id", "line_id").alias("cluster_id"),

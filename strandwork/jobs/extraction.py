@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import fasta_entry, reverse_complement
@@ -14,7 +14,7 @@ from strandwork.operators.samples import file_owners, only_samples
 from strandwork.plans.ordering import with_row_number
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.quarantine import write_quarantine
-from strandwork.sinks.text import write_files, write_partitioned
+from strandwork.sinks.text import write_files, write_numbered
 from strandwork.sources.storage import Storage
 from strandwork.study import Study, StudySource
 
@@ -120,22 +120,33 @@ def _extract(study: Study, manifest: DataFrame, output: str | None, strict: bool
     storage = Storage(manifest.sparkSession)
     if output is not None:
         storage.refuse_existing(output)
-    owners = file_owners(manifest)
-    owned_lines = study.table("bed_lines").join(owners, "file_path", "left_semi")
+    in_path_order = Window.partitionBy("sample_uuid").orderBy("file_path")
+    owners = file_owners(manifest.repartition("sample_uuid"))
+    owners = owners.withColumn("file_no", F.row_number().over(in_path_order))
+    lines = study.table("bed_lines")
+    owned_lines = lines.join(owners, "file_path", "left_semi")
     if strict:
         bed.require_shape(owned_lines, "region")
 
     # Regions are numbered before they get their bases, so that only narrow rows are shuffled.
     index = SequenceIndex(study.genome)
-    regions = index.on_genome(bed.regions(owned_lines)).join(owners, "file_path")
-    numbered = with_row_number(regions, ["sample_uuid"], ["file_path", "line_id"], "output_line")
-    sequences = index.extract(numbered.select("sample_uuid", "output_line", *bed.REGION_COLUMNS))
-    sequences = sequences.withColumn("bases", F.lower("bases"))
+    regions = bed.shaped(lines.join(owners, "file_path"), "region")
+    numbered = with_row_number(
+        index.on_genome(regions), ["sample_uuid"], ["file_no", "line_id"], "output_line"
+    ).select("sample_uuid", "output_line", *bed.REGION_COLUMNS)
+    if output is not None:
+        numbered = materialize(numbered)
+    sequences = index.extract(numbered).withColumn("bases", F.lower("bases"))
 
     if output is not None:
-        sequences = materialize(sequences)
-        by_uuid = sequences.withColumnRenamed("sample_uuid", "uuid")
-        write_partitioned(by_uuid, output, by="uuid", order=["output_line"], line=F.col("bases"))
+        write_numbered(
+            sequences.withColumnRenamed("sample_uuid", "uuid"),
+            output,
+            by="uuid",
+            number="output_line",
+            line=F.col("bases"),
+            sizes=numbered.groupBy("sample_uuid").count(),
+        )
         write_quarantine(output, "region", owned_lines)
         report = "".join(f"{path}\n" for path in study.missing_bed_files)
         storage.publish_text(f"{output}/{MISSING_FILES_REPORT}", report)

@@ -58,12 +58,11 @@ def shared_fragments_between_samples(spark: SparkSession, study: StudySource) ->
     """
     study = Study.of(spark, study)
     fragments = study.sample_fragments()
-    molecules = fragments.select(sample_key().alias("sample_key"), *MOLECULE_COLUMNS).distinct()
-    pairs = compare_samples(
-        molecules.withColumn("weight", F.lit(1)),
-        ["start_pos", "end_pos", "chrom", "strand"],
-        sample_keys(study.labels()),
+    molecules = fragments.groupBy("start_pos", "end_pos", "chrom", "strand").agg(
+        F.collect_set(sample_key()).alias("holders")
     )
+    once_each = F.array_repeat(F.lit(1), F.size("holders"))
+    pairs = compare_samples(molecules.withColumn("counts", once_each), sample_keys(study.labels()))
     containment = F.col("shared_count") / F.least("count_a", "count_b")
     return pairs.where("shared_count > 0").select(
         "sample_a", "sample_b", "shared_count", containment.alias("containment")

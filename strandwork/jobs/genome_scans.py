@@ -16,9 +16,10 @@ from strandwork.functions.text import concat_in_order, tab_separated
 from strandwork.operators.bed import REGION_COLUMNS
 from strandwork.operators.genome import cut_into_pieces, window_composition
 from strandwork.operators.intervals import disjoint_pieces, merge_intervals
-from strandwork.operators.kmers import count_codes, explode_codes
+from strandwork.operators.kmer_counts import count_codes
+from strandwork.operators.kmer_lookup import look_up
+from strandwork.operators.kmers import explode_codes
 from strandwork.operators.overlaps import IntervalIndex
-from strandwork.plans.joins import lookup
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.text import write_files
@@ -44,7 +45,7 @@ def reference_masked_runs(
 
     ``output`` gets them as the sorted file ``masked_runs.bed``.
     """
-    pieces = cut_into_pieces(Study.of(spark, study).genome.rows)
+    pieces = cut_into_pieces(Study.of(spark, study).genome.stretches)
     stretches = F.regexp_extract_all("bases", F.lit("[Nn]+|[a-mo-z]+|[^Na-z]+"), 0)
     run = F.col("run")
     run_start = F.col("start_pos") + F.length(F.array_join(F.slice("runs", 1, "run_no"), ""))
@@ -156,10 +157,10 @@ def reference_kmer_uniqueness(
 ) -> DataFrame:
     """Compute a mappability track: how many k-mers of each window occur only once in the genome."""
     tiles = materialize(Study.of(spark, study).genome.kmer_tiles(k, window_size))
-    repeated = count_codes(tiles, k).where("kmer_count > 1").toDF("code", "copies")
+    repeated = store(count_codes(tiles, k, above=1).toDF("code", "value"))
     return (
-        explode_codes(tiles, k)
-        .join(lookup(repeated), "code", "left")
+        look_up(tiles, repeated, k)
+        .withColumnRenamed("value", "copies")
         .groupBy("chrom", F.col("tile_start").alias("window_start"))
         .agg(
             F.count("*").alias("kmer_count"),

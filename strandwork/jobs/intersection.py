@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strandwork.functions.intervals import overlap_bases, overlap_end, overlap_start
 from strandwork.functions.paths import file_name
 from strandwork.operators import bed
+from strandwork.operators.intervals import merge_within_blocks
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.samples import file_owners
 from strandwork.plans.joins import lookup, with_group_totals
@@ -90,12 +91,12 @@ def intersect_paired_samples(spark: SparkSession, study: StudySource) -> DataFra
     donors = study.labels().select("sample_uuid", "subject_code").dropna()
     paired = with_group_totals(donors, ["subject_code"], samples=F.count("*")).where("samples > 1")
     owners = lookup(file_owners(study.table("sample_manifest")).join(paired, "sample_uuid"))
-    lines = study.table("bed_lines").join(owners, "file_path", "left_semi")
-    records = bed.records(lines).join(owners, "file_path")
+    records = bed.shaped(study.table("bed_lines").join(owners, "file_path"), "record")
 
-    others = records.select(
-        "subject_code", F.col("sample_uuid").alias("other_sample"), *bed.REGION_COLUMNS
-    )
+    # Merged first, so that a record meets a pile-up in the other sample as a single interval.
+    others = merge_within_blocks(
+        records.where("start_pos <= end_pos"), ["subject_code", "sample_uuid", "chrom"], True
+    ).select("subject_code", F.col("sample_uuid").alias("other_sample"), *bed.REGION_COLUMNS)
     return (
         IntervalIndex(others, on=["subject_code", "chrom"], outline=True)
         .pairs(records)

@@ -13,15 +13,13 @@ from strandwork.functions.dna import SHORT_READ_LENGTH
 from strandwork.functions.paths import FASTA_SUFFIX, with_suffix
 from strandwork.operators import bed
 from strandwork.operators.extraction import SequenceIndex
-from strandwork.operators.kmers import count_kmers
+from strandwork.operators.kmer_counts import count_kmers
 from strandwork.operators.overlaps import IntervalIndex
-from strandwork.operators.reads import read_samples, sequence_reads
 from strandwork.operators.samples import sample_key, sample_list, with_sample_uuid
 from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.text import distinct_names, safe_name, write_files, write_folders
 from strandwork.sources.storage import Storage, concurrently
-from strandwork.sources.text import read_lines
 from strandwork.study import TARGETS, Study, StudySource
 
 # What stands between a k-mer and its count in the text output.
@@ -42,9 +40,10 @@ def count_kmers_in_files(
     A sample without a file fails the job. Any ``short_reads_only`` but 0 turns that filter on.
     """
     paths = [f"{input_folder}/{sample}{FASTA_SUFFIX}" for sample in sample_list(samples)]
-    study = Study.from_frames(read_lines=read_lines(spark, paths))
-    counts = count_sample_kmers(spark, study, k=k, above=above, short_reads_only=short_reads_only)
-    return write_kmer_counts(counts, output, sample_list(samples))
+    study = Study.from_files(spark, reads=paths)
+    return count_sample_kmers(
+        spark, study, output, k=k, above=above, short_reads_only=short_reads_only
+    )
 
 
 def count_sample_kmers(
@@ -60,11 +59,11 @@ def count_sample_kmers(
 
     ``output`` gets a folder per sample with the lines ``KMER, COUNT``, sorted by k-mer.
     """
-    lines = Study.of(spark, study).table("read_lines")
-    reads = sequence_reads(lines, SHORT_READ_LENGTH if short_reads_only else None)
-    counts = with_sample_uuid(count_kmers(reads, k, ["sample_key"], above), read_samples(lines))
+    study = Study.of(spark, study)
+    reads = study.reads(SHORT_READ_LENGTH if short_reads_only else None)
+    counts = with_sample_uuid(count_kmers(reads, k, "sample_key", above), study.read_samples())
     if output is not None:
-        samples = distinct_names(read_samples(lines), "sample_uuid")
+        samples = distinct_names(study.read_samples(), "sample_uuid")
         counts = write_kmer_counts(counts, output, samples)
     return counts
 
@@ -95,13 +94,16 @@ def on_target_fragment_kmers(
     ``output`` gets each stage's result per sample, below ``records``, ``sequences`` and ``kmers``.
     """
     study = Study.of(spark, study)
-    keep = (lambda rows: rows) if output is None else materialize
     records = study.owned(bed.records(study.table("bed_lines")))
     panel = IntervalIndex.outline_of(bed.records(study.track_lines(targets)))
-    on_target = keep(panel.hits(records.select("sample_uuid", *bed.RECORD_COLUMNS)).distinct())
-    sequences = SequenceIndex(study.genome).extract(on_target.repartition(full_width(on_target)))
-    sequences = keep(sequences.withColumns({"bases": F.upper("bases"), "sample_key": sample_key()}))
-    counts = with_sample_uuid(count_kmers(sequences, k, ["sample_key"], above), study.labels())
+    on_target = panel.hits(records.select("sample_uuid", *bed.RECORD_COLUMNS)).distinct()
+    if output is not None:
+        on_target = materialize(on_target)
+    index = SequenceIndex(study.genome)
+    sequences = index.extract(on_target.repartition(full_width(on_target)))
+    sequences = materialize(sequences.withColumn("bases", F.upper("bases")))
+    counts = count_kmers(sequences.withColumn("sample_key", sample_key()), k, "sample_key", above)
+    counts = with_sample_uuid(counts, study.labels())
 
     if output is not None:
         for rows, folder, suffix, line in (

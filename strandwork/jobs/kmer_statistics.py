@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from strandwork.functions.arithmetic import chi_square_terms
 from strandwork.functions.dna import has_clean_kmer
 from strandwork.functions.kmer_codes import kmer_text
-from strandwork.operators.kmers import count_codes, explode_codes, kmer_profiles
-from strandwork.operators.samples import sample_keys, with_sample_uuid
+from strandwork.operators.kmer_counts import code_holders, count_codes
+from strandwork.operators.kmers import explode_codes, kmer_profiles
+from strandwork.operators.samples import sample_key, sample_keys, with_sample_uuid
 from strandwork.operators.similarity import compare_samples
 from strandwork.plans.joins import join_side, lookup
+from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.tables import write_table
 from strandwork.study import Study, StudySource
@@ -32,16 +34,11 @@ def canonical_kmer_counts(
 
     ``output`` gets the counts as a table sorted by k-mer.
     """
-    counts = (
-        count_codes(Study.of(spark, study).reads(), k, ["sample_key"])
-        .groupBy("code")
-        .agg(
-            F.sum("kmer_count").alias("kmer_count"),
-            F.count("*").alias("sample_count"),
-            F.max("kmer_count").alias("max_sample_count"),
-        )
-        .where(F.col("kmer_count") > above)
-        .select(kmer_text("code", k).alias("kmer"), "kmer_count", "sample_count", "max_sample_count")
+    counts = code_holders(Study.of(spark, study).reads(), k, "sample_key", above=above).select(
+        kmer_text("code", k).alias("kmer"),
+        "kmer_count",
+        F.size("holders").cast("long").alias("sample_count"),
+        F.array_max("counts").alias("max_sample_count"),
     )
     return counts if output is None else write_table(materialize(counts).orderBy("kmer"), output)
 
@@ -54,7 +51,7 @@ def kmer_spectrum(spark: SparkSession, study: StudySource, *, k: int = 21) -> Da
     study = Study.of(spark, study)
     at_least = Window.partitionBy("sample_key").orderBy(F.desc("multiplicity"))
     spectrum = (
-        count_codes(study.reads(), k, ["sample_key"])
+        count_codes(study.reads(), k, "sample_key")
         .groupBy("sample_key", F.col("kmer_count").alias("multiplicity"))
         .agg(F.count("*").alias("distinct_kmers"))
         .withColumn("kmers_above", F.sum("distinct_kmers").over(at_least) - F.col("distinct_kmers"))
@@ -73,7 +70,7 @@ def top_kmers_per_sample(
     reads = study.reads()
     by_count = Window.partitionBy("sample_key").orderBy(F.desc("kmer_count"), "code")
     winners = (
-        count_codes(reads, k, ["sample_key"], "forward")
+        count_codes(reads, k, "sample_key", "forward", top=top)
         .withColumn("kmer_rank", F.row_number().over(by_count))
         .where(F.col("kmer_rank") <= top)
     )
@@ -96,7 +93,8 @@ def kmer_profile_vectors(
     ``output`` gets it as a table.
     """
     study = Study.of(spark, study)
-    profiles = kmer_profiles(study.reads(), k, ["sample_key"])
+    counts = count_codes(study.reads(), k, "sample_key", "forward")
+    profiles = kmer_profiles(counts, k, ["sample_key"])
     matrix = (
         with_sample_uuid(profiles, study.read_samples())
         .join(study.labels(), "sample_uuid", "left")
@@ -108,8 +106,8 @@ def kmer_profile_vectors(
 def sample_kmer_distances(spark: SparkSession, study: StudySource, *, k: int = 21) -> DataFrame:
     """Compare every two samples by their canonical k-mers: Jaccard index and Bray-Curtis distance."""
     study = Study.of(spark, study)
-    counts = count_codes(study.reads(), k, ["sample_key"]).withColumnRenamed("kmer_count", "weight")
-    return compare_samples(counts, ["code"], sample_keys(study.read_samples())).selectExpr(
+    kmers = code_holders(study.reads(), k, "sample_key")
+    return compare_samples(kmers, sample_keys(study.read_samples())).selectExpr(
         "sample_a",
         "sample_b",
         "shared_count AS shared_kmers",
@@ -125,21 +123,24 @@ def case_control_kmers(
     study = Study.of(spark, study)
     labelled = study.labels().where(F.col("diagnosis").isin("case", "control"))
     is_case = F.col("is_case")
-    reads = study.reads().where(has_clean_kmer("bases", k))
+    reads = study.reads()
     cohort = store(
-        reads.select("sample_uuid")
+        reads.where(has_clean_kmer("bases", k))
+        .select("sample_uuid")
         .distinct()
         .join(labelled, "sample_uuid")
-        .select("sample_uuid", (F.col("diagnosis") == "case").alias("is_case")),
+        .select("sample_uuid", (F.col("diagnosis") == "case").alias("is_case"))
+        .withColumn("member_no", 2 * F.monotonically_increasing_id() + is_case.cast("long")),
         cases=F.count_if(is_case),
         controls=F.count_if(~is_case),
     )
-    presence = (
-        count_codes(reads.join(join_side(cohort), "sample_uuid"), k, ["sample_key", "is_case"])
-        .groupBy("code")
-        .agg(
-            F.count_if(is_case).alias("case_samples"), F.count_if(~is_case).alias("control_samples")
-        )
+    too_rare = _fewest_holders(*sorted(cohort.metrics.values()), min_chi_square) - 1
+    members_reads = reads.join(join_side(cohort), "sample_uuid")
+    kmers = code_holders(members_reads, k, "member_no", above=too_rare)
+    # Cases have the odd member numbers.
+    cases = F.aggregate("holders", F.lit(0).cast("long"), lambda count, member: count + member % 2)
+    presence = with_columns_once(kmers, case_samples=cases).withColumn(
+        "control_samples", F.size("holders") - F.col("case_samples")
     )
 
     def table(number_type: str) -> tuple:
@@ -165,18 +166,27 @@ def case_control_kmers(
 def novel_sample_kmers(
     spark: SparkSession, study: StudySource, *, k: int = 25, above: int = 1
 ) -> DataFrame:
-    """Subtract the genome from each sample's canonical k-mers, leaving variants and foreign DNA."""
+    """Subtract the genome from each sample's canonical k-mers, leaving variants and foreign DNA.
+
+    The genome is counted along as if it were one more sample, so no join is needed.
+    """
     study = Study.of(spark, study)
-    known = count_codes(study.genome.kmer_tiles(k), k).select("code")
-    novel = (
-        count_codes(study.reads(), k, ["sample_key"])
-        .where(F.col("kmer_count") > above)
-        .join(known.hint("merge"), "code", "left_anti")
-        .select(
-            "sample_key",
-            kmer_text("code", k).alias("kmer"),
-            "kmer_count",
-            F.count("*").over(Window.partitionBy("code")).alias("sample_count"),
-        )
+    # No sample has this name, since samples are named by the text after the last slash.
+    genome_key = sample_key(F.lit("/genome"))
+    tiles = study.genome.kmer_tiles(k).select(genome_key, "bases")
+    sequences = study.reads().select("sample_key", "bases").union(tiles)
+    frequent = F.filter(F.arrays_zip("holders", "counts"), lambda holding: holding.counts > above)
+    kmers = code_holders(sequences, k, "sample_key", above=above)
+    foreign = kmers.where(~F.array_contains("holders", genome_key) & (F.array_max("counts") > above))
+    novel = with_columns_once(foreign, frequent=frequent).select(
+        kmer_text("code", k).alias("kmer"),
+        F.inline("frequent").alias("sample_key", "kmer_count"),
+        F.size("frequent").cast("long").alias("sample_count"),
     )
     return with_sample_uuid(novel, study.read_samples())
+
+
+def _fewest_holders(smaller_group: int, larger_group: int, chi_square: int) -> int:
+    """How many samples must have a k-mer for that score; at best all are of the smaller group."""
+    total = smaller_group + larger_group
+    return chi_square * smaller_group * total // max(total * larger_group + chi_square * smaller_group, 1)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandwork.functions.dna import BASES
-from strandwork.functions.kmer_codes import UNCLEAN
+from strandwork.functions.dna import BASES, reverse_complement
+from strandwork.functions.kmer_codes import kmer_codes, kmer_text
 from strandwork.functions.text import chunks
-from strandwork.operators.kmers import count_codes, explode_codes
-from strandwork.plans.joins import lookup
+from strandwork.operators.kmer_counts import count_codes
+from strandwork.operators.kmer_lookup import look_up
+from strandwork.plans.joins import join_side
 from strandwork.plans.partitions import full_width
 from strandwork.plans.projection import with_columns_once
-from strandwork.plans.scratch import materialize
+from strandwork.plans.scratch import Stored, materialize, store
 from strandwork.sinks.text import write_files
 from strandwork.study import Study, StudySource
 
@@ -35,10 +36,10 @@ def correct_read_errors(
     """
     study = Study.of(spark, study)
     reads = study.reads()
-    trusted = lookup(count_codes(reads, k).where(F.col("kmer_count") >= min_count).select("code"))
-    suspects = _suspect_positions(_overlapping_pieces(reads, k), trusted, k)
+    trusted = store(count_codes(reads, k, above=min_count - 1).toDF("code", "value"))
+    suspects = _suspect_stretches(_overlapping_pieces(reads, k), trusted, k)
     corrections = (
-        _trusted_substitutions(suspects, trusted, k)
+        _confirmed(_promising_substitutions(suspects, trusted, k), trusted, k)
         .groupBy("line_id", "read_pos", "old_base")
         .agg(F.min("new_base").alias("new_base"), F.count("*").alias("choices"))
         .where("choices = 1")
@@ -60,20 +61,16 @@ def _overlapping_pieces(reads: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _suspect_positions(pieces: DataFrame, trusted: DataFrame, k: int) -> DataFrame:
-    """Each suspect position with its letter and the ``before`` and ``after`` its k-mers reach.
+def _suspect_stretches(pieces: DataFrame, trusted: Stored, k: int) -> DataFrame:
+    """A piece once for each stretch of suspect positions, ``first`` to ``last`` counted from 0.
 
     Suspects lie inside the runs of untrusted k-mers, from ``k - 1`` after a run's first offset to
     its last offset, and out to the read's end where the run touches it.
     """
-    # Unclean k-mers all have one code; giving each its own keeps them from crowding one task.
-    code = F.col("code")
-    unmatchable = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("line_id", "offset"), 1))
     run = F.col("offset") - F.row_number().over(Window.partitionBy(*_PIECE).orderBy("offset"))
     weak_runs = (
-        explode_codes(pieces.select(*_PIECE, "bases"), k, keep_unclean=True)
-        .withColumn("code", F.when(code == UNCLEAN, unmatchable).otherwise(code))
-        .join(trusted, "code", "left_anti")
+        look_up(pieces.select(*_PIECE, "bases"), trusted, k, keep_unclean=True)
+        .where("value IS NULL")
         .withColumn("run", run)
         .groupBy(*_PIECE, "run")
         .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
@@ -84,46 +81,55 @@ def _suspect_positions(pieces: DataFrame, trusted: DataFrame, k: int) -> DataFra
     closes_read = piece_start + F.col("last") + k == F.col("read_length")
     first = F.when(opens_read, 0).otherwise(F.col("first") + k - 1)
     last = F.when(closes_read, width - 1).otherwise(F.col("last"))
-    at = F.col("at")
-    reach = F.least(at, F.lit(k - 1))
-    stretches = weak_runs.hint("merge").join(pieces, _PIECE).where(first <= last)
-    positions = stretches.repartition(full_width(stretches)).withColumn(
-        "at", F.explode(F.sequence(first, last))
-    )
     return (
-        with_columns_once(
-            positions,
-            read_pos=piece_start + at + 1,
-            before=F.substring("bases", at - reach + 1, reach),
-            old_base=F.substring("bases", at + 1, 1),
-            after=F.substring("bases", at + 2, k - 1),
-        )
-        .where("NOT contains(before, 'N') AND NOT contains(after, 'N')")
-        .select("line_id", "read_pos", "before", "old_base", "after")
+        weak_runs.hint("merge")
+        .join(pieces, _PIECE)
+        .withColumns({"first": first, "last": last})
+        .where("first <= last")
     )
 
 
-def _trusted_substitutions(suspects: DataFrame, trusted: DataFrame, k: int) -> DataFrame:
-    """The substitutions that make all covering k-mers trusted.
+def _promising_substitutions(suspects: DataFrame, trusted: Stored, k: int) -> DataFrame:
+    """The substitutions that make the first covering k-mer trusted, each with its ``context``.
 
-    The first k-mer alone rules out nearly all of them, so only the rest are checked in full.
+    That k-mer alone rules out nearly all, and is tried by flipping bits of its two strands' codes.
     """
-    context = F.concat("before", "new_base", "after")
-    candidates = (
-        suspects.withColumn("new_base", F.explode(F.lit(list(BASES))))
-        .where("new_base != old_base")
-        .select(*_CORRECTION, context.alias("context"), F.substring(context, 1, k).alias("bases"))
+    as_coded = F.replace("bases", F.lit("N"), F.lit(BASES[0]))
+    coded = with_columns_once(
+        suspects.repartition(full_width(suspects)),
+        forward=kmer_codes(as_coded, k, "forward"),
+        mirrored=kmer_codes(reverse_complement(as_coded), k, "forward"),
+        has_n="contains(bases, 'N')",
     )
-    promising = explode_codes(candidates, k).join(trusted, "code", "left_semi")
-    contexts = promising.select(
-        *_CORRECTION, (F.length("context") - k + 1).alias("needed"), F.col("context").alias("bases")
+    reach = f"least(at, {k - 1})"
+    before, after = f"substring(bases, at - {reach} + 1, {reach})", f"substring(bases, at + 2, {k - 1})"
+    shift = f"2 * ({k - 1} - {reach})"
+    forward = f"forward[at - {reach}] ^ (flip << {shift})"
+    mirrored = f"element_at(mirrored, {reach} - at - 1) ^ (flip << 2 * {reach})"
+    return (
+        coded.selectExpr("*", "explode(sequence(first, last)) AS at")
+        .where(f"NOT has_n OR NOT contains({before} || {after}, 'N')")
+        .selectExpr("*", "explode(if(has_n, array(0L, 1L, 2L, 3L), array(1L, 2L, 3L))) AS flip")
+        .selectExpr("*", f"least({forward}, {mirrored}) AS code", f"({forward}) >> {shift} AS digit")
+        .join(join_side(trusted), "code", "left_semi")
+        .withColumn("new_base", kmer_text("digit", 1))
+        .selectExpr(
+            "line_id",
+            f"piece_no * {POSITIONS_PER_PIECE} + at + 1 AS read_pos",
+            "substring(bases, at + 1, 1) AS old_base",
+            "new_base",
+            f"{before} || new_base || {after} AS context",
+        )
     )
+
+
+def _confirmed(substitutions: DataFrame, trusted: Stored, k: int) -> DataFrame:
+    """The substitutions that make all covering k-mers trusted."""
     return (
-        explode_codes(contexts, k)
-        .join(trusted, "code", "left_semi")
-        .groupBy(*_CORRECTION, "needed")
-        .count()
-        .where(F.col("count") == F.col("needed"))
+        look_up(substitutions.withColumnRenamed("context", "bases"), trusted, k)
+        .groupBy(*_CORRECTION)
+        .agg(F.every(F.col("value").isNotNull()).alias("all_trusted"))
+        .where("all_trusted")
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strandwork.functions.arithmetic import div
 from strandwork.functions.dna import (
     CHROMOSOMES,
     fasta_entry,
@@ -14,17 +15,22 @@ from strandwork.functions.kmer_codes import kmer_text, mirror_code
 from strandwork.functions.paths import FASTA_SUFFIX, with_suffix
 from strandwork.functions.text import tab_separated
 from strandwork.operators.bed import REGION_COLUMNS
-from strandwork.operators.bloom import BloomTable
+from strandwork.operators.bloom import BloomTable, filter_bytes
 from strandwork.operators.genome import Genome, cut_into_tiles
-from strandwork.operators.kmers import CODES_PER_PIECE, count_codes, explode_codes
+from strandwork.operators.kmer_counts import count_codes
+from strandwork.operators.kmer_lookup import REPEATED, look_up_in_batches
+from strandwork.operators.kmers import CODES_PER_PIECE, explode_codes
 from strandwork.operators.samples import with_sample_uuid
-from strandwork.plans.joins import join_side, lookup
+from strandwork.plans.joins import broadcast_limit, join_side, lookup
 from strandwork.plans.ordering import with_totals_before
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.tables import write_table
 from strandwork.sinks.text import write_files
 from strandwork.study import Study, StudySource
 
+# A place is a chromosome's number times this, plus a position that may be slightly negative.
+PLACES_PER_CHROMOSOME = 2**48
+
 
 def screen_contaminant_reads(
     spark: SparkSession, study: StudySource, *, k: int = 21, min_hits: int = 3
@@ -60,23 +66,27 @@ def approx_host_read_filter(
 ) -> DataFrame:
     """Mark the reads with at least half of their k-mers in the genome, by a Bloom filter.
 
-    No host read is missed; a foreign one is rarely taken for host. ``output`` gets the others as
-    ``SAMPLE.fa``, with their ``line_id`` as header.
+    No host read is missed; a foreign one is rarely taken for host. The filter is broadcast, so
+    that no k-mer is shuffled. If it is too large for that, k-mers are looked up exactly instead.
+
+    ``output`` gets all reads not marked as host as ``SAMPLE.fa``, with their ``line_id`` as header.
     """
     study = Study.of(spark, study)
     genome_kmers = explode_codes(study.genome.kmer_tiles(k).select("bases"), k)
-    host_filter = BloomTable(genome_kmers, expected_codes=study.genome.size())
-    read_kmers = explode_codes(study.reads().select("line_id", "sample_key", "bases"), k)
-    verdicts = (
-        host_filter.with_membership(read_kmers, "in_genome")
-        .groupBy("line_id", "sample_key")
-        .agg((2 * F.count_if("in_genome") >= F.count("*")).alias("is_host"))
-    )
+    genome_size = study.genome.size()
+    reads = study.reads().select("line_id", "sample_key", "bases")
+    if filter_bytes(genome_size) <= broadcast_limit(spark):
+        kmers = BloomTable(genome_kmers, genome_size).with_membership(explode_codes(reads, k), "hit")
+    else:
+        found = look_up_in_batches(reads, genome_kmers.withColumn("value", F.lit(1)), genome_size, k)
+        kmers = found.withColumn("hit", F.col("value").isNotNull())
+    is_host = 2 * F.count_if("hit") >= F.count("*")
+    verdicts = kmers.groupBy("line_id", "sample_key").agg(is_host.alias("is_host"))
     verdicts = with_sample_uuid(verdicts, study.read_samples())
     verdicts = verdicts.select("line_id", "sample_uuid", "is_host")
     if output is not None:
         verdicts = materialize(verdicts)
-        foreign = study.reads().join(verdicts.where("NOT is_host"), "line_id", "left_semi")
+        foreign = study.reads().join(verdicts.where("is_host"), "line_id", "left_anti")
         write_files(
             materialize(foreign),
             output,
@@ -105,23 +115,25 @@ def place_reads_on_reference(
         raise ValueError("k must be odd, so that every k-mer tells its strand")
     study = Study.of(spark, study)
     reads = study.reads().select("line_id", F.length("bases").alias("length"), "bases")
-    read_kmers = explode_codes(reads, k, "oriented").withColumn("kmer", F.shiftright("code", 1))
-    is_reverse = F.col("code") != F.col("anchor_code")
+    found = look_up_in_batches(reads, _kmer_places(study.genome, k), study.genome.size(), k, "oriented")
+    is_reverse = F.expr("((code ^ value) & 1) = 1")
     offset = F.when(is_reverse, F.col("length") - k - F.col("offset")).otherwise(F.col("offset"))
-    best_first = F.struct((-F.col("count")).alias("negated"), "chrom_no", "start_pos", "is_reverse")
+    best_first = F.struct((-F.col("count")).alias("negated"), "place", "is_reverse")
+    chrom_no = div(F.col("best.place") + PLACES_PER_CHROMOSOME // 2, PLACES_PER_CHROMOSOME)
+    start_pos = F.col("best.place") - chrom_no * PLACES_PER_CHROMOSOME
     places = (
-        read_kmers.join(lookup(_anchors(study.genome, k)), "kmer")
-        .withColumns({"start_pos": F.col("position") - offset, "is_reverse": is_reverse})
-        .groupBy("line_id", "length", "chrom_no", "start_pos", "is_reverse")
+        found.where(F.col("value") != REPEATED)
+        .withColumns({"place": F.shiftright("value", 1) - offset, "is_reverse": is_reverse})
+        .groupBy("line_id", "length", "place", "is_reverse")
         .count()
         .where(F.col("count") >= min_votes)
         .groupBy("line_id", "length")
         .agg(F.min(best_first).alias("best"))
         .select(
             "line_id",
-            F.element_at(F.lit(sorted(CHROMOSOMES)), F.col("best.chrom_no")).alias("chrom"),
-            "best.start_pos",
-            (F.col("best.start_pos") + F.col("length") - 1).alias("end_pos"),
+            F.element_at(F.lit(sorted(CHROMOSOMES)), chrom_no.cast("int")).alias("chrom"),
+            start_pos.alias("start_pos"),
+            (start_pos + F.col("length") - 1).alias("end_pos"),
             F.when(F.col("best.is_reverse"), "-").otherwise("+").alias("strand"),
             (-F.col("best.negated")).alias("votes"),
         )
@@ -197,19 +209,13 @@ def _marker_kmers(screen_lines: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _anchors(genome: Genome, k: int) -> DataFrame:
-    """The canonical k-mers that occur once. ``chrom_no`` counts the chromosomes in text order."""
-    chrom_no = F.array_position(F.lit(sorted(CHROMOSOMES)), F.col("chrom")).cast("int")
-    tiles = genome.kmer_tiles(k).select(chrom_no.alias("chrom_no"), "tile_start", "bases")
-    return (
-        explode_codes(tiles, k, "oriented")
-        .groupBy(F.shiftright("code", 1).alias("kmer"))
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("code").alias("anchor_code"),
-            F.min("chrom_no").alias("chrom_no"),
-            F.min(F.col("tile_start") + F.col("offset")).alias("position"),
-        )
-        .where("copies = 1")
-        .drop("copies")
-    )
+def _kmer_places(genome: Genome, k: int) -> DataFrame:
+    """Every k-mer's canonical ``code``; its ``value`` is twice its place, plus one if mirrored.
+
+    Chromosomes are numbered in text order, so places sort as chrom and position do.
+    """
+    chrom_no = F.array_position(F.lit(sorted(CHROMOSOMES)), F.col("chrom"))
+    tile_place = chrom_no * PLACES_PER_CHROMOSOME + F.col("tile_start")
+    tiles = genome.kmer_tiles(k).select(tile_place.alias("place"), "bases")
+    codes = explode_codes(tiles, k, "oriented")
+    return codes.selectExpr("2 * (place + offset) + (code & 1) AS value", "code >> 1 AS code")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strandwork.functions.arithmetic import logistic
 from strandwork.models import RESULT_DIGITS
 from strandwork.models.cross_fitting import Learner, apply_saved_model, cross_fit
+from strandwork.operators.kmer_counts import count_codes
 from strandwork.operators.kmers import kmer_profiles
 from strandwork.operators.samples import sample_keys
 from strandwork.study import Study, StudySource
@@ -45,7 +46,7 @@ def classify_new_samples(spark: SparkSession, study: StudySource, model: str) ->
 
 def _sample_features(study: Study) -> DataFrame:
     """One row per sample with a read; ``features`` is null if it has no clean k-mer."""
-    profiles = kmer_profiles(study.reads(), K, ["sample_key"], "canonical")
+    profiles = kmer_profiles(count_codes(study.reads(), K, "sample_key"), K, ["sample_key"])
     samples = sample_keys(study.reads().select("sample_uuid").distinct())
     features = F.transform("frequencies", lambda share: F.sqrt(share)).alias("features")
     return samples.join(profiles.hint("merge"), "sample_key", "left").select("sample_uuid", features)

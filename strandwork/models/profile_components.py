@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strandwork.models import RESULT_DIGITS
+from strandwork.operators.kmer_counts import count_codes
 from strandwork.operators.kmers import kmer_profiles
 from strandwork.operators.samples import with_sample_uuid
 from strandwork.plans.batches import as_matrix, map_chunks, sum_arrays
@@ -35,7 +36,8 @@ def kmer_profile_components(
     Components without variance are left out. Each direction points toward its heaviest k-mer.
     """
     study = Study.of(spark, study)
-    by_key = kmer_profiles(study.reads(), k, ["sample_key"])
+    counts = count_codes(study.reads(), k, "sample_key", "forward")
+    by_key = kmer_profiles(counts, k, ["sample_key"])
     stored = store(with_sample_uuid(by_key, study.read_samples()))
     profiles = stored.rows.select("frequencies")
     sums = sum_arrays(profiles, lambda batch: as_matrix(batch, "frequencies").sum(axis=0), (4**k,))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES
-from strandwork.operators.kmers import kmer_profiles
+from strandwork.operators.kmers import explode_codes, kmer_profiles
 from strandwork.plans.batches import as_arrays, as_matrix, map_chunks, sum_arrays
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.tables import write_table
@@ -48,8 +48,9 @@ def cluster_reference_windows(
     ``output`` gets the cluster means as a table.
     """
     tiles = Study.of(spark, study).genome.tiles(window_size)
+    by_code = explode_codes(tiles, K, "forward").groupBy("chrom", "tile_start", "code")
     windows = materialize(
-        kmer_profiles(tiles, K, ["chrom", "tile_start"])
+        kmer_profiles(by_code.agg(F.count("*").alias("kmer_count")), K, ["chrom", "tile_start"])
         .where(F.col("kmer_total") >= min_kmers)
         .withColumn("lot", F.pmod(F.hash("chrom", "tile_start"), F.lit(LOTS)))
     )

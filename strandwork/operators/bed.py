@@ -17,6 +17,7 @@ from strandwork.plans.projection import with_columns_once
 
 REGION_COLUMNS = ["chrom", "start_pos", "end_pos"]
 RECORD_COLUMNS = [*REGION_COLUMNS, "name", "score", "strand"]
+INTEGER_COLUMNS = ["start_pos", "end_pos", "score"]
 
 # Beginnings of lines that BED files use for remarks and browser settings.
 COMMENT_PATTERN = r"\A(#|track |browser )"
@@ -30,52 +31,55 @@ class MalformedLineError(ValueError):
 
 def parse(lines: DataFrame) -> DataFrame:
     """Add ``field_count`` and the six BED columns, each null where it is absent or unreadable."""
-    fields = F.col("_fields")
-    split = with_columns_once(lines, _fields=F.split("line_text", "\t", len(RECORD_COLUMNS) + 1))
-    return with_columns_once(
-        split,
-        field_count=F.array_size(fields),
-        chrom=F.get(fields, 0),
-        start_pos=_integer(F.get(fields, 1)),
-        end_pos=_integer(F.get(fields, 2)),
-        name=F.get(fields, 3),
-        score=_integer(F.get(fields, 4)),
-        strand=F.get(fields, 5),
-    ).drop("_fields")
+    integers = {
+        name: f"CASE WHEN {_is_unpadded(name)} THEN try_cast({_field(name)} AS int) END"
+        for name in INTEGER_COLUMNS
+    }
+    return _with_fields(lines, RECORD_COLUMNS, field_count="array_size(_fields)", **integers)
+
+
+def shaped(lines: DataFrame, shape: Shape) -> DataFrame:
+    """The lines that have the shape, with its columns added. Faster than filtering ``parse``."""
+    names = [name for name in _columns_of(shape) if name in INTEGER_COLUMNS]
+    integers = {name: f"try_cast({_field(name)} AS int)" for name in names}
+    parsed = _with_fields(lines, _columns_of(shape), _is_plain=_is_unpadded(*names), **integers)
+    return parsed.where(has_shape(shape) & F.col("_is_plain")).drop("_is_plain")
 
 
 def has_shape(shape: Shape) -> Column:
     """Whether a parsed line is a region, or a record."""
-    is_region = F.col("start_pos").isNotNull() & F.col("end_pos").isNotNull()
-    if shape == "region":
-        return is_region
-    return is_region & F.col("score").isNotNull() & F.col("strand").isNotNull()
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _columns_of(shape)))
 
 
 def is_placed() -> Column:
     """Whether a parsed line is a placed record."""
-    return has_shape("record") & F.col("start_pos").between(1, F.col("end_pos"))
+    return has_shape("record") & F.expr("1 <= start_pos AND start_pos <= end_pos")
 
 
 def regions(lines: DataFrame) -> DataFrame:
     """The regions of a line table, with their ``line_id`` and ``file_path``."""
-    return parse(lines).where(has_shape("region")).select("line_id", "file_path", *REGION_COLUMNS)
+    return shaped(lines, "region").select("line_id", "file_path", *REGION_COLUMNS)
 
 
 def records(lines: DataFrame) -> DataFrame:
     """The records of a line table, with their ``line_id`` and ``file_path``."""
-    return parse(lines).where(has_shape("record")).select("line_id", "file_path", *RECORD_COLUMNS)
+    return shaped(lines, "record").select("line_id", "file_path", *RECORD_COLUMNS)
 
 
 def placed_records(lines: DataFrame) -> DataFrame:
     """The placed records of a line table, with their ``line_id`` and ``file_path``."""
-    return parse(lines).where(is_placed()).select("line_id", "file_path", *RECORD_COLUMNS)
+    return records(lines).where(is_placed())
+
+
+def with_reason(lines: DataFrame, shape: Shape) -> DataFrame:
+    """Add the ``reason`` why a line lacks the shape, null if it has it."""
+    reason = F.when(~has_shape(shape), F.coalesce(_region_fault(), _record_fault()))
+    return parse(lines).select(*lines.columns, reason.alias("reason"))
 
 
 def rejected_lines(lines: DataFrame, shape: Shape) -> DataFrame:
     """The lines that lack the shape, as they came, with the ``reason``."""
-    reason = F.coalesce(_region_fault(), _record_fault())
-    return parse(lines).where(~has_shape(shape)).select(*lines.columns, reason.alias("reason"))
+    return with_reason(lines, shape).where("reason IS NOT NULL")
 
 
 def require_shape(lines: DataFrame, shape: Shape) -> None:
@@ -99,9 +103,23 @@ def record_line() -> Column:
     return tab_separated(*RECORD_COLUMNS)
 
 
-def _integer(field: Column) -> Column:
-    """A cast alone would also accept surrounding white space."""
-    return F.when(field.rlike(r"\A[+-]?[0-9]+\z"), field.try_cast("int"))
+def _columns_of(shape: Shape) -> list[str]:
+    return REGION_COLUMNS if shape == "region" else RECORD_COLUMNS
+
+
+def _field(name: str) -> str:
+    return f"get(_fields, {RECORD_COLUMNS.index(name)})"
+
+
+def _is_unpadded(*names: str) -> str:
+    """Whether fields hold only digits and signs; a cast would also accept white space around."""
+    return f"concat({', '.join(map(_field, names))}) NOT RLIKE '[^0-9+-]'"
+
+
+def _with_fields(lines: DataFrame, names: list[str], **expressions: str) -> DataFrame:
+    split = lines.withColumn("_fields", F.split("line_text", "\t", len(names) + 1))
+    columns = {name: _field(name) for name in names} | expressions
+    return with_columns_once(split, **columns).drop("_fields")
 
 
 def _region_fault() -> Column:

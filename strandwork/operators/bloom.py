@@ -1,4 +1,4 @@
-"""A Bloom filter of k-mer codes that is a table, so it can outgrow any one machine.
+"""A Bloom filter of k-mer codes that is a table, built and asked without leaving the JVM.
 
 Each row is a block of eight 64-bit words. A code picks one block and one bit in each of its words,
 so building the filter is one aggregation and asking it is one equi-join.
@@ -10,16 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.plans.joins import lookup
+from strandwork.plans.scratch import FIELD_BYTES, ROW_BYTES
 
 WORDS = range(8)
 BLOCK_BITS = 64 * len(WORDS)
+# About one absent code in four thousand then passes for present.
+BITS_PER_CODE = 20
+
+
+def filter_bytes(expected_codes: int) -> int:
+    """The most memory that the table for so many codes takes."""
+    return _block_count(expected_codes) * (ROW_BYTES + FIELD_BYTES * (1 + len(WORDS)))
 
 
 class BloomTable:
-    """At 24 bits a code, about one absent code in ten thousand passes for present."""
+    """The filter of a column ``code``."""
 
-    def __init__(self, codes: DataFrame, expected_codes: int, bits_per_code: int = 24):
-        self._block_count = max(1, math.ceil(expected_codes * bits_per_code / BLOCK_BITS))
+    def __init__(self, codes: DataFrame, expected_codes: int):
+        self._block_count = _block_count(expected_codes)
         words = (F.expr(f"bit_or({_bit(word)}) AS _word{word}") for word in WORDS)
         self._blocks = lookup(self._located(codes).groupBy("_block").agg(*words))
 
@@ -37,5 +45,9 @@ class BloomTable:
         )
 
 
+def _block_count(expected_codes: int) -> int:
+    return max(1, math.ceil(expected_codes * BITS_PER_CODE / BLOCK_BITS))
+
+
 def _bit(word: int) -> str:
     return f"(1L << int((_bits >> {6 * word}) & 63))"

@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame, near: Sequence[str] = (), level: int
 def _solve_locally(edges: DataFrame, level: int) -> DataFrame:
     ranks = (F.xxhash64(end, F.lit(level)).alias(f"rank_{end}") for end in "ab")
     ranked = edges.select("a", "b", *ranks)
-    return map_chunks(ranked, _label, "vertex bigint, component bigint", 2 * EDGES_PER_TASK)
+    schema = "vertex bigint, component bigint"
+    return map_chunks(ranked, _label, schema, chunk_rows=2 * EDGES_PER_TASK)
 
 
 def _label(edges: pa.Table) -> pa.Table:

@@ -4,6 +4,7 @@ No step holds a whole chromosome, and none relies on how wide the lines of the f
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +21,58 @@ CHROMOSOME_FILES = tuple(chrom + FASTA_SUFFIX for chrom in CHROMOSOMES)
 
 # Lines longer than this are worked on in pieces.
 PIECE_BASES = 256
+# Lines whose ids differ only in so many low bits are joined into one stretch. The other bits are
+# split in two to add up the lengths of the stretches.
+STRETCH_BITS = 12
+STRETCH_BLOCK_BITS = ((64 - STRETCH_BITS) // 2,)
 
 
 class Genome:
     """The chromosomes of a reference. Each is named by its file, whatever its header says."""
 
-    def __init__(self, rows: DataFrame, unordered_lines: DataFrame | None = None):
-        """Wrap rows of ``chrom``, ``row_no`` (from 0), ``start_pos`` (from 1) and ``bases``.
-
-        ``unordered_lines`` has the same ``chrom`` and ``bases``, if those are cheaper to get alone.
-        """
-        self.rows = rows
-        self._lines = rows if unordered_lines is None else unordered_lines
+    def __init__(self, lines: DataFrame):
+        """Wrap sequence lines: ``chrom``, ``bases``, and a ``line_id`` that orders them."""
+        self._lines = lines
 
     @classmethod
     def from_lines(cls, reference_lines: DataFrame) -> "Genome":
         """The genome in a line table of FASTA files. Lines that contain ``>`` are headers."""
         lines = reference_lines.where(
             file_name().isin(*CHROMOSOME_FILES) & ~F.col("line_text").contains(">")
-        ).select(fasta_stem().alias("chrom"), "line_id", F.col("line_text").alias("bases"))
-        positioned = with_totals_before(
-            lines,
+        )
+        return cls(lines.select(fasta_stem(), "line_id", "line_text").toDF("chrom", "line_id", "bases"))
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame) -> "Genome":
+        """The genome whose ``rows`` were stored earlier, so that their positions are known."""
+        genome = cls(rows.withColumnRenamed("row_no", "line_id"))
+        genome.rows = genome.stretches = rows
+        return genome
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Each line's ``chrom``, ``row_no`` (from 0), ``start_pos`` (from 1) and ``bases``."""
+        totals = {"row_no": (F.sum, F.lit(1)), "before": (F.sum, F.length("bases"))}
+        positioned = with_totals_before(self._lines, ["chrom"], ["line_id"], **totals)
+        return positioned.selectExpr("chrom", "row_no", "before + 1 AS start_pos", "bases")
+
+    @cached_property
+    def stretches(self) -> DataFrame:
+        """``chrom``, ``start_pos`` and ``bases`` in fewer, longer rows, for work that ignores lines."""
+        stretch_no = F.shiftright("line_id", STRETCH_BITS).alias("stretch_no")
+        lines = self._lines.groupBy(stretch_no, "chrom")
+        starts = with_totals_before(
+            lines.agg(F.sum(F.length("bases")).alias("length")),
             ["chrom"],
-            ["line_id"],
-            row_no=(F.sum, F.lit(1)),
-            bases_before=(F.sum, F.length("bases")),
+            ["stretch_no"],
+            STRETCH_BLOCK_BITS,
+            before=(F.sum, F.col("length")),
+        )
+        return (
+            lines.agg(concat_in_order("line_id", "bases").alias("bases"))
+            .join(starts, ["stretch_no", "chrom"], "left")
+            .selectExpr("chrom", "before + 1 AS start_pos", "bases")
         )
-        start_pos = (F.col("bases_before") + 1).alias("start_pos")
-        return cls(positioned.select("chrom", "row_no", start_pos, "bases"), lines)
 
     def lengths(self) -> DataFrame:
         """``chrom`` and ``chrom_length`` of the chromosomes with bases: at most 24 rows."""
@@ -65,7 +90,7 @@ class Genome:
 
     def tiles(self, width: int, overhang: int = 0) -> DataFrame:
         """``chrom``, ``tile_start`` and ``bases``, as ``cut_into_tiles`` makes them."""
-        return cut_into_tiles(self.rows, ["chrom"], width, overhang)
+        return cut_into_tiles(self.stretches, ["chrom"], width, overhang)
 
     def kmer_tiles(self, k: int, width: int = 1000) -> DataFrame:
         """Tiles that hold each of the genome's k-mers exactly once."""
@@ -98,10 +123,10 @@ def window_composition(genome: Genome, width: int) -> DataFrame:
     )
 
 
-def cut_into_pieces(rows: DataFrame) -> DataFrame:
+def cut_into_pieces(rows: DataFrame, width: int = PIECE_BASES) -> DataFrame:
     """Cut long lines into several rows with their own ``start_pos`` and ``bases``."""
-    pieces = F.posexplode(chunks("bases", PIECE_BASES)).alias("_piece_no", "_piece")
-    piece_start = F.col("start_pos") + F.col("_piece_no") * PIECE_BASES
+    pieces = F.posexplode(chunks("bases", width)).alias("_piece_no", "_piece")
+    piece_start = F.col("start_pos") + F.col("_piece_no").cast("long") * width
     return (
         rows.select("*", pieces)
         .withColumns({"start_pos": piece_start, "bases": F.col("_piece")})
@@ -121,7 +146,8 @@ def cut_into_tiles(rows: DataFrame, keys: Sequence[str], width: int, overhang: i
     kept_from = F.greatest(start, tile_start)
     kept = F.substring("bases", kept_from - start + 1, tile_start + width + overhang - kept_from)
     return (
-        cut_into_pieces(rows.where(F.col("bases") != ""))
+        cut_into_pieces(rows, max(width, PIECE_BASES))
+        .where(F.col("bases") != "")
         .withColumn("tile_start", F.explode(F.sequence(first_tile, last_tile)))
         .withColumn("tile_start", tile_start * width + 1)
         .select(*keys, "tile_start", "start_pos", kept.alias("bases"))

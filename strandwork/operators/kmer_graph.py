@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwork.functions.kmer_codes import kmer_text, mirror_code
-from strandwork.operators.kmers import count_codes
+from strandwork.operators.kmer_counts import count_codes
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import Stored, store
@@ -41,7 +41,7 @@ def frequent_nodes(reads: DataFrame, k: int, min_count: int) -> DataFrame:
     """One-node paths for the k-mers seen ``min_count`` times in the reads and their mirrors."""
     if k % 2 == 0:
         raise ValueError("k must be odd, so that no k-mer is its own reverse complement")
-    counts = count_codes(reads, k).where(F.col("kmer_count") >= min_count)
+    counts = count_codes(reads, k, above=min_count - 1)
     strands = counts.withColumn("mirror", mirror_code("code", k)).selectExpr(
         "kmer_count", "stack(2, code, mirror, mirror, code) AS (node, mirror)"
     )
@@ -83,7 +83,7 @@ def join_unbranched(paths: Stored, k: int) -> DataFrame:
     finished = []
     while tasks:
         dealt = waiting.repartition(tasks, meeting_point)
-        joined = map_chunks(dealt, _join_neighbours, _LINKED_SCHEMA, 2 * PATHS_PER_TASK)
+        joined = map_chunks(dealt, _join_neighbours, _LINKED_SCHEMA, chunk_rows=2 * PATHS_PER_TASK)
         stored = store(joined, unfinished=F.count_if(~is_finished))
         finished.append(stored.rows.where(is_finished))
         waiting = stored.rows.where(~is_finished)

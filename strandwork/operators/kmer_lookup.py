@@ -1,0 +1,140 @@
+"""Looking up every k-mer of many sequences in a table of canonical ``code`` and ``value``.
+
+A small table is broadcast. One of the size of a genome is not, and joining with it would shuffle
+and sort a row per k-mer, most of all for the hot ones. Instead, batches of sequences send their
+distinct codes to the table's buckets in packs, and get back those that were found.
+"""
+
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strandwork.functions.kmer_codes import UNCLEAN, Strand, clean_codes, code_lists
+from strandwork.operators import packs
+from strandwork.operators.kmers import code_pieces, explode_codes
+from strandwork.plans.batches import map_chunks, split_by
+from strandwork.plans.joins import fits_broadcast
+from strandwork.plans.partitions import full_width
+from strandwork.plans.scratch import Stored, store
+
+# The value of a code that the table has more than once. Other values must not be negative.
+REPEATED = -1
+KMERS_PER_PIECE = 256
+PIECES_PER_BATCH = 8192
+
+_ABSENT = -2
+_TABLE_HOLDER = -1
+
+
+def look_up(sequences: DataFrame, table: Stored, k: int, keep_unclean: bool = False) -> DataFrame:
+    """``explode_codes`` with each code's ``value`` in a table of distinct codes, else null."""
+    if fits_broadcast(table):
+        codes = explode_codes(sequences, k, keep_unclean=keep_unclean)
+        return codes.join(F.broadcast(table.rows), "code", "left")
+    return look_up_in_batches(sequences, table.rows, table.row_count, k, keep_unclean=keep_unclean)
+
+
+def look_up_in_batches(
+    sequences: DataFrame,
+    entries: DataFrame,
+    entry_count: int,
+    k: int,
+    strand: Strand = "canonical",
+    keep_unclean: bool = False,
+) -> DataFrame:
+    """``look_up`` in a table of about ``entry_count`` rows, in which codes may repeat.
+
+    ``strand`` may also be ``oriented``, which changes the ``code`` shown but not its value.
+    """
+    batch_no = F.expr(f"monotonically_increasing_id() div {PIECES_PER_BATCH}")
+    pieces = store(code_pieces(sequences, k, KMERS_PER_PIECE).withColumn("holder", batch_no))
+    bits = packs.bucket_bits(entry_count)
+    # Where the questions outnumber the entries, each bucket is copied for several waves of them.
+    waves = math.ceil(max(pieces.memory_bytes, 1) / (packs.CODES_PER_BUCKET << bits))
+    tasks = max(full_width(entries), (waves << bits) // packs.BUCKETS_PER_TASK)
+
+    known = packs.make_packs(entries.selectExpr("code", "bigint(value)"), _pack_entries, bits)
+    asked = packs.make_packs(pieces.rows.select("holder", "bases"), partial(_ask, k=k), bits)
+    meeting = (
+        known.withColumn("wave", F.explode(F.sequence(F.lit(0), F.lit(waves - 1))))
+        .union(asked.withColumn("wave", F.pmod(F.hash("holder"), F.lit(waves))))
+        .repartition(tasks, "bucket", "wave")
+        .sortWithinPartitions("wave", "bucket")
+    )
+    answers = map_chunks(
+        meeting,
+        _answer,
+        packs.PACK_SCHEMA,
+        chunk_bytes=packs.CHUNK_BYTES,
+        keep_together=["wave", "bucket"],
+    )
+
+    batches, answers = (
+        rows.repartition(tasks, "holder").groupBy("holder") for rows in (pieces.rows, answers)
+    )
+    kept = pieces.rows.drop("holder", "bases")
+    filled = batches.cogroup(answers).applyInArrow(
+        lambda batch, found: _fill_in(batch, found, k, strand),
+        f"{kept.schema.toDDL()}, _codes array<bigint>, _values array<bigint>",
+    )
+    codes = filled.selectExpr("*", "posexplode(_codes) AS (_at, code)").selectExpr(
+        *kept.drop("piece_start").columns,
+        "piece_start + _at AS offset",
+        "code",
+        "_values[_at] AS value",
+    )
+    return codes if keep_unclean else codes.where(F.col("code") != UNCLEAN)
+
+
+def _pack_entries(entries: pa.Table, bits: int) -> pa.Table:
+    keys, values = packs.to_keys(entries["code"].to_numpy()), entries["value"].to_numpy()
+    return packs.as_packs(_TABLE_HOLDER, *_distinct(keys, values), bits)
+
+
+def _ask(pieces: pa.Table, k: int, bits: int) -> pa.Table:
+    questions = []
+    for batch_no, batch in split_by(pieces, "holder"):
+        codes = clean_codes(batch["bases"].combine_chunks(), k, "canonical")
+        distinct = np.unique(packs.to_keys(codes), return_counts=True)
+        questions.append(packs.as_packs(batch_no, *distinct, bits))
+    return pa.concat_tables(questions)
+
+
+def _answer(meeting: pa.Table) -> pa.Table:
+    answers = [meeting.drop_columns("wave")[:0]]
+    for _, wave in split_by(meeting, "wave"):
+        is_entry = wave["holder"].to_numpy() == _TABLE_HOLDER
+        table = _distinct(*packs.unpack(wave.filter(is_entry)))
+        for batch_no, keys, _ in packs.unpack_by_holder(wave.filter(~is_entry)):
+            values = _values_of(keys, *table)
+            found = values != _ABSENT
+            answers.append(packs.as_packs(batch_no, keys[found], values[found], bits=1))
+    return pa.concat_tables(answers)
+
+
+def _fill_in(batch: pa.Table, answers: pa.Table, k: int, strand: Strand) -> pa.Table:
+    lists = code_lists(batch["bases"].combine_chunks(), k, strand)
+    keys = packs.to_keys(lists.values.to_numpy() >> (strand == "oriented"))
+    order = np.argsort(keys)
+    values = np.empty(len(keys), np.int64)
+    values[order] = _values_of(keys[order], *packs.by_key(*packs.unpack(answers))[:2])
+    found = pa.ListArray.from_arrays(lists.offsets, pa.array(values, mask=values == _ABSENT))
+    kept = batch.drop_columns(["holder", "bases"])
+    return kept.append_column("_codes", lists).append_column("_values", found)
+
+
+def _distinct(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, values, is_first = packs.by_key(keys, values)
+    values[np.flatnonzero(~is_first) - 1] = REPEATED
+    return keys[is_first], values[is_first]
+
+
+def _values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), _ABSENT)
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[places] == wanted, values[places], _ABSENT)

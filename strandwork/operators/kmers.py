@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.functions.kmer_codes import UNCLEAN, Strand, kmer_codes
+from strandwork.functions.kmer_codes import UNCLEAN, Strand, kmer_codes, require_packable
 from strandwork.functions.text import chunks, cut, is_ascii
 from strandwork.functions.vectors import dense_shares, sparse_vector
 from strandwork.plans.projection import with_columns_once
@@ -38,11 +38,13 @@ def explode_kmers(sequences: DataFrame, k: int) -> DataFrame:
     )
 
 
-def count_kmers(sequences: DataFrame, k: int, by: Sequence[str] = (), above: int = 0) -> DataFrame:
-    """``kmer_count`` per group and ``kmer`` of ``explode_kmers``, where it exceeds ``above``."""
-    kmers = explode_kmers(sequences.select(*by, "bases"), k)
-    counts = kmers.groupBy(*by, "kmer").agg(F.count("*").alias("kmer_count"))
-    return counts.where(F.col("kmer_count") > above)
+def code_pieces(sequences: DataFrame, k: int, kmers_each: int = CODES_PER_PIECE) -> DataFrame:
+    """Cut ``bases`` into pieces that hold each k-mer once; ``piece_start`` counts from 0."""
+    require_packable(k)
+    carried = _carried(sequences)
+    pieces = F.posexplode(chunks("bases", kmers_each, k - 1)).alias("_piece_no", "bases")
+    piece_start = f"_piece_no * {kmers_each} AS piece_start"
+    return sequences.select(*carried, pieces).selectExpr(*carried, piece_start, "bases")
 
 
 def explode_codes(
@@ -50,33 +52,16 @@ def explode_codes(
 ) -> DataFrame:
     """Replace ``bases`` by the ``offset``, from 0, and ``code`` of each k-mer of A, C, G and T."""
     carried = _carried(sequences)
-    pieces = sequences.select(
-        *carried, F.posexplode(chunks("bases", CODES_PER_PIECE, k - 1)).alias("_piece_no", "_piece")
-    )
-    codes = pieces.select(
-        *carried, "_piece_no", F.posexplode(kmer_codes("_piece", k, strand)).alias("_at", "code")
-    )
-    if not keep_unclean:
-        codes = codes.where(F.col("code") != UNCLEAN)
-    offset = F.col("_piece_no") * CODES_PER_PIECE + F.col("_at")
-    return codes.select(*carried, offset.alias("offset"), "code")
+    exploded = F.posexplode(kmer_codes("bases", k, strand)).alias("_at", "code")
+    codes = code_pieces(sequences, k).select(*carried, "piece_start", exploded)
+    codes = codes.selectExpr(*carried, "piece_start + _at AS offset", "code")
+    return codes if keep_unclean else codes.where(F.col("code") != UNCLEAN)
 
 
-def count_codes(
-    sequences: DataFrame, k: int, by: Sequence[str] = (), strand: Strand = "canonical"
-) -> DataFrame:
-    """``kmer_count`` per group and ``code`` of ``explode_codes``."""
-    codes = explode_codes(sequences.select(*by, "bases"), k, strand)
-    return codes.groupBy(*by, "code").agg(F.count("*").alias("kmer_count"))
-
-
-def kmer_profiles(
-    sequences: DataFrame, k: int, by: Sequence[str], strand: Strand = "forward"
-) -> DataFrame:
-    """Per group with a clean k-mer: ``kmer_total``, and ``frequencies`` indexed by code."""
+def kmer_profiles(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """From ``kmer_count`` per group and ``code``: ``kmer_total``, and ``frequencies`` by code."""
     if k > MAX_PROFILE_K:
         raise ValueError(f"A profile has 4^k entries, so k must be at most {MAX_PROFILE_K}")
-    counts = count_codes(sequences, k, by, strand)
     profiles = counts.groupBy(*by).agg(
         F.sum("kmer_count").alias("kmer_total"), sparse_vector("code", "kmer_count").alias("counts")
     )

@@ -6,7 +6,8 @@ exactly once, in the single cell where it starts. So the probing side, usually t
 neither multiplied nor deduplicated, and semi and anti joins are Spark's own.
 
 Longer probes use coarser grids, up to one cell for the whole chromosome. An indexed interval that
-would fill too many cells of a grid is only entered from a coarser one on, called its *tier*.
+would fill too many cells of a grid is only entered from a coarser one on, called its *tier*. A
+probe looks into one cell for each tier that is in use, which is rarely more than one.
 """
 
 from collections.abc import Sequence
@@ -26,7 +27,7 @@ MAX_CELLS_PER_INTERVAL = 4096
 
 # Added to positions so that negative ones fall into cells like any others.
 _ORIGIN = 2**44
-_CELL = ["_level", "_cell"]
+_CELL = ["_cell", "_level", "_tier"]
 
 
 class IntervalIndex:
@@ -82,31 +83,31 @@ class IntervalIndex:
         """Semi join: the probes that overlap any indexed interval, each as often as it came."""
         found = []
         for tier in self._tiers:
-            found.append(self._join(probes, F.expr(self._probe_level(tier)), "left_semi"))
-            probes = self._join(probes, F.expr(self._probe_level(tier)), "left_anti")
+            found.append(self._join(probes, F.lit(tier), "left_semi"))
+            probes = self._join(probes, F.lit(tier), "left_anti")
         return reduce(DataFrame.unionByName, found)
 
     def misses(self, probes: DataFrame) -> DataFrame:
         """Anti join: the probes that overlap no indexed interval."""
         for tier in self._tiers:
-            probes = self._join(probes, F.expr(self._probe_level(tier)), "left_anti")
+            probes = self._join(probes, F.lit(tier), "left_anti")
         return probes
 
     def _join_all_tiers(self, probes: DataFrame, how: str) -> DataFrame:
-        levels = [F.expr(self._probe_level(tier)) for tier in self._tiers]
-        level = levels[0] if len(levels) == 1 else F.explode(F.array_distinct(F.array(*levels)))
-        return self._join(probes, level, how)
+        tier = F.lit(self._tiers[0]) if len(self._tiers) == 1 else F.explode(F.lit(self._tiers))
+        return self._join(probes, tier, how)
 
-    def _join(self, probes: DataFrame, level: Column, how: str) -> DataFrame:
+    def _join(self, probes: DataFrame, tier: Column, how: str) -> DataFrame:
         """A pair meets on the finest grid that suits both of its intervals, and only there."""
-        located = probes.withColumn("_level", level).withColumn(
-            "_cell", F.expr(self._cell_of("start_pos"))
+        located = (
+            probes.withColumn("_tier", tier)
+            .selectExpr("*", f"greatest({self._finest_level(1)}, _tier) AS _level")
+            .selectExpr("*", f"{self._cell_of('start_pos')} AS _cell")
         )
-        index_keys = {name: f"_indexed_{name}" for name in [*self._on, *_CELL]}
-        condition = [F.col(name) == F.col(renamed) for name, renamed in index_keys.items()]
-        condition += [F.expr(f"_level = {self._probe_level('_tier')}"), overlaps()]
-        joined = located.join(self._index.withColumnsRenamed(index_keys), condition, how)
-        return joined.drop(*_CELL, "_tier", *index_keys.values())
+        index_keys = {name: f"_indexed_{name}" for name in [*_CELL, *self._on]}
+        same_cell = F.expr(" AND ".join(f"{name} = {index_keys[name]}" for name in index_keys))
+        index = self._index.withColumnsRenamed(index_keys)
+        return located.join(index, same_cell & overlaps(), how).drop(*_CELL, *index_keys.values())
 
     def _entries(self, intervals: DataFrame) -> DataFrame:
         first_cell = f"greatest({self._cell_of('start_pos')} - 1, 0)"
@@ -131,9 +132,6 @@ class IntervalIndex:
         hull = F.min("other_start").alias("other_start"), F.max("other_end").alias("other_end")
         return entries.groupBy(*keys, cluster).agg(*hull).drop("_cluster")
 
-    def _probe_level(self, tier: int | str) -> str:
-        return f"greatest({self._finest_level(1)}, {tier})"
-
     def _finest_level(self, max_cells: int) -> str:
         """The first grid on which the row's interval is at most ``max_cells`` cells long."""
         cases = " ".join(

@@ -1,0 +1,128 @@
+"""K-mer codes bundled into rows, so that Spark shuffles a row per few hundred k-mers.
+
+A *pack* holds codes of one ``holder``, such as a sample, that fall into one hash ``bucket``, each
+with a 64-bit value. Tasks pack a code once per chunk of reads however often it occurs, so a hot
+k-mer weighs no more than others, and a large sample is spread over all buckets.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strandwork.plans.batches import joined_bytes, map_chunks, split_by
+from strandwork.plans.partitions import full_width, input_bytes
+
+PACK_SCHEMA = "holder bigint, bucket bigint, keys binary, values binary"
+CHUNK_BYTES = 6 << 20
+CODES_PER_PACK = 512
+CODES_PER_BUCKET = 4 << 20
+BUCKETS_PER_TASK = 32
+MIN_BUCKET_BITS = 7
+# Cutting a chunk into more buckets than this would make its packs tiny. Larger inputs are dealt
+# out in two shuffles, the second of which divides the buckets of the first.
+BUCKET_BITS_PER_SHUFFLE = 15
+# A base takes two bits however it is compressed, unless it repeats; and repeats are not packed.
+CODES_PER_STORED_BYTE = 8
+
+# Multiplying by an odd number mixes a code's bits into the top ones, and can be undone.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(int(_MIX), -1, 2**64))
+
+
+def gather_packs(sequences: DataFrame, pack: Callable[..., pa.Table]) -> DataFrame:
+    """Turn chunks of sequences into packs, and bring each bucket's packs next to each other.
+
+    ``pack`` takes a chunk and the ``bits`` of a bucket's number. These follow the input's size, so
+    that a bucket fits in memory.
+    """
+    bits = bucket_bits(_most_codes(sequences))
+    tasks = max(full_width(sequences), 2**bits // BUCKETS_PER_TASK)
+    first_bits = bits if bits <= BUCKET_BITS_PER_SHUFFLE else bits // 2
+    packs = make_packs(sequences, pack, first_bits)
+    if first_bits < bits:
+        # These buckets are large, but need not be whole; each is shared among several tasks.
+        share = F.pmod(F.hash("keys"), F.lit(max(1, 4 * tasks >> first_bits)))
+        coarse = packs.repartition(tasks, "bucket", share).sortWithinPartitions("bucket", "holder")
+        packs = make_packs(coarse, _repack, bits)
+    return packs.repartition(tasks, "bucket").sortWithinPartitions("bucket", "holder")
+
+
+def make_packs(rows: DataFrame, pack: Callable[..., pa.Table], bits: int) -> DataFrame:
+    """Apply a packing function to each chunk of the rows."""
+    return map_chunks(rows, partial(pack, bits=bits), PACK_SCHEMA, chunk_bytes=CHUNK_BYTES)
+
+
+def map_buckets(packs: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to gathered packs, a few whole buckets at a time."""
+    return map_chunks(packs, step, schema, chunk_bytes=CHUNK_BYTES, keep_together=["bucket"])
+
+
+def bucket_bits(code_count: int) -> int:
+    """The bits that it takes to number enough buckets for so many codes."""
+    return max(MIN_BUCKET_BITS, (code_count // CODES_PER_BUCKET).bit_length())
+
+
+def to_keys(codes: np.ndarray) -> np.ndarray:
+    """Codes as packs hold them: scrambled, so that their top bits are an even choice of bucket."""
+    return codes.view(np.uint64) * _MIX
+
+
+def to_codes(keys: np.ndarray) -> np.ndarray:
+    """The inverse of ``to_keys``."""
+    return (keys * _UNMIX).view(np.int64)
+
+
+def as_packs(holder: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.Table:
+    """A holder's ascending keys and their values as packs."""
+    bucket_starts = np.searchsorted(keys, np.arange(2**bits, dtype=np.uint64) << (64 - bits))
+    bounds = np.union1d(bucket_starts, np.arange(len(keys), 0, -CODES_PER_PACK))
+    offsets = pa.py_buffer(bounds.astype(np.int32) * keys.itemsize)
+
+    def cut(numbers: np.ndarray) -> pa.Array:
+        buffers = [None, offsets, pa.py_buffer(numbers)]
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+    return pa.table(
+        {
+            "holder": np.full(len(bounds) - 1, holder),
+            "bucket": (keys[bounds[:-1]] >> (64 - bits)).view(np.int64),
+            "keys": cut(keys),
+            "values": cut(values),
+        }
+    )
+
+
+def unpack(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the values of all these packs."""
+    keys, values = (joined_bytes(packs[name].combine_chunks()) for name in ("keys", "values"))
+    return keys.view(np.uint64), values.view(np.int64)
+
+
+def unpack_by_holder(packs: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each holder with the keys and values of its packs."""
+    return ((holder, *unpack(own)) for holder, own in split_by(packs, "holder"))
+
+
+def by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and values in the order of the keys, and whether each is the first with its key."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return keys, values[order], np.diff(keys, prepend=keys[:1] + 1) != 0
+
+
+def _repack(packs: pa.Table, bits: int) -> pa.Table:
+    return pa.concat_tables(
+        as_packs(holder, *by_key(keys, values)[:2], bits)
+        for holder, keys, values in unpack_by_holder(packs)
+    )
+
+
+def _most_codes(sequences: DataFrame) -> int:
+    stored_bytes = input_bytes(sequences)
+    if stored_bytes is None:
+        return sequences.agg(F.sum(F.octet_length("bases"))).first()[0] or 0
+    return stored_bytes * CODES_PER_STORED_BYTE

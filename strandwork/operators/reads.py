@@ -23,8 +23,3 @@ def sequence_reads(read_lines: DataFrame, max_length: int | None = None) -> Data
         sample_key(fasta_stem()).alias("sample_key"),
         F.upper("line_text").alias("bases"),
     )
-
-
-def read_samples(read_lines: DataFrame) -> DataFrame:
-    """The ``sample_uuid`` of each read file, whether or not the manifest lists it."""
-    return read_lines.select("file_path").distinct().select(fasta_stem().alias("sample_uuid"))

@@ -1,39 +1,40 @@
 """How much every two samples have in common, without a row per shared member and pair.
 
-A member held by n samples would give n^2 rows in a self-join. Instead, rows are sorted by member,
-and each task multiplies its slice of the members-by-samples matrix with itself. Samples are dealt
-into panels, and a task sees two panels at a time, so its matrices stay small for any cohort.
+A member held by n samples would give n^2 rows in a self-join. Instead, each task multiplies its
+slice of the members-by-samples matrix with itself. A large cohort is dealt into panels, and a task
+sees two panels at a time, so its matrices stay small.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.plans.batches import map_chunks, run_starts
+from strandwork.functions.arithmetic import ColumnOrName
+from strandwork.plans.batches import map_chunks, split_by
 from strandwork.plans.joins import join_side, matrix_cells
 from strandwork.plans.scratch import Stored, materialize, store
 
 SAMPLES_PER_PANEL = 256
-CHUNK_ROWS = 250_000
+MEMBERS_PER_CHUNK = 100_000
 MEMBERS_PER_PRODUCT = 4096
 
 
-def compare_samples(memberships: DataFrame, member: Sequence[str], names: DataFrame) -> DataFrame:
+def compare_samples(members: DataFrame, names: DataFrame) -> DataFrame:
     """One row per two samples that have members, ``sample_a`` before ``sample_b``.
 
-    ``memberships`` has one row per ``sample_key`` and member, with a positive ``weight``; ``names``
-    maps ``sample_key`` to ``sample_uuid``. The result tells each sample's number of members and
-    summed weight (``count_a``, ``weight_a``, ...), the ``shared_count`` of members in both, and
-    ``shared_weight``, the sum over those of the smaller weight.
+    A row of ``members`` lists the sample keys of its ``holders`` and their positive ``counts``;
+    ``names`` maps ``sample_key`` to ``sample_uuid``. The result tells each sample's number of
+    members and summed counts (``count_a``, ``weight_a``, ...), the ``shared_count`` of members in
+    both, and ``shared_weight``, the sum over those of the smaller count.
     """
     samples = store(names)
     panels = max(1, math.ceil(samples.row_count / SAMPLES_PER_PANEL))
-    shared = materialize(_shared_totals(memberships, list(member), panels))
+    shared = materialize(_shared_totals(members.select("holders", "counts"), panels))
     own = shared.where("key_a = key_b").join(join_side(samples), F.expr("key_a = sample_key"))
     own = own.selectExpr(
         "sample_uuid AS sample", "key_a AS key", "shared_count AS count", "shared_weight AS weight"
@@ -52,65 +53,65 @@ def unordered_pairs(items: Stored, name: str) -> DataFrame:
     return cells.where(F.col(f"{name}_a") < F.col(f"{name}_b"))
 
 
-def _shared_totals(memberships: DataFrame, member: list[str], panels: int) -> DataFrame:
+def _shared_totals(members: DataFrame, panels: int) -> DataFrame:
     """``shared_count`` and ``shared_weight`` per ordered pair of keys, each with itself too."""
 
-    def panel_of(key: str) -> Column:
+    def panel_of(key: ColumnOrName) -> Column:
         return F.pmod(F.hash(key), F.lit(panels))
 
-    def tile_of(first: Column, second: Column) -> Column:
+    def tile_of(first: ColumnOrName, second: ColumnOrName) -> Column:
         return F.least(first, second) * panels + F.greatest(first, second)
 
+    def is_in_tile(holding: Column) -> Column:
+        return panel_of(holding.holders).isin(F.col("first"), F.col("second"))
+
     if panels == 1:
-        tiled = memberships.withColumn("tile", F.lit(0))
+        tiled = members.withColumn("tile", F.lit(0))
     else:
-        partner = F.explode(F.sequence(F.lit(0), F.lit(panels - 1)))
-        tiled = memberships.withColumn("partner", partner).withColumn(
-            "tile", tile_of(panel_of("sample_key"), F.col("partner"))
+        tiled = (
+            members.withColumn("panels", F.array_distinct(F.transform("holders", panel_of)))
+            .withColumn("first", F.explode("panels"))
+            .withColumn("second", F.explode("panels"))
+            .where("first <= second")
+            .withColumn("part", F.filter(F.arrays_zip("holders", "counts"), is_in_tile))
+            .select("part.holders", "part.counts", tile_of("first", "second").alias("tile"))
+            .hint("rebalance", "tile")
+            .sortWithinPartitions("tile")
         )
-    together = ["tile", *member]
-    ordered = tiled.select(*together, "sample_key", "weight").repartition(*together)
-    partial_sums = map_chunks(
-        ordered.sortWithinPartitions(*together),
-        partial(_multiply_tiles, member=member),
-        "tile int, key_a bigint, key_b bigint, shared_count bigint, shared_weight bigint",
-        CHUNK_ROWS,
-        together,
-    )
+    schema = "tile bigint, key_a bigint, key_b bigint, shared_count bigint, shared_weight bigint"
     return (
-        partial_sums.where(F.col("tile") == tile_of(panel_of("key_a"), panel_of("key_b")))
+        map_chunks(tiled, _multiply_tiles, schema, chunk_rows=MEMBERS_PER_CHUNK)
+        .where(F.col("tile") == tile_of(panel_of("key_a"), panel_of("key_b")))
         .groupBy("key_a", "key_b")
         .agg(*(F.sum(name).alias(name) for name in ("shared_count", "shared_weight")))
     )
 
 
-def _multiply_tiles(chunk: pa.Table, member: list[str]) -> pa.Table:
-    bounds = [*np.flatnonzero(run_starts(chunk, ["tile"])), chunk.num_rows]
-    return pa.concat_tables(_multiply(chunk[a:b], member) for a, b in zip(bounds, bounds[1:]))
+def _multiply_tiles(chunk: pa.Table) -> pa.Table:
+    return pa.concat_tables(_multiply(*tile) for tile in split_by(chunk, "tile"))
 
 
-def _multiply(tile: pa.Table, member: list[str]) -> pa.Table:
-    encoded = tile["sample_key"].combine_chunks().dictionary_encode()
+def _multiply(tile: int, members: pa.Table) -> pa.Table:
+    encoded = pc.list_flatten(members["holders"]).combine_chunks().dictionary_encode()
     keys, sample = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    weight = tile["weight"].to_numpy()
-    starts = run_starts(tile, member)
-    is_shared = ~(starts & np.append(starts[1:], True))
-    row, column, value = np.cumsum(starts[is_shared]) - 1, sample[is_shared], weight[is_shared]
+    weight = pc.list_flatten(members["counts"]).to_numpy()
+    member = pc.list_parent_indices(members["holders"]).to_numpy()
 
     counts, minima = np.zeros((2, len(keys), len(keys)))
-    for first in range(0, row.max(initial=-1) + 1, MEMBERS_PER_PRODUCT):
-        low, high = np.searchsorted(row, [first, first + MEMBERS_PER_PRODUCT])
-        weights = np.zeros((row[high - 1] - first + 1, len(keys)))
-        weights[row[low:high] - first, column[low:high]] = value[low:high]
-        counts += np.sign(weights).T @ np.sign(weights)
-        minima += _summed_minima(weights)
+    for present in _shared_rows(member, sample, np.ones(len(sample), np.float32), len(keys)):
+        counts += present.T @ present
+    # The smaller of two counts is one, plus the smaller of what they have beyond that.
+    more = weight > 1
+    for surplus in _shared_rows(member[more], sample[more], weight[more] - 1.0, len(keys)):
+        minima += _summed_minima(surplus)
+    minima += counts
     np.fill_diagonal(counts, np.bincount(sample))
     np.fill_diagonal(minima, np.bincount(sample, weight))
 
     a, b = np.nonzero(counts)
     return pa.table(
         {
-            "tile": pa.repeat(tile["tile"][0], len(a)),
+            "tile": np.full(len(a), tile),
             "key_a": keys[a],
             "key_b": keys[b],
             "shared_count": counts[a, b].astype(np.int64),
@@ -119,6 +120,20 @@ def _multiply(tile: pa.Table, member: list[str]) -> pa.Table:
     )
 
 
+def _shared_rows(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, width: int
+) -> Iterator[np.ndarray]:
+    """The rows of a sparse matrix that have two or more entries, as dense blocks."""
+    sizes = np.bincount(row)
+    kept = sizes[row] > 1
+    row, column, value = np.cumsum(sizes > 1)[row[kept]] - 1, column[kept], value[kept]
+    for first in range(0, row.max(initial=-1) + 1, MEMBERS_PER_PRODUCT):
+        low, high = np.searchsorted(row, [first, first + MEMBERS_PER_PRODUCT])
+        block = np.zeros((row[high - 1] - first + 1, width), value.dtype)
+        block[row[low:high] - first, column[low:high]] = value[low:high]
+        yield block
+
+
 def _summed_minima(weights: np.ndarray) -> np.ndarray:
     """Off the diagonal: for every two columns, the sum over the rows of the smaller entry.
 

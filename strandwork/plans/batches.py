@@ -1,6 +1,7 @@
 """Vectorised steps inside tasks, for the few things that no built-in expression can do."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 
 from strandwork.session import ship_with_tasks
 
+RESULT_BATCH_ROWS = 65_536
+
 
 def map_chunks(
     rows: DataFrame,
     step: Callable[[pa.Table], pa.Table],
     schema: str,
+    *,
     chunk_rows: int = 1,
+    chunk_bytes: int = 0,
     keep_together: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply a function to each partition in non-empty chunks of about ``chunk_rows`` rows.
+    """Apply a function to each partition in non-empty chunks of about the given size.
 
     A chunk is at least one Arrow batch. Neighbouring rows that agree in the ``keep_together``
     columns stay in one chunk, so the caller must know such runs to be short.
@@ -26,9 +31,9 @@ def map_chunks(
     ship_with_tasks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_rows, keep_together):
+        for chunk in _chunks(batches, chunk_rows, chunk_bytes, keep_together):
             if chunk.num_rows:
-                yield from step(chunk.combine_chunks()).to_batches()
+                yield from step(chunk.combine_chunks()).to_batches(RESULT_BATCH_ROWS)
 
     return rows.mapInArrow(run, schema)
 
@@ -62,6 +67,19 @@ def run_starts(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return starts
 
 
+def split_by(table: pa.Table, name: str) -> Iterator[tuple[int, pa.Table]]:
+    """Each value of a non-null integer column, with its rows."""
+    ordered = table.sort_by(name)
+    for start, end in pairwise([*np.flatnonzero(run_starts(ordered, [name])), table.num_rows]):
+        yield ordered[name][start].as_py(), ordered[start:end]
+
+
+def joined_bytes(values: pa.Array, separator: bytes = b"") -> np.ndarray:
+    """The bytes of non-null texts or binary values, end to end."""
+    whole = pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary()))
+    return np.frombuffer(pc.binary_join(whole, separator)[0].as_buffer(), np.uint8)
+
+
 def as_matrix(table: pa.Table, name: str) -> np.ndarray:
     """A column of equally long arrays, as a matrix with one row each."""
     return pc.list_flatten(table[name]).to_numpy().reshape(table.num_rows, -1)
@@ -74,18 +92,17 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
 
 
 def _chunks(
-    batches: Iterator[pa.RecordBatch], chunk_rows: int, keep_together: Sequence[str]
+    batches: Iterator[pa.RecordBatch], rows: int, size: int, keep_together: Sequence[str]
 ) -> Iterator[pa.Table]:
-    waiting, waiting_rows = [], 0
+    waiting = []
     for batch in batches:
-        waiting.append(batch)
-        waiting_rows += batch.num_rows
-        if waiting_rows >= chunk_rows:
-            table = pa.Table.from_batches(waiting)
+        table = pa.Table.from_batches([*waiting, batch])
+        end = 0
+        if table.num_rows >= rows and table.nbytes >= size:
             end = table.num_rows
             if keep_together:
                 end = np.flatnonzero(run_starts(table, keep_together))[-1]
             yield table[:end]
-            waiting, waiting_rows = table[end:].to_batches(), table.num_rows - end
+        waiting = table[end:].to_batches()
     if waiting:
         yield pa.Table.from_batches(waiting)

@@ -6,27 +6,36 @@ a small file for a small table, and the 24 chromosomes of a large one for a larg
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import Stored, store
 
 BROADCAST_SETTING = "spark.strandwork.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 # How many columns of a dense matrix share one join key.
 MATRIX_PANEL_COLUMNS = 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most memory that a table may take if it is to be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(table: Stored) -> bool:
+    """Whether the table's measured size is within the limit."""
+    return table.memory_bytes <= broadcast_limit(table.rows.sparkSession)
+
+
 def join_side(table: Stored) -> DataFrame:
     """The table, marked for broadcast if it is small enough and for a sort-merge join if not.
 
     The sort-merge join spills, and since both of its sides then come straight from a shuffle,
     adaptive execution can split the partitions of hot keys.
     """
-    limit = table.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return table.rows.hint("broadcast" if table.memory_bytes <= int(limit) else "merge")
+    return table.rows.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def lookup(rows: DataFrame) -> DataFrame:

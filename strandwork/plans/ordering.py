@@ -20,15 +20,20 @@ BLOCK_BITS = {"int": (16,), "bigint": (16, 24)}
 
 
 def with_totals_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: tuple[Aggregate, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block_bits: Sequence[int] | None = None,
+    **totals: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add, under each given name, an aggregate over all earlier rows of the row's group.
 
     A total is ``(F.sum, value)``, which is 0 for the first row, or ``(F.max, value)``, which is
     null for it. The last ``order`` column must be an integer that no two rows of a group share;
-    any before it should have few values per group.
+    any before it should have few values per group. ``block_bits`` replaces the levels of
+    ``BLOCK_BITS`` where that integer is known not to use its whole type.
     """
-    levels = BLOCK_BITS[dict(rows.dtypes)[order[-1]]]
+    levels = block_bits or BLOCK_BITS[dict(rows.dtypes)[order[-1]]]
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
     aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}
     return _scan(valued, list(keys), list(order), aggregates, levels)
@@ -43,7 +48,9 @@ def with_row_number(
 
 
 def with_line_number(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, each line's place in its file counted from 1, to a line table."""
+    """Add ``line_no``, each line's place in its file counted from 1, to a line table that lacks it."""
+    if "line_no" in lines.columns:
+        return lines
     return with_row_number(lines, ["file_path"], ["line_id"], "line_no")
 
 
@@ -82,7 +89,7 @@ def _scan(
         return _scan_within(rows, keys, order, aggregates)
     *leading, position = order
     block = f"_block{len(levels)}"
-    block_keys = [*keys, *leading, block]
+    block_keys = [block, *keys, *leading]
     blocked = rows.withColumn(block, F.shiftright(position, levels[0]))
     block_totals = blocked.groupBy(*block_keys).agg(
         *(aggregate(name).alias(name) for name, aggregate in aggregates.items())

@@ -1,4 +1,4 @@
-"""Giving every core some work when the input is small but the work per row is large."""
+"""Choosing numbers of tasks where Spark's own choice, made by bytes, would be too low."""
 
 from pyspark.sql import DataFrame
 
@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame
 SMALLEST_SPLIT_BYTES = 4 << 20
 # Less input than this is not worth a task of its own.
 SMALLEST_TASK_BYTES = 64 << 10
+# What Spark gives as the size of a source that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
-def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal out a scan that has fewer splits than the cluster has cores; leave others alone."""
+def input_bytes(rows: DataFrame) -> int | None:
+    """The stored size of all that a plan reads, if its sources tell it. This runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return total if total < _UNKNOWN_BYTES else None
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of much work per row, deal out a scan that has fewer splits than there are cores."""
+    stored_bytes = input_bytes(rows) or 0
     splits = stored_bytes // SMALLEST_SPLIT_BYTES + 1
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // SMALLEST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > splits else rows
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
 def full_width(rows: DataFrame) -> int:
@@ -23,5 +33,4 @@ def full_width(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)

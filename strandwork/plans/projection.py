@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """``withColumns`` for new columns that later filters and join keys will refer to.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once
     per mention. It does not do so through a generator, here one that yields exactly one row.
+    A column may be given as SQL.
     """
-    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    fields = (
+        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
+        for name, value in columns.items()
+    )
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))

@@ -16,11 +16,18 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# These can only be chosen before a session starts. Both shorten the time spent on planning.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def start_session(app_name: str = "strandwork") -> SparkSession:
     """A session on whichever master the environment names, with the recommended settings."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         set_if_unset(spark, key, value)
     return spark

@@ -1,6 +1,9 @@
 """Keeping the BED lines that a job could not use, so that nothing disappears unseen."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strandwork.operators import bed
 from strandwork.plans.ordering import with_line_number
@@ -12,9 +15,15 @@ QUARANTINE_FOLDER = "_quarantine"
 
 def write_quarantine(output: str, shape: bed.Shape, *inputs: DataFrame) -> None:
     """Write ``file_path``, ``line_no``, ``line_text`` and ``reason`` of lines without the shape."""
-    rejected = bed.rejected_lines(with_line_number(inputs[0]), shape)
-    for lines in inputs[1:]:
-        further = bed.rejected_lines(with_line_number(lines), shape)
-        rejected = rejected.unionByName(further, allowMissingColumns=True)
-    path = Storage(rejected.sparkSession).resolve(f"{output}/{QUARANTINE_FOLDER}")
-    rejected.select("file_path", "line_no", "line_text", "reason").write.parquet(path)
+    rejected = reduce(DataFrame.union, (_numbered_rejects(lines, shape) for lines in inputs))
+    rejected.write.parquet(Storage(rejected.sparkSession).resolve(f"{output}/{QUARANTINE_FOLDER}"))
+
+
+def _numbered_rejects(lines: DataFrame, shape: bed.Shape) -> DataFrame:
+    """Clean input is not numbered at all; otherwise the good lines take part without their text."""
+    if bed.rejected_lines(lines, shape).isEmpty():
+        lines = lines.limit(0)
+    is_rejected = F.col("reason").isNotNull()
+    text = F.when(is_rejected, F.col("line_text"))
+    numbered = with_line_number(bed.with_reason(lines, shape).withColumn("line_text", text))
+    return numbered.where(is_rejected).select("file_path", "line_no", "line_text", "reason")

@@ -1,24 +1,28 @@
 """Ordered text output, written in parallel.
 
 Rows are range-partitioned by their order, so a large sample is spread over many tasks and its part
-files, taken by name, continue one another. Writers read their input more than once, so give them
-materialized rows. None of them replaces or removes earlier output.
+files, taken by name, continue one another. Finding the ranges takes a pass of its own, so give the
+writers materialized rows. None of them replaces or removes earlier output.
 """
 
+import math
 import re
 from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.functions.arithmetic import ColumnOrName, column
+from strandwork.functions.arithmetic import ColumnOrName, column, div
+from strandwork.plans.partitions import full_width
 from strandwork.sources.storage import Storage, concurrently
 
 # ``write_files`` makes a plain file of a text up to this size, and a folder of parts beyond it.
 PLAIN_FILE_BYTES = 512 << 20
 # The most files, folders or samples that a job will handle one by one.
 MAX_NAMES = 200_000
+LINES_PER_TASK = 5_000_000
 
 
 def write_sorted(rows: DataFrame, output: str, *, order: Sequence[str], line: Column) -> None:
@@ -27,13 +31,27 @@ def write_sorted(rows: DataFrame, output: str, *, order: Sequence[str], line: Co
     ordered.select(line).write.text(Storage(rows.sparkSession).resolve(output))
 
 
-def write_partitioned(
-    rows: DataFrame, output: str, *, by: str, order: Sequence[str], line: Column
+def write_numbered(
+    rows: DataFrame, output: str, *, by: str, number: str, line: Column, sizes: DataFrame
 ) -> None:
-    """Write a new folder with one text per value of a column, as parts in ``BY=VALUE``."""
-    ordered = rows.repartitionByRange(by, *order).sortWithinPartitions(by, *order)
-    writer = ordered.select(by, line.alias("line")).write.partitionBy(by)
-    writer.text(Storage(rows.sparkSession).resolve(output))
+    """Write a new folder with one text per value of a column, as parts in ``BY=VALUE``.
+
+    ``number`` counts each text's lines from 1, and ``sizes`` has each value with its number of
+    lines. That tells every line its task, so this writer reads its rows only once.
+    """
+    spark = rows.sparkSession
+    names, counts = zip(*sorted(_take_all(sizes)) or [("", 1)])
+    places = pa.table({by: names, "_before": [0, *accumulate(counts[:-1])]})
+    tasks = max(min(full_width(rows), sum(counts)), sum(counts) // LINES_PER_TASK)
+    task = div(F.col("_before") + F.col(number) - 1, math.ceil(sum(counts) / tasks))
+    (
+        rows.join(F.broadcast(spark.createDataFrame(places)), by)
+        .repartitionById(tasks, task.cast("int"))
+        .sortWithinPartitions(by, number)
+        .select(by, line.alias("line"))
+        .write.partitionBy(by)
+        .text(Storage(spark).resolve(output))
+    )
 
 
 def write_folders(

@@ -23,7 +23,6 @@ class Entry:
 
     path: str
     uri: str
-    size: int
 
     @property
     def name(self) -> str:
@@ -61,11 +60,6 @@ class Storage:
         if self.exists(path):
             raise FileExistsError(f"Output exists already: {path}")
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of everything below a folder."""
-        system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
-
     def entries(self, path: str) -> list[Entry]:
         """A folder's visible children, or the file itself; nothing if the path is absent."""
         system, location = self._locate(path)
@@ -124,7 +118,7 @@ class Storage:
         for status in statuses:
             path = status.getPath().toString()
             uri = self._path_class(path).toUri().toString()
-            found.append(Entry(path, uri, status.getLen()))
+            found.append(Entry(path, uri))
         return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
 

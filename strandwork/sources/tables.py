@@ -6,7 +6,6 @@ the lines of a file, but may have gaps of any size; the rows themselves may lie
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strandwork.plans.partitions import spread
 from strandwork.sources.storage import Storage
 
 LINE_SCHEMA = "line_id bigint, file_path string, line_text string"
@@ -33,7 +32,4 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a study folder, read with its declared schema."""
-    storage = Storage(spark)
-    path = table_path(folder, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(storage.literal(path))
-    return spread(rows, storage.size(path))
+    return spark.read.schema(SCHEMAS[name]).parquet(Storage(spark).literal(table_path(folder, name)))

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandwork.plans.partitions import spread
 from strandwork.session import set_if_unset
 from strandwork.sources.storage import Entry, Storage, concurrently
 from strandwork.sources.tables import TIMED_LINE_SCHEMA
@@ -45,8 +44,8 @@ def missing_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Read text files in one scan. ``file_path`` is spelled as given here.
 
-    ``written_at`` is the file's modification time in UTC. Numbering the lines takes a counting
-    pass over the files, which Spark leaves out of plans that never look at ``line_id``.
+    ``written_at`` is the file's modification time in UTC. ``line_id`` and ``line_no``, the line's
+    place in its file, take a counting pass that Spark leaves out of plans that use neither.
     """
     storage = Storage(spark)
     paths = sorted(set(paths))
@@ -77,8 +76,8 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         ]
     )
     lines = _with_line_id(scanned.join(spark.createDataFrame(listing), "uri"))
-    lines = lines.select("line_id", "file_path", "line_text", "written_at")
-    return spread(lines, sum(entry.size for *_, entry in parts))
+    line_no = (F.col("line_id") % LINE_IDS_PER_FILE).alias("line_no")
+    return lines.select("line_id", "file_path", "line_text", "written_at", line_no)
 
 
 def modification_time() -> Column:

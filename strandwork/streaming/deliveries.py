@@ -1,6 +1,5 @@
 """Where a stream's lines come from, and for how long it waits for more."""
 
-import math
 from dataclasses import dataclass
 from typing import Literal
 
@@ -8,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from strandwork.plans.partitions import input_bytes
 from strandwork.sources.storage import Storage
 from strandwork.sources.tables import TIMED_LINE_SCHEMA
 from strandwork.sources.text import modification_time
 
 BACKFILL_BATCHES = 3
+MIN_FILE_BYTES, MAX_FILE_BYTES = 512 << 10, 128 << 20
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,25 @@ class Deliveries:
     poll_interval: str | None = None
 
     @classmethod
-    def backfill(cls, lines: DataFrame, folder: str) -> "Deliveries":
-        """Deliver a stored line table in a few batches, unless an earlier run has done so."""
+    def of_table(cls, spark: SparkSession, path: str) -> "Deliveries | None":
+        """The files of a stored line table, in a few batches; nothing if it has too few for that."""
+        table = spark.read.schema(TIMED_LINE_SCHEMA).parquet(Storage(spark).literal(path))
+        share = len(table.inputFiles()) // BACKFILL_BATCHES
+        return cls(path, files_per_batch=min(share, cls.files_per_batch)) if share else None
+
+    @classmethod
+    def of_copy(cls, lines: DataFrame, folder: str) -> "Deliveries":
+        """Write lines as files for a few batches, unless an earlier run has done so."""
         spark = lines.sparkSession
         storage = Storage(spark)
-        if not storage.exists(f"{folder}/_SUCCESS"):
-            cores = spark.sparkContext.defaultParallelism
-            if lines.rdd.getNumPartitions() < BACKFILL_BATCHES * cores:
-                lines = lines.repartition(BACKFILL_BATCHES * cores)
-            lines.write.parquet(storage.resolve(folder))
-        files = len(spark.read.schema(lines.schema).parquet(storage.literal(folder)).inputFiles())
-        return cls(folder, files_per_batch=max(1, math.ceil(files / BACKFILL_BATCHES)))
+        if not storage.exists(folder):
+            stored_bytes = input_bytes(lines) or 0
+            busy_cores = min(spark.sparkContext.defaultParallelism, 1 + stored_bytes // MIN_FILE_BYTES)
+            files = max(BACKFILL_BATCHES * busy_cores, stored_bytes // MAX_FILE_BYTES)
+            draft = f"{storage.make_temporary_folder(folder.rpartition('/')[0], '_staging')}/lines"
+            lines.repartition(files).write.parquet(draft)
+            storage.move(draft, folder)
+        return cls.of_table(spark, folder) or cls(folder, files_per_batch=1)
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The delivered lines, as a streaming line table."""

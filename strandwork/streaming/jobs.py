@@ -17,7 +17,7 @@ from strandwork.functions.intervals import span
 from strandwork.jobs.fragments import MOLECULE_COLUMNS
 from strandwork.operators import bed
 from strandwork.operators.extraction import SequenceIndex
-from strandwork.operators.kmers import count_kmers
+from strandwork.operators.kmers import explode_kmers
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.reads import sequence_reads
 from strandwork.operators.samples import file_owners
@@ -25,6 +25,7 @@ from strandwork.plans.joins import lookup
 from strandwork.plans.scratch import new_path
 from strandwork.sinks.commits import CommittedOutput
 from strandwork.sources.storage import Storage
+from strandwork.sources.tables import table_path
 from strandwork.streaming.current_table import CurrentTable
 from strandwork.streaming.deliveries import Deliveries
 from strandwork.study import TARGETS, Study, StudySource
@@ -71,7 +72,8 @@ def stream_kmer_counts(
     The output table holds all counts; ``above`` applies to the totals that are returned.
     """
     output, deliveries = _prepare(spark, study, "read_lines", output, deliveries)
-    counts = count_kmers(sequence_reads(deliveries.lines(spark)), k, ["sample_uuid"])
+    kmers = explode_kmers(sequence_reads(deliveries.lines(spark)).select("sample_uuid", "bases"), k)
+    counts = kmers.groupBy("sample_uuid", "kmer").agg(F.count("*").alias("kmer_count"))
     table = kmer_count_table(spark, output)
     deliveries.run(spark, output, counts=_updates(counts, table.update))
     return table.rows().where(F.col("kmer_count") > above)
@@ -240,8 +242,10 @@ def _prepare(
     deliveries: Deliveries | None,
 ) -> tuple[str, Deliveries]:
     output = output or new_path(spark, "stream")
+    if deliveries is None and not isinstance(study, Study):
+        deliveries = Deliveries.of_table(spark, table_path(study, table))
     if deliveries is None:
-        deliveries = Deliveries.backfill(Study.of(spark, study).table(table), f"{output}/backfill")
+        deliveries = Deliveries.of_copy(Study.of(spark, study).table(table), f"{output}/backfill")
     return output, deliveries
 
 

@@ -6,13 +6,15 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from strandwork.functions.paths import file_name
+from strandwork.functions.paths import fasta_stem, file_name
 from strandwork.operators import bed
-from strandwork.operators.genome import Genome
-from strandwork.operators.reads import read_samples, sequence_reads
+from strandwork.operators.genome import CHROMOSOME_FILES, Genome
+from strandwork.operators.reads import sequence_reads
 from strandwork.operators.samples import file_owners, only_samples, sample_labels
+from strandwork.plans.partitions import spread
 from strandwork.sources.manifest import read_manifest
 from strandwork.sources.storage import Storage
 from strandwork.sources.tables import SCHEMAS, read_table
@@ -41,6 +43,7 @@ class Study:
     def __init__(self, loaders: Mapping[str, Callable[[], DataFrame]]):
         self._loaders = dict(loaders)
         self._tables: dict[str, DataFrame] = {}
+        self._paths: dict[str, list[str]] = {}
         self.missing_bed_files: list[str] = []
 
     @classmethod
@@ -79,10 +82,6 @@ class Study:
         ``reference_rows`` is a table written by ``load_reference_rows``, in place of ``reference``.
         Whatever is not given comes from the folder of ``tables``, if there is one.
         """
-
-        def lines_at(locations: Locations) -> DataFrame:
-            return read_lines(spark, find_files(spark, locations))
-
         located = {
             "bed_lines": beds,
             "track_lines": tracks,
@@ -91,9 +90,12 @@ class Study:
             "screen_lines": screens,
         }
         study = cls({}) if tables is None else cls.of(spark, tables)
-        study._loaders |= {name: partial(lines_at, at) for name, at in located.items() if at}
+        for name, locations in located.items():
+            if locations is not None:
+                study._loaders[name] = partial(study._read_files, spark, name, locations)
         if reference_rows is not None:
-            study.genome = Genome(spark.read.parquet(Storage(spark).literal(reference_rows)))
+            stored_rows = spark.read.parquet(Storage(spark).literal(reference_rows))
+            study.genome = Genome.from_rows(stored_rows)
         if manifest is not None:
             study._tables["sample_manifest"] = read_manifest(spark, manifest)
             study._loaders.setdefault("bed_lines", partial(study._read_owned_files, spark))
@@ -113,9 +115,24 @@ class Study:
             self._tables[name] = self._loaders[name]()
         return self._tables[name]
 
+    def files(self, name: str) -> DataFrame:
+        """Each ``file_path`` of a line table. Text files are not read for this."""
+        lines = self.table(name)
+        if name not in self._paths:
+            return lines.select("file_path").distinct()
+        paths = pa.table({"file_path": pa.array(self._paths[name], pa.string())})
+        return lines.sparkSession.createDataFrame(paths)
+
     @cached_property
     def genome(self) -> Genome:
-        return Genome.from_lines(self.table("reference_lines"))
+        """The chromosomes of the reference files."""
+        lines = self.table("reference_lines")
+        if "reference_lines" in self._paths:
+            # A genome's folder often holds large indexes too, which are better left unread.
+            paths = self._paths["reference_lines"]
+            wanted = [path for path in paths if path.rpartition("/")[2] in CHROMOSOME_FILES]
+            lines = read_lines(lines.sparkSession, wanted)
+        return Genome.from_lines(lines)
 
     def labels(self) -> DataFrame:
         """Each sample's subject, diagnosis and tumour fraction."""
@@ -143,13 +160,17 @@ class Study:
         features = bed.placed_records(self.track_lines(*tracks))
         return features.withColumn("track", file_name()).drop("file_path")
 
-    def reads(self) -> DataFrame:
-        """The upper-cased sequence lines of all read files."""
-        return sequence_reads(self.table("read_lines"))
+    def reads(self, max_length: int | None = None) -> DataFrame:
+        """The upper-cased sequence lines of all read files, or those up to a length."""
+        return sequence_reads(spread(self.table("read_lines")), max_length)
 
     def read_samples(self) -> DataFrame:
-        """The ``sample_uuid`` of each read file."""
-        return read_samples(self.table("read_lines"))
+        """The ``sample_uuid`` of each read file, whether or not the manifest lists it."""
+        return self.files("read_lines").select(fasta_stem().alias("sample_uuid"))
+
+    def _read_files(self, spark: SparkSession, name: str, locations: Locations) -> DataFrame:
+        self._paths[name] = sorted(set(find_files(spark, locations)))
+        return read_lines(spark, self._paths[name])
 
     def _read_owned_files(self, spark: SparkSession) -> DataFrame:
         owned = file_owners(self.table("sample_manifest")).select("file_path").distinct()

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from strandwork.plans.joins import BROADCAST_SETTING
+from strandwork.session import STARTUP_SETTINGS
 from tests.support import settings
 
 # Tests run many short jobs, for which the JVM's quick compiler is the faster one.
@@ -20,8 +21,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -9,6 +9,7 @@ import pytest
 
 from strandwork.jobs import fragments, kmer_sketches, kmer_statistics, read_screening, tracks
 from strandwork.operators import similarity
+from strandwork.plans.joins import BROADCAST_SETTING
 from tests.support import (
     bed_line,
     canonical_kmers,
@@ -18,6 +19,7 @@ from tests.support import (
     mirror,
     random_dna,
     rows,
+    settings,
     written_lines,
 )
 
@@ -81,7 +83,8 @@ def test_exact_distances_in_a_cohort_of_several_panels(spark, study, monkeypatch
     assert rows(kmer_statistics.sample_kmer_distances(spark, study)) == expected
 
 
-def test_host_filter_misses_no_host_read(spark, output):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_host_filter_misses_no_host_read(spark, output, broadcast_bytes):
     genome = SOURCE[:6000]
     reads = [genome[17 * n :][: n % 100] + random_dna(100 - n % 100, f"f{n}") for n in range(300)]
     study = make_study(
@@ -89,7 +92,9 @@ def test_host_filter_misses_no_host_read(spark, output):
         reference_lines={"chr1.fa": fasta_lines("chr1", genome.lower())},
         read_lines={"s.fa": [*reads, mirror(genome[900:3100]), "N" * 30, genome[:24], None]},
     )
-    found = dict(rows(read_screening.approx_host_read_filter(spark, study, output), "line_id", "is_host"))
+    with settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        verdicts = read_screening.approx_host_read_filter(spark, study, output)
+    found = dict(rows(verdicts, "line_id", "is_host"))
 
     known, texts = set(canonical_kmers(genome, 25)), dict(rows(study.reads(), "line_id", "bases"))
     hits = {line: [kmer in known for kmer in canonical_kmers(texts[line], 25)] for line in texts}
@@ -97,7 +102,7 @@ def test_host_filter_misses_no_host_read(spark, output):
     foreign = [line for line in truth if not truth[line]]
     assert found.keys() == truth.keys() and all(found[line] for line in truth if truth[line])
     assert sum(found[line] for line in foreign) <= math.ceil(len(foreign) / 100)
-    assert written_lines(f"{output}/s.fa")[1::2] == [texts[x] for x in found if not found[x]]
+    assert written_lines(f"{output}/s.fa")[1::2] == [texts[x] for x in texts if not found.get(x)]
 
 
 def test_length_quantiles(spark):

@@ -74,5 +74,6 @@ def test_chunks_do_not_tear_runs_apart(spark):
 
     runs = spark.range(0, 70, 1, 1).selectExpr("id div 7 AS run")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        counted = map_chunks(runs, count_runs, "run long, count_all long", 4, ["run"])
+        schema = "run long, count_all long"
+        counted = map_chunks(runs, count_runs, schema, chunk_rows=4, keep_together=["run"])
         assert rows(counted) == [(run, 7) for run in range(10)]
