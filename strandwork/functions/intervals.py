@@ -18,7 +18,7 @@ def span(start: ColumnOrName = "start_pos", end: ColumnOrName = "end_pos") -> Co
 
 def midpoint() -> Column:
     """The middle position of ``start_pos`` to ``end_pos``, the lower one if there are two."""
-    return F.shiftright(F.col("start_pos").cast("long") + F.col("end_pos"), 1)
+    return F.expr("(bigint(start_pos) + end_pos) >> 1")
 
 
 def window_start(position: ColumnOrName, width: int) -> Column:
@@ -28,12 +28,12 @@ def window_start(position: ColumnOrName, width: int) -> Column:
 
 def overlap_start() -> Column:
     """The first position that a row shares with its partner ``other_start`` to ``other_end``."""
-    return F.greatest("start_pos", "other_start")
+    return F.expr("greatest(start_pos, other_start)")
 
 
 def overlap_end() -> Column:
     """The last position that a row shares with its partner."""
-    return F.least("end_pos", "other_end")
+    return F.expr("least(end_pos, other_end)")
 
 
 def overlap_bases() -> Column:

@@ -7,17 +7,18 @@ from strandwork.functions.arithmetic import ColumnOrName
 
 FASTA_SUFFIX = ".fa"
 
+_FILE_NAME = "substring_index(file_path, '/', -1)"
 
-def file_name(path: ColumnOrName = "file_path") -> Column:
-    """The text after the last slash."""
-    return F.substring_index(path, "/", -1)
 
+def file_name() -> Column:
+    """The text after the last slash of ``file_path``."""
+    return F.expr(_FILE_NAME)
 
-def fasta_stem(path: ColumnOrName = "file_path") -> Column:
+
+def fasta_stem() -> Column:
     """The file name less a final ``.fa``: a read file's sample, a genome file's chromosome."""
-    name = file_name(path)
-    stem = F.left(name, F.length(name) - len(FASTA_SUFFIX))
-    return F.when(name.endswith(FASTA_SUFFIX), stem).otherwise(name)
+    stem = f"left({_FILE_NAME}, length({_FILE_NAME}) - {len(FASTA_SUFFIX)})"
+    return F.expr(f"if(endswith(file_path, '{FASTA_SUFFIX}'), {stem}, {_FILE_NAME})")
 
 
 def url_file_name(url: ColumnOrName = "file_path") -> Column:

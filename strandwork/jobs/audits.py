@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import SHORT_READ_LENGTH, is_header, is_marked, name_after
-from strandwork.functions.paths import fasta_stem, file_name, url_file_name
+from strandwork.functions.paths import fasta_stem, url_file_name
 from strandwork.functions.text import tab_separated
 from strandwork.operators import bed
-from strandwork.operators.genome import CHROMOSOME_FILES
+from strandwork.operators.genome import is_chromosome_file
 from strandwork.plans.joins import join_side, with_group_totals
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize, store
@@ -69,7 +69,7 @@ def index_reference_files(
         .groupBy("file_path")
         .agg(
             fasta_stem().alias("chrom"),
-            file_name().isin(*CHROMOSOME_FILES).alias("is_known"),
+            is_chromosome_file().alias("is_known"),
             F.count_if(~is_sequence).alias("header_lines"),
             F.count_if(is_sequence).alias("sequence_lines"),
             F.sum(F.when(is_sequence, width).otherwise(0)).alias("total_bases"),

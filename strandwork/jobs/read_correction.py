@@ -99,7 +99,7 @@ def _promising_substitutions(suspects: DataFrame, trusted: Stored, k: int) -> Da
         suspects.repartition(full_width(suspects)),
         forward=kmer_codes(as_coded, k, "forward"),
         mirrored=kmer_codes(reverse_complement(as_coded), k, "forward"),
-        has_n="contains(bases, 'N')",
+        has_n=F.col("bases").contains("N"),
     )
     reach = f"least(at, {k - 1})"
     before, after = f"substring(bases, at - {reach} + 1, {reach})", f"substring(bases, at + 2, {k - 1})"

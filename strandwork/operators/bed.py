@@ -24,6 +24,8 @@ COMMENT_PATTERN = r"\A(#|track |browser )"
 
 Shape = Literal["region", "record"]
 
+_IS_IN_ORDER = "1 <= start_pos AND start_pos <= end_pos"
+
 
 class MalformedLineError(ValueError):
     """A strict job met a line that it cannot parse."""
@@ -53,7 +55,7 @@ def has_shape(shape: Shape) -> Column:
 
 def is_placed() -> Column:
     """Whether a parsed line is a placed record."""
-    return has_shape("record") & F.expr("1 <= start_pos AND start_pos <= end_pos")
+    return has_shape("record") & F.expr(_IS_IN_ORDER)
 
 
 def regions(lines: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def records(lines: DataFrame) -> DataFrame:
 
 def placed_records(lines: DataFrame) -> DataFrame:
     """The placed records of a line table, with their ``line_id`` and ``file_path``."""
-    return records(lines).where(is_placed())
+    return records(lines).where(_IS_IN_ORDER)
 
 
 def with_reason(lines: DataFrame, shape: Shape) -> DataFrame:

@@ -1,21 +1,24 @@
 """Cutting the bases of many regions out of the genome, by an equi-join on its tiles."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import CHROMOSOMES
-from strandwork.functions.intervals import span, window_start
 from strandwork.functions.text import concat_in_order, cut, is_ascii
 from strandwork.operators.genome import Genome
 from strandwork.plans.joins import join_side
+from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import store
 
 TILE_BASES = 2048
 # A region up to this long lies wholly in the tile where it starts, and needs no reassembly.
 OVERHANG_BASES = 512
 
+_FIRST_TILE = f"(_first - 1) div {TILE_BASES} * {TILE_BASES} + 1"
+
 
 class SequenceIndex:
     """The genome, tiled once for any number of extractions.
@@ -29,53 +32,54 @@ class SequenceIndex:
         tiles = genome.tiles(TILE_BASES, OVERHANG_BASES)
         if recode is not None:
             tiles = tiles.withColumn("bases", recode(F.col("bases")))
-        tiles = tiles.select(
-            "chrom", "tile_start", F.col("bases").alias("_tile"), is_ascii("bases").alias("_ascii")
-        )
-        last_position = "max(if(chrom = '{}', tile_start + length(_tile) - 1, null))"
-        stored = store(tiles, **{name: F.expr(last_position.format(name)) for name in CHROMOSOMES})
+        tiles = tiles.withColumn("_ascii", is_ascii("bases")).withColumnRenamed("bases", "_tile")
+        # Only the last tile of a chromosome has no overhang.
+        tile_end = "struct(chrom, tile_start + length(_tile) - 1 AS position)"
+        last_ends = f"to_json(collect_list(if(length(_tile) <= {TILE_BASES}, {tile_end}, null)))"
+        stored = store(tiles, ends=F.expr(last_ends))
         self._tiles = join_side(stored)
-        entries = ", ".join(f"'{name}', {length or 0}L" for name, length in stored.metrics.items())
-        self._first = F.greatest(F.col("start_pos").cast("long"), F.lit(1))
-        self._last = F.least("end_pos", F.expr(f"coalesce(map({entries})[chrom], 0L)"))
+
+        ends = dict(sorted(tuple(end.values()) for end in json.loads(stored.metrics["ends"])))
+        lengths = ", ".join(f"'{chrom}', {ends.get(chrom, 0)}L" for chrom in CHROMOSOMES)
+        self._last = f"least(end_pos, coalesce(map({lengths})[chrom], 0L))"
 
     def on_genome(self, regions: DataFrame) -> DataFrame:
         """The regions for which ``extract`` gives a row."""
-        return regions.where(self._first <= self._last)
+        return regions.where(f"greatest(start_pos, 1) <= {self._last}")
 
     def wholly_on_genome(self, regions: DataFrame) -> DataFrame:
         """The regions that ``extract`` does not have to clip."""
-        unclipped = (self._first == F.col("start_pos")) & (self._last == F.col("end_pos"))
-        return self.on_genome(regions).where(unclipped)
+        return regions.where(f"1 <= start_pos AND start_pos <= end_pos AND end_pos = {self._last}")
 
     def extract(self, regions: DataFrame) -> DataFrame:
         """Add ``bases``, in the genome's own case. No two regions may agree in all columns."""
-        is_short = span(self._first, self._last) <= OVERHANG_BASES
-        short = self.extract_short(regions.where(is_short))
-        return short.unionByName(self._extract_long(regions.where(~is_short)))
+        clipped = self._clipped(regions)
+        is_short = f"_last - _first < {OVERHANG_BASES}"
+        tile_starts = f"explode(sequence({_FIRST_TILE}, _last, {TILE_BASES})) AS tile_start"
+        piece = _cut_tile("greatest(_first, tile_start)", f"least(_last, tile_start + {TILE_BASES - 1})")
+        long = (
+            clipped.where(f"NOT {is_short}")
+            .selectExpr("*", tile_starts)
+            .join(self._tiles, ["tile_start", "chrom"])
+            .groupBy(*regions.columns)
+            .agg(concat_in_order("tile_start", piece))
+        )
+        return self._from_first_tile(clipped.where(is_short), regions.columns).union(long)
 
     def extract_short(self, regions: DataFrame) -> DataFrame:
         """``extract`` for regions of at most ``OVERHANG_BASES``: one join and no grouping."""
-        return (
-            self.on_genome(regions)
-            .withColumn("tile_start", window_start(self._first, TILE_BASES))
-            .join(self._tiles, ["chrom", "tile_start"])
-            .select(*regions.columns, _cut_tile(self._first, self._last).alias("bases"))
-        )
+        return self._from_first_tile(self._clipped(regions), regions.columns)
 
-    def _extract_long(self, regions: DataFrame) -> DataFrame:
-        starts = F.sequence(window_start(self._first, TILE_BASES), self._last, F.lit(TILE_BASES))
-        piece = _cut_tile(
-            F.greatest(self._first, "tile_start"),
-            F.least(self._last, F.col("tile_start") + TILE_BASES - 1),
-        )
-        return (
-            regions.withColumn("tile_start", F.explode(starts))
-            .join(self._tiles, ["chrom", "tile_start"])
-            .groupBy(*regions.columns)
-            .agg(concat_in_order("tile_start", piece).alias("bases"))
-        )
+    def _clipped(self, regions: DataFrame) -> DataFrame:
+        bounded = with_columns_once(regions, _first="greatest(start_pos, 1L)", _last=self._last)
+        return bounded.where("_first <= _last")
+
+    def _from_first_tile(self, clipped: DataFrame, columns: list[str]) -> DataFrame:
+        located = clipped.selectExpr("*", f"{_FIRST_TILE} AS tile_start")
+        with_tile = located.join(self._tiles, ["tile_start", "chrom"])
+        return with_tile.select(*columns, _cut_tile("_first", "_last").alias("bases"))
 
 
-def _cut_tile(first: Column, last: Column) -> Column:
-    return cut("_tile", first - F.col("tile_start") + 1, span(first, last), F.col("_ascii"))
+def _cut_tile(first: str, last: str) -> Column:
+    start, length = F.expr(f"{first} - tile_start + 1"), F.expr(f"{last} - {first} + 1")
+    return cut("_tile", start, length, F.col("_ascii"))

@@ -6,12 +6,11 @@ No step holds a whole chromosome, and none relies on how wide the lines of the f
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.functions.arithmetic import div
 from strandwork.functions.dna import CHROMOSOMES
-from strandwork.functions.paths import FASTA_SUFFIX, fasta_stem, file_name
+from strandwork.functions.paths import FASTA_SUFFIX, fasta_stem
 from strandwork.functions.text import chunks, concat_in_order, count_characters
 from strandwork.plans.ordering import with_totals_before
 from strandwork.plans.partitions import full_width
@@ -21,10 +20,8 @@ CHROMOSOME_FILES = tuple(chrom + FASTA_SUFFIX for chrom in CHROMOSOMES)
 
 # Lines longer than this are worked on in pieces.
 PIECE_BASES = 256
-# Lines whose ids differ only in so many low bits are joined into one stretch. The other bits are
-# split in two to add up the lengths of the stretches.
+# Lines whose ids differ only in so many low bits are joined into one stretch.
 STRETCH_BITS = 12
-STRETCH_BLOCK_BITS = ((64 - STRETCH_BITS) // 2,)
 
 
 class Genome:
@@ -37,14 +34,13 @@ class Genome:
     @classmethod
     def from_lines(cls, reference_lines: DataFrame) -> "Genome":
         """The genome in a line table of FASTA files. Lines that contain ``>`` are headers."""
-        lines = reference_lines.where(
-            file_name().isin(*CHROMOSOME_FILES) & ~F.col("line_text").contains(">")
-        )
+        lines = reference_lines.where(is_chromosome_file() & ~F.col("line_text").contains(">"))
         return cls(lines.select(fasta_stem(), "line_id", "line_text").toDF("chrom", "line_id", "bases"))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "Genome":
         """The genome whose ``rows`` were stored earlier, so that their positions are known."""
+        rows = rows.where(F.col("chrom").isin(*CHROMOSOMES))
         genome = cls(rows.withColumnRenamed("row_no", "line_id"))
         genome.rows = genome.stretches = rows
         return genome
@@ -61,13 +57,9 @@ class Genome:
         """``chrom``, ``start_pos`` and ``bases`` in fewer, longer rows, for work that ignores lines."""
         stretch_no = F.shiftright("line_id", STRETCH_BITS).alias("stretch_no")
         lines = self._lines.groupBy(stretch_no, "chrom")
-        starts = with_totals_before(
-            lines.agg(F.sum(F.length("bases")).alias("length")),
-            ["chrom"],
-            ["stretch_no"],
-            STRETCH_BLOCK_BITS,
-            before=(F.sum, F.col("length")),
-        )
+        sizes = lines.agg(F.expr("sum(length(bases)) AS size"))
+        total = (F.sum, F.col("size"))
+        starts = with_totals_before(sizes, ["chrom"], ["stretch_no"], are_blocks=True, before=total)
         return (
             lines.agg(concat_in_order("line_id", "bases").alias("bases"))
             .join(starts, ["stretch_no", "chrom"], "left")
@@ -76,9 +68,8 @@ class Genome:
 
     def lengths(self) -> DataFrame:
         """``chrom`` and ``chrom_length`` of the chromosomes with bases: at most 24 rows."""
-        known = self._lines.where(F.col("chrom").isin(*CHROMOSOMES))
-        totals = known.groupBy("chrom").agg(F.sum(F.length("bases")).alias("chrom_length"))
-        return totals.where(F.col("chrom_length") > 0)
+        totals = self._lines.groupBy("chrom").agg(F.expr("sum(length(bases)) AS chrom_length"))
+        return totals.where("chrom_length > 0")
 
     def size(self) -> int:
         """The number of bases in all chromosomes."""
@@ -97,6 +88,11 @@ class Genome:
         return self.tiles(width, overhang=k - 1)
 
 
+def is_chromosome_file() -> Column:
+    """Whether ``file_path`` ends in the name of a chromosome's FASTA file."""
+    return F.expr(f"substring_index(file_path, '/', -1) IN {CHROMOSOME_FILES}")
+
+
 def window_composition(genome: Genome, width: int) -> DataFrame:
     """Letter counts and the GC share of each window.
 
@@ -125,13 +121,10 @@ def window_composition(genome: Genome, width: int) -> DataFrame:
 
 def cut_into_pieces(rows: DataFrame, width: int = PIECE_BASES) -> DataFrame:
     """Cut long lines into several rows with their own ``start_pos`` and ``bases``."""
-    pieces = F.posexplode(chunks("bases", width)).alias("_piece_no", "_piece")
-    piece_start = F.col("start_pos") + F.col("_piece_no").cast("long") * width
-    return (
-        rows.select("*", pieces)
-        .withColumns({"start_pos": piece_start, "bases": F.col("_piece")})
-        .drop("_piece_no", "_piece")
-    )
+    pieces = F.posexplode(chunks("bases", width)).alias("_piece_no", "bases")
+    others = [name for name in rows.columns if name not in ("start_pos", "bases")]
+    start_pos = f"start_pos + _piece_no * {width}L AS start_pos"
+    return rows.select(*others, "start_pos", pieces).selectExpr(*others, start_pos, "bases")
 
 
 def cut_into_tiles(rows: DataFrame, keys: Sequence[str], width: int, overhang: int) -> DataFrame:
@@ -140,17 +133,15 @@ def cut_into_tiles(rows: DataFrame, keys: Sequence[str], width: int, overhang: i
     A tile also holds the next ``overhang`` bases of its sequence. With an overhang of ``k - 1``,
     every k-mer lies in exactly one tile, the one in which it starts.
     """
-    start, tile_start = F.col("start_pos"), F.col("tile_start")
-    first_tile = div(F.greatest(start - 1 - overhang, F.lit(0)), width)
-    last_tile = div(start + F.length("bases") - 2, width)
-    kept_from = F.greatest(start, tile_start)
-    kept = F.substring("bases", kept_from - start + 1, tile_start + width + overhang - kept_from)
+    first_tile = f"greatest(start_pos - 1 - {overhang}, 0) div {width} * {width} + 1"
+    tile_starts = f"sequence({first_tile}, start_pos + length(bases) - 1, {width})"
+    kept_from = "greatest(start_pos, tile_start)"
+    room = f"tile_start + {width + overhang} - {kept_from}"
     return (
         cut_into_pieces(rows, max(width, PIECE_BASES))
-        .where(F.col("bases") != "")
-        .withColumn("tile_start", F.explode(F.sequence(first_tile, last_tile)))
-        .withColumn("tile_start", tile_start * width + 1)
-        .select(*keys, "tile_start", "start_pos", kept.alias("bases"))
+        .where("bases != ''")
+        .selectExpr(*keys, "start_pos", "bases", f"explode({tile_starts}) AS tile_start")
+        .withColumn("bases", F.expr(f"substring(bases, {kept_from} - start_pos + 1, {room})"))
         .repartition(full_width(rows), *keys, "tile_start")
         .groupBy(*keys, "tile_start")
         .agg(concat_in_order("start_pos", "bases").alias("bases"))

@@ -133,17 +133,16 @@ def gaps_between(features: DataFrame, chroms: DataFrame) -> DataFrame:
 
 
 def _with_block(intervals: DataFrame) -> DataFrame:
-    first = F.shiftright(F.col("start_pos").cast("long"), BLOCK_BITS)
-    last = F.shiftright(F.col("end_pos").cast("long"), BLOCK_BITS)
-    return intervals.withColumn("block", F.explode(F.sequence(first, last)))
+    blocks = f"sequence(bigint(start_pos) >> {BLOCK_BITS}, bigint(end_pos) >> {BLOCK_BITS})"
+    return intervals.selectExpr("*", f"explode({blocks}) AS block")
 
 
 def _block_start() -> Column:
-    return F.shiftleft("block", BLOCK_BITS)
+    return F.expr(f"block << {BLOCK_BITS}")
 
 
 def _block_end() -> Column:
-    return _block_start() + (2**BLOCK_BITS - 1)
+    return F.expr(f"((block + 1) << {BLOCK_BITS}) - 1")
 
 
 def _sweep(

@@ -4,36 +4,44 @@ A window over a whole file, sample or chromosome would run in a single task. Her
 cover a bounded block, and what the earlier blocks add up to is joined in.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwork.plans.joins import lookup
+from strandwork.plans.partitions import input_bytes
 from strandwork.plans.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
-# Bits of the position that each level of blocks consumes. With the bits left for the top level, no
-# window holds more than 2^24 rows, however the positions are distributed.
-BLOCK_BITS = {"int": (16,), "bigint": (16, 24)}
+# Rows whose positions differ only in so many low bits form a block.
+BLOCK_BITS = 16
+# 64-bit positions may lie so far apart that blocks are nearly as many as rows. So unless the input
+# is small, blocks form blocks in turn, and then no window ever holds more than 2^26 rows.
+OUTER_BLOCK_BITS = 26
+SMALL_INPUT_BYTES = 256 << 20
 
 
 def with_totals_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block_bits: Sequence[int] | None = None,
+    are_blocks: bool = False,
     **totals: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add, under each given name, an aggregate over all earlier rows of the row's group.
 
     A total is ``(F.sum, value)``, which is 0 for the first row, or ``(F.max, value)``, which is
     null for it. The last ``order`` column must be an integer that no two rows of a group share;
-    any before it should have few values per group. ``block_bits`` replaces the levels of
-    ``BLOCK_BITS`` where that integer is known not to use its whole type.
+    any before it should have few values per group. ``are_blocks`` tells that each row already
+    sums up a block of the input.
     """
-    levels = block_bits or BLOCK_BITS[dict(rows.dtypes)[order[-1]]]
+    levels = [] if are_blocks else [BLOCK_BITS]
+    is_small = (input_bytes(rows) or math.inf) <= SMALL_INPUT_BYTES
+    if not is_small and dict(rows.dtypes)[order[-1]] == "bigint":
+        levels.append(OUTER_BLOCK_BITS)
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
     aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}
     return _scan(valued, list(keys), list(order), aggregates, levels)

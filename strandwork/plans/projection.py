@@ -9,10 +9,10 @@ def with_columns_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, once
     per mention. It does not do so through a generator, here one that yields exactly one row.
-    A column may be given as SQL.
+    The columns may also all be given as SQL.
     """
-    fields = (
-        F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
-        for name, value in columns.items()
-    )
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    if all(isinstance(value, str) for value in columns.values()):
+        fields = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+        return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))

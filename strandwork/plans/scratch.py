@@ -58,8 +58,8 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     observation = Observation()
     observed = rows.observe(
         observation,
-        F.count("*").alias("row_count"),
-        F.sum(_memory_bytes(rows)).alias("memory_bytes"),
+        F.expr("count(*) AS row_count"),
+        F.expr(f"sum({_memory_bytes(rows)}) AS memory_bytes"),
         *(aggregate.alias(name) for name, aggregate in metrics.items()),
     )
     written = materialize(observed)
@@ -72,11 +72,11 @@ def _session_folder(spark: SparkSession, shared: str) -> str:
     return Storage(spark).make_temporary_folder(shared, "strandwork")
 
 
-def _memory_bytes(rows: DataFrame) -> Column:
-    total = F.lit(ROW_BYTES + FIELD_BYTES * len(rows.columns)).cast("long")
+def _memory_bytes(rows: DataFrame) -> str:
+    sizes = [f"{ROW_BYTES + FIELD_BYTES * len(rows.columns)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            total += F.zeroifnull(F.octet_length(field.name))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, ArrayType):
-            total += F.zeroifnull(F.array_size(field.name)).cast("long") * FIELD_BYTES
-    return total
+            sizes.append(f"coalesce(array_size(`{field.name}`), 0) * {FIELD_BYTES}L")
+    return " + ".join(sizes)

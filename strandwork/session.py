@@ -6,8 +6,10 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Applied where the cluster or spark-submit has not chosen otherwise. Joins on a hot key rely on
-# adaptive execution to split the hot partition, even when that costs a further shuffle.
+# adaptive execution to split the hot partition, even when that costs a further shuffle. Lines
+# are costly enough to make even a split of one megabyte worth a task.
 RECOMMENDED_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -2,9 +2,10 @@ import random
 from itertools import accumulate, product
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from strandwork.plans import joins
+from strandwork.plans import joins, ordering
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.ordering import with_row_number, with_sorted_row_number, with_totals_before
 from strandwork.plans.scratch import CHECKPOINT_SETTING, materialize, store
@@ -12,11 +13,13 @@ from tests.support import frame, rows, settings
 
 POSITIONS = sorted(
     {-(2**63), 2**63 - 1}
-    | {base + step for base in (-(2**40), 0, 2**16, 2**17, 2**40) for step in range(-3, 4)}
+    | {base + step for base in (-(2**42), 0, 2**16, 2**17, 2**40, 2**42) for step in range(-3, 4)}
 )
 
 
-def test_running_totals_cross_every_kind_of_block_edge(spark):
+@pytest.mark.parametrize("small_input_bytes", [0, ordering.SMALL_INPUT_BYTES])
+def test_running_totals_cross_every_kind_of_block_edge(spark, monkeypatch, small_input_bytes):
+    monkeypatch.setattr(ordering, "SMALL_INPUT_BYTES", small_input_bytes)
     values = random.Random(1).choices(range(100), k=len(POSITIONS))
     given = [(key, *pair) for key in "ab" for pair in zip(POSITIONS, values)]
     totals = with_totals_before(
