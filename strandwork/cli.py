@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+import strandwork
 from strandwork.catalog import Job, all_jobs
 from strandwork.session import start_session
 from strandwork.sinks.tables import write_table
@@ -45,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="strandwork", description=sys.modules[__package__].__doc__)
+    parser = argparse.ArgumentParser(prog="strandwork", description=strandwork.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
@@ -89,7 +90,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.kind is parameter.KEYWORD_ONLY:
         command.add_argument(_option(parameter.name), **settings)
     else:
-        command.add_argument(parameter.name, nargs="?" if "default" in settings else None, **settings)
+        count = "?" if "default" in settings else None
+        command.add_argument(parameter.name, nargs=count, **settings)
 
 
 def _add_study_options(command: argparse.ArgumentParser) -> None:
@@ -103,7 +105,7 @@ def _add_delivery_options(command: argparse.ArgumentParser) -> None:
     arrivals = command.add_argument_group("arriving lines")
     arrivals.add_argument("--deliveries", help="folder in which new files appear")
     arrivals.add_argument("--file-format", choices=("parquet", "text"), default="parquet")
-    arrivals.add_argument("--poll-interval", help='keep running and look again, say, every "1 minute"')
+    arrivals.add_argument("--poll-interval", help='keep looking this often, such as "1 minute"')
 
 
 def _run(spark: SparkSession, job: Job, options: dict[str, Any]) -> None:
@@ -114,7 +116,8 @@ def _run(spark: SparkSession, job: Job, options: dict[str, Any]) -> None:
         options["study"] = Study.from_files(spark, tables=tables, **files)
     if "deliveries" in options:
         settings = {name: options.pop(name) for name in ("file_format", "poll_interval")}
-        options["deliveries"] = options["deliveries"] and Deliveries(options["deliveries"], **settings)
+        if options["deliveries"] is not None:
+            options["deliveries"] = Deliveries(options["deliveries"], **settings)
 
     result = job(spark, **options)
     if result_path is not None:

@@ -25,6 +25,16 @@ def reverse_complement(bases: ColumnOrName) -> Column:
     return F.reverse(swapped)
 
 
+def on_strand(bases: ColumnOrName) -> Column:
+    """The reverse complement where the row's ``strand`` is ``-``, else the bases as they are."""
+    return F.when(F.col("strand") == "-", reverse_complement(bases)).otherwise(column(bases))
+
+
+def known_bases(bases: ColumnOrName) -> Column:
+    """A, C, G and T in upper case, and N in place of every other character."""
+    return F.upper(F.regexp_replace(bases, f"[^{BASES}{BASES.lower()}]", "N"))
+
+
 def has_clean_kmer(bases: ColumnOrName, k: int) -> Column:
     """Whether an upper-cased sequence has ``k`` letters in a row that are all A, C, G or T."""
     return column(bases).rlike(f"(?<![{BASES}])[{BASES}]{{{k}}}")

@@ -7,18 +7,17 @@ from strandwork.functions.arithmetic import ColumnOrName
 
 FASTA_SUFFIX = ".fa"
 
-_FILE_NAME = "substring_index(file_path, '/', -1)"
 
+def file_name(path: str = "file_path") -> Column:
+    """The text after the last slash."""
+    return F.substring_index(path, "/", -1)
 
-def file_name() -> Column:
-    """The text after the last slash of ``file_path``."""
-    return F.expr(_FILE_NAME)
 
-
-def fasta_stem() -> Column:
+def fasta_stem(path: str = "file_path") -> Column:
     """The file name less a final ``.fa``: a read file's sample, a genome file's chromosome."""
-    stem = f"left({_FILE_NAME}, length({_FILE_NAME}) - {len(FASTA_SUFFIX)})"
-    return F.expr(f"if(endswith(file_path, '{FASTA_SUFFIX}'), {stem}, {_FILE_NAME})")
+    name = f"substring_index({path}, '/', -1)"
+    stem = f"left({name}, length({name}) - {len(FASTA_SUFFIX)})"
+    return F.expr(f"if(endswith({path}, '{FASTA_SUFFIX}'), {stem}, {name})")
 
 
 def url_file_name(url: ColumnOrName = "file_path") -> Column:

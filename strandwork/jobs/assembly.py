@@ -88,7 +88,8 @@ def _artefacts(paths: DataFrame, k: int, max_nodes: int) -> DataFrame:
         (F.col("count_sum") / size).alias("mean_count"),
         F.least("least_node", "least_mirror").alias("tie_break"),
     )
-    facts = paths.select("head", "tail", (size <= max_nodes).alias("short"), support.alias("support"))
+    is_short = size <= max_nodes
+    facts = paths.select("head", "tail", is_short.alias("short"), support.alias("support"))
 
     junction, side = Window.partitionBy("junction"), Window.partitionBy("junction", "leaves")
     route = Window.partitionBy(kmer_graph.entry_junction(), kmer_graph.exit_junction(k))

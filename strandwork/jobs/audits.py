@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwork.functions.dna import SHORT_READ_LENGTH, is_header, is_marked, name_after
+from strandwork.functions.dna import BASES, SHORT_READ_LENGTH, is_header, is_marked, name_after
 from strandwork.functions.paths import fasta_stem, url_file_name
 from strandwork.functions.text import tab_separated
 from strandwork.operators import bed
+from strandwork.operators.fastq import LOW_QUALITY_BOUND, QUALITY_OFFSET, fastq_entries
 from strandwork.operators.genome import is_chromosome_file
 from strandwork.plans.joins import join_side, with_group_totals
 from strandwork.plans.projection import with_columns_once
@@ -95,7 +96,7 @@ def audit_sample_manifest(spark: SparkSession, study: StudySource) -> DataFrame:
     """Reconcile the manifest with the BED files: missing, unlisted, shared, or named alike."""
     study = Study.of(spark, study)
     listed = (
-        study.table("sample_manifest")
+        study.manifest()
         .where(F.col(BED_PATH_COLUMN).isNotNull())
         .groupBy(F.col(BED_PATH_COLUMN).alias("file_path"))
         .agg(
@@ -147,3 +148,28 @@ def audit_read_files(spark: SparkSession, study: StudySource) -> DataFrame:
             F.max(width).alias("max_chars"),
         )
     )
+
+
+def fastq_cycle_quality(spark: SparkSession, study: StudySource) -> DataFrame:
+    """Profile each FASTQ file by sequencing cycle, to show where reads should be trimmed.
+
+    A cycle is a position in the read, from 1. All shares are of the bases read in that cycle.
+    """
+    entries = fastq_entries(Study.of(spark, study).table("read_lines"))
+    as_bytes = with_columns_once(entries, marks="binary(quality)", calls="binary(upper(sequence))")
+    bases = as_bytes.selectExpr("*", "explode(sequence(1, length(marks))) AS cycle").selectExpr(
+        "file_path",
+        "cycle",
+        f"ascii(string(substring(marks, cycle, 1))) - {QUALITY_OFFSET} AS quality",
+        "string(substring(calls, cycle, 1)) AS base",
+    )
+    shares = {
+        "low_quality_share": F.col("quality") < LOW_QUALITY_BOUND,
+        "gc_share": F.col("base").isin("C", "G"),
+        "unknown_share": ~F.col("base").isin(*BASES),
+    }
+    return bases.groupBy("file_path", "cycle").agg(
+        F.count("*").alias("base_count"),
+        F.avg("quality").alias("mean_quality"),
+        *(F.avg(applies.cast("int")).alias(name) for name, applies in shares.items()),
+    )

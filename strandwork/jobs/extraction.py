@@ -1,11 +1,12 @@
 """From regions to sequences."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandwork.functions.dna import fasta_entry, reverse_complement
+from strandwork.functions.dna import fasta_entry, on_strand
 from strandwork.functions.intervals import span
 from strandwork.functions.paths import FASTA_SUFFIX, with_suffix
 from strandwork.operators import bed
@@ -14,10 +15,11 @@ from strandwork.operators.samples import file_owners, only_samples
 from strandwork.plans.ordering import with_row_number
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.quarantine import write_quarantine
-from strandwork.sinks.text import write_files, write_numbered
+from strandwork.sinks.text import safe_name, write_files, write_numbered
 from strandwork.sources.storage import Storage
 from strandwork.study import Study, StudySource
 
+SAMPLE_FOLDER_KEY = "uuid"
 MISSING_FILES_REPORT = "_missing_bed_files.txt"
 
 
@@ -29,13 +31,22 @@ def extract_from_files(
     samples: str | None = None,
     *,
     strict: bool = False,
+    as_read_files: bool = False,
 ) -> DataFrame:
     """Write the sequences under each sample's BED regions, given a manifest and a genome folder.
 
-    ``samples`` is a comma-separated list of uuids; only their BED files are opened.
+    ``samples`` is a comma-separated list of uuids; only their BED files are opened. The output is
+    that of ``extract_sample_sequences``. With ``as_read_files``, each sample's folder is named
+    ``SAMPLE.fa`` instead, which makes the output an input folder for ``count_kmers_in_files``.
     """
-    study = Study.from_files(spark, manifest=manifest, samples=samples, reference=reference)
-    return extract_sample_sequences(spark, study, output, strict=strict)
+    study = Study.from_files(spark, manifest=manifest, reference=reference)
+    sequences = extract_sample_sequences(spark, study, output, samples=samples, strict=strict)
+    if as_read_files:
+        storage = Storage(spark)
+        for folder in storage.entries(output):
+            sample = unquote(folder.name.removeprefix(f"{SAMPLE_FOLDER_KEY}="))
+            storage.move(folder.path, f"{output}/{safe_name(sample)}{FASTA_SUFFIX}")
+    return sequences
 
 
 def extract_sample_sequences(
@@ -50,13 +61,28 @@ def extract_sample_sequences(
 
     Strand is ignored, regions are clipped to their chromosome, and those without a base give no
     row. ``output_line`` numbers a sample's rows by file path and then in the order of the file.
+    ``samples`` lists the uuids to work on; none means all, and unknown ones are ignored.
 
     ``output`` must not exist. It gets a folder ``uuid=SAMPLE`` of bare sequences per sample, the
     lines that are no region in ``_quarantine``, and a list of the BED files that were not found.
     With ``strict``, a line that is no region fails the job instead.
     """
+    if output is not None:
+        Storage(spark).refuse_existing(output)
     study = Study.of(spark, study)
-    return _extract(study, only_samples(study.table("sample_manifest"), samples), output, strict)
+    study = study.with_manifest(only_samples(study.manifest(), samples))
+    if strict:
+        bed.require_shape(_owned_lines(study), "region")
+
+    # Regions are numbered before they get their bases, so that only narrow rows are sorted.
+    index = SequenceIndex(study.genome)
+    regions = _numbered_regions(study, index)
+    if output is not None:
+        regions = materialize(regions)
+    sequences = index.extract(regions).withColumn("bases", F.lower("bases"))
+    if output is not None:
+        _write_extraction(study, regions, sequences, output)
+    return sequences
 
 
 def extract_selected_samples(
@@ -72,9 +98,10 @@ def extract_selected_samples(
     A selected sample brings all its files, whichever batch their rows name.
     """
     study = Study.of(spark, study)
-    manifest = study.table("sample_manifest")
+    manifest = study.manifest()
     in_batch = manifest.where(F.col("run_batch") == run_batch).select("sample_uuid")
-    return _extract(study, manifest.join(in_batch, "sample_uuid", "left_semi"), output, strict)
+    selected = study.with_manifest(manifest.join(in_batch, "sample_uuid", "left_semi"))
+    return extract_sample_sequences(spark, selected, output, strict=strict)
 
 
 def extract_stranded_features(
@@ -85,10 +112,9 @@ def extract_stranded_features(
     ``output`` gets one FASTA file per track, with the features' names as headers.
     """
     study = Study.of(spark, study)
-    is_reverse = F.col("strand") == "-"
-    bases = F.when(is_reverse, reverse_complement("bases")).otherwise(F.col("bases"))
+    bases = F.lower(on_strand("bases")).alias("bases")
     extracted = SequenceIndex(study.genome).extract(study.features())
-    features = extracted.select("line_id", "track", "name", "strand", F.lower(bases).alias("bases"))
+    features = extracted.select("line_id", "track", "name", "strand", bases)
     if output is not None:
         features = materialize(features)
         name = with_suffix("track", FASTA_SUFFIX)
@@ -116,38 +142,29 @@ def report_lost_regions(spark: SparkSession, study: StudySource) -> DataFrame:
     )
 
 
-def _extract(study: Study, manifest: DataFrame, output: str | None, strict: bool) -> DataFrame:
-    storage = Storage(manifest.sparkSession)
-    if output is not None:
-        storage.refuse_existing(output)
-    in_path_order = Window.partitionBy("sample_uuid").orderBy("file_path")
-    owners = file_owners(manifest.repartition("sample_uuid"))
-    owners = owners.withColumn("file_no", F.row_number().over(in_path_order))
-    lines = study.table("bed_lines")
-    owned_lines = lines.join(owners, "file_path", "left_semi")
-    if strict:
-        bed.require_shape(owned_lines, "region")
+def _owned_lines(study: Study) -> DataFrame:
+    return study.table("bed_lines").join(file_owners(study.manifest()), "file_path", "left_semi")
 
-    # Regions are numbered before they get their bases, so that only narrow rows are shuffled.
-    index = SequenceIndex(study.genome)
-    regions = bed.shaped(lines.join(owners, "file_path"), "region")
-    numbered = with_row_number(
-        index.on_genome(regions), ["sample_uuid"], ["file_no", "line_id"], "output_line"
-    ).select("sample_uuid", "output_line", *bed.REGION_COLUMNS)
-    if output is not None:
-        numbered = materialize(numbered)
-    sequences = index.extract(numbered).withColumn("bases", F.lower("bases"))
 
-    if output is not None:
-        write_numbered(
-            sequences.withColumnRenamed("sample_uuid", "uuid"),
-            output,
-            by="uuid",
-            number="output_line",
-            line=F.col("bases"),
-            sizes=numbered.groupBy("sample_uuid").count(),
-        )
-        write_quarantine(output, "region", owned_lines)
-        report = "".join(f"{path}\n" for path in study.missing_bed_files)
-        storage.publish_text(f"{output}/{MISSING_FILES_REPORT}", report)
-    return sequences
+def _numbered_regions(study: Study, index: SequenceIndex) -> DataFrame:
+    in_path_order = Window.partitionBy("sample_uuid").orderBy("file_path")
+    owners = file_owners(study.manifest().repartition("sample_uuid"))
+    owners = owners.withColumn("file_no", F.row_number().over(in_path_order))
+    regions = bed.shaped(study.table("bed_lines").join(owners, "file_path"), "region")
+    order = ["file_no", "line_id"]
+    numbered = with_row_number(index.on_genome(regions), ["sample_uuid"], order, "output_line")
+    return numbered.select("sample_uuid", "output_line", *bed.REGION_COLUMNS)
+
+
+def _write_extraction(study: Study, regions: DataFrame, sequences: DataFrame, output: str) -> None:
+    write_numbered(
+        sequences.withColumnRenamed("sample_uuid", SAMPLE_FOLDER_KEY),
+        output,
+        by=SAMPLE_FOLDER_KEY,
+        number="output_line",
+        line=F.col("bases"),
+        sizes=regions.groupBy("sample_uuid").count(),
+    )
+    write_quarantine(output, "region", _owned_lines(study))
+    report = "".join(f"{path}\n" for path in study.missing_bed_files)
+    Storage(study.spark).publish_text(f"{output}/{MISSING_FILES_REPORT}", report)

@@ -1,10 +1,10 @@
 """Properties of the fragments themselves: copies, lengths, base content and cut sites."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandwork.functions.arithmetic import div
-from strandwork.functions.dna import BASES, reverse_complement
+from strandwork.functions.dna import BASES, known_bases, reverse_complement
 from strandwork.functions.intervals import midpoint, span, window_start
 from strandwork.functions.paths import with_suffix
 from strandwork.operators import bed
@@ -12,7 +12,7 @@ from strandwork.operators.extraction import SequenceIndex
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.samples import sample_key, sample_keys
 from strandwork.operators.similarity import compare_samples
-from strandwork.plans.joins import join_side, lookup, with_group_totals
+from strandwork.plans.joins import lookup, with_group_totals
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.text import write_files
@@ -21,7 +21,7 @@ from strandwork.study import EXCLUSIONS, Study, StudySource
 # Fragments that agree in these columns are copies of one molecule.
 MOLECULE_COLUMNS = [*bed.REGION_COLUMNS, "strand"]
 END_MOTIF_BASES = 4
-ROWS_PER_DRAW_BUCKET = 16_384
+MAX_DRAW_BUCKET_BITS = 14
 
 
 def mark_duplicate_fragments(
@@ -138,19 +138,20 @@ def fragment_gc_histogram(spark: SparkSession, study: StudySource) -> DataFrame:
     """Show each sample's GC bias from the reference bases under its fragments."""
     study = Study.of(spark, study)
 
-    def classify(bases):
-        """S for C and G, W for A and T, and N for anything else."""
-        known = F.regexp_replace(bases, f"[^{BASES}{BASES.lower()}]", "N")
-        return F.translate(known, "CGcgATat", "SSSSWWWW")
+    def classify(bases: Column) -> Column:
+        """C for C and G, A for A and T, and N for anything else."""
+        without_g = F.replace(known_bases(bases), F.lit("G"), F.lit("C"))
+        return F.replace(without_g, F.lit("T"), F.lit("A"))
 
     fragments = study.sample_fragments().select("sample_uuid", "line_id", *bed.REGION_COLUMNS)
     classes = SequenceIndex(study.genome, classify).extract(fragments)
+    # The byte of a C has three bits set and that of an A two, and bits are quick to count.
     counted = with_columns_once(
-        classes,
-        known=F.octet_length(F.replace("bases", F.lit("N"))),
-        strong=F.octet_length("bases") - F.octet_length(F.replace("bases", F.lit("S"))),
+        classes.withColumn("bases", F.replace("bases", F.lit("N")).cast("binary")),
+        known="length(bases)",
+        strong="bitmap_count(bases) - 2L * length(bases)",
     )
-    gc_percent = div(F.col("strong").cast("long") * 100, F.col("known")).cast("int")
+    gc_percent = div(F.col("strong") * 100, F.col("known")).cast("int")
     return (
         counted.where("known > 0")
         .groupBy("sample_uuid", gc_percent.alias("gc_percent"))
@@ -188,16 +189,26 @@ def downsample_fragments(
 ) -> DataFrame:
     """Thin all samples at random to exactly the number of fragments that the smallest has.
 
-    Each fragment draws a hash of the seed and its line, and the lowest draws of a sample win. They
-    are ranked in buckets of even size. ``output`` gets the drawn lines as ``SAMPLE.bed``.
+    Each fragment draws a hash of the seed and its line, and the lowest draws of a sample win. A
+    histogram of the draws shows in which bucket a sample's quota runs out, and only that bucket is
+    ranked. ``output`` gets the drawn lines as ``SAMPLE.bed``.
     """
     columns = ["sample_uuid", "line_id", *bed.REGION_COLUMNS]
     fragments = Study.of(spark, study).sample_fragments()
     stored = store(fragments.select(*columns) if output is None else fragments)
-    bucket_bits = max(1, (stored.row_count // ROWS_PER_DRAW_BUCKET).bit_length())
+    bucket_bits = min(MAX_DRAW_BUCKET_BITS, 1 + stored.row_count.bit_length() // 3)
     draw = F.xxhash64(F.lit(seed), "sample_uuid", "line_id")
-    drawn = stored.rows.withColumns({"draw": draw, "bucket": F.shiftright(draw, 64 - bucket_bits)})
+    bucket = F.shiftright(draw, 64 - bucket_bits)
+    drawn = stored.rows.withColumns({"ticket": F.struct(draw, "line_id"), "bucket": bucket})
+    kept = drawn.join(lookup(_last_winners(drawn)), "sample_uuid").where("ticket <= last_ticket")
+    if output is not None:
+        kept = materialize(kept)
+        _write_sample_beds(kept, output)
+    return kept.select(*columns)
+
 
+def _last_winners(drawn: DataFrame) -> DataFrame:
+    """Each sample's ``last_ticket``: the one whose rank is the size of the smallest sample."""
     sample = Window.partitionBy("sample_uuid")
     lower_draws = F.sum("count").over(sample.orderBy("bucket")) - F.col("count")
     buckets = store(
@@ -207,16 +218,13 @@ def downsample_fragments(
         quota=F.min("sample_size"),
     )
     places_left = F.lit(buckets.metrics["quota"]) - F.col("lower_draws")
-    in_bucket = Window.partitionBy("bucket", "sample_uuid").orderBy("draw", "line_id")
-    kept = (
-        drawn.join(join_side(buckets).where(places_left > 0), ["sample_uuid", "bucket"])
-        .withColumn("place", F.row_number().over(in_bucket))
-        .where(F.col("place") <= places_left)
+    last_buckets = lookup(buckets.rows.where(places_left.between(1, F.col("count"))))
+    return (
+        drawn.join(last_buckets, ["sample_uuid", "bucket"])
+        .withColumn("place", F.row_number().over(sample.orderBy("ticket")))
+        .where(F.col("place") == places_left)
+        .selectExpr("sample_uuid", "ticket AS last_ticket")
     )
-    if output is not None:
-        kept = materialize(kept)
-        _write_sample_beds(kept, output)
-    return kept.select(*columns)
 
 
 def _write_sample_beds(fragments: DataFrame, output: str) -> None:

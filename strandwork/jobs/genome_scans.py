@@ -1,14 +1,13 @@
 """Describing, searching and masking the reference genome."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from operator import add, or_
+from itertools import pairwise
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwork.functions.dna import BASES, COMPLEMENTS, fasta_entry
+from strandwork.functions.dna import BASES, COMPLEMENTS, fasta_entry, known_bases
 from strandwork.functions.intervals import overlap_bases, overlap_start
 from strandwork.functions.kmer_codes import kmer_text
 from strandwork.functions.paths import FASTA_SUFFIX, with_suffix
@@ -28,6 +27,7 @@ from strandwork.study import EXCLUSIONS, PEAKS, Study, StudySource
 # Recognition motifs, each with the number of mismatches that a site may have.
 DEFAULT_MOTIFS = MappingProxyType({"CCGG": 0, "GGTCTC": 0, "TTGACAGCTA": 1})
 MOTIF_TILE_BASES = 1024
+WINDOWS_PER_TILE = 16
 MASKED_RUNS_FILE = "masked_runs.bed"
 
 
@@ -69,6 +69,42 @@ def reference_masked_runs(
     return runs
 
 
+def find_cpg_islands(
+    spark: SparkSession, study: StudySource, *, window_size: int = 200, step: int = 50
+) -> DataFrame:
+    """Find the CpG islands, which mark many gene starts, by merging CpG-rich sliding windows.
+
+    A window is rich if over half of it is C or G, and it has over 0.6 times the CpG pairs that its
+    numbers of C and G would give by chance. ``max_cpg_ratio`` is an island's highest such ratio.
+    """
+    if not 1 <= step <= window_size:
+        raise ValueError(f"step must lie between 1 and window_size, got {step}")
+    tiles = Study.of(spark, study).genome.tiles(WINDOWS_PER_TILE * step, window_size - step)
+    offsets = f"explode(sequence(0, length(bases) - {window_size}, {step})) AS skipped"
+    windows = (
+        tiles.where(F.length("bases") >= window_size)
+        .withColumn("bases", known_bases("bases"))
+        .selectExpr("*", offsets)
+        .withColumn("bases", F.expr(f"substring(bases, skipped + 1, {window_size})"))
+    )
+    counts = {
+        name: f"({window_size} - octet_length(replace(bases, '{letters}'))) div {len(letters)}"
+        for name, letters in {"c": "C", "g": "G", "cpg": "CG"}.items()
+    }
+    rich = (
+        with_columns_once(windows, **counts)
+        .where(f"2 * (c + g) > {window_size} AND 10 * cpg * {window_size} > 6 * c * g")
+        .selectExpr(
+            "chrom",
+            "tile_start + skipped AS start_pos",
+            f"tile_start + skipped + {window_size - 1} AS end_pos",
+            "1 AS window_count",
+            f"cpg * {window_size} / (c * g) AS max_cpg_ratio",
+        )
+    )
+    return merge_intervals(rich, ["chrom"], touching=True, window_count=F.sum, max_cpg_ratio=F.max)
+
+
 def mask_reference(
     spark: SparkSession,
     study: StudySource,
@@ -118,37 +154,22 @@ def find_motif_sites(
     A site with m mismatches has one of m + 1 parts of the motif intact, so letters are compared
     one by one only where such a part is found.
     """
-    patterns = list(_stranded_patterns(motifs))
     tiles = Study.of(spark, study).genome.tiles(MOTIF_TILE_BASES, max(map(len, motifs)) - 1)
-    letters = F.upper(F.regexp_replace("bases", f"[^{BASES}{BASES.lower()}]", "N")).cast("binary")
-    offsets = F.sequence(F.lit(1), F.least(F.length("letters"), F.lit(MOTIF_TILE_BASES)))
-
-    def matches(pattern: str, start: int, end: int) -> Column:
-        found = F.substring("letters", F.col("offset") + start, end - start)
-        return found == F.lit(pattern[start:end].encode())
-
-    def has_intact_part(pattern: str, allowance: int) -> Column:
-        cuts = [len(pattern) * part // (allowance + 1) for part in range(allowance + 2)]
-        return reduce(or_, (matches(pattern, *part) for part in zip(cuts, cuts[1:])))
-
-    def comparison(motif: str, strand: str, pattern: str) -> Column:
-        equal = reduce(add, (matches(pattern, i, i + 1).cast("int") for i in range(len(pattern))))
-        fits = F.col("offset") + len(pattern) - 1 <= F.length("letters")
-        return F.struct(
-            F.lit(motif).alias("motif"),
-            F.lit(strand).alias("strand"),
-            F.when(fits, len(pattern) - equal).alias("mismatches"),
-            F.lit(motifs[motif]).alias("allowance"),
-        )
-
-    start_pos = (F.col("tile_start") + F.col("offset") - 1).alias("start_pos")
-    return (
-        with_columns_once(tiles, letters=letters)
-        .withColumn("offset", F.explode(offsets))
-        .where(reduce(or_, (has_intact_part(text, motifs[motif]) for motif, _, text in patterns)))
-        .select("chrom", start_pos, F.inline(F.array(*(comparison(*one) for one in patterns))))
-        .where("mismatches <= allowance")
-        .select("motif", "chrom", "start_pos", "strand", "mismatches")
+    searches = F.array(*(_search(*stranded, motifs) for stranded in _stranded_patterns(motifs)))
+    differs = "i -> substring(rest, i, 1) != substring(pattern, i, 1)"
+    candidates = (
+        tiles.withColumn("bases", known_bases("bases"))
+        .select("*", F.inline(searches))
+        .selectExpr("*", "explode(regexp_extract_all(bases, finder, 1)) AS rest")
+        .where("length(rest) >= length(pattern)")
+    )
+    compared = with_columns_once(
+        candidates,
+        skipped="octet_length(bases) - octet_length(rest)",
+        mismatches=f"size(filter(sequence(1, length(pattern)), {differs}))",
+    )
+    return compared.where(f"skipped < {MOTIF_TILE_BASES} AND mismatches <= allowance").selectExpr(
+        "motif", "chrom", "tile_start + skipped AS start_pos", "strand", "mismatches"
     )
 
 
@@ -206,6 +227,17 @@ def peak_kmer_enrichment(
     )
 
 
+def _search(motif: str, strand: str, pattern: str, allowances: Mapping[str, int]) -> Column:
+    """What to look for; ``finder`` captures the rest of a tile wherever a part is in its place."""
+    parts = allowances[motif] + 1
+    cuts = pairwise(len(pattern) * part // parts for part in range(parts + 1))
+    intact = "|".join("." * start + pattern[start:end] for start, end in cuts)
+    return F.expr(
+        f"struct('{motif}' AS motif, '{strand}' AS strand, '{pattern}' AS pattern,"
+        f" {parts - 1} AS allowance, '(?=((?:{intact}).*))' AS finder)"
+    )
+
+
 def _stranded_patterns(motifs: Mapping[str, int]) -> Iterator[tuple[str, str, str]]:
     """Each motif with a strand and the text to look for; a palindrome only on ``+``."""
     for motif in motifs:

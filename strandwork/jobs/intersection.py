@@ -65,7 +65,7 @@ def intersect_bed_files(
 
 
 def overlap_pairs(spark: SparkSession, study: StudySource) -> DataFrame:
-    """Pair each BED record with every annotation record it overlaps, and give the shared stretch."""
+    """Pair each BED record with every annotation record it overlaps, with the shared stretch."""
     study = Study.of(spark, study)
     annotations = bed.records(study.track_lines()).select(
         F.col("line_id").alias("track_line_id"), file_name().alias("track"), *bed.REGION_COLUMNS
@@ -90,7 +90,7 @@ def intersect_paired_samples(spark: SparkSession, study: StudySource) -> DataFra
     study = Study.of(spark, study)
     donors = study.labels().select("sample_uuid", "subject_code").dropna()
     paired = with_group_totals(donors, ["subject_code"], samples=F.count("*")).where("samples > 1")
-    owners = lookup(file_owners(study.table("sample_manifest")).join(paired, "sample_uuid"))
+    owners = lookup(file_owners(study.manifest()).join(paired, "sample_uuid"))
     records = bed.shaped(study.table("bed_lines").join(owners, "file_path"), "record")
 
     # Merged first, so that a record meets a pile-up in the other sample as a single interval.
@@ -127,6 +127,6 @@ def drop_excluded_fragments(
             name="file_path",
             order=["line_id"],
             line=bed.record_line(),
-            also=study.table("bed_lines"),
+            also=study.files("bed_lines"),
         )
     return kept

@@ -16,9 +16,10 @@ from strandwork.operators.extraction import SequenceIndex
 from strandwork.operators.kmer_counts import count_kmers
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.samples import sample_key, sample_list, with_sample_uuid
+from strandwork.plans.names import distinct_names
 from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import materialize
-from strandwork.sinks.text import distinct_names, safe_name, write_files, write_folders
+from strandwork.sinks.text import safe_name, write_files, write_folders
 from strandwork.sources.storage import Storage, concurrently
 from strandwork.study import TARGETS, Study, StudySource
 

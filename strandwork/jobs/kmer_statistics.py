@@ -104,7 +104,7 @@ def kmer_profile_vectors(
 
 
 def sample_kmer_distances(spark: SparkSession, study: StudySource, *, k: int = 21) -> DataFrame:
-    """Compare every two samples by their canonical k-mers: Jaccard index and Bray-Curtis distance."""
+    """Give the Jaccard index and Bray-Curtis distance of every two samples' canonical k-mers."""
     study = Study.of(spark, study)
     kmers = code_holders(study.reads(), k, "sample_key")
     return compare_samples(kmers, sample_keys(study.read_samples())).selectExpr(
@@ -177,7 +177,8 @@ def novel_sample_kmers(
     sequences = study.reads().select("sample_key", "bases").union(tiles)
     frequent = F.filter(F.arrays_zip("holders", "counts"), lambda holding: holding.counts > above)
     kmers = code_holders(sequences, k, "sample_key", above=above)
-    foreign = kmers.where(~F.array_contains("holders", genome_key) & (F.array_max("counts") > above))
+    is_foreign = ~F.array_contains("holders", genome_key)
+    foreign = kmers.where(is_foreign & (F.array_max("counts") > above))
     novel = with_columns_once(foreign, frequent=frequent).select(
         kmer_text("code", k).alias("kmer"),
         F.inline("frequent").alias("sample_key", "kmer_count"),
@@ -189,4 +190,5 @@ def novel_sample_kmers(
 def _fewest_holders(smaller_group: int, larger_group: int, chi_square: int) -> int:
     """How many samples must have a k-mer for that score; at best all are of the smaller group."""
     total = smaller_group + larger_group
-    return chi_square * smaller_group * total // max(total * larger_group + chi_square * smaller_group, 1)
+    divisor = total * larger_group + chi_square * smaller_group
+    return chi_square * smaller_group * total // max(divisor, 1)

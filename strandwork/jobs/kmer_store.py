@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.jobs.kmer_counting import count_sample_kmers
+from strandwork.plans.names import distinct_names
 from strandwork.sinks.commits import Commit, CommittedOutput
-from strandwork.sinks.text import distinct_names
 from strandwork.study import Study, StudySource
 
 STORE_SCHEMA = (

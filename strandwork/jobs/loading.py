@@ -1,14 +1,15 @@
 """Turning delivered text files into typed tables and tidier files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwork.functions.arithmetic import div
 from strandwork.functions.dna import fasta_entry, is_header, is_read, name_after
 from strandwork.functions.paths import file_name, with_suffix
 from strandwork.functions.text import concat_in_order, count_characters
 from strandwork.operators import bed
+from strandwork.operators.fastq import LOW_QUALITY_BOUND, QUALITY_OFFSET, fastq_entries
 from strandwork.plans.ordering import with_line_number, with_sorted_row_number, with_totals_before
+from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.quarantine import write_quarantine
 from strandwork.sinks.tables import write_table
@@ -16,12 +17,6 @@ from strandwork.sinks.text import write_files
 from strandwork.sources.tables import SCHEMAS, table_path
 from strandwork.study import Study, StudySource
 
-FASTQ_ENTRY_LINES = 4
-FASTQ_LINES_PER_BLOCK = 16_384
-# A FASTQ quality is its character's code less the offset; below the bound it counts as low.
-QUALITY_OFFSET = 33
-LOW_QUALITY_BOUND = 20
-
 
 def store_study(spark: SparkSession, study: StudySource, output: str) -> DataFrame:
     """Store a study's text files as Parquet tables, which any job can then read many times.
@@ -29,11 +24,10 @@ def store_study(spark: SparkSession, study: StudySource, output: str) -> DataFra
     Returns the ``row_count`` of each table written.
     """
     study = Study.of(spark, study)
-    written = [
-        (name, write_table(study.table(name), table_path(output, name)).count())
-        for name in SCHEMAS
-        if study.has(name)
-    ]
+    written = []
+    for name in filter(study.has, SCHEMAS):
+        table = write_table(study.table(name).drop("line_no"), table_path(output, name))
+        written.append((name, table.count()))
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
@@ -100,16 +94,12 @@ def parse_fastq_records(
     Every line is tried as the start of an entry, so a damaged one hides none after it. ``output``
     gets each file's entries as FASTA, under the input's path.
     """
-    lines = _with_next_lines(Study.of(spark, study).table("read_lines"))
-    codes = F.aggregate(F.split("quality", ""), F.lit(0.0), lambda sum_, one: sum_ + F.ascii(one))
+    lines = Study.of(spark, study).table("read_lines")
+    code = "ascii(string(substring(marks, i, 1)))"
+    codes = F.expr(f"aggregate(sequence(1, length(marks)), 0L, (total, i) -> total + {code})")
     low_characters = f"{chr(QUALITY_OFFSET)}-{chr(QUALITY_OFFSET + LOW_QUALITY_BOUND - 1)}"
-    entries = lines.where(
-        F.col("line_text").startswith("@")
-        & F.col("separator").startswith("+")
-        & (F.length("quality") == F.length("sequence"))
-        & F.col("sequence").rlike(r"\A[A-Za-z]+\z")
-        & F.col("quality").rlike(r"\A[!-~]+\z")
-    ).select(
+    intact = with_columns_once(fastq_entries(lines), marks="binary(quality)")
+    entries = intact.select(
         "line_id",
         "file_path",
         name_after("@").alias("read_name"),
@@ -146,25 +136,6 @@ def unwrap_fasta_records(
     return records if output is None else _write_fasta(records, output, "record_name")
 
 
-def _with_next_lines(lines: DataFrame) -> DataFrame:
-    """Add the three lines that follow each line in its file.
-
-    The first three lines of a block are also lent to the block before it. There they have fewer
-    than three successors, so no entry is found twice.
-    """
-    blocks = F.array(
-        div(F.greatest(F.col("line_no") - FASTQ_ENTRY_LINES, F.lit(0)), FASTQ_LINES_PER_BLOCK),
-        div(F.col("line_no") - 1, FASTQ_LINES_PER_BLOCK),
-    )
-    along_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    following = {
-        name: F.lead("line_text", distance).over(along_block)
-        for distance, name in enumerate(("sequence", "separator", "quality"), start=1)
-    }
-    blocked = with_line_number(lines).withColumn("block", F.explode(F.array_distinct(blocks)))
-    return blocked.withColumns(following)
-
-
 def _write_fasta(records: DataFrame, output: str, name: str) -> DataFrame:
     records = materialize(records)
     write_files(records, output, name="file_path", order=["line_id"], line=fasta_entry(name))

@@ -101,18 +101,23 @@ def _promising_substitutions(suspects: DataFrame, trusted: Stored, k: int) -> Da
         mirrored=kmer_codes(reverse_complement(as_coded), k, "forward"),
         has_n=F.col("bases").contains("N"),
     )
-    reach = f"least(at, {k - 1})"
-    before, after = f"substring(bases, at - {reach} + 1, {reach})", f"substring(bases, at + 2, {k - 1})"
-    shift = f"2 * ({k - 1} - {reach})"
-    forward = f"forward[at - {reach}] ^ (flip << {shift})"
-    mirrored = f"element_at(mirrored, {reach} - at - 1) ^ (flip << 2 * {reach})"
+    # The k-mer starts ``reach`` bases before the position; ``flip`` turns the base into another.
+    before = "substring(bases, at - reach + 1, reach)"
+    after = f"substring(bases, at + 2, {k - 1})"
+    shift = f"2 * ({k - 1} - reach)"
     return (
         coded.selectExpr("*", "explode(sequence(first, last)) AS at")
+        .selectExpr("*", f"least(at, {k - 1}) AS reach")
         .where(f"NOT has_n OR NOT contains({before} || {after}, 'N')")
         .selectExpr("*", "explode(if(has_n, array(0L, 1L, 2L, 3L), array(1L, 2L, 3L))) AS flip")
-        .selectExpr("*", f"least({forward}, {mirrored}) AS code", f"({forward}) >> {shift} AS digit")
+        .selectExpr(
+            "*",
+            f"forward[at - reach] ^ (flip << {shift}) AS tried",
+            "element_at(mirrored, reach - at - 1) ^ (flip << 2 * reach) AS tried_mirror",
+        )
+        .withColumn("code", F.least("tried", "tried_mirror"))
         .join(join_side(trusted), "code", "left_semi")
-        .withColumn("new_base", kmer_text("digit", 1))
+        .withColumn("new_base", kmer_text(F.expr(f"tried >> {shift}"), 1))
         .selectExpr(
             "line_id",
             f"piece_no * {POSITIONS_PER_PIECE} + at + 1 AS read_pos",

@@ -76,9 +76,11 @@ def approx_host_read_filter(
     genome_size = study.genome.size()
     reads = study.reads().select("line_id", "sample_key", "bases")
     if filter_bytes(genome_size) <= broadcast_limit(spark):
-        kmers = BloomTable(genome_kmers, genome_size).with_membership(explode_codes(reads, k), "hit")
+        host_filter = BloomTable(genome_kmers, genome_size)
+        kmers = host_filter.with_membership(explode_codes(reads, k), "hit")
     else:
-        found = look_up_in_batches(reads, genome_kmers.withColumn("value", F.lit(1)), genome_size, k)
+        entries = genome_kmers.withColumn("value", F.lit(1))
+        found = look_up_in_batches(reads, entries, genome_size, k)
         kmers = found.withColumn("hit", F.col("value").isNotNull())
     is_host = 2 * F.count_if("hit") >= F.count("*")
     verdicts = kmers.groupBy("line_id", "sample_key").agg(is_host.alias("is_host"))
@@ -115,7 +117,8 @@ def place_reads_on_reference(
         raise ValueError("k must be odd, so that every k-mer tells its strand")
     study = Study.of(spark, study)
     reads = study.reads().select("line_id", F.length("bases").alias("length"), "bases")
-    found = look_up_in_batches(reads, _kmer_places(study.genome, k), study.genome.size(), k, "oriented")
+    entries = _kmer_places(study.genome, k)
+    found = look_up_in_batches(reads, entries, study.genome.size(), k, "oriented")
     is_reverse = F.expr("((code ^ value) & 1) = 1")
     offset = F.when(is_reverse, F.col("length") - k - F.col("offset")).otherwise(F.col("offset"))
     best_first = F.struct((-F.col("count")).alias("negated"), "place", "is_reverse")
@@ -146,7 +149,7 @@ def place_reads_on_reference(
             name=with_suffix("file_path", ".bed"),
             order=["line_id"],
             line=tab_separated(*REGION_COLUMNS, "line_id", "votes", "strand"),
-            also=study.table("read_lines"),
+            also=study.files("read_lines"),
         )
     return places
 

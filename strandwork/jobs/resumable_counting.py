@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from strandwork.functions.paths import fasta_stem
 from strandwork.jobs.kmer_counting import COUNT_SEPARATOR, count_line, count_sample_kmers
+from strandwork.plans.names import distinct_names
 from strandwork.plans.scratch import materialize
-from strandwork.sinks.text import distinct_names, safe_name, write_folders
+from strandwork.sinks.text import safe_name, write_folders
 from strandwork.sources.storage import Storage, concurrently
 from strandwork.sources.text import read_lines
 from strandwork.study import Study, StudySource

@@ -1,14 +1,5 @@
-WITH entries AS MATERIALIZED (
-    SELECT line_id, file_path, line_text, lead(line_text, 1) OVER in_order AS letters,
-        lead(line_text, 2) OVER in_order AS separator, lead(line_text, 3) OVER in_order AS quality
-    FROM read_lines
-    WINDOW in_order AS (PARTITION BY file_path ORDER BY line_id)
-    QUALIFY starts_with(line_text, '@') AND regexp_full_match(letters, '[A-Za-z]+')
-        AND starts_with(separator, '+') AND regexp_full_match(quality, '[!-~]+')
-        AND length(quality) = length(letters)
-)
 SELECT line_id, file_path, regexp_extract(line_text, '@([^ \t]*)', 1) AS read_name,
     upper(letters) AS bases, avg(ascii(mark) - 33) AS mean_quality,
     count(*) FILTER (ascii(mark) - 33 < 20) AS low_quality_bases
-FROM (SELECT *, unnest(string_split(quality, '')) AS mark FROM entries)
+FROM (SELECT *, unnest(string_split(quality, '')) AS mark FROM fastq_entries)
 GROUP BY ALL

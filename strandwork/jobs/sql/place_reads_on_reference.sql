@@ -1,18 +1 @@
-WITH anchors AS (
-    SELECT chrom, position AS anchor_pos, left(run, 21) AS kmer
-    FROM genome_runs WHERE length(run) >= 21
-    QUALIFY count(*) OVER (PARTITION BY least(left(run, 21), right(mirrored, 21))) = 1
-),
-kmers AS (
-    SELECT line_id, read_length, unnest(['+', '-']) AS strand,
-        unnest([left(run, 21), right(mirrored, 21)]) AS kmer,
-        unnest([position - 1, read_length - position - 20]) AS shift
-    FROM read_runs WHERE length(run) >= 21
-),
-places AS (
-    SELECT line_id, chrom, anchor_pos - shift AS start_pos,
-        anchor_pos - shift + read_length - 1 AS end_pos, strand, count(*) AS votes
-    FROM kmers JOIN anchors USING (kmer) GROUP BY ALL HAVING votes >= 3
-)
-FROM places
-QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY votes DESC, chrom, start_pos, strand) = 1
+FROM read_places

@@ -49,7 +49,8 @@ def _sample_features(study: Study) -> DataFrame:
     profiles = kmer_profiles(count_codes(study.reads(), K, "sample_key"), K, ["sample_key"])
     samples = sample_keys(study.reads().select("sample_uuid").distinct())
     features = F.transform("frequencies", lambda share: F.sqrt(share)).alias("features")
-    return samples.join(profiles.hint("merge"), "sample_key", "left").select("sample_uuid", features)
+    with_profiles = samples.join(profiles.hint("merge"), "sample_key", "left")
+    return with_profiles.select("sample_uuid", features)
 
 
 def _case_probability() -> Column:

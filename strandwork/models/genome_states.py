@@ -20,9 +20,9 @@ from strandwork.operators.bed import REGION_COLUMNS
 from strandwork.operators.genome import window_composition
 from strandwork.operators.intervals import disjoint_pieces, merge_intervals
 from strandwork.plans.batches import as_arrays, map_chunks, sum_arrays
+from strandwork.plans.names import distinct_names
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.tables import write_table
-from strandwork.sinks.text import distinct_names
 from strandwork.study import Study, StudySource
 
 SIGNAL_MARKS = ("high_coverage", "low_coverage", "gc_rich", "repeat", "gap")
@@ -154,7 +154,8 @@ def _initial_model(windows: DataFrame, states: int, mark_count: int) -> HiddenMa
         differences = (patterns[:, None] != np.array(seeds)).sum(axis=2).min(axis=1)
         seeds.append(patterns[np.argmax(frequency * differences**3)])
     uniform = np.full(states, 1 / states)
-    return HiddenMarkovModel(uniform, 0.8 * np.eye(states) + 0.2 * uniform, 0.05 + 0.9 * np.array(seeds))
+    mostly_staying = 0.8 * np.eye(states) + 0.2 * uniform
+    return HiddenMarkovModel(uniform, mostly_staying, 0.05 + 0.9 * np.array(seeds))
 
 
 def _expected_counts(stretches: DataFrame, model: HiddenMarkovModel) -> np.ndarray:

@@ -44,10 +44,13 @@ def predict_peaks_from_sequence(
     codes = F.explode(F.array_distinct(kmer_codes("bases", k)))
     kmers = windows.rows.withColumn("code", codes).where(F.col("code") != UNCLEAN).drop("bases")
     weights = store(_kmer_weights(kmers.where("is_training"), **windows.metrics))
-    sums = kmers.join(join_side(weights), "code").groupBy(*WINDOW).agg(F.sum("units").alias("score"))
+    by_window = kmers.join(join_side(weights), "code").groupBy(*WINDOW)
+    sums = by_window.agg(F.sum("units").alias("score"))
     scored = materialize(windows.rows.drop("bases").join(sums, WINDOW, "left").fillna(0, "score"))
 
-    histogram = scored.where("is_training").groupBy("score").agg(F.count_if("has_peak"), F.count("*"))
+    # Scores are bounded integers, so their histogram is small for any genome.
+    by_score = scored.where("is_training").groupBy("score")
+    histogram = by_score.agg(F.count_if("has_peak"), F.count("*"))
     scores, peaks, totals = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
     intercept, slope = _fit_logistic_curve(scores * WEIGHT_UNIT, peaks, totals)
     per_unit = slope * WEIGHT_UNIT

@@ -107,7 +107,8 @@ def _cluster_means(
 
     def summarize(batch: pa.Table) -> np.ndarray:
         cluster = assign(batch)
-        columns = [as_matrix(batch, "frequencies"), np.ones(len(cluster)), cluster != previous(batch)]
+        has_moved = cluster != previous(batch)
+        columns = [as_matrix(batch, "frequencies"), np.ones(len(cluster)), has_moved]
         return (cluster == np.arange(clusters)[:, None]) @ np.column_stack(columns)
 
     sums = sum_arrays(windows, summarize, (clusters, 4**K + 2))

@@ -1,7 +1,7 @@
 """Connected components by repeated contraction.
 
-Each task solves a bounded share of the edges and names every local component by one of its
-vertices. Vertices seen by several tasks tie those names together, which gives a much smaller graph
+Tasks solve bounded shares of the edges and name every local component by one of its
+vertices. Vertices seen in several shares tie those names together, which gives a much smaller graph
 to solve in the same way. Names are picked by a fresh hash on each level, so the number of levels is
 logarithmic in expectation whatever the ids are.
 """
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.joins import lookup
+from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import materialize, store
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_SHARE = 250_000
+SHARES_PER_TASK = 32
 
 
 def connected_components(edges: DataFrame, near: Sequence[str] = (), level: int = 0) -> DataFrame:
@@ -28,13 +30,17 @@ def connected_components(edges: DataFrame, near: Sequence[str] = (), level: int
     task; that saves levels and never changes the components.
     """
     stored = store(edges)
-    tasks = max(1, math.ceil(stored.row_count / EDGES_PER_TASK))
-    if tasks == 1:
+    shares = math.ceil(stored.row_count / EDGES_PER_SHARE)
+    if shares <= 1:
         return materialize(_solve_locally(stored.rows.coalesce(1), level))
 
+    # Sorted, so that a retried task cuts the same shares and names their components alike.
+    order = [*near, "a", "b"]
     both_ways = stored.rows.selectExpr(*near, "stack(2, a, b, b, a) AS (a, b)")
-    local = _solve_locally(both_ways.repartitionByRange(2 * tasks, *near, "a", "b"), level)
-    # A vertex has at most one row per task here, however many edges it has.
+    tasks = max(min(shares, full_width(edges)), shares // SHARES_PER_TASK)
+    ordered = both_ways.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    local = _solve_locally(ordered, level)
+    # A vertex has at most one row per share here, however many edges it has.
     by_rank = Window.partitionBy("vertex").orderBy(F.xxhash64("component", F.lit(level)))
     choice = {"chosen": F.first("component").over(by_rank), "place": F.row_number().over(by_rank)}
     named = materialize(local.withColumns(choice))
@@ -51,7 +57,7 @@ def _solve_locally(edges: DataFrame, level: int) -> DataFrame:
     ranks = (F.xxhash64(end, F.lit(level)).alias(f"rank_{end}") for end in "ab")
     ranked = edges.select("a", "b", *ranks)
     schema = "vertex bigint, component bigint"
-    return map_chunks(ranked, _label, schema, chunk_rows=2 * EDGES_PER_TASK)
+    return map_chunks(ranked, _label, schema, chunk_rows=2 * EDGES_PER_SHARE)
 
 
 def _label(edges: pa.Table) -> pa.Table:

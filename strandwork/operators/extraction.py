@@ -56,7 +56,8 @@ class SequenceIndex:
         clipped = self._clipped(regions)
         is_short = f"_last - _first < {OVERHANG_BASES}"
         tile_starts = f"explode(sequence({_FIRST_TILE}, _last, {TILE_BASES})) AS tile_start"
-        piece = _cut_tile("greatest(_first, tile_start)", f"least(_last, tile_start + {TILE_BASES - 1})")
+        tile_end = f"tile_start + {TILE_BASES - 1}"
+        piece = _cut_tile("greatest(_first, tile_start)", f"least(_last, {tile_end})")
         long = (
             clipped.where(f"NOT {is_short}")
             .selectExpr("*", tile_starts)

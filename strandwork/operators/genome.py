@@ -35,7 +35,8 @@ class Genome:
     def from_lines(cls, reference_lines: DataFrame) -> "Genome":
         """The genome in a line table of FASTA files. Lines that contain ``>`` are headers."""
         lines = reference_lines.where(is_chromosome_file() & ~F.col("line_text").contains(">"))
-        return cls(lines.select(fasta_stem(), "line_id", "line_text").toDF("chrom", "line_id", "bases"))
+        bases = F.col("line_text").alias("bases")
+        return cls(lines.select(fasta_stem().alias("chrom"), "line_id", bases))
 
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "Genome":
@@ -54,7 +55,7 @@ class Genome:
 
     @cached_property
     def stretches(self) -> DataFrame:
-        """``chrom``, ``start_pos`` and ``bases`` in fewer, longer rows, for work that ignores lines."""
+        """``chrom``, ``start_pos`` and ``bases`` of many lines at once, which is less work."""
         stretch_no = F.shiftright("line_id", STRETCH_BITS).alias("stretch_no")
         lines = self._lines.groupBy(stretch_no, "chrom")
         sizes = lines.agg(F.expr("sum(length(bases)) AS size"))

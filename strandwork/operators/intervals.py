@@ -30,7 +30,7 @@ def merge_intervals(
 def merge_within_blocks(
     intervals: DataFrame, keys: Sequence[str], touching: bool = False, **measures: Aggregate
 ) -> DataFrame:
-    """The first half of ``merge_intervals``: the islands of each ``block``, with their true ends."""
+    """The first half of ``merge_intervals``: each ``block``'s islands, with their true ends."""
     is_first_piece = F.col("start_pos") >= _block_start()
     by_start = (
         _with_block(intervals)

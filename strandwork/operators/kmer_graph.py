@@ -26,6 +26,7 @@ from strandwork.plans.scratch import Stored, store
 
 PATH_COLUMNS = ["head", "tail", "letters", "count_sum", "least_node", "least_mirror"]
 PATHS_PER_TASK = 250_000
+LETTERS_PER_LOAD = 256
 MINIMIZER_BASES = 11
 
 # A linked path also has ``previous``, the tail it is joined to, and ``hook``, the value that the
@@ -84,10 +85,10 @@ def join_unbranched(paths: Stored, k: int) -> DataFrame:
     while tasks:
         dealt = waiting.repartition(tasks, meeting_point)
         joined = map_chunks(dealt, _join_neighbours, _LINKED_SCHEMA, chunk_rows=2 * PATHS_PER_TASK)
-        stored = store(joined, unfinished=F.count_if(~is_finished))
+        stored = store(joined, load=F.sum(F.when(~is_finished, _load()).otherwise(0)))
         finished.append(stored.rows.where(is_finished))
         waiting = stored.rows.where(~is_finished)
-        tasks = math.ceil(stored.metrics["unfinished"] / PATHS_PER_TASK)
+        tasks = math.ceil((stored.metrics["load"] or 0) / PATHS_PER_TASK)
         meeting_point = _random_end(len(finished))
     is_ring = (F.col("hook") != _END).alias("is_ring")
     return reduce(DataFrame.union, finished).select(*PATH_COLUMNS, is_ring)
@@ -142,6 +143,11 @@ def _linked(paths: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _load() -> Column:
+    """What a path takes of a task's memory, in units of a short path."""
+    return 1 + F.octet_length("letters") / LETTERS_PER_LOAD
+
+
 def _minimizer(code: str, k: int) -> Column:
     size = min(MINIMIZER_BASES, k)
     shifts = range(0, 2 * (k - size) + 1, 2)

@@ -44,10 +44,11 @@ def gather_packs(sequences: DataFrame, pack: Callable[..., pa.Table]) -> DataFra
     first_bits = bits if bits <= BUCKET_BITS_PER_SHUFFLE else bits // 2
     packs = make_packs(sequences, pack, first_bits)
     if first_bits < bits:
-        # These buckets are large, but need not be whole; each is shared among several tasks.
-        share = F.pmod(F.hash("keys"), F.lit(max(1, 4 * tasks >> first_bits)))
-        coarse = packs.repartition(tasks, "bucket", share).sortWithinPartitions("bucket", "holder")
-        packs = make_packs(coarse, _repack, bits)
+        # These buckets are large but need not be whole, so each is shared among several tasks. The
+        # share follows the sender and not the pack, since a retried task may pack differently.
+        share = F.spark_partition_id() % max(1, 4 * tasks >> first_bits)
+        coarse = packs.withColumn("share", share).repartition(tasks, "bucket", "share")
+        packs = make_packs(coarse.sortWithinPartitions("bucket", "holder"), _repack, bits)
     return packs.repartition(tasks, "bucket").sortWithinPartitions("bucket", "holder")
 
 

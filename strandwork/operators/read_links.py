@@ -22,6 +22,8 @@ _FINISHED = 0
 def shared_kmer_links(reads: DataFrame, k: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` of ``line_id``, from reads with ``sample_key`` and ``bases``."""
     pieces = code_pieces(reads.select("sample_key", "line_id", "bases"), k)
+    # Sorted, so that a retried task cuts the same chunks and its links still fit together.
+    pieces = pieces.sortWithinPartitions("sample_key", "line_id", "piece_start")
     firsts = packs.gather_packs(pieces, partial(_link_within_chunk, k=k))
     return packs.map_buckets(firsts, _link_chunks, "a bigint, b bigint").distinct()
 

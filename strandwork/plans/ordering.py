@@ -56,7 +56,7 @@ def with_row_number(
 
 
 def with_line_number(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, each line's place in its file counted from 1, to a line table that lacks it."""
+    """A line table with ``line_no``, each line's place in its file counted from 1."""
     if "line_no" in lines.columns:
         return lines
     return with_row_number(lines, ["file_path"], ["line_id"], "line_no")

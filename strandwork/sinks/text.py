@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.functions.arithmetic import ColumnOrName, column, div
+from strandwork.plans.names import collect_per_name
 from strandwork.plans.partitions import full_width
 from strandwork.sources.storage import Storage, concurrently
 
 # ``write_files`` makes a plain file of a text up to this size, and a folder of parts beyond it.
 PLAIN_FILE_BYTES = 512 << 20
-# The most files, folders or samples that a job will handle one by one.
-MAX_NAMES = 200_000
 LINES_PER_TASK = 5_000_000
 
 
@@ -40,7 +39,7 @@ def write_numbered(
     lines. That tells every line its task, so this writer reads its rows only once.
     """
     spark = rows.sparkSession
-    names, counts = zip(*sorted(_take_all(sizes)) or [("", 1)])
+    names, counts = zip(*sorted(collect_per_name(sizes)) or [("", 1)])
     places = pa.table({by: names, "_before": [0, *accumulate(counts[:-1])]})
     tasks = max(min(full_width(rows), sum(counts)), sum(counts) // LINES_PER_TASK)
     task = div(F.col("_before") + F.col(number) - 1, math.ceil(sum(counts) / tasks))
@@ -88,16 +87,11 @@ def write_files(
     sizes = texts.select("_name", (F.octet_length("_line") + 1).alias("bytes"))
     if also is not None:
         sizes = sizes.union(also.select(name, F.lit(0)))
-    size_of = dict(_take_all(sizes.groupBy("_name").agg(F.sum("bytes"))))
+    size_of = dict(collect_per_name(sizes.groupBy("_name").agg(F.sum("bytes"))))
     plain = {text for text, size in size_of.items() if size <= PLAIN_FILE_BYTES}
     _write_named(texts, output, {text: mirrored_path(text) for text in size_of}, order, plain)
 
 
-def distinct_names(rows: DataFrame, name: ColumnOrName) -> list[str]:
-    """The sorted values of a column that names files or samples."""
-    return sorted(value for (value,) in _take_all(rows.select(name).distinct()))
-
-
 def safe_name(name: str) -> str:
     """A name as one visible path segment, with the characters that would prevent that escaped."""
     escaped = re.sub(r"\A[._]|[%/:\\\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name)
@@ -110,13 +104,6 @@ def mirrored_path(path: str) -> str:
     return "/".join(safe_name(segment) for segment in segments if segment) or safe_name(path)
 
 
-def _take_all(rows: DataFrame) -> list:
-    taken = rows.limit(MAX_NAMES + 1).collect()
-    if len(taken) > MAX_NAMES:
-        raise ValueError(f"More than {MAX_NAMES} files or samples; split the run")
-    return taken
-
-
 def _write_named(
     texts: DataFrame,
     output: str,

@@ -32,4 +32,5 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a study folder, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(Storage(spark).literal(table_path(folder, name)))
+    path = Storage(spark).literal(table_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

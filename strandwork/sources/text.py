@@ -31,7 +31,7 @@ def find_files(spark: SparkSession, locations: str | Iterable[str]) -> list[str]
             found += [entry.path.removeprefix("file:") for entry in matches]
         else:
             raise FileNotFoundError(f"No such input: {location}")
-    return found
+    return sorted(set(found))
 
 
 def missing_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
@@ -75,7 +75,7 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
             for file_no, part_no, entry in parts
         ]
     )
-    lines = _with_line_id(scanned.join(spark.createDataFrame(listing), "uri"))
+    lines = _with_line_id(scanned.join(F.broadcast(spark.createDataFrame(listing)), "uri"))
     line_no = (F.col("line_id") % LINE_IDS_PER_FILE).alias("line_no")
     return lines.select("line_id", "file_path", "line_text", "written_at", line_no)
 

@@ -23,7 +23,7 @@ class Deliveries:
     ``parquet`` files are pieces of a line table. A ``text`` file is a whole BED or read file; its
     lines have no ``line_id``, and the file's modification time as ``written_at``.
 
-    Without a ``poll_interval`` such as ``"1 minute"``, a stream takes in what has arrived and stops.
+    Without a ``poll_interval`` such as ``"1 minute"``, a stream takes what has arrived and stops.
     """
 
     folder: str
@@ -33,7 +33,7 @@ class Deliveries:
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str) -> "Deliveries | None":
-        """The files of a stored line table, in a few batches; nothing if it has too few for that."""
+        """The files of a stored line table in several batches; nothing if it has too few."""
         table = spark.read.schema(TIMED_LINE_SCHEMA).parquet(Storage(spark).literal(path))
         share = len(table.inputFiles()) // BACKFILL_BATCHES
         return cls(path, files_per_batch=min(share, cls.files_per_batch)) if share else None
@@ -45,7 +45,8 @@ class Deliveries:
         storage = Storage(spark)
         if not storage.exists(folder):
             stored_bytes = input_bytes(lines) or 0
-            busy_cores = min(spark.sparkContext.defaultParallelism, 1 + stored_bytes // MIN_FILE_BYTES)
+            cores = spark.sparkContext.defaultParallelism
+            busy_cores = min(cores, 1 + stored_bytes // MIN_FILE_BYTES)
             files = max(BACKFILL_BATCHES * busy_cores, stored_bytes // MAX_FILE_BYTES)
             draft = f"{storage.make_temporary_folder(folder.rpartition('/')[0], '_staging')}/lines"
             lines.repartition(files).write.parquet(draft)

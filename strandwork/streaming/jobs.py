@@ -122,7 +122,7 @@ def stream_extract_sequences(
     if deliveries.file_format != "parquet":
         raise ValueError("Sequences are identified by line_id, which text deliveries lack")
     index = SequenceIndex(study.genome)
-    owners = lookup(file_owners(study.table("sample_manifest")))
+    owners = lookup(file_owners(study.manifest()))
     appended = CommittedOutput(spark, output, SEQUENCE_SCHEMA)
 
     def append(batch: DataFrame, batch_no: int) -> None:
@@ -160,7 +160,7 @@ def stream_hourly_yield(
     hour_start = F.timestamp_add("HOUR", F.hour("written_at"), midnight)
     hourly = (
         bed.parse(deliveries.lines(spark).where(F.col("written_at").isNotNull()))
-        .join(lookup(file_owners(study.table("sample_manifest"))), "file_path")
+        .join(lookup(file_owners(study.manifest())), "file_path")
         .groupBy("sample_uuid", hour_start.alias("hour_start"))
         .agg(
             F.count_if(bed.is_placed()).alias("fragment_count"),
@@ -242,10 +242,11 @@ def _prepare(
     deliveries: Deliveries | None,
 ) -> tuple[str, Deliveries]:
     output = output or new_path(spark, "stream")
-    if deliveries is None and not isinstance(study, Study):
-        deliveries = Deliveries.of_table(spark, table_path(study, table))
+    study = Study.of(spark, study)
+    if deliveries is None and study.is_stored(table):
+        deliveries = Deliveries.of_table(spark, table_path(study.table_folder, table))
     if deliveries is None:
-        deliveries = Deliveries.of_copy(Study.of(spark, study).table(table), f"{output}/backfill")
+        deliveries = Deliveries.of_copy(study.table(table), f"{output}/backfill")
     return output, deliveries
 
 

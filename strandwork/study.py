@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property, partial
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,11 @@ from strandwork.operators import bed
 from strandwork.operators.genome import CHROMOSOME_FILES, Genome
 from strandwork.operators.reads import sequence_reads
 from strandwork.operators.samples import file_owners, only_samples, sample_labels
+from strandwork.plans.names import distinct_names
 from strandwork.plans.partitions import spread
 from strandwork.sources.manifest import read_manifest
 from strandwork.sources.storage import Storage
-from strandwork.sources.tables import SCHEMAS, read_table
+from strandwork.sources.tables import read_table
 from strandwork.sources.text import find_files, missing_files, read_lines
 
 log = logging.getLogger(__name__)
@@ -26,39 +28,35 @@ log = logging.getLogger(__name__)
 TARGETS = "targets.bed"
 EXCLUSIONS = "exclusions.bed"
 GENES = "genes.bed"
-DOMAINS = "domains.bed"
 PEAKS = ("peaks_a.bed", "peaks_b.bed", "peaks_c.bed")
 
 Locations = str | Iterable[str]
 
 
+@dataclass
 class Study:
-    """A study's tables, loaded when first used, and the views of them that most jobs start from.
+    """A study's tables, and the views of them that most jobs start from.
 
     The tables are ``bed_lines`` (the samples' fragments), ``track_lines`` (annotations),
     ``reference_lines`` (the genome), ``read_lines`` (the samples' reads), ``screen_lines`` (known
     contaminants), ``sample_manifest`` and ``documents``. A job needs only those that it reads.
+    Each comes from the first that has it of ``frames``, ``text_files`` and ``table_folder``.
     """
 
-    def __init__(self, loaders: Mapping[str, Callable[[], DataFrame]]):
-        self._loaders = dict(loaders)
-        self._tables: dict[str, DataFrame] = {}
-        self._paths: dict[str, list[str]] = {}
-        self.missing_bed_files: list[str] = []
+    spark: SparkSession
+    frames: dict[str, DataFrame] = field(default_factory=dict)
+    text_files: Mapping[str, list[str]] = field(default_factory=dict)
+    table_folder: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: StudySource) -> Study:
         """The study itself, or the one whose tables lie in a folder as ``NAME.parquet``."""
-        if isinstance(source, Study):
-            return source
-        return cls({name: partial(read_table, spark, source, name) for name in SCHEMAS})
+        return source if isinstance(source, Study) else cls(spark, table_folder=str(source))
 
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> Study:
         """A study of DataFrames that have the tables' columns."""
-        study = cls({})
-        study._tables.update(tables)
-        return study
+        return cls(next(iter(tables.values())).sparkSession, tables)
 
     @classmethod
     def from_files(
@@ -77,10 +75,9 @@ class Study:
     ) -> Study:
         """A study of text files, each kind given as files, folders or wildcard patterns.
 
-        ``samples`` narrows the manifest. Without ``beds``, the BED files are those that the
-        remaining samples own; any that do not exist are logged and kept in ``missing_bed_files``.
-        ``reference_rows`` is a table written by ``load_reference_rows``, in place of ``reference``.
-        Whatever is not given comes from the folder of ``tables``, if there is one.
+        ``samples`` narrows the manifest. ``reference_rows`` is a table written by
+        ``load_reference_rows``, in place of ``reference``. Whatever is not given comes from the
+        folder of ``tables``; without that and ``beds``, the manifest's BED files are read.
         """
         located = {
             "bed_lines": beds,
@@ -89,58 +86,78 @@ class Study:
             "read_lines": reads,
             "screen_lines": screens,
         }
-        study = cls({}) if tables is None else cls.of(spark, tables)
-        for name, locations in located.items():
-            if locations is not None:
-                study._loaders[name] = partial(study._read_files, spark, name, locations)
+        files = {name: find_files(spark, at) for name, at in located.items() if at is not None}
+        study = cls(spark, text_files=files, table_folder=tables)
         if reference_rows is not None:
             stored_rows = spark.read.parquet(Storage(spark).literal(reference_rows))
-            study.genome = Genome.from_rows(stored_rows)
+            study.frames["reference_rows"] = stored_rows
         if manifest is not None:
-            study._tables["sample_manifest"] = read_manifest(spark, manifest)
-            study._loaders.setdefault("bed_lines", partial(study._read_owned_files, spark))
-        if samples:
-            study._tables["sample_manifest"] = only_samples(study.table("sample_manifest"), samples)
-        return study
+            study.frames["sample_manifest"] = read_manifest(spark, manifest)
+        return study.with_manifest(only_samples(study.manifest(), samples)) if samples else study
+
+    def with_manifest(self, manifest: DataFrame) -> Study:
+        """The same study for other samples. BED text files that none of them owns stay unread."""
+        return replace(self, frames={**self.frames, "sample_manifest": manifest})
 
     def has(self, name: str) -> bool:
-        """Whether the study was given a source for the table."""
-        return name in self._tables or name in self._loaders
+        """Whether the study has a source for the table."""
+        return self._is_given(name) or (name == "bed_lines" and self._is_given("sample_manifest"))
 
     def table(self, name: str) -> DataFrame:
         """One of the study's tables."""
         if not self.has(name):
             raise ValueError(f"This job needs {name}, which the study was not given")
-        if name not in self._tables:
-            self._tables[name] = self._loaders[name]()
-        return self._tables[name]
+        if name in self.frames:
+            return self.frames[name]
+        if (paths := self._text_paths(name)) is not None:
+            return read_lines(self.spark, paths)
+        return read_table(self.spark, self.table_folder, name)
+
+    def is_stored(self, name: str) -> bool:
+        """Whether the table comes from the ``table_folder``."""
+        return self.table_folder is not None and name not in {*self.frames, *self.text_files}
 
     def files(self, name: str) -> DataFrame:
         """Each ``file_path`` of a line table. Text files are not read for this."""
-        lines = self.table(name)
-        if name not in self._paths:
-            return lines.select("file_path").distinct()
-        paths = pa.table({"file_path": pa.array(self._paths[name], pa.string())})
-        return lines.sparkSession.createDataFrame(paths)
+        if (paths := self._text_paths(name)) is None:
+            return self.table(name).select("file_path").distinct()
+        return self.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+
+    @cached_property
+    def missing_bed_files(self) -> list[str]:
+        """The BED files that the manifest lists but that do not exist. They are logged too."""
+        if self._is_given("bed_lines"):
+            owners = file_owners(self.manifest())
+            absent = owners.join(self.files("bed_lines"), "file_path", "left_anti")
+            missing = distinct_names(absent, "file_path")
+        else:
+            missing = missing_files(self.spark, self._listed_beds)
+        for path in missing:
+            log.warning("The manifest lists a BED file that does not exist: %s", path)
+        return missing
 
     @cached_property
     def genome(self) -> Genome:
         """The chromosomes of the reference files."""
-        lines = self.table("reference_lines")
-        if "reference_lines" in self._paths:
-            # A genome's folder often holds large indexes too, which are better left unread.
-            paths = self._paths["reference_lines"]
-            wanted = [path for path in paths if path.rpartition("/")[2] in CHROMOSOME_FILES]
-            lines = read_lines(lines.sparkSession, wanted)
-        return Genome.from_lines(lines)
+        if "reference_rows" in self.frames:
+            return Genome.from_rows(self.frames["reference_rows"])
+        if (paths := self._text_paths("reference_lines")) is None:
+            return Genome.from_lines(self.table("reference_lines"))
+        # A genome's folder often holds large indexes too, which are better left unread.
+        wanted = [path for path in paths if path.rpartition("/")[2] in CHROMOSOME_FILES]
+        return Genome.from_lines(read_lines(self.spark, wanted))
+
+    def manifest(self) -> DataFrame:
+        """The rows that list the samples."""
+        return self.table("sample_manifest")
 
     def labels(self) -> DataFrame:
         """Each sample's subject, diagnosis and tumour fraction."""
-        return sample_labels(self.table("sample_manifest"))
+        return sample_labels(self.manifest())
 
     def owned(self, rows: DataFrame) -> DataFrame:
         """Rows of BED files, once for each sample that owns their file, with ``sample_uuid``."""
-        return rows.join(file_owners(self.table("sample_manifest")), "file_path")
+        return rows.join(file_owners(self.manifest()), "file_path")
 
     def fragments(self) -> DataFrame:
         """The placed records of all BED files, whether or not a sample owns them."""
@@ -168,17 +185,17 @@ class Study:
         """The ``sample_uuid`` of each read file, whether or not the manifest lists it."""
         return self.files("read_lines").select(fasta_stem().alias("sample_uuid"))
 
-    def _read_files(self, spark: SparkSession, name: str, locations: Locations) -> DataFrame:
-        self._paths[name] = sorted(set(find_files(spark, locations)))
-        return read_lines(spark, self._paths[name])
+    def _is_given(self, name: str) -> bool:
+        return name in self.frames or name in self.text_files or self.table_folder is not None
 
-    def _read_owned_files(self, spark: SparkSession) -> DataFrame:
-        owned = file_owners(self.table("sample_manifest")).select("file_path").distinct()
-        listed = sorted(row.file_path for row in owned.collect())
-        self.missing_bed_files = missing_files(spark, listed)
-        for path in self.missing_bed_files:
-            log.warning("The manifest lists a BED file that does not exist: %s", path)
-        return read_lines(spark, set(listed) - set(self.missing_bed_files))
+    def _text_paths(self, name: str) -> list[str] | None:
+        if name == "bed_lines" and not self._is_given(name):
+            return sorted(set(self._listed_beds).difference(self.missing_bed_files))
+        return self.text_files.get(name)
+
+    @cached_property
+    def _listed_beds(self) -> list[str]:
+        return distinct_names(file_owners(self.manifest()), "file_path")
 
 
 StudySource = Study | str

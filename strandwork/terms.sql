@@ -113,4 +113,48 @@ read_runs AS NOT MATERIALIZED (
 genome_runs AS NOT MATERIALIZED (
     SELECT *, reverse(translate(run, 'ACGT', 'TGCA')) AS mirrored
     FROM (SELECT *, regexp_extract(ahead, '^[ACGT]*') AS run FROM genome_positions)
+),
+
+fastq_entries AS MATERIALIZED (
+    SELECT line_id, file_path, line_text, lead(line_text, 1) OVER in_order AS letters,
+        lead(line_text, 2) OVER in_order AS separator, lead(line_text, 3) OVER in_order AS quality
+    FROM read_lines
+    WINDOW in_order AS (PARTITION BY file_path ORDER BY line_id)
+    QUALIFY starts_with(line_text, '@') AND regexp_full_match(letters, '[A-Za-z]+')
+        AND starts_with(separator, '+') AND regexp_full_match(quality, '[!-~]+')
+        AND length(quality) = length(letters)
+),
+-- The place on the genome for which most of a read's unique 21-mers vote.
+read_places AS NOT MATERIALIZED (
+    WITH anchors AS (
+        SELECT chrom, position AS anchor_pos, left(run, 21) AS kmer
+        FROM genome_runs WHERE length(run) >= 21
+        QUALIFY count(*) OVER (PARTITION BY least(left(run, 21), right(mirrored, 21))) = 1
+    ),
+    kmers AS (
+        SELECT line_id, read_length, unnest(['+', '-']) AS strand,
+            unnest([left(run, 21), right(mirrored, 21)]) AS kmer,
+            unnest([position - 1, read_length - position - 20]) AS shift
+        FROM read_runs WHERE length(run) >= 21
+    ),
+    places AS (
+        SELECT line_id, chrom, anchor_pos - shift AS start_pos,
+            anchor_pos - shift + read_length - 1 AS end_pos, strand, count(*) AS votes
+        FROM kmers JOIN anchors USING (kmer) GROUP BY ALL HAVING votes >= 3
+    )
+    FROM places
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY -votes, chrom, start_pos, strand) = 1
+),
+-- Every sample with a fragment by every target, with the fragments that overlap the target.
+target_counts AS NOT MATERIALIZED (
+    WITH sizes AS (SELECT sample_uuid, count(*) AS sample_size FROM sample_fragments GROUP BY ALL),
+    targets AS (FROM features WHERE track = 'targets.bed'),
+    hits AS (
+        SELECT sample_uuid, t.line_id, count(*) AS hit_count
+        FROM sample_fragments f JOIN targets t USING (chrom)
+        WHERE f.start_pos <= t.end_pos AND t.start_pos <= f.end_pos GROUP BY ALL
+    )
+    SELECT sample_uuid, line_id AS target_line_id, name AS target_name,
+        coalesce(hit_count, 0) AS fragment_count, fragment_count * 1e6 / sample_size AS per_million
+    FROM (FROM sizes, targets) LEFT JOIN hits USING (sample_uuid, line_id)
 )

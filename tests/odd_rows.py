@@ -62,7 +62,8 @@ ODD_FILES = {
     },
     "read_lines": {
         "/odd/odd-1.fa": [None, "", " ", "\t>a b", "ac", "ac", "ac", " @x", READ, mirror(READ)],
-        "/odd/again/odd-1.fa": [READ.lower(), *["G" * 151, "ACGTéACGTN" * 4] * 3, CONTAMINANT[990:]],
+        "/odd/again/odd-1.fa": [READ.lower(), *["G" * 151, "ACGTéACGTN" * 4] * 3],
+        "/odd/foreign.fa": [CONTAMINANT[990:], *[READ[:60] + mirror(READ[60]) + READ[61:70]] * 3],
         "/odd/odd-2": [
             *["@cut", "ACGT", "@whole entry", "acgtn", "+", "@!5I~", "@null", None, "+", ""],
             "N" + READ[1:255] + mirror(READ[255]) + READ[256:1023] + "N" + READ[1024:-1] + "N",

@@ -64,14 +64,15 @@ def test_contigs_restore_a_sequence_despite_bubbles_and_dead_ends(spark, output)
     source, separate = random_dna(900, 6), random_dna(40, 7)
     bubble, dead_end = with_error(source, 300)[200:400], with_error(source, 600)[500:610]
     reads = [source] * 8 + [bubble, mirror(dead_end), separate] * 3
-    contigs = assembly.assemble_contigs(spark, make_study(spark, read_lines={"a.fa": reads}), output)
+    study = make_study(spark, read_lines={"a.fa": reads})
+    contigs = assembly.assemble_contigs(spark, study, output)
     found = sorted(min(bases, mirror(bases)) for (bases,) in rows(contigs, "bases"))
     assert found == sorted(min(bases, mirror(bases)) for bases in (source, separate))
     assert len(written_lines(f"{output}/contigs.fa")) == 4
 
 
 def test_components_of_a_graph_that_no_task_sees_whole(spark, monkeypatch):
-    monkeypatch.setattr(component_operator, "EDGES_PER_TASK", 100)
+    monkeypatch.setattr(component_operator, "EDGES_PER_SHARE", 100)
     ids = random.Random(8).sample(range(-(2**40), 2**40), 700)
     chain, star = list(zip(ids[:400], ids[1:400])), [(ids[400], leaf) for leaf in ids[400:650]]
     edges = chain + star + list(zip(ids[650::2], ids[651::2])) * 2

@@ -31,7 +31,8 @@ def test_positional_arguments_reach_the_job(spark, tmp_path, output, capsys):
 def test_job_on_text_files_writes_its_result(spark, tmp_path, output):
     genome = write_text_files(tmp_path / "genome", {"chr1.fa": fasta_lines("x", "TAACCGTT", 3)})
     main(["find_motif_sites", "--reference", genome, "--motifs", '{"AAC": 0}', "--result", output])
-    assert rows(spark.read.parquet(output)) == [("AAC", "chr1", 2, "+", 0), ("AAC", "chr1", 6, "-", 0)]
+    sites = rows(spark.read.parquet(output))
+    assert sites == [("AAC", "chr1", 2, "+", 0), ("AAC", "chr1", 6, "-", 0)]
 
 
 def test_job_on_tables_shows_a_preview(spark, data_folder, capsys):

@@ -1,6 +1,9 @@
 """Every job that has a SQL definition returns what the definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
 from strandwork.catalog import all_jobs
 from strandwork.definitions import sql_definitions
@@ -18,17 +21,32 @@ def tables(data_folder, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, tables, request):
+    """The selected jobs' comparisons, started side by side since each leaves most cores idle."""
+
+    def compare(name: str) -> DataFrame:
+        result = JOBS[name](spark, str(tables))
+        assert_matches_sql(result, DEFINITIONS[name], tables)
+        return result
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_using_only_equi_joins(spark, tables, name, capsys):
-    result = JOBS[name](spark, str(tables))
-    assert_matches_sql(result, DEFINITIONS[name], tables)
-    result.explain()
+def test_job_matches_its_definition_using_only_equi_joins(comparisons, name, capsys):
+    comparisons[name].result().explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize(
-    "name", ["extract_sample_sequences", "nearest_gene", "correct_read_errors", "target_count_matrix"]
+    "name",
+    ["extract_sample_sequences", "nearest_gene", "correct_read_errors", "target_count_matrix"],
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, tables, name, without_broadcast):
     assert_matches_sql(JOBS[name](spark, str(tables)), DEFINITIONS[name], tables)

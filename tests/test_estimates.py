@@ -122,14 +122,15 @@ def test_downsampling_is_exact_even_and_repeatable(spark, output, monkeypatch):
         "large": [bed_line("chr1", start, start + 9) for start in range(1, 4001)],
         "small": [*[bed_line("chr1", 1, 9)] * 800, None],
     }
-    study = make_study(spark, [("large", "large"), ("small", "small"), ("none", "x")], bed_lines=files)
+    manifest = [("large", "large"), ("small", "small"), ("none", "x")]
+    study = make_study(spark, manifest, bed_lines=files)
     drawn = rows(fragments.downsample_fragments(spark, study, output))
     assert Counter(row[0] for row in set(drawn)) == {"large": 800, "small": 800}
     starts = [start for sample, _, _, start, _ in drawn if sample == "large"]
     assert all(abs(n - 200) < 60 for n in Counter((start - 1) // 1000 for start in starts).values())
     assert written_lines(f"{output}/large.bed") == [files["large"][start - 1] for start in starts]
 
-    monkeypatch.setattr(fragments, "ROWS_PER_DRAW_BUCKET", 50)
+    monkeypatch.setattr(fragments, "MAX_DRAW_BUCKET_BITS", 1)
     assert rows(fragments.downsample_fragments(spark, study)) == drawn
     assert rows(fragments.downsample_fragments(spark, study, seed=1)) != drawn
 

@@ -1,11 +1,13 @@
 """From text files to each sample's sequences, against slicing in Python."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from strandwork import Study
 from strandwork.jobs import extraction
+from strandwork.jobs.kmer_counting import count_kmers_in_files
 from strandwork.jobs.loading import load_reference_rows
 from strandwork.operators.bed import MalformedLineError
 from tests.support import (
@@ -40,7 +42,7 @@ def sequences_of(*files: str) -> list[str]:
 def folder(tmp_path) -> str:
     files = {f"genome/{name}.fa": fasta_lines("any name", bases) for name, bases in GENOME.items()}
     files["genome/chrM.fa"] = fasta_lines("chrM", "ACGT" * 30)
-    files["a.bed"] = ["track name=a", *(bed_line(*region, strand="-") for region in REGIONS["a.bed"])]
+    files["a.bed"] = ["track name=a", *(bed_line(*at, strand="-") for at in REGIONS["a.bed"])]
     files["b.bed"] = ["\t".join(map(str, region)) for region in REGIONS["b.bed"]]
     listed = [("both", "b"), ("both", "a"), ("both", "a"), ("one", "b"), ("lost", "absent")]
     files["manifest.csv"] = [
@@ -72,6 +74,13 @@ def test_only_the_listed_samples_files_are_read(spark, folder, output):
     assert written_lines(f"{output}/_missing_bed_files.txt") == []
 
 
+def test_extracted_sequences_can_be_counted_as_reads(spark, folder, output):
+    extract(spark, folder, output, "one", as_read_files=True)
+    counts = count_kmers_in_files(spark, output, "one", f"{folder}/counts", 1, 0)
+    letters = Counter("".join(sequences_of("b.bed")).upper())
+    assert rows(counts, "kmer", "kmer_count") == sorted(letters.items())
+
+
 def test_strict_run_fails_on_a_line_that_is_no_region(spark, folder, output):
     with pytest.raises(MalformedLineError, match="a.bed: comment"):
         extract(spark, folder, output, strict=True)

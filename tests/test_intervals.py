@@ -13,7 +13,8 @@ from tests.support import components, frame, rows
 
 _chance = random.Random(3)
 SPANS = [(1, 1), (15, 15), (16, 16), (500, 580), (500, 580), (581, 591), (592, 607)] + [
-    (start, start + _chance.choice([0, 1, 4, 9, 20])) for start in _chance.choices(range(20, 450), k=50)
+    (start, start + _chance.choice([0, 1, 4, 9, 20]))
+    for start in _chance.choices(range(20, 450), k=50)
 ]
 DEPTH = Counter(position for start, end in SPANS for position in range(start, end + 1))
 RUNS = [(depth, list(run)) for depth, run in groupby(range(1, 608), DEPTH.__getitem__)]

@@ -19,8 +19,9 @@ from tests.support import (
     written_lines,
 )
 
+ODD_READS = ["acgtACGTn", "AC", "ac", " @x", "IIII, II"]
 READS = {
-    "s1": ["acgtACGTn", "AC", "ac", " @x", "IIII, II", "A" * 150, "C" * 151, random_dna(900, 1)] * 2,
+    "s1": [*ODD_READS, "A" * 150, "C" * 151, random_dna(900, 1)] * 2,
     "s2": [random_dna(200, 2, "ACGTN"), "é" * 45],
     "s3": [],
 }

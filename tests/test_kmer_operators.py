@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from strandwork.functions.kmer_codes import kmer_text
 from strandwork.operators import kmer_lookup, packs
@@ -62,7 +61,7 @@ def test_lookup_in_several_batches_and_waves(spark, reads, monkeypatch, source):
     monkeypatch.setattr(packs, "CODES_PER_BUCKET", 300)
     monkeypatch.setattr(kmer_lookup, "PIECES_PER_BATCH", 5)
     entries = explode_codes(frame(spark, "bases string", [(source,)]), K)
-    found = kmer_lookup.look_up_in_batches(reads, entries.withColumn("value", F.col("offset")), 3000, K)
+    found = kmer_lookup.look_up_in_batches(reads, entries.toDF("value", "code"), 3000, K)
 
     table = {}
     for offset, kmer in enumerate(canonical_kmers(source, K)):

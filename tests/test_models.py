@@ -38,7 +38,8 @@ def profile(bases: str, k: int) -> np.ndarray:
 def test_cases_are_told_from_controls(spark, data_folder):
     scored = diagnosis.classify_samples_by_kmers(spark, f"{data_folder}/sf0.1")
     labelled = scored.where("diagnosis IN ('case', 'control')")
-    assert area_under_curve(rows(labelled.selectExpr("diagnosis = 'case'", "case_probability"))) > 0.75
+    outcomes = rows(labelled.selectExpr("diagnosis = 'case'", "case_probability"))
+    assert area_under_curve(outcomes) > 0.75
 
 
 def test_diagnosis_of_a_donor_does_not_reach_its_own_scores(spark, output):
@@ -55,7 +56,8 @@ def test_diagnosis_of_a_donor_does_not_reach_its_own_scores(spark, output):
     assert true["s0"] == flipped["s0"] < true["unclean"] < true["s1"] == flipped["s1"]
     assert true != flipped
     new = {"a.fa": [random_dna(900, "a")], "b.fa": [random_dna(900, "b") + "GATTACA" * 30]}
-    (_, low), (_, high) = rows(diagnosis.classify_new_samples(spark, make_study(spark, read_lines=new), output))
+    newcomers = make_study(spark, read_lines=new)
+    (_, low), (_, high) = rows(diagnosis.classify_new_samples(spark, newcomers, output))
     assert low < 0.5 < high
 
 
@@ -71,7 +73,7 @@ def test_tumor_fraction_beats_the_mean_without_seeing_the_donor(spark, data_fold
     changed = F.when(F.col("sample_uuid") == found[0][0], 0.99).otherwise(F.col("tumor_fraction"))
     relabelled = Study.from_frames(
         bed_lines=study.table("bed_lines"),
-        sample_manifest=study.table("sample_manifest").withColumn("tumor_fraction", changed),
+        sample_manifest=study.manifest().withColumn("tumor_fraction", changed),
     )
     again = rows(tumor_fraction.predict_tumor_fraction(spark, relabelled).dropna())
     assert again[0] == (found[0][0], 0.99, found[0][2])
@@ -96,7 +98,8 @@ def test_window_clusters_are_settled_and_tighter_than_gc_groups(spark, output):
     alphabets = ["ACGT", "AACGTT", "ACCGGT", "aaacgt", "ACGTTT", "ACGGGT"]
     windows = [random_dna(1000, n, alphabets[n % 6]) for n in range(60)]
     genome = {"chr1.fa": fasta_lines("chr1", "".join(windows) + "N" * 600 + "A" * 400)}
-    found = rows(cluster_reference_windows(spark, make_study(spark, reference_lines=genome), output))
+    study = make_study(spark, reference_lines=genome)
+    found = rows(cluster_reference_windows(spark, study, output))
     _, starts, cluster, distance = map(np.array, zip(*found))
     assert list(starts) == list(range(1, 60_000, 1000))
 
@@ -160,10 +163,11 @@ def test_posterior_equals_the_sum_over_all_state_paths():
 
 def test_genome_states_recover_planted_stretches(spark, output):
     bases = (random_dna(30_000, 1, "AATTCG") + "N" * 20_000 + random_dna(10_000, 2, "CCGGAT")) * 2
+    genes = [bed_line("chr1", at + 1, at + 10_000) for at in (50_000, 110_000)]
     study = make_study(
         spark,
         reference_lines={"chr1.fa": fasta_lines("chr1", bases[:-50], 500)},
-        track_lines={"genes.bed": [bed_line("chr1", at + 1, at + 10_000) for at in (50_000, 110_000)]},
+        track_lines={"genes.bed": genes},
         bed_lines={"a.bed": [None, bed_line("chrM", 1, 9)]},
     )
     states = learn_genome_states(spark, study, output, states=3)

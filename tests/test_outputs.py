@@ -15,7 +15,9 @@ from strandwork.jobs import (
     loading,
     read_correction,
     read_screening,
+    variants,
 )
+from strandwork.operators import fastq
 from tests.support import (
     bed_line,
     fasta_lines,
@@ -52,7 +54,8 @@ def study(spark):
 def test_bed_table_and_quarantine_add_up_to_the_input(spark, study, output):
     loading.load_bed_records(spark, study, output)
     assert rows(spark.read.parquet(output), "line_no") == [(1,), (1,), (3,), (4,), (5,)]
-    assert rows(spark.read.parquet(f"{output}/_quarantine")) == [("/in/a.bed", 2, None, "unreadable")]
+    quarantined = rows(spark.read.parquet(f"{output}/_quarantine"))
+    assert quarantined == [("/in/a.bed", 2, None, "unreadable")]
 
 
 def test_merged_bed_per_donor(spark, study, output):
@@ -60,7 +63,8 @@ def test_merged_bed_per_donor(spark, study, output):
     assert written_lines(f"{output}/donor.bed") == [EARLY, LATE, COPY, ELSEWHERE]
 
 
-def test_fastq_as_fasta(spark, study, output):
+def test_fastq_as_fasta_with_entries_across_blocks(spark, study, output, monkeypatch):
+    monkeypatch.setattr(fastq, "LINES_PER_BLOCK", 5)
     loading.parse_fastq_records(spark, study, output)
     assert written_lines(f"{output}/in/s1.fa") == [">z", "ACGT", ">a", "TT"]
 
@@ -83,7 +87,8 @@ def test_cleaned_bed_files_keep_their_order_and_may_be_empty(spark, study, outpu
 
 def test_coverage_tracks(spark, study, output):
     coverage.coverage_runs(spark, study, output)
-    assert written_lines(f"{output}/s1.tsv") == ["chr1\t1\t4\t1", "chr1\t9\t12\t2", "chr10\t2\t3\t1"]
+    runs = ["chr1\t1\t4\t1", "chr1\t9\t12\t2", "chr10\t2\t3\t1"]
+    assert written_lines(f"{output}/s1.tsv") == runs
 
 
 def test_bed_without_duplicates(spark, study, output):
@@ -117,7 +122,8 @@ def test_masked_genome_is_a_reference_again(spark, study, output):
 
 def test_canonical_counts_are_stored_sorted(spark, study, output):
     kmer_statistics.canonical_kmer_counts(spark, study, output, k=2)
-    assert spark.read.parquet(output).collect() == [("AA", 2, 2, 1), ("AC", 3, 2, 2), ("CG", 2, 2, 1)]
+    stored = spark.read.parquet(output).collect()
+    assert stored == [("AA", 2, 2, 1), ("AC", 3, 2, 2), ("CG", 2, 2, 1)]
 
 
 def test_profile_matrix(spark, study, output):
@@ -151,3 +157,18 @@ def test_corrected_read_files_keep_all_lines(spark, output):
     study = make_study(spark, read_lines={"/in/s.fa": [f"N{read[1:40]}N{read[41:]}", *intact]})
     read_correction.correct_read_errors(spark, study, output)
     assert written_lines(f"{output}/in/s.fa") == [read, *intact]
+
+
+def test_variants_as_vcf(spark, output):
+    bases = f"{random_dna(100, 3)}A{random_dna(100, 4)}"
+    changed = f"{bases[:100]}G{bases[101:]}"
+    study = make_study(
+        spark,
+        reference_lines={"chr2.fa": fasta_lines("chr2", bases)},
+        read_lines={"a.fa": [changed[50:120], mirror(changed[90:])], "b.fa": [changed, bases]},
+    )
+    assert rows(variants.call_study_variants(spark, study, output)) == [
+        ("chr2", 101, "A", "G", 3, 2, 4, 0.75)
+    ]
+    line = "chr2\t101\t.\tA\tG\t.\t.\tDP=4;AF=0.7500"
+    assert written_lines(f"{output}/variants.vcf") == [*variants.VCF_HEADER, line]

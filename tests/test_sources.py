@@ -72,7 +72,8 @@ def test_stored_study_has_the_lines_of_its_files(spark, tmp_path, output):
     reads = write_text_files(tmp_path / "reads", {"s1.fa": [">r", "ACGT"], "s2.fa": ["TT"]})
     study = Study.from_files(spark, reads=reads)
     assert rows(store_study(spark, study, output)) == [("read_lines", 3)]
-    assert rows(Study.of(spark, output).table("read_lines")) == rows(study.table("read_lines"))
+    lines = rows(study.table("read_lines"), "line_id", "file_path", "line_text", "written_at")
+    assert rows(Study.of(spark, output).table("read_lines")) == lines
 
 
 def test_job_is_told_which_input_it_lacks(spark):

@@ -63,7 +63,7 @@ def test_on_target_records_are_emitted_once(spark, run_with_a_crash, output):
 
 def test_sequences_are_neither_lost_nor_repeated(spark, run_with_a_crash, output):
     sequences = rows(run_with_a_crash(jobs.stream_extract_sequences), "line_id", "bases")
-    assert sequences == [(0, "aacc"), (1, "tt"), (2, "tt"), (10, "aacc"), (20, "aacc"), (21, "ccgg")]
+    assert sequences == [*enumerate(["aacc", "tt", "tt"]), (10, "aacc"), (20, "aacc"), (21, "ccgg")]
     assert rows(spark.read.parquet(f"{output}/quarantine"), "line_id") == [(3,), (11,)]
 
 
