@@ -105,7 +105,7 @@ def _ask(pieces: pa.Table, k: int, bits: int) -> pa.Table:
 
 
 def _answer(meeting: pa.Table) -> pa.Table:
-    answers = [meeting.drop_columns("wave")[:0]]
+    answers = [packs.no_packs()]
     for _, wave in split_by(meeting, "wave"):
         is_entry = wave["holder"].to_numpy() == _TABLE_HOLDER
         table = _distinct(*packs.unpack(wave.filter(is_entry)))

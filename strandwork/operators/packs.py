@@ -97,6 +97,11 @@ def as_packs(holder: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa
     )
 
 
+def no_packs() -> pa.Table:
+    """An empty table of packs."""
+    return as_packs(0, np.empty(0, np.uint64), np.empty(0, np.int64), bits=1)
+
+
 def unpack(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The keys and the values of all these packs."""
     keys, values = (joined_bytes(packs[name].combine_chunks()) for name in ("keys", "values"))

@@ -33,4 +33,5 @@ def full_width(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    worthwhile = (input_bytes(rows) or _UNKNOWN_BYTES) // SMALLEST_SPLIT_BYTES
+    return max(spark.sparkContext.defaultParallelism, min(shuffle_partitions, worthwhile))
