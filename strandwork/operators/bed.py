@@ -73,15 +73,19 @@ def placed_records(lines: DataFrame) -> DataFrame:
     return records(lines).where(_IS_IN_ORDER)
 
 
-def with_reason(lines: DataFrame, shape: Shape) -> DataFrame:
-    """Add the ``reason`` why a line lacks the shape, null if it has it."""
-    reason = F.when(~has_shape(shape), F.coalesce(_region_fault(), _record_fault()))
-    return parse(lines).select(*lines.columns, reason.alias("reason"))
+def may_lack(shape: Shape) -> Column:
+    """A quick test on the raw line, true for all that lack the shape and for few others."""
+    number, text = "[0-9]{1,9}+", "[^\t]*+"
+    fields = (number if name in INTEGER_COLUMNS else text for name in _columns_of(shape))
+    is_plainly_good = F.col("line_text").rlike(r"\A" + "\t".join(fields) + r"(?:\t|\z)")
+    return ~is_plainly_good.eqNullSafe(True)
 
 
 def rejected_lines(lines: DataFrame, shape: Shape) -> DataFrame:
     """The lines that lack the shape, as they came, with the ``reason``."""
-    return with_reason(lines, shape).where("reason IS NOT NULL")
+    reason = F.coalesce(_region_fault(), _record_fault()).alias("reason")
+    rejected = parse(lines.where(may_lack(shape))).where(~has_shape(shape))
+    return rejected.select(*lines.columns, reason)
 
 
 def require_shape(lines: DataFrame, shape: Shape) -> None:

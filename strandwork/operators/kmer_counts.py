@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.functions.dna import BASES
+from strandwork.functions.dna import BASES, has_clean_kmer
 from strandwork.functions.kmer_codes import MAX_K, Strand, clean_codes, kmer_text
 from strandwork.operators import packs
 from strandwork.operators.kmers import code_pieces, explode_kmers
 from strandwork.plans.batches import split_by
+from strandwork.plans.projection import with_columns_once
 
 # Up to this length there are so few k-mers that a task's own hash table absorbs nearly all rows.
 MAX_DENSE_K = 6
@@ -42,7 +43,9 @@ def count_kmers(sequences: DataFrame, k: int, by: str, above: int = 0) -> DataFr
     if not MAX_DENSE_K < k <= MAX_K:
         return counted(explode_kmers(sequences, k))
     clean = count_codes(sequences, k, by, "forward", above=above)
-    others = explode_kmers(sequences.where(has_no_code("bases")), k).where(has_no_code("kmer"))
+    unclean = sequences.where(has_no_code("bases"))
+    others = explode_kmers(with_columns_once(unclean, is_mixed=has_clean_kmer("bases", k)), k)
+    others = others.where(~F.col("is_mixed") | has_no_code("kmer"))
     return counted(others).union(clean.select(by, kmer_text("code", k), "kmer_count"))
 
 

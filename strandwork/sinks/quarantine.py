@@ -23,7 +23,7 @@ def _numbered_rejects(lines: DataFrame, shape: bed.Shape) -> DataFrame:
     """Clean input is not numbered at all; otherwise the good lines take part without their text."""
     if bed.rejected_lines(lines, shape).isEmpty():
         lines = lines.limit(0)
-    is_rejected = F.col("reason").isNotNull()
-    text = F.when(is_rejected, F.col("line_text"))
-    numbered = with_line_number(bed.with_reason(lines, shape).withColumn("line_text", text))
-    return numbered.where(is_rejected).select("file_path", "line_no", "line_text", "reason")
+    doubted = lines.withColumn("is_doubtful", bed.may_lack(shape))
+    text = F.when(F.col("is_doubtful"), F.col("line_text"))
+    numbered = with_line_number(doubted.withColumn("line_text", text)).where("is_doubtful")
+    return bed.rejected_lines(numbered, shape).select("file_path", "line_no", "line_text", "reason")

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CONCURRENT_REQUESTS = 8
+CONCURRENT_REQUESTS = 16
 
 
 @dataclass(frozen=True)

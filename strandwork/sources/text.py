@@ -21,17 +21,18 @@ LINE_IDS_PER_FILE = 10**12
 def find_files(spark: SparkSession, locations: str | Iterable[str]) -> list[str]:
     """The text files that some paths name: files, folders of files, or wildcard patterns."""
     storage = Storage(spark)
-    found = []
-    for location in [locations] if isinstance(locations, str) else locations:
-        if storage.exists(location):
-            entries = storage.entries(location)
-            is_one_file = not storage.is_folder(location) or _are_parts(entries)
-            found += [location] if is_one_file else [_child(location, entry) for entry in entries]
-        elif matches := storage.matches(location):
-            found += [entry.path.removeprefix("file:") for entry in matches]
-        else:
+
+    def files_at(location: str) -> list[str]:
+        if not storage.exists(location):
+            if matches := storage.matches(location):
+                return [entry.path.removeprefix("file:") for entry in matches]
             raise FileNotFoundError(f"No such input: {location}")
-    return sorted(set(found))
+        if not storage.is_folder(location) or _are_parts(entries := storage.entries(location)):
+            return [location]
+        return [f"{location.rstrip('/')}/{entry.name}" for entry in entries]
+
+    found = concurrently(files_at, [locations] if isinstance(locations, str) else locations)
+    return sorted({path for paths in found for path in paths})
 
 
 def missing_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
@@ -105,7 +106,3 @@ def _with_line_id(scanned: DataFrame) -> DataFrame:
 
 def _are_parts(entries: list[Entry]) -> bool:
     return bool(entries) and all(entry.name.startswith("part-") for entry in entries)
-
-
-def _child(folder: str, entry: Entry) -> str:
-    return f"{folder.rstrip('/')}/{entry.name}"

@@ -47,6 +47,7 @@ class Study:
     frames: dict[str, DataFrame] = field(default_factory=dict)
     text_files: Mapping[str, list[str]] = field(default_factory=dict)
     table_folder: str | None = None
+    _scans: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, source: StudySource) -> Study:
@@ -109,9 +110,9 @@ class Study:
             raise ValueError(f"This job needs {name}, which the study was not given")
         if name in self.frames:
             return self.frames[name]
-        if (paths := self._text_paths(name)) is not None:
-            return read_lines(self.spark, paths)
-        return read_table(self.spark, self.table_folder, name)
+        if name not in self._scans:
+            self._scans[name] = self._scan(name)
+        return self._scans[name]
 
     def is_stored(self, name: str) -> bool:
         """Whether the table comes from the ``table_folder``."""
@@ -185,6 +186,11 @@ class Study:
         """The ``sample_uuid`` of each read file, whether or not the manifest lists it."""
         return self.files("read_lines").select(fasta_stem().alias("sample_uuid"))
 
+    def _scan(self, name: str) -> DataFrame:
+        if (paths := self._text_paths(name)) is not None:
+            return read_lines(self.spark, paths)
+        return read_table(self.spark, self.table_folder, name)
+
     def _is_given(self, name: str) -> bool:
         return name in self.frames or name in self.text_files or self.table_folder is not None
 

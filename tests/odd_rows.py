@@ -17,6 +17,7 @@ CHROMOSOME = (
 CONTAMINANT = random_dna(1300, "contaminant")
 READ = CHROMOSOME[1100:2500].upper()
 
+# Made up for the tests: BED lines that are damaged, or only look so.
 MALFORMED = [
     None,
     "",

@@ -44,6 +44,7 @@ def walk_unitigs(reads: list[str], k: int, min_count: int) -> list[tuple]:
 
 
 def with_error(bases: str, at: int) -> str:
+    """The bases with one sequencing error, made up for the test."""
     return bases[:at] + mirror(bases[at]) + bases[at + 1 :]
 
 
