@@ -27,10 +27,10 @@ def is_ascii(text: ColumnOrName) -> Column:
     return F.octet_length(text) == F.length(text)
 
 
-def cut(text: ColumnOrName, start: Column, length: Column | int, ascii_only: Column) -> Column:
-    """``substring`` that jumps straight to the offset where the text is known to be ASCII."""
+def cut(text: ColumnOrName, start: Column, length: Column | int, ascii_only: str) -> Column:
+    """``substring`` that jumps straight to the offset where a flag says the text is ASCII."""
     by_byte = F.substring(column(text).cast("binary"), start, length).cast("string")
-    return F.when(ascii_only, by_byte).otherwise(F.substring(text, start, length))
+    return F.when(F.col(ascii_only), by_byte).otherwise(F.substring(text, start, length))
 
 
 def count_characters(text: ColumnOrName, character_class: str) -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strandwork.functions.arithmetic import div
 from strandwork.functions.dna import BASES, known_bases, reverse_complement
 from strandwork.functions.intervals import midpoint, span, window_start
 from strandwork.functions.paths import with_suffix
@@ -119,7 +118,7 @@ def short_fragment_share_windows(
     """
     study = Study.of(spark, study)
     window = window_start(midpoint(), window_size).cast("int").alias("window_start")
-    windows = (
+    windows = materialize(
         IntervalIndex.outline_of(study.features(exclusions))
         .misses(study.sample_fragments())
         .groupBy("sample_uuid", "chrom", window)
@@ -144,18 +143,30 @@ def fragment_gc_histogram(spark: SparkSession, study: StudySource) -> DataFrame:
         return F.replace(without_g, F.lit("T"), F.lit("A"))
 
     fragments = study.sample_fragments().select("sample_uuid", "line_id", *bed.REGION_COLUMNS)
-    classes = SequenceIndex(study.genome, classify).extract(fragments)
+    classes = SequenceIndex(study.genome, classify).pieces(fragments)
     # The byte of a C has three bits set and that of an A two, and bits are quick to count.
     counted = with_columns_once(
         classes.withColumn("bases", F.replace("bases", F.lit("N")).cast("binary")),
         known="length(bases)",
         strong="bitmap_count(bases) - 2L * length(bases)",
     )
-    gc_percent = div(F.col("strong") * 100, F.col("known")).cast("int")
+    gc_percent = F.expr("int(100 * strong div nullif(known, 0))")
+    is_whole, is_first = F.col("is_whole"), F.col("piece_no") == 0
+    # Whole fragments of one percentage can be added up, since their sums have that percentage too.
+    together = F.when(is_whole, gc_percent).otherwise(F.col("line_id"))
     return (
-        counted.where("known > 0")
+        counted.groupBy("sample_uuid", is_whole, together)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("known", "strong")),
+            F.count_if(is_first).alias("fragments"),
+            F.sum(F.when(is_first, span())).alias("lengths"),
+        )
+        .where("known > 0")
         .groupBy("sample_uuid", gc_percent.alias("gc_percent"))
-        .agg(F.count("*").alias("fragment_count"), F.avg(span()).alias("mean_length"))
+        .agg(
+            F.sum("fragments").alias("fragment_count"),
+            (F.sum("lengths") / F.sum("fragments")).alias("mean_length"),
+        )
     )
 
 
@@ -174,7 +185,7 @@ def fragment_end_motifs(spark: SparkSession, study: StudySource) -> DataFrame:
     inward = F.when(F.col("is_far_end"), reverse_complement("bases")).otherwise(F.col("bases"))
     all_motifs = Window.partitionBy("sample_uuid")
     return (
-        index.extract_short(ends)
+        index.pieces(ends)
         .groupBy("sample_uuid", "is_far_end", "bases")
         .count()
         .where(~F.col("bases").rlike(f"[^{BASES}{BASES.lower()}]"))

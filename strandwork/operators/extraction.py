@@ -17,7 +17,7 @@ TILE_BASES = 2048
 # A region up to this long lies wholly in the tile where it starts, and needs no reassembly.
 OVERHANG_BASES = 512
 
-_FIRST_TILE = f"(_first - 1) div {TILE_BASES} * {TILE_BASES} + 1"
+_IS_SHORT = f"_last - _first < {OVERHANG_BASES}"
 
 
 class SequenceIndex:
@@ -54,33 +54,31 @@ class SequenceIndex:
     def extract(self, regions: DataFrame) -> DataFrame:
         """Add ``bases``, in the genome's own case. No two regions may agree in all columns."""
         clipped = self._clipped(regions)
-        is_short = f"_last - _first < {OVERHANG_BASES}"
-        tile_starts = f"explode(sequence({_FIRST_TILE}, _last, {TILE_BASES})) AS tile_start"
-        tile_end = f"tile_start + {TILE_BASES - 1}"
-        piece = _cut_tile("greatest(_first, tile_start)", f"least(_last, {tile_end})")
-        long = (
-            clipped.where(f"NOT {is_short}")
-            .selectExpr("*", tile_starts)
-            .join(self._tiles, ["tile_start", "chrom"])
-            .groupBy(*regions.columns)
-            .agg(concat_in_order("tile_start", piece))
-        )
-        return self._from_first_tile(clipped.where(is_short), regions.columns).union(long)
+        short = self._pieces(clipped.where(_IS_SHORT)).select(*regions.columns, "bases")
+        long = self._pieces(clipped.where(f"NOT {_IS_SHORT}")).groupBy(*regions.columns)
+        return short.union(long.agg(concat_in_order("piece_no", "bases")))
 
-    def extract_short(self, regions: DataFrame) -> DataFrame:
-        """``extract`` for regions of at most ``OVERHANG_BASES``: one join and no grouping."""
-        return self._from_first_tile(self._clipped(regions), regions.columns)
+    def pieces(self, regions: DataFrame) -> DataFrame:
+        """The ``bases`` of regions without putting long ones together: one pass and no grouping.
+
+        A region of at most ``OVERHANG_BASES`` ``is_whole``. A longer one has a row for each tile
+        that it touches, with a ``piece_no`` that counts from 0.
+        """
+        return self._pieces(self._clipped(regions)).drop("_first", "_last")
 
     def _clipped(self, regions: DataFrame) -> DataFrame:
         bounded = with_columns_once(regions, _first="greatest(start_pos, 1L)", _last=self._last)
         return bounded.where("_first <= _last")
 
-    def _from_first_tile(self, clipped: DataFrame, columns: list[str]) -> DataFrame:
-        located = clipped.selectExpr("*", f"{_FIRST_TILE} AS tile_start")
-        with_tile = located.join(self._tiles, ["tile_start", "chrom"])
-        return with_tile.select(*columns, _cut_tile("_first", "_last").alias("bases"))
-
-
-def _cut_tile(first: str, last: str) -> Column:
-    start, length = F.expr(f"{first} - tile_start + 1"), F.expr(f"{last} - {first} + 1")
-    return cut("_tile", start, length, F.col("_ascii"))
+    def _pieces(self, clipped: DataFrame) -> DataFrame:
+        first_tile = f"(_first - 1) div {TILE_BASES} * {TILE_BASES} + 1"
+        tile_starts = f"sequence({first_tile}, if({_IS_SHORT}, _first, _last), {TILE_BASES})"
+        skipped = "greatest(_first - tile_start, 0)"
+        end = f"least(_last - tile_start + 1, if({_IS_SHORT}, null, {TILE_BASES}))"
+        bases = cut("_tile", F.expr(f"{skipped} + 1"), F.expr(f"{end} - {skipped}"), "_ascii")
+        is_whole = F.expr(f"{_IS_SHORT} AS is_whole")
+        return (
+            clipped.selectExpr("*", f"posexplode({tile_starts}) AS (piece_no, tile_start)")
+            .join(self._tiles, ["tile_start", "chrom"])
+            .select(*clipped.columns, "piece_no", is_whole, bases.alias("bases"))
+        )

@@ -34,7 +34,7 @@ def explode_kmers(sequences: DataFrame, k: int) -> DataFrame:
     return (
         with_columns_once(pieces, _ascii=is_ascii("_piece"))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*carried, cut("_piece", F.col("_start"), k, F.col("_ascii")).alias("kmer"))
+        .select(*carried, cut("_piece", F.col("_start"), k, "_ascii").alias("kmer"))
     )
 
 

@@ -68,16 +68,20 @@ class IntervalIndex:
         area = intervals.select("chrom", "start_pos", "end_pos")
         return cls(area, grid_size=grid_size, outline=True)
 
-    def pairs(self, probes: DataFrame) -> DataFrame:
-        """Inner join: one row per probe and indexed interval that overlap."""
-        return self._join_all_tiers(probes, "inner")
+    def pairs(self, probes: DataFrame, keep_misses: bool = False) -> DataFrame:
+        """One row per probe and indexed interval that overlap.
+
+        With ``keep_misses``, a probe also has a row of null partners for each tier that it misses.
+        """
+        tier = F.lit(self._tiers[0]) if len(self._tiers) == 1 else F.explode(F.lit(self._tiers))
+        return self._join(probes, tier, "left" if keep_misses else "inner")
 
     def summarize(self, probes: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per distinct probe, with aggregates over its partners.
 
         Probes without partners stay. The aggregates must skip rows whose partner columns are null.
         """
-        return self._join_all_tiers(probes, "left").groupBy(*probes.columns).agg(*aggregates)
+        return self.pairs(probes, keep_misses=True).groupBy(*probes.columns).agg(*aggregates)
 
     def hits(self, probes: DataFrame) -> DataFrame:
         """Semi join: the probes that overlap any indexed interval, each as often as it came."""
@@ -93,10 +97,6 @@ class IntervalIndex:
             probes = self._join(probes, F.lit(tier), "left_anti")
         return probes
 
-    def _join_all_tiers(self, probes: DataFrame, how: str) -> DataFrame:
-        tier = F.lit(self._tiers[0]) if len(self._tiers) == 1 else F.explode(F.lit(self._tiers))
-        return self._join(probes, tier, how)
-
     def _join(self, probes: DataFrame, tier: Column, how: str) -> DataFrame:
         """A pair meets on the finest grid that suits both of its intervals, and only there."""
         located = (

@@ -22,16 +22,20 @@ from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.reads import sequence_reads
 from strandwork.operators.samples import file_owners
 from strandwork.plans.joins import lookup
+from strandwork.plans.names import distinct_names
+from strandwork.plans.ordering import with_line_number
 from strandwork.plans.scratch import new_path
 from strandwork.sinks.commits import CommittedOutput
 from strandwork.sources.storage import Storage
 from strandwork.sources.tables import table_path
+from strandwork.sources.text import read_lines
 from strandwork.streaming.current_table import CurrentTable
 from strandwork.streaming.deliveries import Deliveries
 from strandwork.study import TARGETS, Study, StudySource
 
 SEQUENCE_SCHEMA = (
-    "sample_uuid string, line_id bigint, chrom string, start_pos int, end_pos int, bases string"
+    "sample_uuid string, line_id bigint, chrom string, start_pos int, end_pos int, bases string, "
+    "file_path string"
 )
 
 
@@ -115,19 +119,22 @@ def stream_extract_sequences(
     """Extract the lower-cased sequences of the samples' BED lines as they are delivered.
 
     Each batch is appended as a table partitioned by sample. Lines that are no region go to
-    ``quarantine``. The genome is tiled once, when the stream starts.
+    ``quarantine``. The genome is tiled once, when the stream starts. For text deliveries,
+    ``line_id`` is the line's number in its file, and the result also names that ``file_path``.
     """
     study = Study.of(spark, study)
     output, deliveries = _prepare(spark, study, "bed_lines", output, deliveries)
-    if deliveries.file_format != "parquet":
-        raise ValueError("Sequences are identified by line_id, which text deliveries lack")
+    is_text = deliveries.file_format == "text"
     index = SequenceIndex(study.genome)
     owners = lookup(file_owners(study.manifest()))
     appended = CommittedOutput(spark, output, SEQUENCE_SCHEMA)
 
     def append(batch: DataFrame, batch_no: int) -> None:
         if not appended.has(batch_no):
-            regions = bed.regions(batch).join(owners, "file_path").drop("file_path")
+            if is_text:
+                numbered = with_line_number(read_lines(spark, distinct_names(batch, "file_path")))
+                batch = numbered.withColumn("line_id", F.col("line_no"))
+            regions = bed.regions(batch).join(owners, "file_path")
             sequences = index.extract(regions).withColumn("bases", F.lower("bases"))
             by_sample = sequences.hint("rebalance", "sample_uuid")
             appended.commit(batch_no, by_sample, partition_by=["sample_uuid"])
@@ -139,7 +146,8 @@ def stream_extract_sequences(
         sequences=lines.writeStream.foreachBatch(append),
         quarantine=_appends(bed.rejected_lines(lines, "region"), f"{output}/quarantine"),
     )
-    return appended.read(appended.commits())
+    extracted = appended.read(appended.commits())
+    return extracted if is_text else extracted.drop("file_path")
 
 
 def stream_hourly_yield(

@@ -8,7 +8,15 @@ import pytest
 from strandwork.sources.tables import TIMED_LINE_SCHEMA
 from strandwork.streaming import current_table, jobs
 from strandwork.streaming.deliveries import Deliveries
-from tests.support import bed_line, frame, make_study, rows, settings, write_text_files
+from tests.support import (
+    bed_line,
+    frame,
+    make_study,
+    rows,
+    settings,
+    visible_names,
+    write_text_files,
+)
 
 ON, ALSO_ON, OFF = bed_line("chr1", 1, 4), bed_line("chr1", 3, 6), bed_line("chr1", 7, 8)
 # In the time zone that a test sets, clocks skip this hour.
@@ -30,6 +38,11 @@ def study(spark):
     )
 
 
+def deliver(spark, number: int, lines: list[tuple], folder: str) -> None:
+    numbered = [(10 * number + n, "a.bed", *line) for n, line in enumerate(lines)]
+    frame(spark, TIMED_LINE_SCHEMA, numbered).coalesce(1).write.parquet(folder, mode="append")
+
+
 def forget_last_batch(output: str) -> None:
     """Leave the checkpoints as after a crash between writing a batch and recording it as done."""
     for commits in Path(output).glob("checkpoints/*/commits"):
@@ -43,9 +56,7 @@ def run_with_a_crash(spark, study, tmp_path, output):
     def run(job):
         deliveries = Deliveries(str(tmp_path / "arrivals"), files_per_batch=1)
         for number, lines in enumerate(ARRIVALS):
-            numbered = [(10 * number + n, "a.bed", *line) for n, line in enumerate(lines)]
-            delivery = frame(spark, TIMED_LINE_SCHEMA, numbered).coalesce(1)
-            delivery.write.parquet(deliveries.folder, mode="append")
+            deliver(spark, number, lines, deliveries.folder)
             if number == 1:
                 job(spark, study, output, deliveries=deliveries)
                 forget_last_batch(output)
@@ -89,6 +100,22 @@ def test_kmer_threshold_applies_to_the_totals_of_text_deliveries(spark, study, t
     assert run({"s 1": ["AA"]}) == [("s 1", "AA", 3), ("t+", "GG", 3)]
 
 
+def test_sequences_of_text_deliveries_name_their_file_and_line(spark, tmp_path):
+    folder = write_text_files(tmp_path / "arrivals", {"a.bed": [ON, "cut", OFF]})
+    path = f"{folder}/a.bed"
+    study = make_study(spark, [("s", path)], reference_lines={"chr1.fa": ["AACCGGTT"]})
+    sequences = jobs.stream_extract_sequences(spark, study, deliveries=Deliveries(folder, "text"))
+    assert rows(sequences, "file_path", "line_id", "bases") == [(path, 1, "aacc"), (path, 3, "tt")]
+
+
+def test_table_of_several_files_is_streamed_in_place(spark, tmp_path, output):
+    for number, lines in enumerate(ARRIVALS):
+        deliver(spark, number, lines, f"{tmp_path}/bed_lines.parquet")
+    figures = jobs.stream_library_saturation(spark, str(tmp_path), output)
+    assert rows(figures) == [("a.bed", 6, 3, 1)]
+    assert "backfill" not in visible_names(output) and len(visible_names(f"{output}/commits")) == 3
+
+
 def test_snapshots_make_earlier_batches_unnecessary(spark, output, monkeypatch):
     monkeypatch.setattr(current_table, "BATCHES_PER_SNAPSHOT", 2)
     schema = "key string, value int"
