@@ -31,7 +31,7 @@ _DIGIT_OF_BYTE = np.full(256, _OTHER_LETTER, np.uint8)
 _DIGIT_OF_BYTE[list((BASES + BASES.lower()).encode())] = [0, 1, 2, 3] * 2
 _TRIPLETS = " ".join(map("".join, product(BASES, repeat=3)))
 # So many codes are worked out at a time, which keeps the intermediate arrays in the CPU's cache.
-_CODES_PER_SLICE = 16_384
+_CODES_PER_SLICE = 32_768
 
 
 def kmer_codes(bases: ColumnOrName, k: int, strand: Strand = "canonical") -> Column:

@@ -90,7 +90,7 @@ def depth_histogram(spark: SparkSession, study: StudySource) -> DataFrame:
 def target_coverage(
     spark: SparkSession, study: StudySource, *, targets: str = TARGETS
 ) -> DataFrame:
-    """Judge the capture panel: depth and breadth of every target over the whole study."""
+    """Assess the capture panel: depth and breadth of every target over the whole study."""
     study = Study.of(spark, study)
     panel = study.features(targets)
     index = IntervalIndex(panel.select(*REGION_COLUMNS).distinct())

@@ -10,7 +10,8 @@ pileup AS MATERIALIZED (
     SELECT sample_uuid, chrom, start_pos + i - 1 AS position,
         expected[i] AS ref_base, seen[i] AS alt_base
     FROM (SELECT *, unnest(generate_series(1, length(seen))) AS i FROM aligned)
-    QUALIFY 10 * count(*) FILTER (expected[i] <> seen[i]) OVER (PARTITION BY line_id) <= length(seen)
+    QUALIFY 10 * count(*) FILTER (expected[i] <> seen[i]) OVER (PARTITION BY line_id)
+        <= length(seen)
 ),
 depths AS (SELECT chrom, position, count(*) AS depth FROM pileup GROUP BY ALL)
 SELECT chrom, position, ref_base, alt_base, count(*) AS alt_count,

@@ -13,6 +13,8 @@ supported AS (
     GROUP BY ALL HAVING 2 * support >= (SELECT count(DISTINCT sample_uuid) FROM sample_fragments)
 )
 SELECT chrom, min(position)::INTEGER AS start_pos, max(last_position)::INTEGER AS end_pos,
-    max(support) AS max_samples, first(position ORDER BY support DESC, position)::INTEGER AS summit_pos
-FROM (SELECT *, cut_no - row_number() OVER (PARTITION BY chrom ORDER BY cut_no) AS run FROM supported)
+    max(support) AS max_samples,
+    first(position ORDER BY support DESC, position)::INTEGER AS summit_pos
+FROM (SELECT *, cut_no - row_number() OVER (PARTITION BY chrom ORDER BY cut_no) AS run
+    FROM supported)
 GROUP BY chrom, run

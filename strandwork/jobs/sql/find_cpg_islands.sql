@@ -2,7 +2,8 @@ WITH windows AS MATERIALIZED (
     SELECT chrom, start_pos, upper(letters[start_pos : start_pos + 199]) AS bases,
         len(string_split(bases, 'C')) - 1 AS c, len(string_split(bases, 'G')) - 1 AS g,
         len(string_split(bases, 'CG')) - 1 AS cpg
-    FROM (SELECT *, unnest(generate_series(1, chrom_length - 199, 50)) AS start_pos FROM chromosomes)
+    FROM (SELECT *, unnest(generate_series(1, chrom_length - 199, 50)) AS start_pos
+        FROM chromosomes)
 ),
 rich AS (
     SELECT chrom, start_pos, cpg * 200 / (c * g) AS ratio,

@@ -3,7 +3,8 @@ WITH patterns(motif, strand, pattern, allowance) AS (
         ('TTGACAGCTA', '+', 'TTGACAGCTA', 1), ('TTGACAGCTA', '-', 'TAGCTGTCAA', 1)
 )
 SELECT motif, chrom, position AS start_pos, strand,
-    hamming(rpad(regexp_replace(ahead, '[^ACGT]', 'N', 'g'), length(pattern)::INTEGER, 'N'), pattern)
+    hamming(rpad(regexp_replace(ahead, '[^ACGT]', 'N', 'g'), length(pattern)::INTEGER, 'N'),
+        pattern)
         ::INTEGER AS mismatches
 FROM genome_positions JOIN patterns ON length(ahead) >= length(pattern)
 WHERE mismatches <= allowance

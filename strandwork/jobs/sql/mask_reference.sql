@@ -6,6 +6,7 @@ WITH masked AS (
     ) AS is_excluded
     FROM (SELECT *, unnest(generate_series(1, length(line_text))) AS i FROM genome_lines) g
 )
-SELECT chrom, row_no, coalesce(string_agg(if(is_excluded, 'N', letter), '' ORDER BY i), '') AS bases,
+SELECT chrom, row_no,
+    coalesce(string_agg(if(is_excluded, 'N', letter), '' ORDER BY i), '') AS bases,
     count(*) FILTER (is_excluded)::INTEGER AS excluded_count
 FROM genome_lines LEFT JOIN masked USING (chrom, row_no) GROUP BY ALL

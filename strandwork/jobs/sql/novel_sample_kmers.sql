@@ -3,6 +3,7 @@ WITH counts AS (
     FROM read_runs WHERE length(run) >= 25 GROUP BY ALL HAVING kmer_count > 1
 ),
 known AS (
-    SELECT least(left(run, 25), right(mirrored, 25)) AS kmer FROM genome_runs WHERE length(run) >= 25
+    SELECT least(left(run, 25), right(mirrored, 25)) AS kmer FROM genome_runs
+    WHERE length(run) >= 25
 )
 SELECT *, count(*) OVER (PARTITION BY kmer) AS sample_count FROM counts ANTI JOIN known USING (kmer)

@@ -1,5 +1,6 @@
 SELECT sample_uuid,
-    row_number() OVER (PARTITION BY sample_uuid ORDER BY kmer_count DESC, kmer)::INTEGER AS kmer_rank,
+    row_number() OVER (PARTITION BY sample_uuid ORDER BY kmer_count DESC, kmer)::INTEGER
+        AS kmer_rank,
     kmer, kmer_count, read_count
 FROM (
     SELECT sample_uuid, left(run, 12) AS kmer, count(*) AS kmer_count,

@@ -4,7 +4,8 @@ SELECT header_id AS line_id, file_path,
     upper(string_agg(if(is_header, '', line_text), '' ORDER BY place)) AS bases
 FROM (
     SELECT file_path, line_text, is_header, line_id AS place,
-        max(if(is_header, line_id, NULL)) OVER (PARTITION BY file_path ORDER BY line_id) AS header_id
+        max(if(is_header, line_id, NULL))
+            OVER (PARTITION BY file_path ORDER BY line_id) AS header_id
     FROM sample_lines WHERE line_text <> '' AND NOT is_marked
 )
 WHERE header_id NOTNULL

@@ -37,15 +37,20 @@ def parse(lines: DataFrame) -> DataFrame:
         name: f"CASE WHEN {_is_unpadded(name)} THEN try_cast({_field(name)} AS int) END"
         for name in INTEGER_COLUMNS
     }
-    return _with_fields(lines, RECORD_COLUMNS, field_count="array_size(_fields)", **integers)
+    split = _with_split(lines, "record")
+    return _with_columns(split, "record", field_count="array_size(_fields)", **integers)
 
 
 def shaped(lines: DataFrame, shape: Shape) -> DataFrame:
-    """The lines that have the shape, with its columns added. Faster than filtering ``parse``."""
+    """The lines that have the shape, with its columns added.
+
+    This is faster than filtering ``parse``, since it checks all of a line's integers at once.
+    """
     names = [name for name in _columns_of(shape) if name in INTEGER_COLUMNS]
+    checked = F.expr(f"if({_is_unpadded(*names)}, _fields, null)")
     integers = {name: f"try_cast({_field(name)} AS int)" for name in names}
-    parsed = _with_fields(lines, _columns_of(shape), _is_plain=_is_unpadded(*names), **integers)
-    return parsed.where(has_shape(shape) & F.col("_is_plain")).drop("_is_plain")
+    split = _with_split(lines, shape).withColumn("_fields", checked)
+    return _with_columns(split, shape, **integers).where(has_shape(shape))
 
 
 def has_shape(shape: Shape) -> Column:
@@ -122,9 +127,12 @@ def _is_unpadded(*names: str) -> str:
     return f"concat({', '.join(map(_field, names))}) NOT RLIKE '[^0-9+-]'"
 
 
-def _with_fields(lines: DataFrame, names: list[str], **expressions: str) -> DataFrame:
-    split = lines.withColumn("_fields", F.split("line_text", "\t", len(names) + 1))
-    columns = {name: _field(name) for name in names} | expressions
+def _with_split(lines: DataFrame, shape: Shape) -> DataFrame:
+    return lines.withColumn("_fields", F.split("line_text", "\t", len(_columns_of(shape)) + 1))
+
+
+def _with_columns(split: DataFrame, shape: Shape, **expressions: str) -> DataFrame:
+    columns = {name: _field(name) for name in _columns_of(shape)} | expressions
     return with_columns_once(split, **columns).drop("_fields")
 
 

@@ -5,12 +5,10 @@ tables on both sides of its shuffle for nothing. K-mers of A, C, G and T are the
 chunk of reads by sorting their codes, shuffled in packs, and added up bucket by bucket.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,33 +95,33 @@ def _tally(pieces: pa.Table, k: int, strand: Strand, bits: int) -> pa.Table:
     return pa.concat_tables(tallies)
 
 
-def _add_up(tallies: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each holder with its distinct keys, ascending, and their total counts."""
+def _add_up(
+    tallies: pa.Table, above: int = 0, top: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Holders, keys and total counts, with each holder's distinct keys ascending."""
+    sums = []
     for holder, keys, counts in packs.unpack_by_holder(tallies):
         distinct, totals = np.unique(keys, return_counts=True)
-        repeated = counts > 1
+        repeated = np.flatnonzero(counts > 1)
         np.add.at(totals, np.searchsorted(distinct, keys[repeated]), counts[repeated] - 1)
-        yield holder, distinct, totals
+        kept = np.flatnonzero(totals > above)
+        if top is not None and len(kept) > top:
+            contenders = np.flatnonzero(totals >= np.partition(totals, -top)[-top])
+            best_first = np.lexsort((packs.to_codes(distinct[contenders]), -totals[contenders]))
+            kept = np.sort(contenders[best_first[:top]])
+        sums.append((np.full(len(kept), holder), distinct[kept], totals[kept]))
+    return tuple(map(np.concatenate, zip(*sums)))
 
 
 def _count_rows(tallies: pa.Table, above: int, top: int | None) -> pa.Table:
-    rows = []
-    for holder, keys, counts in _add_up(tallies):
-        kept = counts > above
-        own = pa.table({"code": packs.to_codes(keys[kept]), "kmer_count": counts[kept]})
-        if top is not None and own.num_rows > top:
-            best_first = [("kmer_count", "descending"), ("code", "ascending")]
-            own = own.take(pc.select_k_unstable(own, top, best_first))
-        rows.append(own.add_column(0, "holder", pa.array(np.full(own.num_rows, holder))))
-    return pa.concat_tables(rows)
+    holders, keys, counts = _add_up(tallies, above, top)
+    return pa.table({"holder": holders, "code": packs.to_codes(keys), "kmer_count": counts})
 
 
 def _holder_rows(tallies: pa.Table, above: int) -> pa.Table:
-    holders, keys, counts = zip(*_add_up(tallies))
-    holders = np.repeat(holders, list(map(len, keys)))
-    keys = np.concatenate(keys)
+    holders, keys, counts = _add_up(tallies)
     order = np.argsort(keys, kind="stable")
-    codes, counts = packs.to_codes(keys[order]), np.concatenate(counts)[order]
+    codes, counts = packs.to_codes(keys[order]), counts[order]
     starts = np.flatnonzero(np.diff(codes, prepend=-1))
     bounds = np.append(starts, len(codes)).astype(np.int32)
     totals = np.add.reduceat(counts, starts)

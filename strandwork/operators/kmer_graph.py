@@ -78,7 +78,9 @@ def join_unbranched(paths: Stored, k: int) -> DataFrame:
     end at random, which brings a third of all neighbours together, so passes are logarithmic.
     """
     waiting = _linked(paths.rows, k)
-    tasks = max(full_width(waiting), math.ceil(paths.row_count / PATHS_PER_TASK))
+    tasks = 1 + (paths.row_count + paths.memory_bytes // LETTERS_PER_LOAD) // PATHS_PER_TASK
+    if tasks > 1:
+        tasks = max(tasks, full_width(waiting))
     meeting_point = _minimizer("tail", k)
     is_finished = F.col("previous") == F.col("hook")
     finished = []

@@ -69,7 +69,7 @@ def look_up_in_batches(
         meeting,
         _answer,
         packs.PACK_SCHEMA,
-        chunk_bytes=packs.CHUNK_BYTES,
+        chunk_bytes=packs.PACK_CHUNK_BYTES,
         keep_together=["wave", "bucket"],
     )
 

@@ -10,14 +10,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.plans.batches import joined_bytes, map_chunks, split_by
+from strandwork.plans.batches import joined_bytes, map_chunks
 from strandwork.plans.partitions import full_width, input_bytes
 
 PACK_SCHEMA = "holder bigint, bucket bigint, keys binary, values binary"
-CHUNK_BYTES = 6 << 20
+# How much a task works on at once. A byte of text makes a code, which takes 16 in a pack.
+TEXT_CHUNK_BYTES = 4 << 20
+PACK_CHUNK_BYTES = 16 << 20
 CODES_PER_PACK = 512
 CODES_PER_BUCKET = 4 << 20
 BUCKETS_PER_TASK = 32
@@ -54,12 +57,12 @@ def gather_packs(sequences: DataFrame, pack: Callable[..., pa.Table]) -> DataFra
 
 def make_packs(rows: DataFrame, pack: Callable[..., pa.Table], bits: int) -> DataFrame:
     """Apply a packing function to each chunk of the rows."""
-    return map_chunks(rows, partial(pack, bits=bits), PACK_SCHEMA, chunk_bytes=CHUNK_BYTES)
+    return map_chunks(rows, partial(pack, bits=bits), PACK_SCHEMA, chunk_bytes=TEXT_CHUNK_BYTES)
 
 
 def map_buckets(packs: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a function to gathered packs, a few whole buckets at a time."""
-    return map_chunks(packs, step, schema, chunk_bytes=CHUNK_BYTES, keep_together=["bucket"])
+    return map_chunks(packs, step, schema, chunk_bytes=PACK_CHUNK_BYTES, keep_together=["bucket"])
 
 
 def bucket_bits(code_count: int) -> int:
@@ -110,7 +113,11 @@ def unpack(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def unpack_by_holder(packs: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each holder with the keys and values of its packs."""
-    return ((holder, *unpack(own)) for holder, own in split_by(packs, "holder"))
+    ordered = packs.sort_by("holder")
+    holders, firsts = np.unique(ordered["holder"].to_numpy(), return_index=True)
+    keys, values = unpack(ordered)
+    cuts = np.cumsum(pc.binary_length(ordered["keys"]).to_numpy())[firsts[1:] - 1] // keys.itemsize
+    return zip(holders, np.split(keys, cuts), np.split(values, cuts))
 
 
 def by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,8 +25,8 @@ def map_chunks(
 ) -> DataFrame:
     """Apply a function to each partition in non-empty chunks of about the given size.
 
-    A chunk is at least one Arrow batch. Neighbouring rows that agree in the ``keep_together``
-    columns stay in one chunk, so the caller must know such runs to be short.
+    Neighbouring rows that agree in the ``keep_together`` columns stay in one chunk, so the caller
+    must know such runs to be short.
     """
     ship_with_tasks()
 
@@ -95,7 +95,7 @@ def _chunks(
     batches: Iterator[pa.RecordBatch], rows: int, size: int, keep_together: Sequence[str]
 ) -> Iterator[pa.Table]:
     waiting = []
-    for batch in batches:
+    for batch in _sliced(batches, size) if size else batches:
         table = pa.Table.from_batches([*waiting, batch])
         end = 0
         if table.num_rows >= rows and table.nbytes >= size:
@@ -106,3 +106,10 @@ def _chunks(
         waiting = table[end:].to_batches()
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def _sliced(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Spark fills a batch by its number of rows, which makes one of long texts very large."""
+    for batch in batches:
+        step = 1 + batch.num_rows * size // max(2 * batch.nbytes, 1)
+        yield from (batch[start : start + step] for start in range(0, batch.num_rows, step))

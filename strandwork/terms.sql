@@ -31,11 +31,13 @@ track_records AS NOT MATERIALIZED (
         AND start_pos NOTNULL AND end_pos NOTNULL AND score NOTNULL
 ),
 fragments AS NOT MATERIALIZED (
-    SELECT *, end_pos::BIGINT - start_pos + 1 AS span, (start_pos::BIGINT + end_pos) // 2 AS midpoint
+    SELECT *, end_pos::BIGINT - start_pos + 1 AS span,
+        (start_pos::BIGINT + end_pos) // 2 AS midpoint
     FROM bed_records WHERE start_pos BETWEEN 1 AND end_pos
 ),
 features AS NOT MATERIALIZED (
-    SELECT *, end_pos::BIGINT - start_pos + 1 AS span, (start_pos::BIGINT + end_pos) // 2 AS midpoint
+    SELECT *, end_pos::BIGINT - start_pos + 1 AS span,
+        (start_pos::BIGINT + end_pos) // 2 AS midpoint
     FROM track_records WHERE start_pos BETWEEN 1 AND end_pos
 ),
 peaks AS NOT MATERIALIZED (

@@ -23,7 +23,12 @@ COUNTS = Counter((key, kmer) for key, _, bases in READS for kmer in canonical_km
 
 @pytest.fixture
 def reads(spark, monkeypatch):
-    limits = {"CHUNK_BYTES": 200, "MIN_BUCKET_BITS": 4, "BUCKET_BITS_PER_SHUFFLE": 3}
+    limits = {
+        "TEXT_CHUNK_BYTES": 200,
+        "PACK_CHUNK_BYTES": 200,
+        "MIN_BUCKET_BITS": 4,
+        "BUCKET_BITS_PER_SHUFFLE": 3,
+    }
     for name, value in limits.items():
         monkeypatch.setattr(packs, name, value)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
