@@ -192,7 +192,7 @@ def reference_kmer_uniqueness(
 
 
 def peak_kmer_enrichment(
-    spark: SparkSession, study: StudySource, *, tracks: tuple[str, ...] = PEAKS, k: int = 6
+    spark: SparkSession, study: StudySource, *, replicates: tuple[str, ...] = PEAKS, k: int = 6
 ) -> DataFrame:
     """Discover motifs: compare canonical k-mer frequencies inside peaks with those elsewhere.
 
@@ -200,7 +200,7 @@ def peak_kmer_enrichment(
     """
     study = Study.of(spark, study)
     # Both sides of the join are ranges of the positions at which k-mers start.
-    peaks = study.features(*tracks).withColumn("end_pos", F.col("end_pos") - (k - 1))
+    peaks = study.features(*replicates).withColumn("end_pos", F.col("end_pos") - (k - 1))
     peak_starts = disjoint_pieces(peaks.where("start_pos <= end_pos"), ["chrom"])
     tiles = study.genome.kmer_tiles(k).withColumnRenamed("tile_start", "start_pos")
     tiles = materialize(tiles.withColumn("end_pos", F.col("start_pos") + F.length("bases") - k))

@@ -28,7 +28,7 @@ def intersect_files(
 ) -> DataFrame:
     """Write the distinct records of one BED input that overlap any record of a second."""
     study = Study.from_files(spark, beds=first, tracks=second)
-    return intersect_bed_files(spark, study, output, tracks=(), grid_size=grid_size, strict=strict)
+    return intersect_bed_files(spark, study, output, against=(), grid_size=grid_size, strict=strict)
 
 
 def intersect_bed_files(
@@ -36,18 +36,20 @@ def intersect_bed_files(
     study: StudySource,
     output: str | None = None,
     *,
-    tracks: tuple[str, ...] = (TARGETS,),
+    against: tuple[str, ...] = (TARGETS,),
     grid_size: int = 100,
     strict: bool = False,
 ) -> DataFrame:
-    """Keep the distinct records of all BED files that overlap a record of the given tracks.
+    """Keep the distinct records of all BED files that overlap a record of some annotation tracks.
+
+    ``against`` names those tracks; no name means all.
 
     ``output`` must not exist. It gets the records as BED, sorted across its parts by chrom as text
     and then by position, and in ``_quarantine`` the lines of either input that are no record. With
     ``strict``, such a line fails the job instead. ``grid_size`` affects only the speed.
     """
     study = Study.of(spark, study)
-    first, second = study.table("bed_lines"), study.track_lines(*tracks)
+    first, second = study.table("bed_lines"), study.track_lines(*against)
     if output is not None:
         Storage(spark).refuse_existing(output)
     if strict:

@@ -1,6 +1,8 @@
 """Repairing single-base sequencing errors with the help of the study's frequent k-mers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES, reverse_complement
@@ -15,8 +17,7 @@ from strandwork.plans.scratch import Stored, materialize, store
 from strandwork.sinks.text import write_files
 from strandwork.study import Study, StudySource
 
-POSITIONS_PER_PIECE = 256
-_PIECE = ["line_id", "piece_no"]
+POSITIONS_PER_PIECE = 160
 _CORRECTION = ["line_id", "read_pos", "old_base", "new_base"]
 
 
@@ -37,7 +38,7 @@ def correct_read_errors(
     study = Study.of(spark, study)
     reads = study.reads()
     trusted = store(count_codes(reads, k, above=min_count - 1).toDF("code", "value"))
-    suspects = _suspect_stretches(_overlapping_pieces(reads, k), trusted, k)
+    suspects = _with_weak_marks(_overlapping_pieces(reads, k), trusted, k)
     corrections = (
         _confirmed(_promising_substitutions(suspects, trusted, k), trusted, k)
         .groupBy("line_id", "read_pos", "old_base")
@@ -61,31 +62,25 @@ def _overlapping_pieces(reads: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _suspect_stretches(pieces: DataFrame, trusted: Stored, k: int) -> DataFrame:
-    """A piece once for each stretch of suspect positions, ``first`` to ``last`` counted from 0.
+def _with_weak_marks(pieces: DataFrame, trusted: Stored, k: int) -> DataFrame:
+    """The pieces that have a suspect position, with a ``marks`` digit per k-mer: 1 if untrusted.
 
-    Suspects lie inside the runs of untrusted k-mers, from ``k - 1`` after a run's first offset to
-    its last offset, and out to the read's end where the run touches it.
+    There are ``k - 1`` more digits at either end, ones only where the read ends. So the position
+    ``at``, from 0, is suspect exactly if the ``k`` digits from there on are all ones.
     """
-    run = F.col("offset") - F.row_number().over(Window.partitionBy(*_PIECE).orderBy("offset"))
-    weak_runs = (
-        look_up(pieces.select(*_PIECE, "bases"), trusted, k, keep_unclean=True)
-        .where("value IS NULL")
-        .withColumn("run", run)
-        .groupBy(*_PIECE, "run")
-        .agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
-    )
-
-    piece_start, width = F.col("piece_no") * POSITIONS_PER_PIECE, F.length("bases")
-    opens_read = (F.col("piece_no") == 0) & (F.col("first") == 0)
-    closes_read = piece_start + F.col("last") + k == F.col("read_length")
-    first = F.when(opens_read, 0).otherwise(F.col("first") + k - 1)
-    last = F.when(closes_read, width - 1).otherwise(F.col("last"))
+    words = range(math.ceil((POSITIONS_PER_PIECE + k - 1) / 64))
+    bits = (f"bit_or(if(offset div 64 = {word}, 1L << offset % 64, 0L))" for word in words)
+    digits = " || ".join(f"reverse(lpad(bin({word}), 64, '0'))" for word in bits)
+    is_last = f"piece_no * {POSITIONS_PER_PIECE} + length(piece) = read_length"
+    before, after = (f"repeat(if({end}, '1', '0'), {k - 1})" for end in ("piece_no = 0", is_last))
+    marks = f"{before} || left({digits}, length(piece) - {k - 1}) || {after} AS marks"
     return (
-        weak_runs.hint("merge")
-        .join(pieces, _PIECE)
-        .withColumns({"first": first, "last": last})
-        .where("first <= last")
+        look_up(pieces.withColumn("piece", F.col("bases")), trusted, k, keep_unclean=True)
+        .where("value IS NULL")
+        .groupBy("line_id", "read_length", "piece_no", "piece")
+        .agg(F.expr(marks))
+        .where(F.col("marks").contains("1" * k))
+        .withColumnRenamed("piece", "bases")
     )
 
 
@@ -100,13 +95,15 @@ def _promising_substitutions(suspects: DataFrame, trusted: Stored, k: int) -> Da
         forward=kmer_codes(as_coded, k, "forward"),
         mirrored=kmer_codes(reverse_complement(as_coded), k, "forward"),
         has_n=F.col("bases").contains("N"),
+        digits=F.col("marks").cast("binary"),
     )
     # The k-mer starts ``reach`` bases before the position; ``flip`` turns the base into another.
     before = "substring(bases, at - reach + 1, reach)"
     after = f"substring(bases, at + 2, {k - 1})"
     shift = f"2 * ({k - 1} - reach)"
     return (
-        coded.selectExpr("*", "explode(sequence(first, last)) AS at")
+        coded.selectExpr("*", "explode(sequence(0, length(bases) - 1)) AS at")
+        .where(f"substring(digits, at + 1, {k}) = binary(repeat('1', {k}))")
         .selectExpr("*", f"least(at, {k - 1}) AS reach")
         .where(f"NOT has_n OR NOT contains({before} || {after}, 'N')")
         .selectExpr("*", "explode(if(has_n, array(0L, 1L, 2L, 3L), array(1L, 2L, 3L))) AS flip")

@@ -59,7 +59,7 @@ def track_jaccard(spark: SparkSession, study: StudySource) -> DataFrame:
 
 
 def cluster_replicate_peaks(
-    spark: SparkSession, study: StudySource, *, tracks: tuple[str, ...] = PEAKS
+    spark: SparkSession, study: StudySource, *, replicates: tuple[str, ...] = PEAKS
 ) -> DataFrame:
     """Group peaks into consensus peaks, by chains of pairs that share half of each other.
 
@@ -67,7 +67,7 @@ def cluster_replicate_peaks(
     being compared. Between two cliques one link is enough, so the search is a semi join, and a
     pile-up of peaks never produces its pairs.
     """
-    peaks = _with_clique(Study.of(spark, study).features(*tracks))
+    peaks = _with_clique(Study.of(spark, study).features(*replicates))
     shapes = store(peaks.select(*REGION_COLUMNS, "clique").distinct())
     hulls = shapes.rows.groupBy("chrom", F.col("clique").alias("other_clique")).agg(
         F.min("start_pos").alias("start_pos"),

@@ -31,7 +31,7 @@ def predict_peaks_from_sequence(
     study: StudySource,
     output: str | None = None,
     *,
-    tracks: tuple[str, ...] = PEAKS,
+    replicates: tuple[str, ...] = PEAKS,
     k: int = 6,
     window_size: int = 200,
 ) -> DataFrame:
@@ -40,7 +40,7 @@ def predict_peaks_from_sequence(
     ``has_peak`` tells whether a window holds a peak's midpoint. ``output`` gets the model: the
     log-odds of a peak is the summed ``weight`` of a window's canonical k-mers and the empty one.
     """
-    windows = _labelled_windows(Study.of(spark, study), tracks, window_size)
+    windows = _labelled_windows(Study.of(spark, study), replicates, window_size)
     codes = F.explode(F.array_distinct(kmer_codes("bases", k)))
     kmers = windows.rows.withColumn("code", codes).where(F.col("code") != UNCLEAN).drop("bases")
     weights = store(_kmer_weights(kmers.where("is_training"), **windows.metrics))

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwork.plans.partitions import full_width
+from strandwork.plans.partitions import full_width, has_small_input
 from strandwork.plans.scratch import Stored, store
 
 BROADCAST_SETTING = "spark.strandwork.broadcastBytes"
@@ -43,10 +43,18 @@ def lookup(rows: DataFrame) -> DataFrame:
     return join_side(store(rows))
 
 
+def summary_side(summary: DataFrame) -> DataFrame:
+    """``lookup`` for a few rows that sum up an input, where that input is large.
+
+    Adaptive execution would broadcast them too, but only after shuffling the other side.
+    """
+    return summary if has_small_input(summary) else lookup(summary)
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing the group into one task."""
     summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(summary, keys, "left")
+    return rows.join(summary_side(summary), keys, "left")
 
 
 def matrix_cells(rows: DataFrame, columns: Stored) -> DataFrame:

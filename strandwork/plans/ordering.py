@@ -4,14 +4,13 @@ A window over a whole file, sample or chromosome would run in a single task. Her
 cover a bounded block, and what the earlier blocks add up to is joined in.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwork.plans.joins import lookup
-from strandwork.plans.partitions import input_bytes
+from strandwork.plans.partitions import has_small_input
 from strandwork.plans.scratch import materialize
 
 Aggregate = Callable[[str], Column]
@@ -21,7 +20,6 @@ BLOCK_BITS = 16
 # 64-bit positions may lie so far apart that blocks are nearly as many as rows. So unless the input
 # is small, blocks form blocks in turn, and then no window ever holds more than 2^26 rows.
 OUTER_BLOCK_BITS = 26
-SMALL_INPUT_BYTES = 256 << 20
 
 
 def with_totals_before(
@@ -39,8 +37,7 @@ def with_totals_before(
     sums up a block of the input.
     """
     levels = [] if are_blocks else [BLOCK_BITS]
-    is_small = (input_bytes(rows) or math.inf) <= SMALL_INPUT_BYTES
-    if not is_small and dict(rows.dtypes)[order[-1]] == "bigint":
+    if not has_small_input(rows) and dict(rows.dtypes)[order[-1]] == "bigint":
         levels.append(OUTER_BLOCK_BITS)
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
     aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}

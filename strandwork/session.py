@@ -1,6 +1,8 @@
 """The Spark session that the command line uses, and what any session needs to run the library."""
 
 import sys
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -13,10 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # These can only be chosen before a session starts. Both shorten the time spent on planning.
 STARTUP_SETTINGS = {
@@ -41,6 +39,19 @@ def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``set_if_unset`` for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def ship_with_tasks() -> None:
     """Send the library's Arrow functions along with their tasks; executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -1,19 +1,28 @@
 """Where a stream's lines come from, and for how long it waits for more."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from strandwork.plans.partitions import input_bytes
+from strandwork.plans.partitions import full_width, has_small_input, input_bytes
+from strandwork.session import defaults
 from strandwork.sources.storage import Storage
 from strandwork.sources.tables import TIMED_LINE_SCHEMA
 from strandwork.sources.text import modification_time
 
 BACKFILL_BATCHES = 3
 MIN_FILE_BYTES, MAX_FILE_BYTES = 512 << 10, 128 << 20
+# State that may outgrow the executors' heap is kept in RocksDB.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -24,19 +33,25 @@ class Deliveries:
     lines have no ``line_id``, and the file's modification time as ``written_at``.
 
     Without a ``poll_interval`` such as ``"1 minute"``, a stream takes what has arrived and stops.
+    Streams start with the ``settings`` where the session has none of its own.
     """
 
     folder: str
     file_format: Literal["parquet", "text"] = "parquet"
     files_per_batch: int = 1000
     poll_interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=LARGE_STATE_SETTINGS.copy)
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str) -> "Deliveries | None":
         """The files of a stored line table in several batches; nothing if it has too few."""
         table = spark.read.schema(TIMED_LINE_SCHEMA).parquet(Storage(spark).literal(path))
         share = len(table.inputFiles()) // BACKFILL_BATCHES
-        return cls(path, files_per_batch=min(share, cls.files_per_batch)) if share else None
+        if share == 0:
+            return None
+        few_stores = {"spark.sql.shuffle.partitions": str(full_width(table))}
+        settings = few_stores if has_small_input(table) else LARGE_STATE_SETTINGS
+        return cls(path, files_per_batch=min(share, cls.files_per_batch), settings=settings)
 
     @classmethod
     def of_copy(cls, lines: DataFrame, folder: str) -> "Deliveries":
@@ -81,7 +96,8 @@ class Deliveries:
             for name, writer in writers.items():
                 checkpoint = Storage(spark).resolve(f"{output}/checkpoints/{name}")
                 writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-                running.append(writer.start())
+                with defaults(spark, self.settings):
+                    running.append(writer.start())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:

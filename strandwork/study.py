@@ -170,7 +170,9 @@ class Study:
 
     def track_lines(self, *tracks: str) -> DataFrame:
         """The lines of the annotation files with these names, or of all."""
-        lines = self.table("track_lines")
+        lines, paths = self.table("track_lines"), self._text_paths("track_lines")
+        if tracks and paths and not any(path.rpartition("/")[2] in tracks for path in paths):
+            raise FileNotFoundError(f"No annotation file is named {' or '.join(tracks)}")
         return lines.where(file_name().isin(*tracks)) if tracks else lines
 
     def features(self, *tracks: str) -> DataFrame:

@@ -68,6 +68,7 @@ ODD_FILES = {
         "/odd/odd-2": [
             *["@cut", "ACGT", "@whole entry", "acgtn", "+", "@!5I~", "@null", None, "+", ""],
             "N" + READ[1:255] + mirror(READ[255]) + READ[256:1023] + "N" + READ[1024:-1] + "N",
+            *(READ[:at] + mirror(READ[at]) + READ[at + 1 : 400] for at in (160, 179, 180, 199)),
             "CAT" * 30,
         ],
         "/odd/no-reads.fa": [">only a header"],

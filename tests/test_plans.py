@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strandwork.plans import joins, ordering
+from strandwork.plans import joins, partitions
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.ordering import with_row_number, with_sorted_row_number, with_totals_before
 from strandwork.plans.scratch import CHECKPOINT_SETTING, materialize, store
@@ -17,9 +17,9 @@ POSITIONS = sorted(
 )
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, ordering.SMALL_INPUT_BYTES])
+@pytest.mark.parametrize("small_input_bytes", [0, partitions.SMALL_INPUT_BYTES])
 def test_running_totals_cross_every_kind_of_block_edge(spark, monkeypatch, small_input_bytes):
-    monkeypatch.setattr(ordering, "SMALL_INPUT_BYTES", small_input_bytes)
+    monkeypatch.setattr(partitions, "SMALL_INPUT_BYTES", small_input_bytes)
     values = random.Random(1).choices(range(100), k=len(POSITIONS))
     given = [(key, *pair) for key in "ab" for pair in zip(POSITIONS, values)]
     totals = with_totals_before(

@@ -79,3 +79,9 @@ def test_stored_study_has_the_lines_of_its_files(spark, tmp_path, output):
 def test_job_is_told_which_input_it_lacks(spark):
     with pytest.raises(ValueError, match="needs bed_lines"):
         Study.from_files(spark).fragments()
+
+
+def test_misnamed_track_file_is_not_taken_for_an_empty_track(spark, tmp_path):
+    study = Study.from_files(spark, tracks=write_text_files(tmp_path, {"panel.bed": ["x"]}))
+    with pytest.raises(FileNotFoundError, match="targets.bed"):
+        study.features("targets.bed")
