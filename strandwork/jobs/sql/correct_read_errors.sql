@@ -5,20 +5,22 @@ WITH trusted AS (
         FROM read_runs WHERE length(run) >= 21 GROUP BY ALL HAVING count(*) >= 3
     )
 ),
-covering AS (
-    SELECT line_id, position + shift AS read_pos, shift, word, is_trusted
-    FROM (
-        SELECT line_id, position, left(ahead, 21) AS word, word IN (FROM trusted) AS is_trusted
-        FROM read_positions SEMI JOIN (FROM reads WHERE regexp_full_match(bases, '[ACGTN]+'))
-            USING (line_id)
-        WHERE length(ahead) >= 21
-    ), range(21) t(shift)
+untrusted AS MATERIALIZED (
+    SELECT line_id, read_length, position, left(ahead, 21) AS word
+    FROM read_positions
+    SEMI JOIN (FROM reads WHERE regexp_full_match(bases, '[ACGTN]+')) USING (line_id)
+    WHERE length(ahead) >= 21 AND word NOT IN (FROM trusted)
+),
+-- The k-mers over each position for which all of them are untrusted.
+suspects AS MATERIALIZED (
+    SELECT line_id, position + shift AS read_pos, shift, word
+    FROM untrusted, range(21) t(shift)
+    QUALIFY count(*) OVER (PARTITION BY line_id, read_pos)
+        = least(read_pos, read_length - 20) - greatest(read_pos - 20, 1) + 1
 ),
-suspects AS (SELECT line_id, read_pos FROM covering GROUP BY ALL HAVING NOT bool_or(is_trusted)),
 repairs AS (
     SELECT line_id, read_pos, word[shift + 1] AS old_base, base
-    FROM (FROM covering SEMI JOIN suspects USING (line_id, read_pos)),
-        unnest(['A', 'C', 'G', 'T']) t(base)
+    FROM suspects, unnest(['A', 'C', 'G', 'T']) t(base)
     GROUP BY ALL
     HAVING bool_and((left(word, shift) || base || word[shift + 2 :]) IN (FROM trusted))
 )

@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-Tasks solve bounded shares of the edges and name every local component by one of its
-vertices. Vertices seen in several shares tie those names together, which gives a much smaller graph
-to solve in the same way. Names are picked by a fresh hash on each level, so the number of levels is
+Tasks solve bounded shares of the edges and name every local component by one of its vertices.
+Vertices seen in several shares tie those names together, which gives a much smaller graph to solve
+in the same way. Names are picked by a fresh hash on each level, so the number of levels is
 logarithmic in expectation whatever the ids are.
 """
 

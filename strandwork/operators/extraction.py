@@ -39,7 +39,8 @@ class SequenceIndex:
         stored = store(tiles, ends=F.expr(last_ends))
         self._tiles = join_side(stored)
 
-        ends = dict(sorted(tuple(end.values()) for end in json.loads(stored.metrics["ends"])))
+        last_tiles = json.loads(stored.metrics["ends"])
+        ends = dict(sorted((tile["chrom"], tile["position"]) for tile in last_tiles))
         lengths = ", ".join(f"'{chrom}', {ends.get(chrom, 0)}L" for chrom in CHROMOSOMES)
         self._last = f"least(end_pos, coalesce(map({lengths})[chrom], 0L))"
 

@@ -12,6 +12,7 @@ probe looks into one cell for each tier that is in use, which is rarely more tha
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from strandwork.plans.scratch import store
 
 DEFAULT_GRID_SIZE = 512
 # Cell sizes of the grids below the chromosome-wide one, as multiples of the grid size.
-GRID_FACTORS = (1, 16, 1024)
+GRID_FACTORS = (1, 16, 256, 4096)
 MAX_CELLS_PER_INTERVAL = 4096
 
 # Added to positions so that negative ones fall into cells like any others.
@@ -63,7 +64,7 @@ class IntervalIndex:
         self._tiers = [tier for tier in range(len(self._sizes)) if tiers_in_use >> tier & 1]
 
     @classmethod
-    def outline_of(cls, intervals: DataFrame, grid_size: int = DEFAULT_GRID_SIZE):
+    def outline_of(cls, intervals: DataFrame, grid_size: int = DEFAULT_GRID_SIZE) -> Self:
         """An index of the area that the intervals cover, for ``hits`` and ``misses``."""
         area = intervals.select("chrom", "start_pos", "end_pos")
         return cls(area, grid_size=grid_size, outline=True)

@@ -74,14 +74,14 @@ chromosomes AS NOT MATERIALIZED (
     FROM genome_lines GROUP BY chrom HAVING chrom_length > 0
 ),
 -- Every position with its letter, and the upper-cased letters from there on, up to 31. They are
--- cut from stretches of a thousand positions, since slicing a whole chromosome is slow.
+-- cut from stretches of two hundred positions, since slicing a whole chromosome is slow.
+genome_stretches AS MATERIALIZED (
+    SELECT chrom, skipped, letters[skipped + 1 : skipped + 230] AS stretch
+    FROM (SELECT *, unnest(range(0, chrom_length, 200)) AS skipped FROM chromosomes)
+),
 genome_positions AS NOT MATERIALIZED (
     SELECT chrom, skipped + i AS position, stretch[i] AS letter, upper(stretch[i : i + 30]) AS ahead
-    FROM (
-        SELECT chrom, skipped, letters[skipped + 1 : skipped + 1030] AS stretch,
-            unnest(generate_series(1, least(1000, chrom_length - skipped))) AS i
-        FROM (SELECT *, unnest(range(0, chrom_length, 1000)) AS skipped FROM chromosomes)
-    )
+    FROM (SELECT *, unnest(range(1, least(200, length(stretch)) + 1)) AS i FROM genome_stretches)
 ),
 -- The bases of each region that has any, clipped to its chromosome.
 extracted AS NOT MATERIALIZED (

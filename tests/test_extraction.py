@@ -7,6 +7,7 @@ import pytest
 
 from strandwork import Study
 from strandwork.jobs import extraction
+from strandwork.jobs.audits import audit_sample_manifest
 from strandwork.jobs.kmer_counting import count_kmers_in_files
 from strandwork.jobs.loading import load_reference_rows
 from strandwork.operators.bed import MalformedLineError
@@ -97,3 +98,15 @@ def test_stored_reference_rows_serve_later_extractions(spark, folder, output):
     study = Study.from_files(spark, manifest=f"{folder}/manifest.csv", reference_rows=output)
     found = extraction.extract_sample_sequences(spark, study, samples=["one"])
     assert rows(found, "output_line", "bases") == list(enumerate(sequences_of("b.bed"), 1))
+
+
+def test_delivered_files_are_reconciled_with_the_manifest(spark, folder):
+    study = Study.from_files(spark, manifest=f"{folder}/manifest.csv", beds=f"{folder}/*.bed")
+    statuses = rows(audit_sample_manifest(spark, study), "file_name", "status")
+    assert statuses == [("a.bed", "ok"), ("absent.bed", "missing"), ("b.bed", "shared")]
+
+
+def test_run_without_any_region_writes_an_output_without_samples(spark, folder, output):
+    extract(spark, folder, output, "lost")
+    assert visible_names(output) == []
+    assert written_lines(f"{output}/_missing_bed_files.txt") == [f"{folder}/absent.bed"]
