@@ -31,13 +31,23 @@ def map_chunks(
     ship_with_tasks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_rows, chunk_bytes, keep_together):
-            if chunk.num_rows:
-                yield from step(chunk.combine_chunks()).to_batches(RESULT_BATCH_ROWS)
+        for chunk in chunks_of(batches, chunk_rows, chunk_bytes, keep_together):
+            yield from step(chunk).to_batches(RESULT_BATCH_ROWS)
 
     return rows.mapInArrow(run, schema)
 
 
+def chunks_of(
+    batches: Iterator[pa.RecordBatch],
+    rows: int = 1,
+    size: int = 0,
+    keep_together: Sequence[str] = (),
+) -> Iterator[pa.Table]:
+    """A task's batches as the chunks of ``map_chunks``, for steps that keep state between them."""
+    chunks = _chunks(batches, rows, size, keep_together)
+    return (chunk.combine_chunks() for chunk in chunks if chunk.num_rows)
+
+
 def sum_arrays(
     rows: DataFrame, summarize: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
