@@ -53,6 +53,17 @@ def connected_components(edges: DataFrame, near: Sequence[str] = (), level: int
     )
 
 
+def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each vertex's lowest connected one after adding edges, by hooking roots and halving paths."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
+
+
 def _solve_locally(edges: DataFrame, level: int) -> DataFrame:
     ranks = (F.xxhash64(end, F.lit(level)).alias(f"rank_{end}") for end in "ab")
     ranked = edges.select("a", "b", *ranks)
@@ -61,19 +72,12 @@ def _solve_locally(edges: DataFrame, level: int) -> DataFrame:
 
 
 def _label(edges: pa.Table) -> pa.Table:
-    """Name each component by its lowest-ranked vertex, by hooking roots and halving paths."""
+    """Name each component by its lowest-ranked vertex."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     ranks = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
     vertices, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first_seen], kind="stable")
     vertices = vertices[by_rank]
     a, b = np.argsort(by_rank)[numbers].reshape(2, -1)
-
-    root = np.arange(len(vertices))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-    return pa.table({"vertex": vertices, "component": vertices[root]})
+    roots = join_roots(np.arange(len(vertices)), a, b)
+    return pa.table({"vertex": vertices, "component": vertices[roots]})

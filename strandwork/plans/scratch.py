@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from strandwork.sources.storage import Storage
 
@@ -73,10 +73,22 @@ def _session_folder(spark: SparkSession, shared: str) -> str:
 
 
 def _memory_bytes(rows: DataFrame) -> str:
-    sizes = [f"{ROW_BYTES + FIELD_BYTES * len(rows.columns)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"coalesce(array_size(`{field.name}`), 0) * {FIELD_BYTES}L")
-    return " + ".join(sizes)
+    fields = (_field_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return " + ".join([f"{ROW_BYTES}L", *fields])
+
+
+def _field_bytes(value: str, kind: DataType) -> str:
+    """SQL for the memory that a value takes, with all that is nested in it."""
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_field_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)
+        case ArrayType(elementType=StringType() | BinaryType() | StructType() | ArrayType()):
+            element = _field_bytes("element", kind.elementType)
+            content = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+        case ArrayType():
+            content = f"array_size({value}) * {FIELD_BYTES}L"
+        case _:
+            return str(FIELD_BYTES)
+    return f"{FIELD_BYTES} + coalesce({content}, 0)"
