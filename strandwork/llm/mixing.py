@@ -25,8 +25,8 @@ from strandwork.plans.names import collect_per_name
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import Stored, materialize, store
 
-type Source = str | None
-type Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+Source = str | None
+Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The empty place between a word and the white space after it.

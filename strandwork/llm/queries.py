@@ -1,17 +1,22 @@
 """Each operator applied to the whole tables of a stored corpus, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.llm import (
+    chat_windows,
     decontamination,
+    embedding_dedup,
+    jaccard_join,
     language_id,
     mixing,
+    personal_data,
     pseudo_likelihood,
     quality,
     token_counts,
 )
 from strandwork.llm.corpus import is_held_out, read_corpus_table
+from strandwork.llm.personal_mentions import SEED_KINDS
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -27,6 +32,11 @@ def standard_profiles(documents: DataFrame) -> language_id.LanguageProfiles:
     return language_id.learn_profiles(documents.where(~is_held_out()))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join.similarity_classes(read_corpus_table(spark, folder, "documents"))
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pseudo-log-likelihood under a masked model of the whole corpus."""
     documents = read_corpus_table(spark, folder, "documents")
@@ -45,6 +55,26 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(documents, read_corpus_table(spark, folder, "benchmark"))
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its seeds counted by kind and digested, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    seeds = of_kinds(*SEED_KINDS)
+    return personal_data.find_personal_data(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SEED_KINDS),
+        F.sha2(listed(seeds), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+    )
+
+
 def document_token_counts(
     spark: SparkSession, folder: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
@@ -55,6 +85,36 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format the conversations, read the windows back, and digest all turns and all loss text.
+
+    This audits the formatting. SHA-256 cannot be computed in parts, so here, unlike in the windows
+    themselves, the text of one conversation must fit in a row.
+    """
+    windows = chat_windows.read_windows(chat_windows.format_windows(conversations))
+    transcript = r"array_join(transform(new_turns, t -> t.role || '\n' || t.text || '\n'), '')"
+    part = F.expr(f"struct(first_turn, {transcript} AS transcript, loss_text)")
+    return (
+        windows.groupBy("conv_id")
+        .agg(
+            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sum(F.size("new_turns")).alias("n_turns"),
+            F.sum(F.length("loss_text")).alias("loss_chars"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.count("*").alias("n_windows"),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
+            "loss_chars",
+            F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
+            "formatted_chars",
+            "n_windows",
+        )
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, from rules fitted to labels that are not ``held_out``."""
     documents = read_corpus_table(spark, folder, "documents")
@@ -63,6 +123,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component within its label, at a cosine of 0.93."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from prototypes of the documents that are not ``held_out``."""
     documents = read_corpus_table(spark, folder, "documents")

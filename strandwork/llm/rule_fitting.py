@@ -39,7 +39,7 @@ class Condition(NamedTuple):
         return value > self.threshold if self.above else value <= self.threshold
 
 
-type Rule = tuple[Condition, ...]
+Rule = tuple[Condition, ...]
 
 
 @dataclass(frozen=True)
