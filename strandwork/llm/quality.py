@@ -25,8 +25,12 @@ PENALTY = 5e-4
 CHARACTER_KINDS = ("lower", "upper", "digit", "space", "punctuation", "symbol")
 # The marks of ordinary prose. Any other sign is a symbol.
 PROSE_MARKS = ".,;:?'\"()-"
+# The shares of lower case and of space follow from the others, and would only blur their rules.
 STATISTICS = (
-    *(f"{kind}_share" for kind in CHARACTER_KINDS),
+    "upper_share",
+    "digit_share",
+    "punctuation_share",
+    "symbol_share",
     "words",
     "bytes_per_word",
     "short_word_share",
