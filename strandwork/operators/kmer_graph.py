@@ -70,7 +70,7 @@ def at_junctions(paths: DataFrame, k: int) -> DataFrame:
     return paths.select("*", ends.alias("junction", "leaves"))
 
 
-def join_unbranched(paths: Stored, k: int) -> DataFrame:
+def join_unbranched(paths: Stored, k: int) -> Stored:
     """Join paths wherever the graph does not branch. Closed ones are marked ``is_ring``.
 
     Each pass deals the unfinished paths into tasks of bounded size, which join all neighbours they
@@ -83,17 +83,21 @@ def join_unbranched(paths: Stored, k: int) -> DataFrame:
         tasks = max(tasks, full_width(waiting))
     meeting_point = _minimizer("tail", k)
     is_finished = F.col("previous") == F.col("hook")
-    finished = []
+    passes = []
     while tasks:
         dealt = waiting.repartition(tasks, meeting_point)
         joined = map_chunks(dealt, _join_neighbours, _LINKED_SCHEMA, chunk_rows=2 * PATHS_PER_TASK)
         stored = store(joined, load=F.sum(F.when(~is_finished, _load()).otherwise(0)))
-        finished.append(stored.rows.where(is_finished))
+        passes.append(stored)
         waiting = stored.rows.where(~is_finished)
         tasks = math.ceil((stored.metrics["load"] or 0) / PATHS_PER_TASK)
-        meeting_point = _random_end(len(finished))
+        meeting_point = _random_end(len(passes))
     is_ring = (F.col("hook") != _END).alias("is_ring")
-    return reduce(DataFrame.union, finished).select(*PATH_COLUMNS, is_ring)
+    finished = reduce(DataFrame.union, (stored.rows for stored in passes)).where(is_finished)
+    result = store(finished.select(*PATH_COLUMNS, is_ring))
+    for stored in passes:
+        stored.release()
+    return result
 
 
 def spell_one_strand(unitigs: DataFrame, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.functions.arithmetic import ColumnOrName
-from strandwork.plans.joins import summary_side
+from strandwork.plans.joins import lookup
 from strandwork.sources.manifest import BED_PATH_COLUMN
 
 LABEL_COLUMNS = ("subject_code", "diagnosis", "tumor_fraction")
@@ -52,5 +52,5 @@ def sample_keys(samples: DataFrame) -> DataFrame:
 def with_sample_uuid(rows: DataFrame, samples: DataFrame) -> DataFrame:
     """Replace ``sample_key`` by the matching ``sample_uuid`` of the samples, as first column."""
     others = [name for name in rows.columns if name != "sample_key"]
-    names = summary_side(sample_keys(samples))
+    names = lookup(sample_keys(samples))
     return rows.join(names, "sample_key", "left").select("sample_uuid", *others)

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwork.plans.partitions import full_width, has_small_input
+from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import Stored, store
 
 BROADCAST_SETTING = "spark.strandwork.broadcastBytes"
@@ -24,18 +24,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(table: Stored) -> bool:
-    """Whether the table's measured size is within the limit."""
-    return table.memory_bytes <= broadcast_limit(table.rows.sparkSession)
-
-
 def join_side(table: Stored) -> DataFrame:
     """The table, marked for broadcast if it is small enough and for a sort-merge join if not.
 
     The sort-merge join spills, and since both of its sides then come straight from a shuffle,
     adaptive execution can split the partitions of hot keys.
     """
-    return table.rows.hint("broadcast" if fits_broadcast(table) else "merge")
+    return sized_side(table.rows, table.memory_bytes)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -43,18 +38,16 @@ def lookup(rows: DataFrame) -> DataFrame:
     return join_side(store(rows))
 
 
-def summary_side(summary: DataFrame) -> DataFrame:
-    """``lookup`` for a few rows that sum up an input, where that input is large.
-
-    Adaptive execution would broadcast them too, but only after shuffling the other side.
-    """
-    return summary if has_small_input(summary) else lookup(summary)
+def sized_side(rows: DataFrame, memory_bytes: int) -> DataFrame:
+    """``join_side`` for rows whose size is known without computing them."""
+    fits = memory_bytes <= broadcast_limit(rows.sparkSession)
+    return rows.hint("broadcast" if fits else "merge")
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without bringing the group into one task."""
     summary = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(summary_side(summary), keys, "left")
+    return rows.join(lookup(summary), keys, "left")
 
 
 def matrix_cells(rows: DataFrame, columns: Stored) -> DataFrame:

@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwork.plans.joins import lookup
-from strandwork.plans.partitions import has_small_input
 from strandwork.plans.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
 # Rows whose positions differ only in so many low bits form a block.
 BLOCK_BITS = 16
-# 64-bit positions may lie so far apart that blocks are nearly as many as rows. So unless the input
-# is small, blocks form blocks in turn, and then no window ever holds more than 2^26 rows.
+# 64-bit positions may lie so far apart that blocks are nearly as many as rows. So blocks form
+# blocks in turn, and then no window ever holds more than 2^26 rows.
 OUTER_BLOCK_BITS = 26
 
 
@@ -37,7 +36,7 @@ def with_totals_before(
     sums up a block of the input.
     """
     levels = [] if are_blocks else [BLOCK_BITS]
-    if not has_small_input(rows) and dict(rows.dtypes)[order[-1]] == "bigint":
+    if dict(rows.dtypes)[order[-1]] == "bigint":
         levels.append(OUTER_BLOCK_BITS)
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
     aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}

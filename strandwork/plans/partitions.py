@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 SMALLEST_SPLIT_BYTES = 4 << 20
 # Less input than this is not worth a task of its own.
 SMALLEST_TASK_BYTES = 64 << 10
-# Up to this size, a further job costs more time than a better plan would save.
-SMALL_INPUT_BYTES = 256 << 20
 # What Spark gives as the size of a source that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -19,11 +17,6 @@ def input_bytes(rows: DataFrame) -> int | None:
     return total if total < _UNKNOWN_BYTES else None
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether a plan is known to read little."""
-    return (input_bytes(rows) or _UNKNOWN_BYTES) <= SMALL_INPUT_BYTES
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Ahead of much work per row, deal out a scan that has fewer splits than there are cores."""
     stored_bytes = input_bytes(rows) or 0

@@ -6,7 +6,6 @@ the loss of executors, and tells its exact size.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,24 +32,29 @@ class Stored:
     row_count: int
     memory_bytes: int
     metrics: dict[str, Any]
+    _path: str
+
+    def release(self) -> None:
+        """Remove the table now, for loops that have replaced it. Its rows are then unreadable."""
+        Storage(self.rows.sparkSession).remove_temporary(self._path)
 
 
 def new_path(spark: SparkSession, label: str) -> str:
-    """A fresh path on shared storage, which lasts until the application ends."""
+    """A fresh path on shared storage, which lasts until the application ends.
+
+    A cluster must name its checkpoint folder. A local session that does not uses its warehouse.
+    """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors reach")
-        shared = tempfile.gettempdir()
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return f"{_session_folder(spark, shared)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return a scan of them."""
-    spark = rows.sparkSession
-    path = new_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, new_path(rows.sparkSession, "table"))
 
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
@@ -62,9 +66,16 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
         F.expr(f"sum({_memory_bytes(rows)}) AS memory_bytes"),
         *(aggregate.alias(name) for name, aggregate in metrics.items()),
     )
-    written = materialize(observed)
+    path = new_path(rows.sparkSession, "table")
+    written = _write(observed, path)
     measured = dict(observation.get)
-    return Stored(written, measured.pop("row_count"), measured.pop("memory_bytes") or 0, measured)
+    row_count, memory_bytes = measured.pop("row_count"), measured.pop("memory_bytes") or 0
+    return Stored(written, row_count, memory_bytes, measured, path)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @lru_cache(maxsize=8)

@@ -15,6 +15,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_REQUESTS = 16
+# Spark takes files whose names start like this for bookkeeping, and never reads them.
+HIDDEN_PREFIXES = ("_", ".")
+
+_temporary_folders: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,11 @@ class Storage:
         """The path for a Spark reader, with wildcard characters taken literally."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.resolve(path))
 
+    def qualified(self, path: str) -> str:
+        """The one full spelling of a path, with its scheme."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -99,8 +108,17 @@ class Storage:
         system, location = self._locate(folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
+        _temporary_folders.add(folder)
         return folder
 
+    def remove_temporary(self, path: str) -> None:
+        """Remove an entry of a temporary folder that this application made, and nothing else."""
+        folder, _, name = path.rpartition("/")
+        if folder not in _temporary_folders or not name.strip("."):
+            raise ValueError(f"Not in a temporary folder of this application: {path}")
+        system, location = self._locate(path)
+        system.delete(location, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         self.refuse_existing(target)
@@ -119,7 +137,7 @@ class Storage:
             path = status.getPath().toString()
             uri = self._path_class(path).toUri().toString()
             found.append(Entry(path, uri))
-        return [entry for entry in found if not entry.name.startswith(("_", "."))]
+        return [entry for entry in found if not entry.name.startswith(HIDDEN_PREFIXES)]
 
 
 def concurrently(request: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
