@@ -8,8 +8,8 @@ from strandwork.operators import kmer_graph
 from strandwork.operators.components import connected_components
 from strandwork.operators.read_links import shared_kmer_links
 from strandwork.plans.joins import join_side, lookup
-from strandwork.plans.scratch import materialize, store
-from strandwork.sinks.text import write_files
+from strandwork.plans.scratch import Stored, materialize, store
+from strandwork.sinks.text import write_parts
 from strandwork.study import Study, StudySource
 
 
@@ -45,7 +45,7 @@ def assemble_unitigs(
 
     ``output`` gets ``unitigs.fa``.
     """
-    unitigs = kmer_graph.spell_one_strand(_unitigs(Study.of(spark, study), k, min_count), k)
+    unitigs = kmer_graph.spell_one_strand(_unitigs(Study.of(spark, study), k, min_count).rows, k)
     return unitigs if output is None else _write_fasta(unitigs, output, "unitigs.fa")
 
 
@@ -65,16 +65,21 @@ def assemble_contigs(
     no longer branches. Rows are as for unitigs; ``output`` gets ``contigs.fa``.
     """
     paths = _unitigs(Study.of(spark, study), k, min_count)
-    while (artefacts := store(_artefacts(paths, k, max_artefact_nodes))).row_count:
-        remaining = paths.join(join_side(artefacts), "head", "left_anti")
-        paths = kmer_graph.join_unbranched(store(remaining), k)
-    contigs = kmer_graph.spell_one_strand(paths, k)
+    while (artefacts := store(_artefacts(paths.rows, k, max_artefact_nodes))).row_count:
+        remaining = store(paths.rows.join(join_side(artefacts), "head", "left_anti"))
+        superseded = paths, artefacts, remaining
+        paths = kmer_graph.join_unbranched(remaining, k)
+        for table in superseded:
+            table.release()
+    contigs = kmer_graph.spell_one_strand(paths.rows, k)
     return contigs if output is None else _write_fasta(contigs, output, "contigs.fa")
 
 
-def _unitigs(study: Study, k: int, min_count: int) -> DataFrame:
+def _unitigs(study: Study, k: int, min_count: int) -> Stored:
     nodes = store(kmer_graph.frequent_nodes(study.reads(), k, min_count))
-    return kmer_graph.join_unbranched(nodes, k)
+    unitigs = kmer_graph.join_unbranched(nodes, k)
+    nodes.release()
+    return unitigs
 
 
 def _artefacts(paths: DataFrame, k: int, max_nodes: int) -> DataFrame:
@@ -111,5 +116,5 @@ def _artefacts(paths: DataFrame, k: int, max_nodes: int) -> DataFrame:
 def _write_fasta(sequences: DataFrame, output: str, name: str) -> DataFrame:
     sequences = materialize(sequences)
     line = fasta_entry("first_kmer")
-    write_files(sequences, output, name=F.lit(name), order=["first_kmer"], line=line)
+    write_parts(sequences, output, name=F.lit(name), order=["first_kmer"], line=line)
     return sequences

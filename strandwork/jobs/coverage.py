@@ -17,7 +17,7 @@ from strandwork.operators.intervals import (
 )
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.plans.scratch import materialize
-from strandwork.sinks.text import write_files
+from strandwork.sinks.text import write_parts
 from strandwork.study import TARGETS, Study, StudySource
 
 # The depth from which a position of a target counts as well covered.
@@ -62,7 +62,7 @@ def coverage_runs(spark: SparkSession, study: StudySource, output: str | None =
     if output is not None:
         runs = materialize(runs)
         name, line = with_suffix("sample_uuid", ".tsv"), tab_separated(*REGION_COLUMNS, "depth")
-        write_files(runs, output, name=name, order=["chrom", "start_pos"], line=line)
+        write_parts(runs, output, name=name, order=["chrom", "start_pos"], line=line)
     return runs
 
 

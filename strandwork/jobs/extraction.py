@@ -16,11 +16,12 @@ from strandwork.plans.ordering import with_row_number
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.quarantine import write_quarantine
 from strandwork.sinks.text import safe_name, write_files, write_numbered
-from strandwork.sources.storage import Storage
+from strandwork.sources.storage import Entry, Storage, concurrently
 from strandwork.study import Study, StudySource
 
 SAMPLE_FOLDER_KEY = "uuid"
 MISSING_FILES_REPORT = "_missing_bed_files.txt"
+PUSHED_PATHS = 1000
 
 
 def extract_from_files(
@@ -35,18 +36,13 @@ def extract_from_files(
 ) -> DataFrame:
     """Write the sequences under each sample's BED regions, given a manifest and a genome folder.
 
-    ``samples`` is a comma-separated list of uuids; only their BED files are opened. The output is
-    that of ``extract_sample_sequences``. With ``as_read_files``, each sample's folder is named
-    ``SAMPLE.fa`` instead, which makes the output an input folder for ``count_kmers_in_files``.
+    ``samples`` is a comma-separated list of uuids; only their BED files are opened. The output and
+    the options are those of ``extract_sample_sequences``.
     """
     study = Study.from_files(spark, manifest=manifest, reference=reference)
-    sequences = extract_sample_sequences(spark, study, output, samples=samples, strict=strict)
-    if as_read_files:
-        storage = Storage(spark)
-        for folder in storage.entries(output):
-            sample = unquote(folder.name.removeprefix(f"{SAMPLE_FOLDER_KEY}="))
-            storage.move(folder.path, f"{output}/{safe_name(sample)}{FASTA_SUFFIX}")
-    return sequences
+    return extract_sample_sequences(
+        spark, study, output, samples=samples, strict=strict, as_read_files=as_read_files
+    )
 
 
 def extract_sample_sequences(
@@ -56,6 +52,7 @@ def extract_sample_sequences(
     *,
     samples: str | Iterable[str] | None = None,
     strict: bool = False,
+    as_read_files: bool = False,
 ) -> DataFrame:
     """Cut the lower-cased bases of every region in the samples' BED files out of the genome.
 
@@ -63,25 +60,28 @@ def extract_sample_sequences(
     row. ``output_line`` numbers a sample's rows by file path and then in the order of the file.
     ``samples`` lists the uuids to work on; none means all, and unknown ones are ignored.
 
-    ``output`` must not exist. It gets a folder ``uuid=SAMPLE`` of bare sequences per sample, the
-    lines that are no region in ``_quarantine``, and a list of the BED files that were not found.
-    With ``strict``, a line that is no region fails the job instead.
+    ``output`` must not exist. It gets a folder ``uuid=SAMPLE`` of bare sequences for every sample,
+    even one without any, the lines that are no region in ``_quarantine``, and a list of the BED
+    files that were not found. With ``strict``, a line that is no region fails the job instead.
+    With ``as_read_files``, the folders are named ``SAMPLE.fa``, as ``count_kmers_in_files`` needs.
     """
     if output is not None:
         Storage(spark).refuse_existing(output)
     study = Study.of(spark, study)
     study = study.with_manifest(only_samples(study.manifest(), samples))
+    lines = _owned_lines(study)
     if strict:
-        bed.require_shape(_owned_lines(study), "region")
+        bed.require_shape(lines, "region")
 
     # Regions are numbered before they get their bases, so that only narrow rows are sorted.
     index = SequenceIndex(study.genome)
-    regions = _numbered_regions(study, index)
-    if output is not None:
-        regions = materialize(regions)
+    regions = materialize(_numbered_regions(study, lines, index))
     sequences = index.extract(regions).withColumn("bases", F.lower("bases"))
     if output is not None:
         _write_extraction(study, regions, sequences, output)
+        write_quarantine(output, "region", lines)
+        if as_read_files:
+            _name_as_read_files(Storage(spark), output)
     return sequences
 
 
@@ -143,28 +143,41 @@ def report_lost_regions(spark: SparkSession, study: StudySource) -> DataFrame:
 
 
 def _owned_lines(study: Study) -> DataFrame:
-    return study.table("bed_lines").join(file_owners(study.manifest()), "file_path", "left_semi")
+    """The lines of the samples' files. A short list of paths is pushed into the scan."""
+    lines, owners = study.table("bed_lines"), file_owners(study.manifest())
+    paths = [row.file_path for row in owners.take(PUSHED_PATHS + 1)]
+    if len(paths) <= PUSHED_PATHS:
+        return lines.where(F.col("file_path").isin(paths))
+    return lines.join(owners, "file_path", "left_semi")
 
 
-def _numbered_regions(study: Study, index: SequenceIndex) -> DataFrame:
+def _numbered_regions(study: Study, lines: DataFrame, index: SequenceIndex) -> DataFrame:
     in_path_order = Window.partitionBy("sample_uuid").orderBy("file_path")
     owners = file_owners(study.manifest().repartition("sample_uuid"))
     owners = owners.withColumn("file_no", F.row_number().over(in_path_order))
-    regions = bed.shaped(study.table("bed_lines").join(owners, "file_path"), "region")
+    regions = bed.shaped(lines.join(owners, "file_path"), "region")
     order = ["file_no", "line_id"]
     numbered = with_row_number(index.on_genome(regions), ["sample_uuid"], order, "output_line")
     return numbered.select("sample_uuid", "output_line", *bed.REGION_COLUMNS)
 
 
 def _write_extraction(study: Study, regions: DataFrame, sequences: DataFrame, output: str) -> None:
+    sizes = study.labels().join(regions.groupBy("sample_uuid").count(), "sample_uuid", "left")
     write_numbered(
         sequences.withColumnRenamed("sample_uuid", SAMPLE_FOLDER_KEY),
         output,
         by=SAMPLE_FOLDER_KEY,
         number="output_line",
         line=F.col("bases"),
-        sizes=regions.groupBy("sample_uuid").count(),
+        sizes=sizes.select("sample_uuid", F.zeroifnull("count")),
     )
-    write_quarantine(output, "region", _owned_lines(study))
     report = "".join(f"{path}\n" for path in study.missing_bed_files)
     Storage(study.spark).publish_text(f"{output}/{MISSING_FILES_REPORT}", report)
+
+
+def _name_as_read_files(storage: Storage, output: str) -> None:
+    def rename(folder: Entry) -> None:
+        sample = unquote(folder.name.removeprefix(f"{SAMPLE_FOLDER_KEY}="))
+        storage.move(folder.path, f"{output}/{safe_name(sample)}{FASTA_SUFFIX}")
+
+    concurrently(rename, storage.entries(output))

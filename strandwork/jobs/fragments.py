@@ -14,7 +14,7 @@ from strandwork.operators.similarity import compare_samples
 from strandwork.plans.joins import lookup, with_group_totals
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize, store
-from strandwork.sinks.text import write_files
+from strandwork.sinks.text import write_parts
 from strandwork.study import EXCLUSIONS, Study, StudySource
 
 # Fragments that agree in these columns are copies of one molecule.
@@ -240,4 +240,4 @@ def _last_winners(drawn: DataFrame) -> DataFrame:
 
 def _write_sample_beds(fragments: DataFrame, output: str) -> None:
     name, order = with_suffix("sample_uuid", ".bed"), ["file_path", "line_id"]
-    write_files(fragments, output, name=name, order=order, line=bed.record_line())
+    write_parts(fragments, output, name=name, order=order, line=bed.record_line())

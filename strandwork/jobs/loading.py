@@ -13,7 +13,7 @@ from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.quarantine import write_quarantine
 from strandwork.sinks.tables import write_table
-from strandwork.sinks.text import write_files
+from strandwork.sinks.text import write_parts
 from strandwork.sources.tables import SCHEMAS, table_path
 from strandwork.study import Study, StudySource
 
@@ -82,7 +82,7 @@ def merge_subject_bed_files(
     merged = merged.select("subject_code", "output_line", *bed.RECORD_COLUMNS)
     if output is not None:
         name = with_suffix("subject_code", ".bed")
-        write_files(merged, output, name=name, order=["output_line"], line=bed.record_line())
+        write_parts(merged, output, name=name, order=["output_line"], line=bed.record_line())
     return merged
 
 
@@ -138,5 +138,5 @@ def unwrap_fasta_records(
 
 def _write_fasta(records: DataFrame, output: str, name: str) -> DataFrame:
     records = materialize(records)
-    write_files(records, output, name="file_path", order=["line_id"], line=fasta_entry(name))
+    write_parts(records, output, name="file_path", order=["line_id"], line=fasta_entry(name))
     return records

@@ -1,27 +1,28 @@
 """A per-sample k-mer run that can be stopped and started again.
 
-The output has a folder per sample. Each attempt at a sample writes to a subfolder of its own, and
-the marker ``_FINISHED``, written last, names the one that holds the result. So a half-written
-attempt is never read, and the next one takes its place without anything being deleted.
+The output has a folder per sample. Counts are staged outside of it and moved in whole, and the
+marker ``_FINISHED`` is written last. A folder without the marker is half written: the next run
+sets it aside in ``_unfinished`` and writes a new one, so a sample's folder only holds its result.
 """
 
 import uuid
-from itertools import batched
+from collections.abc import Sequence
+from itertools import batched, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.functions.paths import fasta_stem
-from strandwork.jobs.kmer_counting import COUNT_SEPARATOR, count_line, count_sample_kmers
-from strandwork.plans.names import distinct_names
-from strandwork.plans.scratch import materialize
-from strandwork.sinks.text import safe_name, write_folders
+from strandwork.jobs.kmer_counting import COUNT_SEPARATOR, count_sample_kmers, write_kmer_counts
+from strandwork.plans.names import collect_per_name
+from strandwork.sinks.text import safe_name
 from strandwork.sources.storage import Storage, concurrently
 from strandwork.sources.text import read_lines
 from strandwork.study import Study, StudySource
 
 FINISHED_MARKER = "_FINISHED"
+UNFINISHED_FOLDER = "_unfinished"
 
 
 def resume_kmer_counting(
@@ -41,11 +42,15 @@ def resume_kmer_counting(
     """
     study = Study.of(spark, study)
     run = KmerRun(spark, output, k, above)
-    samples = distinct_names(study.read_samples(), "sample_uuid")
-    finished = run.finished(samples)
-    pending = [sample for sample in samples if sample not in finished]
+    by_sample = study.files("read_lines").groupBy(fasta_stem()).agg(F.collect_list("file_path"))
+    files = dict(collect_per_name(by_sample))
+    finished = run.finished(sorted(files))
+    pending = sorted(files.keys() - finished)
     for wave in batched(pending[:stop_after], samples_per_wave):
-        finished |= run.count(study.table("read_lines"), wave)
+        # Unlike a test of the samples' names, one of their paths is pushed into the scan.
+        is_wanted = F.col("file_path").isin([path for sample in wave for path in files[sample]])
+        run.count(study.table("read_lines").where(is_wanted), wave)
+        finished += wave
     return run.read(finished)
 
 
@@ -57,41 +62,35 @@ class KmerRun:
         self._storage = Storage(spark)
         self._output = output
         self._settings = {"k": k, "above": above}
-        self._attempt_prefix = f"k{k}-above{above}-"
+        self._marker_text = f"k={k} above={above}"
 
-    def finished(self, samples: list[str]) -> dict[str, str]:
-        """The finished ones among the samples, each with the attempt that holds its counts."""
+    def finished(self, samples: list[str]) -> list[str]:
+        """The finished ones among the samples."""
 
-        def attempt_of(sample: str) -> str | None:
-            marker = self._path(sample, FINISHED_MARKER)
+        def is_finished(sample: str) -> bool:
+            marker = f"{self._folder(sample)}/{FINISHED_MARKER}"
             if not self._storage.exists(marker):
-                return None
-            attempt = self._storage.read_text(marker)
-            if not attempt.startswith(self._attempt_prefix):
-                raise ValueError(f"{marker} belongs to a run with other settings: {attempt}")
-            return attempt
-
-        attempts = zip(samples, concurrently(attempt_of, samples))
-        return {sample: attempt for sample, attempt in attempts if attempt is not None}
-
-    def count(self, read_lines: DataFrame, samples: tuple[str, ...]) -> dict[str, str]:
-        """Count, write and mark these samples in one new attempt."""
-        study = Study.from_frames(read_lines=read_lines.where(fasta_stem().isin(*samples)))
-        counts = materialize(count_sample_kmers(self._spark, study, **self._settings))
-        attempt = self._attempt_prefix + uuid.uuid4().hex
-        folders = {sample: f"{safe_name(sample)}/{attempt}" for sample in samples}
-        write_folders(
-            counts, self._output, folders, by="sample_uuid", order=["kmer"], line=count_line()
-        )
-        markers = [self._path(sample, FINISHED_MARKER) for sample in samples]
-        concurrently(lambda marker: self._storage.publish_text(marker, attempt), markers)
-        return dict.fromkeys(samples, attempt)
-
-    def read(self, attempts: dict[str, str]) -> DataFrame:
-        """``sample_uuid``, ``kmer`` and ``kmer_count``, parsed from the samples' attempts."""
-        paths = [self._path(sample, attempt) for sample, attempt in attempts.items()]
+                return False
+            if (text := self._storage.read_text(marker)) != self._marker_text:
+                raise ValueError(f"{marker} belongs to a run with other settings: {text}")
+            return True
+
+        return list(compress(samples, concurrently(is_finished, samples)))
+
+    def count(self, read_lines: DataFrame, samples: Sequence[str]) -> None:
+        """Count, write and mark these unfinished samples, given their lines."""
+        study = Study.from_frames(read_lines=read_lines)
+        counts = count_sample_kmers(self._spark, study, **self._settings)
+        concurrently(self._set_aside, samples)
+        write_kmer_counts(counts, self._output, samples)
+        markers = (f"{self._folder(sample)}/{FINISHED_MARKER}" for sample in samples)
+        concurrently(lambda marker: self._storage.publish_text(marker, self._marker_text), markers)
+
+    def read(self, samples: list[str]) -> DataFrame:
+        """``sample_uuid``, ``kmer`` and ``kmer_count``, parsed from the samples' folders."""
+        paths = [self._folder(sample) for sample in samples]
         owners = pa.table(
-            [pa.array(attempts.keys(), pa.string()), pa.array(paths, pa.string())],
+            [pa.array(samples, pa.string()), pa.array(paths, pa.string())],
             names=["sample_uuid", "file_path"],
         )
         # A k-mer may itself contain the separator, so lines are taken apart from their end.
@@ -103,5 +102,10 @@ class KmerRun:
             .select("sample_uuid", kmer.alias("kmer"), count.cast("long").alias("kmer_count"))
         )
 
-    def _path(self, sample: str, name: str) -> str:
-        return f"{self._output}/{safe_name(sample)}/{name}"
+    def _folder(self, sample: str) -> str:
+        return f"{self._output}/{safe_name(sample)}"
+
+    def _set_aside(self, sample: str) -> None:
+        if self._storage.exists(self._folder(sample)):
+            aside = f"{self._output}/{UNFINISHED_FOLDER}/{safe_name(sample)}-{uuid.uuid4().hex}"
+            self._storage.move(self._folder(sample), aside)

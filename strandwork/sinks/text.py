@@ -2,12 +2,13 @@
 
 Rows are range-partitioned by their order, so a large sample is spread over many tasks and its part
 files, taken by name, continue one another. Finding the ranges takes a pass of its own, so give the
-writers materialized rows. None of them replaces or removes earlier output.
+writers materialized rows. None of them replaces or removes earlier output, and each has one layout
+whatever the size of a text.
 """
 
 import math
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -15,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.functions.arithmetic import ColumnOrName, column, div
-from strandwork.plans.names import collect_per_name
+from strandwork.plans.names import collect_per_name, distinct_names
 from strandwork.plans.partitions import full_width
 from strandwork.sources.storage import Storage, concurrently
 
-# ``write_files`` makes a plain file of a text up to this size, and a folder of parts beyond it.
-PLAIN_FILE_BYTES = 512 << 20
 LINES_PER_TASK = 5_000_000
+# The characters that Spark escapes in the name of a partition's folder.
+_PARTITION_ESCAPES = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
 
 
 def write_sorted(rows: DataFrame, output: str, *, order: Sequence[str], line: Column) -> None:
@@ -36,21 +37,26 @@ def write_numbered(
     """Write a new folder with one text per value of a column, as parts in ``BY=VALUE``.
 
     ``number`` counts each text's lines from 1, and ``sizes`` has each value with its number of
-    lines. That tells every line its task, so this writer reads its rows only once.
+    lines. That tells every line its task, so this writer reads its rows only once. A value with no
+    lines gets an empty folder.
     """
     spark = rows.sparkSession
+    storage = Storage(spark)
     names, counts = zip(*sorted(collect_per_name(sizes)) or [("", 1)])
+    total = max(sum(counts), 1)
     places = pa.table({by: names, "_before": [0, *accumulate(counts[:-1])]})
-    tasks = max(min(full_width(rows), sum(counts)), sum(counts) // LINES_PER_TASK)
-    task = div(F.col("_before") + F.col(number) - 1, math.ceil(sum(counts) / tasks))
+    tasks = max(min(full_width(rows), total), total // LINES_PER_TASK)
+    task = div(F.col("_before") + F.col(number) - 1, math.ceil(total / tasks))
     (
         rows.join(F.broadcast(spark.createDataFrame(places)), by)
         .repartitionById(tasks, task.cast("int"))
         .sortWithinPartitions(by, number)
         .select(by, line.alias("line"))
         .write.partitionBy(by)
-        .text(Storage(spark).resolve(output))
+        .text(storage.resolve(output))
     )
+    empty = (_escaped(_PARTITION_ESCAPES, name) for name, count in zip(names, counts) if not count)
+    concurrently(storage.make_folder, (f"{output}/{by}={name}" for name in empty))
 
 
 def write_folders(
@@ -67,10 +73,10 @@ def write_folders(
     A value without rows gets an empty folder.
     """
     texts = rows.select(F.col(by).alias("_name"), *order, line.alias("_line"))
-    _write_named(texts, output, folders, order, plain=())
+    _write_named(texts, output, folders, order, plain=False)
 
 
-def write_files(
+def write_parts(
     rows: DataFrame,
     output: str,
     *,
@@ -79,23 +85,32 @@ def write_files(
     line: Column,
     also: DataFrame | None = None,
 ) -> None:
-    """Write one file per ``name``. A name that is a path or URL is mirrored below the output.
+    """Write one folder of parts per ``name``, for texts that grow with the samples.
 
-    ``also`` holds further rows that should have a file, even an empty one.
+    A name that is a path or URL is mirrored below the output. ``also`` holds further rows that
+    should have a text, even an empty one.
     """
-    texts = rows.select(column(name).alias("_name"), *order, line.alias("_line"))
-    sizes = texts.select("_name", (F.octet_length("_line") + 1).alias("bytes"))
-    if also is not None:
-        sizes = sizes.union(also.select(name, F.lit(0)))
-    size_of = dict(collect_per_name(sizes.groupBy("_name").agg(F.sum("bytes"))))
-    plain = {text for text, size in size_of.items() if size <= PLAIN_FILE_BYTES}
-    _write_named(texts, output, {text: mirrored_path(text) for text in size_of}, order, plain)
+    texts, paths = _named_texts(rows, name, order, line, also)
+    _write_named(texts, output, paths, order, plain=False)
+
+
+def write_files(
+    rows: DataFrame,
+    output: str,
+    *,
+    name: ColumnOrName,
+    order: Sequence[str],
+    line: Column,
+    also: DataFrame | None = None,
+) -> None:
+    """``write_parts`` with one plain file, and so one task, per name, for texts of bounded size."""
+    texts, paths = _named_texts(rows, name, order, line, also)
+    _write_named(texts, output, paths, order, plain=True)
 
 
 def safe_name(name: str) -> str:
     """A name as one visible path segment, with the characters that would prevent that escaped."""
-    escaped = re.sub(r"\A[._]|[%/:\\\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", name)
-    return escaped or "%"
+    return _escaped(r"\A[._]|[%/:\\\x00-\x1f]", name) or "%"
 
 
 def mirrored_path(path: str) -> str:
@@ -104,12 +119,24 @@ def mirrored_path(path: str) -> str:
     return "/".join(safe_name(segment) for segment in segments if segment) or safe_name(path)
 
 
+def _escaped(characters: str, name: str) -> str:
+    return re.sub(characters, lambda found: f"%{ord(found[0]):02X}", name)
+
+
+def _named_texts(
+    rows: DataFrame, name: ColumnOrName, order: Sequence[str], line: Column, also: DataFrame | None
+) -> tuple[DataFrame, dict[str, str]]:
+    texts = rows.select(column(name).alias("_name"), *order, line.alias("_line"))
+    names = texts if also is None else texts.select("_name").union(also.select(name))
+    return texts, {text: mirrored_path(text) for text in distinct_names(names, "_name")}
+
+
 def _write_named(
     texts: DataFrame,
     output: str,
     paths: Mapping[str, str],
     order: Sequence[str],
-    plain: Collection[str],
+    plain: bool,
 ) -> None:
     """Write all texts in one job to a staging folder, then move each to its own name."""
     spark = texts.sparkSession
@@ -121,26 +148,25 @@ def _write_named(
         {
             "_name": pa.array(names, pa.string()),
             "text_no": pa.array(range(len(names)), pa.int32()),
-            "_is_plain": pa.array([name in plain for name in names], pa.bool_()),
         }
     )
-    split_points = [F.when(~F.col("_is_plain"), F.col(name)) for name in order]
+    texts = texts.join(F.broadcast(spark.createDataFrame(numbering)), "_name")
+    dealt = texts.repartition("text_no") if plain else texts.repartitionByRange("text_no", *order)
     (
-        texts.join(F.broadcast(spark.createDataFrame(numbering)), "_name")
-        .repartitionByRange("text_no", *split_points)
-        .sortWithinPartitions("text_no", *order)
+        dealt.sortWithinPartitions("text_no", *order)
         .select("text_no", "_line")
         .write.partitionBy("text_no")
+        .option("maxRecordsPerFile", 0)
         .text(staged)
     )
 
     def publish(text_no: int) -> None:
         name, folder = names[text_no], f"{staged}/text_no={text_no}"
         target = f"{output}/{paths[name]}"
-        if name in plain and storage.exists(folder):
-            parts = storage.entries(folder)
-            storage.move(parts[0].path if len(parts) == 1 else folder, target)
-        elif name in plain:
+        if plain and storage.exists(folder):
+            (only_part,) = storage.entries(folder)
+            storage.move(only_part.path, target)
+        elif plain:
             storage.publish_text(target, "")
         elif storage.exists(folder):
             storage.move(folder, target)

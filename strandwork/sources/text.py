@@ -10,12 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strandwork.plans.joins import sized_side
+from strandwork.plans.partitions import input_bytes
 from strandwork.session import set_if_unset
-from strandwork.sources.storage import Entry, Storage, concurrently
+from strandwork.sources.storage import HIDDEN_PREFIXES, Entry, Storage, concurrently
 from strandwork.sources.tables import TIMED_LINE_SCHEMA
 
 # line_id is the file's number, counted from 0 by path, times this, plus the line number.
 LINE_IDS_PER_FILE = 10**12
+# The memory that a join takes for the numbers of one file or split.
+_NUMBERING_BYTES = 64
 
 
 def find_files(spark: SparkSession, locations: str | Iterable[str]) -> list[str]:
@@ -47,11 +51,14 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
     ``written_at`` is the file's modification time in UTC. ``line_id`` and ``line_no``, the line's
     place in its file, take a counting pass that Spark leaves out of plans that use neither.
+    A file that is absent, or that Spark would skip because of its name, is an error.
     """
     storage = Storage(spark)
     paths = sorted(set(paths))
     if absent := missing_files(spark, paths):
         raise FileNotFoundError(f"No such input: {', '.join(absent)}")
+    if hidden := [path for path in paths if _name(path).startswith(HIDDEN_PREFIXES)]:
+        raise ValueError(f"Spark skips names that start with _ or . so rename: {', '.join(hidden)}")
     parts = [
         (file_no, part_no, entry)
         for file_no, entries in enumerate(concurrently(storage.entries, paths))
@@ -76,7 +83,10 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
             for file_no, part_no, entry in parts
         ]
     )
-    lines = _with_line_id(scanned.join(F.broadcast(spark.createDataFrame(listing)), "uri"))
+    files = sized_side(spark.createDataFrame(listing), listing.nbytes + len(parts) * _NUMBERING_BYTES)
+    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
+    named = scanned.join(files, "uri", "left").withColumn("file_path", F.nvl("file_path", unlisted))
+    lines = _with_line_id(named, _split_count(scanned, len(parts)))
     line_no = (F.col("line_id") % LINE_IDS_PER_FILE).alias("line_no")
     return lines.select("line_id", "file_path", "line_text", "written_at", line_no)
 
@@ -87,11 +97,20 @@ def modification_time() -> Column:
     return F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
-def _with_line_id(scanned: DataFrame) -> DataFrame:
-    """Within a split ``scan_no`` is consecutive, so one offset per split makes it a line number.
+def _name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]
 
-    The offsets are broadcast: there are only as many as Spark plans splits for the scan.
-    """
+
+def _split_count(scanned: DataFrame, files: int) -> int:
+    """The most splits that Spark plans for a scan of so many files."""
+    spark = scanned.sparkSession
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    fewest = int(spark.conf.get("spark.sql.files.minPartitionNum"))
+    return files + fewest + input_bytes(scanned) // split_bytes
+
+
+def _with_line_id(scanned: DataFrame, splits: int) -> DataFrame:
+    """Within a split ``scan_no`` is consecutive, so one offset per split makes it a line number."""
     split = ["file_no", "part_no", "split_start"]
     in_file_order = Window.partitionBy("file_no").orderBy("part_no", "split_start")
     last_line_id = F.col("file_no") * LINE_IDS_PER_FILE + F.sum("lines").over(in_file_order)
@@ -100,7 +119,7 @@ def _with_line_id(scanned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("scan_no").alias("last_scan_no"))
         .select(*split, (last_line_id - F.col("last_scan_no")).alias("offset"))
     )
-    numbered = scanned.join(F.broadcast(offsets), split, "left")
+    numbered = scanned.join(sized_side(offsets, splits * _NUMBERING_BYTES), split, "left")
     return numbered.withColumn("line_id", F.col("scan_no") + F.col("offset"))
 
 

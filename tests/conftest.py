@@ -4,19 +4,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from strandwork.plans import scratch
 from strandwork.plans.joins import BROADCAST_SETTING
 from strandwork.session import STARTUP_SETTINGS
-from tests.support import settings
+from tests.support import plan_text, settings
 
 # Tests run many short jobs, for which the JVM's quick compiler is the faster one.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(scratch.CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -53,3 +55,17 @@ def tiny_splits(spark):
 def output(tmp_path) -> str:
     """A path that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="module")
+def written_plans():
+    """The plans of all intermediate tables that are written from now on."""
+
+    def record(rows, path):
+        plans.append(plan_text(rows))
+        return write(rows, path)
+
+    plans, write = [], scratch._write
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_write", record)
+        yield plans

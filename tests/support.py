@@ -65,6 +65,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def bed_line(chrom: str, start: int, end: int, name="n", score=0, strand="+") -> str:
     return "\t".join(map(str, (chrom, start, end, name, score, strand)))
 

@@ -9,11 +9,12 @@ from strandwork import Study
 from strandwork.jobs import extraction
 from strandwork.jobs.audits import audit_sample_manifest
 from strandwork.jobs.kmer_counting import count_kmers_in_files
-from strandwork.jobs.loading import load_reference_rows
+from strandwork.jobs.loading import load_reference_rows, store_study
 from strandwork.operators.bed import MalformedLineError
 from tests.support import (
     bed_line,
     fasta_lines,
+    make_study,
     random_dna,
     rows,
     visible_names,
@@ -60,7 +61,7 @@ def extract(spark, folder, output, *samples, **options):
 
 def test_sequences_are_written_per_sample_in_bed_order(spark, folder, output, tiny_splits):
     extract(spark, folder, output)
-    assert visible_names(output) == ["uuid=both", "uuid=one"]
+    assert visible_names(output) == ["uuid=both", "uuid=lost", "uuid=one"]
     assert written_lines(f"{output}/uuid=both") == sequences_of("a.bed", "b.bed")
     assert written_lines(f"{output}/uuid=one") == sequences_of("b.bed")
     assert written_lines(f"{output}/_missing_bed_files.txt") == [f"{folder}/absent.bed"]
@@ -106,7 +107,19 @@ def test_delivered_files_are_reconciled_with_the_manifest(spark, folder):
     assert statuses == [("a.bed", "ok"), ("absent.bed", "missing"), ("b.bed", "shared")]
 
 
-def test_run_without_any_region_writes_an_output_without_samples(spark, folder, output):
+def test_sample_without_any_region_gets_an_empty_folder(spark, folder, output):
     extract(spark, folder, output, "lost")
-    assert visible_names(output) == []
+    assert visible_names(output) == ["uuid=lost"] and not visible_names(f"{output}/uuid=lost")
     assert written_lines(f"{output}/_missing_bed_files.txt") == [f"{folder}/absent.bed"]
+
+
+def test_selected_paths_are_pushed_into_the_scan(spark, output, written_plans):
+    study = make_study(
+        spark,
+        manifest=[("s", "a.bed", None, "b02"), ("s", "b.bed"), ("t", "c.bed")],
+        bed_lines={name: [bed_line("chr1", 1, 2)] for name in ("a.bed", "b.bed", "c.bed")},
+        reference_lines={"chr1.fa": ["ACGT"]},
+    )
+    store_study(spark, study, output)
+    assert rows(extraction.extract_selected_samples(spark, output), "bases") == [("ac",)] * 2
+    assert any("PushedFilters: [In(file_path, [a.bed,b.bed])" in plan for plan in written_plans)

@@ -71,10 +71,13 @@ def test_resumed_run_keeps_finished_samples_and_redoes_half_written_ones(spark,
     assert rows(stopped) == [row for row in expected if row[0] == "s1"]
     finished = file_states(f"{output}/s1")
     # Made up for the test: what a stop in the middle of writing could leave behind.
-    write_text_files(Path(output), {"s2/k5-above1-stopped/part-00000.txt": ["AAAAA, 99", "AA"]})
+    write_text_files(Path(output), {"s2/part-00000.txt": ["AAAAA, 99"], "s2/old/part-0": ["AA"]})
 
     assert rows(resume_kmer_counting(spark, study, output, samples_per_wave=1)) == expected
     assert file_states(f"{output}/s1") == finished
+    parts = sorted(Path(output, "s2").rglob("part-*"))
+    assert sum(map(written_lines, parts), []) == [f"{kmer}, {n}" for kmer, n in counts_of("s2", 5, 1)]
+    assert visible_names(output) == list(READS)
     complete = file_states(output)
     assert rows(resume_kmer_counting(spark, study, output)) == expected
     assert file_states(output) == complete

@@ -13,14 +13,16 @@ def write_ids(lines, output, name):
     text.write_files(lines, output, name=name, order=["id"], line=F.col("id").cast("string"))
 
 
-def test_large_text_is_written_by_many_tasks_and_a_small_one_as_a_file(spark, output, monkeypatch):
-    monkeypatch.setattr(text, "PLAIN_FILE_BYTES", 100)
-    numbers = spark.range(999, -1, -1).selectExpr("id", "if(id < 9, 'small', 'large') AS name")
+@pytest.mark.parametrize("write", [text.write_files, text.write_parts])
+def test_layout_is_the_writers_whatever_the_size_of_a_text(spark, output, write):
+    numbers = spark.range(999, -1, -1).selectExpr("id", "if(id < 1, 'small', 'large') AS name")
+    names = frame(spark, "name string", [("empty",)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        write_ids(numbers, output, "name")
-    assert Path(output, "small").is_file() and len(visible_names(f"{output}/large")) > 3
-    lines = written_lines(f"{output}/small") + written_lines(f"{output}/large")
-    assert lines == [str(number) for number in range(1000)]
+        write(numbers, output, name="name", order=["id"], line=F.expr("string(id)"), also=names)
+    paths = [Path(output, name) for name in ("empty", "small", "large")]
+    assert {path.is_file() for path in paths} == {write is text.write_files}
+    assert write is text.write_files or len(visible_names(paths[-1])) > 3
+    assert sum(map(written_lines, paths), []) == [str(number) for number in range(1000)]
 
 
 def test_names_from_the_data_cannot_leave_the_output(spark, tmp_path, output):

@@ -45,6 +45,14 @@ def test_absent_input_is_an_error(spark, tmp_path):
         find_files(spark, f"{tmp_path}/nothing*")
 
 
+@pytest.mark.parametrize("name", ["_a.bed", ".a.bed"])
+def test_named_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    folder = write_text_files(tmp_path, {name: ["x"], "b.bed": ["y"]})
+    assert rows(Study.from_files(spark, beds=folder).table("bed_lines"), "line_text") == [("y",)]
+    with pytest.raises(ValueError, match=name):
+        Study.from_files(spark, beds=f"{folder}/{name}").table("bed_lines")
+
+
 def test_object_store_urls_go_to_the_connector_that_spark_has(spark):
     assert Storage(spark).resolve("s3://bucket.example/a.bed") == "s3a://bucket.example/a.bed"
 
