@@ -16,8 +16,7 @@ from strandwork.operators.bed import REGION_COLUMNS
 from strandwork.operators.genome import cut_into_pieces, window_composition
 from strandwork.operators.intervals import disjoint_pieces, merge_intervals
 from strandwork.operators.kmer_counts import count_codes
-from strandwork.operators.kmer_lookup import look_up
-from strandwork.operators.kmers import explode_codes
+from strandwork.operators.kmers import explode_codes, look_up
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize, store

@@ -6,20 +6,21 @@ lines, and a line shorter than ``k`` counts as itself. Only counts strictly ``ab
 
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import SHORT_READ_LENGTH
 from strandwork.functions.paths import FASTA_SUFFIX, with_suffix
+from strandwork.jobs.extraction import extract_sample_sequences
 from strandwork.operators import bed
 from strandwork.operators.extraction import SequenceIndex
 from strandwork.operators.kmer_counts import count_kmers
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.samples import sample_key, sample_list, with_sample_uuid
 from strandwork.plans.names import distinct_names
-from strandwork.plans.partitions import full_width
-from strandwork.plans.scratch import materialize
-from strandwork.sinks.text import safe_name, write_files, write_folders
+from strandwork.plans.scratch import materialize, new_path
+from strandwork.sinks.text import safe_name, write_folders, write_parts
 from strandwork.sources.storage import Storage, concurrently
 from strandwork.study import TARGETS, Study, StudySource
 
@@ -41,7 +42,7 @@ def count_kmers_in_files(
     A sample without a file fails the job. Any ``short_reads_only`` but 0 turns that filter on.
     """
     paths = [f"{input_folder}/{sample}{FASTA_SUFFIX}" for sample in sample_list(samples)]
-    study = Study.from_files(spark, reads=paths)
+    study = Study(spark, text_files={"read_lines": paths})
     return count_sample_kmers(
         spark, study, output, k=k, above=above, short_reads_only=short_reads_only
     )
@@ -81,6 +82,40 @@ def count_short_read_kmers(
     return count_sample_kmers(spark, study, output, k=k, above=above, short_reads_only=1)
 
 
+def count_extracted_kmers(
+    spark: SparkSession,
+    study: StudySource,
+    output: str | None = None,
+    *,
+    k: int = 12,
+    above: int = 1,
+    short_reads_only: int = 1,
+) -> DataFrame:
+    """Extract every sample's sequences, publish them, and count k-mers from the published files.
+
+    ``output``, by default a scratch folder, gets ``sequences/SAMPLE.fa`` and ``kmers/SAMPLE`` for
+    every sample. One without any count is returned as one row with an empty k-mer and count 0.
+    """
+    study = Study.of(spark, study)
+    output = output or new_path(spark, "extracted")
+    extract_sample_sequences(spark, study, f"{output}/sequences", as_read_files=True)
+
+    samples = distinct_names(study.labels(), "sample_uuid")
+    stems = [safe_name(sample) for sample in samples]
+    paths = [f"{output}/sequences/{stem}{FASTA_SUFFIX}" for stem in stems]
+    published = Study(spark, text_files={"read_lines": paths})
+    counts = count_sample_kmers(
+        spark, published, k=k, above=above, short_reads_only=short_reads_only
+    ).withColumnRenamed("sample_uuid", "stem")
+
+    columns = [pa.array(stems, pa.string()), pa.array(samples, pa.string())]
+    names = spark.createDataFrame(pa.table(columns, names=["stem", "sample_uuid"]))
+    counts = counts.join(names, "stem").select("sample_uuid", "kmer", "kmer_count")
+    counts = write_kmer_counts(counts, f"{output}/kmers", samples)
+    without = names.join(counts.select("sample_uuid").distinct(), "sample_uuid", "left_anti")
+    return counts.union(without.selectExpr("sample_uuid", "''", "0L"))
+
+
 def on_target_fragment_kmers(
     spark: SparkSession,
     study: StudySource,
@@ -100,9 +135,9 @@ def on_target_fragment_kmers(
     on_target = panel.hits(records.select("sample_uuid", *bed.RECORD_COLUMNS)).distinct()
     if output is not None:
         on_target = materialize(on_target)
-    index = SequenceIndex(study.genome)
-    sequences = index.extract(on_target.repartition(full_width(on_target)))
-    sequences = materialize(sequences.withColumn("bases", F.upper("bases")))
+    sequences = SequenceIndex(study.genome).extract(on_target).withColumn("bases", F.upper("bases"))
+    if output is not None:
+        sequences = materialize(sequences)
     counts = count_kmers(sequences.withColumn("sample_key", sample_key()), k, "sample_key", above)
     counts = with_sample_uuid(counts, study.labels())
 
@@ -112,7 +147,7 @@ def on_target_fragment_kmers(
             (sequences, "sequences", FASTA_SUFFIX, F.col("bases")),
         ):
             name = with_suffix("sample_uuid", suffix)
-            write_files(rows, f"{output}/{folder}", name=name, order=bed.RECORD_COLUMNS, line=line)
+            write_parts(rows, f"{output}/{folder}", name=name, order=bed.RECORD_COLUMNS, line=line)
         samples = distinct_names(on_target, "sample_uuid")
         counts = write_kmer_counts(counts, f"{output}/kmers", samples)
     return counts

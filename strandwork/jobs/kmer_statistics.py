@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from strandwork.functions.arithmetic import chi_square_terms
 from strandwork.functions.dna import has_clean_kmer
 from strandwork.functions.kmer_codes import kmer_text
-from strandwork.operators.kmer_counts import code_holders, count_codes
+from strandwork.operators.kmer_counts import count_codes, count_codes_together
 from strandwork.operators.kmers import explode_codes, kmer_profiles
 from strandwork.operators.samples import sample_key, sample_keys, with_sample_uuid
 from strandwork.operators.similarity import compare_samples
 from strandwork.plans.joins import join_side, lookup
-from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.tables import write_table
 from strandwork.study import Study, StudySource
@@ -34,11 +33,17 @@ def canonical_kmer_counts(
 
     ``output`` gets the counts as a table sorted by k-mer.
     """
-    counts = code_holders(Study.of(spark, study).reads(), k, "sample_key", above=above).select(
-        kmer_text("code", k).alias("kmer"),
-        "kmer_count",
-        F.size("holders").cast("long").alias("sample_count"),
-        F.array_max("counts").alias("max_sample_count"),
+    counts = (
+        count_codes_together(Study.of(spark, study).reads(), k, "sample_key")
+        .groupBy("code")
+        .agg(
+            F.sum("kmer_count").alias("kmer_count"),
+            F.count("*").alias("sample_count"),
+            F.max("kmer_count").alias("max_sample_count"),
+        )
+        .where(F.col("kmer_count") > above)
+        .withColumn("code", kmer_text("code", k))
+        .withColumnRenamed("code", "kmer")
     )
     return counts if output is None else write_table(materialize(counts).orderBy("kmer"), output)
 
@@ -70,7 +75,7 @@ def top_kmers_per_sample(
     reads = study.reads()
     by_count = Window.partitionBy("sample_key").orderBy(F.desc("kmer_count"), "code")
     winners = (
-        count_codes(reads, k, "sample_key", "forward", top=top)
+        count_codes(reads, k, "sample_key", "forward")
         .withColumn("kmer_rank", F.row_number().over(by_count))
         .where(F.col("kmer_rank") <= top)
     )
@@ -106,8 +111,13 @@ def kmer_profile_vectors(
 def sample_kmer_distances(spark: SparkSession, study: StudySource, *, k: int = 21) -> DataFrame:
     """Give the Jaccard index and Bray-Curtis distance of every two samples' canonical k-mers."""
     study = Study.of(spark, study)
-    kmers = code_holders(study.reads(), k, "sample_key")
-    return compare_samples(kmers, sample_keys(study.read_samples())).selectExpr(
+    kmers = (
+        count_codes_together(study.reads(), k, "sample_key")
+        .groupBy("code")
+        .agg(F.collect_list(F.struct("sample_key", "kmer_count")).alias("holdings"))
+        .selectExpr("holdings.sample_key AS holders", "holdings.kmer_count AS counts")
+    )
+    return compare_samples(kmers, sample_keys(study.read_samples()), dense=True).selectExpr(
         "sample_a",
         "sample_b",
         "shared_count AS shared_kmers",
@@ -134,13 +144,14 @@ def case_control_kmers(
         cases=F.count_if(is_case),
         controls=F.count_if(~is_case),
     )
-    too_rare = _fewest_holders(*sorted(cohort.metrics.values()), min_chi_square) - 1
-    members_reads = reads.join(join_side(cohort), "sample_uuid")
-    kmers = code_holders(members_reads, k, "member_no", above=too_rare)
     # Cases have the odd member numbers.
-    cases = F.aggregate("holders", F.lit(0).cast("long"), lambda count, member: count + member % 2)
-    presence = with_columns_once(kmers, case_samples=cases).withColumn(
-        "control_samples", F.size("holders") - F.col("case_samples")
+    presence = (
+        count_codes_together(reads.join(join_side(cohort), "sample_uuid"), k, "member_no")
+        .groupBy("code")
+        .agg(
+            F.expr("count_if(member_no % 2 = 1) AS case_samples"),
+            F.expr("count_if(member_no % 2 = 0) AS control_samples"),
+        )
     )
 
     def table(number_type: str) -> tuple:
@@ -175,20 +186,13 @@ def novel_sample_kmers(
     genome_key = sample_key(F.lit("/genome"))
     tiles = study.genome.kmer_tiles(k).select(genome_key, "bases")
     sequences = study.reads().select("sample_key", "bases").union(tiles)
-    frequent = F.filter(F.arrays_zip("holders", "counts"), lambda holding: holding.counts > above)
-    kmers = code_holders(sequences, k, "sample_key", above=above)
-    is_foreign = ~F.array_contains("holders", genome_key)
-    foreign = kmers.where(is_foreign & (F.array_max("counts") > above))
-    novel = with_columns_once(foreign, frequent=frequent).select(
-        kmer_text("code", k).alias("kmer"),
-        F.inline("frequent").alias("sample_key", "kmer_count"),
-        F.size("frequent").cast("long").alias("sample_count"),
+    is_genome, same_kmer = F.col("sample_key") == genome_key, Window.partitionBy("code")
+    novel = (
+        count_codes_together(sequences, k, "sample_key")
+        .where(is_genome | (F.col("kmer_count") > above))
+        .withColumn("in_genome", F.max(is_genome).over(same_kmer))
+        .withColumn("sample_count", F.count("*").over(same_kmer))
+        .where("NOT in_genome")
+        .select("sample_key", kmer_text("code", k).alias("kmer"), "kmer_count", "sample_count")
     )
     return with_sample_uuid(novel, study.read_samples())
-
-
-def _fewest_holders(smaller_group: int, larger_group: int, chi_square: int) -> int:
-    """How many samples must have a k-mer for that score; at best all are of the smaller group."""
-    total = smaller_group + larger_group
-    divisor = total * larger_group + chi_square * smaller_group
-    return chi_square * smaller_group * total // max(divisor, 1)

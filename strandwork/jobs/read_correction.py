@@ -9,12 +9,12 @@ from strandwork.functions.dna import BASES, reverse_complement
 from strandwork.functions.kmer_codes import kmer_codes, kmer_text
 from strandwork.functions.text import chunks
 from strandwork.operators.kmer_counts import count_codes
-from strandwork.operators.kmer_lookup import look_up
+from strandwork.operators.kmers import look_up
 from strandwork.plans.joins import join_side
 from strandwork.plans.partitions import full_width
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import Stored, materialize, store
-from strandwork.sinks.text import write_files
+from strandwork.sinks.text import write_parts
 from strandwork.study import Study, StudySource
 
 POSITIONS_PER_PIECE = 160
@@ -49,7 +49,7 @@ def correct_read_errors(
     if output is not None:
         corrections = materialize(corrections)
         lines = materialize(_apply(corrections, study.table("read_lines")))
-        write_files(lines, output, name="file_path", order=["line_id"], line=F.col("line_text"))
+        write_parts(lines, output, name="file_path", order=["line_id"], line=F.col("line_text"))
     return corrections
 
 

@@ -4,28 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandwork.functions.arithmetic import div
-from strandwork.functions.dna import (
-    CHROMOSOMES,
-    fasta_entry,
-    has_clean_kmer,
-    is_header,
-    name_after,
-)
+from strandwork.functions.dna import CHROMOSOMES, fasta_entry, has_clean_kmer
 from strandwork.functions.kmer_codes import kmer_text, mirror_code
 from strandwork.functions.paths import FASTA_SUFFIX, with_suffix
 from strandwork.functions.text import tab_separated
 from strandwork.operators.bed import REGION_COLUMNS
-from strandwork.operators.bloom import BloomTable, filter_bytes
+from strandwork.operators.bloom import BloomTable
+from strandwork.operators.fasta import entry_lines
 from strandwork.operators.genome import Genome, cut_into_tiles
 from strandwork.operators.kmer_counts import count_codes
-from strandwork.operators.kmer_lookup import REPEATED, look_up_in_batches
 from strandwork.operators.kmers import CODES_PER_PIECE, explode_codes
+from strandwork.operators.reads import once_per_text
 from strandwork.operators.samples import with_sample_uuid
-from strandwork.plans.joins import broadcast_limit, join_side, lookup
-from strandwork.plans.ordering import with_totals_before
+from strandwork.plans.joins import join_side, lookup
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.tables import write_table
-from strandwork.sinks.text import write_files
+from strandwork.sinks.text import write_parts
 from strandwork.study import Study, StudySource
 
 # A place is a chromosome's number times this, plus a position that may be slightly negative.
@@ -66,30 +60,27 @@ def approx_host_read_filter(
 ) -> DataFrame:
     """Mark the reads with at least half of their k-mers in the genome, by a Bloom filter.
 
-    No host read is missed; a foreign one is rarely taken for host. The filter is broadcast, so
-    that no k-mer is shuffled. If it is too large for that, k-mers are looked up exactly instead.
+    No host read is missed; a foreign one is rarely taken for host. The filter is a table that is
+    the same whether Spark broadcasts it or joins it by shuffling, and so are the answers.
 
     ``output`` gets all reads not marked as host as ``SAMPLE.fa``, with their ``line_id`` as header.
     """
     study = Study.of(spark, study)
     genome_kmers = explode_codes(study.genome.kmer_tiles(k).select("bases"), k)
-    genome_size = study.genome.size()
+    host_filter = BloomTable(genome_kmers, study.genome.size())
+
+    def judge(texts: DataFrame) -> DataFrame:
+        kmers = host_filter.with_membership(explode_codes(texts, k), "hit")
+        return kmers.groupBy("text_id").agg(F.expr("2 * count_if(hit) >= count(*) AS is_host"))
+
     reads = study.reads().select("line_id", "sample_key", "bases")
-    if filter_bytes(genome_size) <= broadcast_limit(spark):
-        host_filter = BloomTable(genome_kmers, genome_size)
-        kmers = host_filter.with_membership(explode_codes(reads, k), "hit")
-    else:
-        entries = genome_kmers.withColumn("value", F.lit(1))
-        found = look_up_in_batches(reads, entries, genome_size, k)
-        kmers = found.withColumn("hit", F.col("value").isNotNull())
-    is_host = 2 * F.count_if("hit") >= F.count("*")
-    verdicts = kmers.groupBy("line_id", "sample_key").agg(is_host.alias("is_host"))
+    verdicts = once_per_text(reads.where(has_clean_kmer("bases", k)), judge)
     verdicts = with_sample_uuid(verdicts, study.read_samples())
     verdicts = verdicts.select("line_id", "sample_uuid", "is_host")
     if output is not None:
         verdicts = materialize(verdicts)
         foreign = study.reads().join(verdicts.where("is_host"), "line_id", "left_anti")
-        write_files(
+        write_parts(
             materialize(foreign),
             output,
             name=with_suffix("sample_uuid", FASTA_SUFFIX),
@@ -116,34 +107,12 @@ def place_reads_on_reference(
     if k % 2 == 0:
         raise ValueError("k must be odd, so that every k-mer tells its strand")
     study = Study.of(spark, study)
-    reads = study.reads().select("line_id", F.length("bases").alias("length"), "bases")
-    entries = _kmer_places(study.genome, k)
-    found = look_up_in_batches(reads, entries, study.genome.size(), k, "oriented")
-    is_reverse = F.expr("((code ^ value) & 1) = 1")
-    offset = F.when(is_reverse, F.col("length") - k - F.col("offset")).otherwise(F.col("offset"))
-    best_first = F.struct((-F.col("count")).alias("negated"), "place", "is_reverse")
-    chrom_no = div(F.col("best.place") + PLACES_PER_CHROMOSOME // 2, PLACES_PER_CHROMOSOME)
-    start_pos = F.col("best.place") - chrom_no * PLACES_PER_CHROMOSOME
-    places = (
-        found.where(F.col("value") != REPEATED)
-        .withColumns({"place": F.shiftright("value", 1) - offset, "is_reverse": is_reverse})
-        .groupBy("line_id", "length", "place", "is_reverse")
-        .count()
-        .where(F.col("count") >= min_votes)
-        .groupBy("line_id", "length")
-        .agg(F.min(best_first).alias("best"))
-        .select(
-            "line_id",
-            F.element_at(F.lit(sorted(CHROMOSOMES)), chrom_no.cast("int")).alias("chrom"),
-            start_pos.alias("start_pos"),
-            (start_pos + F.col("length") - 1).alias("end_pos"),
-            F.when(F.col("best.is_reverse"), "-").otherwise("+").alias("strand"),
-            (-F.col("best.negated")).alias("votes"),
-        )
-    )
+    anchors = lookup(_anchors(study.genome, k))
+    reads = study.reads().select("line_id", "bases").where(has_clean_kmer("bases", k))
+    places = once_per_text(reads, lambda texts: _voted_places(texts, anchors, k, min_votes))
     if output is not None:
         places = materialize(places)
-        write_files(
+        write_parts(
             materialize(places.join(study.reads().select("line_id", "file_path"), "line_id")),
             output,
             name=with_suffix("file_path", ".bed"),
@@ -187,21 +156,7 @@ def score_reads_by_markov_model(
 
 def _marker_kmers(screen_lines: DataFrame, k: int) -> DataFrame:
     """The canonical ``code`` of each k-mer that occurs under only one ``contaminant`` name."""
-    lines = screen_lines.where(~F.col("line_text").startswith(";"))
-    header = F.when(is_header(), F.struct("line_id", name_after(">").alias("name")))
-    positioned = with_totals_before(
-        lines.select("line_id", "file_path", "line_text"),
-        ["file_path"],
-        ["line_id"],
-        header=(F.max, header),
-        characters=(F.sum, F.length("line_text")),
-    )
-    body = positioned.where(~is_header() & F.col("header").isNotNull()).select(
-        F.col("header.line_id").alias("entry"),
-        F.col("header.name").alias("contaminant"),
-        (F.col("characters") + 1).alias("start_pos"),
-        F.col("line_text").alias("bases"),
-    )
+    body = entry_lines(screen_lines).withColumnRenamed("name", "contaminant")
     tiles = cut_into_tiles(body, ["entry", "contaminant"], CODES_PER_PIECE, k - 1)
     return (
         explode_codes(tiles.select("contaminant", "bases"), k)
@@ -212,13 +167,44 @@ def _marker_kmers(screen_lines: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _kmer_places(genome: Genome, k: int) -> DataFrame:
-    """Every k-mer's canonical ``code``; its ``value`` is twice its place, plus one if mirrored.
+def _anchors(genome: Genome, k: int) -> DataFrame:
+    """Each k-mer that the genome has once: its ``anchor`` is twice its place, plus one if mirrored.
 
     Chromosomes are numbered in text order, so places sort as chrom and position do.
     """
     chrom_no = F.array_position(F.lit(sorted(CHROMOSOMES)), F.col("chrom"))
     tile_place = chrom_no * PLACES_PER_CHROMOSOME + F.col("tile_start")
     tiles = genome.kmer_tiles(k).select(tile_place.alias("place"), "bases")
-    codes = explode_codes(tiles, k, "oriented")
-    return codes.selectExpr("2 * (place + offset) + (code & 1) AS value", "code >> 1 AS code")
+    return (
+        explode_codes(tiles, k, "oriented")
+        .groupBy(F.shiftright("code", 1).alias("canonical"))
+        .agg(F.expr("if(count(*) = 1, min(2 * (place + offset) + (code & 1)), null) AS anchor"))
+        .where("anchor IS NOT NULL")
+    )
+
+
+def _voted_places(texts: DataFrame, anchors: DataFrame, k: int, min_votes: int) -> DataFrame:
+    """Per ``text_id``, the place and strand that most of its anchors vote for."""
+    is_reverse = F.expr("((code ^ anchor) & 1) = 1")
+    offset = F.when(is_reverse, F.col("length") - k - F.col("offset")).otherwise(F.col("offset"))
+    best_first = F.struct((-F.col("count")).alias("negated"), "place", "is_reverse")
+    chrom_no = div(F.col("best.place") + PLACES_PER_CHROMOSOME // 2, PLACES_PER_CHROMOSOME)
+    start_pos = F.col("best.place") - chrom_no * PLACES_PER_CHROMOSOME
+    return (
+        explode_codes(texts.withColumn("length", F.length("bases")), k, "oriented")
+        .join(anchors, F.shiftright("code", 1) == F.col("canonical"))
+        .withColumns({"place": F.shiftright("anchor", 1) - offset, "is_reverse": is_reverse})
+        .groupBy("text_id", "length", "place", "is_reverse")
+        .count()
+        .where(F.col("count") >= min_votes)
+        .groupBy("text_id", "length")
+        .agg(F.min(best_first).alias("best"))
+        .select(
+            "text_id",
+            F.element_at(F.lit(sorted(CHROMOSOMES)), chrom_no.cast("int")).alias("chrom"),
+            start_pos.alias("start_pos"),
+            (start_pos + F.col("length") - 1).alias("end_pos"),
+            F.when(F.col("best.is_reverse"), "-").otherwise("+").alias("strand"),
+            (-F.col("best.negated")).alias("votes"),
+        )
+    )

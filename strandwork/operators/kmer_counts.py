@@ -1,8 +1,7 @@
 """Exact counts of the k-mers in a column ``bases``.
 
-Most long k-mers occur once or twice per task, so a plain ``groupBy`` fills and spills huge hash
-tables on both sides of its shuffle for nothing. K-mers of A, C, G and T are therefore tallied per
-chunk of reads by sorting their codes, shuffled in packs, and added up bucket by bucket.
+Tasks code each chunk of reads and tally it, so a hot k-mer leaves a chunk as one row. Spark's own
+aggregate then exchanges, sums and spills those rows. A chunk's work depends on nothing but itself.
 """
 
 from functools import partial
@@ -14,37 +13,39 @@ from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES, has_clean_kmer
 from strandwork.functions.kmer_codes import MAX_K, Strand, clean_codes, kmer_text
-from strandwork.operators import packs
 from strandwork.operators.kmers import code_pieces, explode_kmers
-from strandwork.plans.batches import split_by
+from strandwork.plans.batches import map_chunks, split_by
 from strandwork.plans.projection import with_columns_once
 
-# Up to this length there are so few k-mers that a task's own hash table absorbs nearly all rows.
-MAX_DENSE_K = 6
+# How much text a task tallies at once.
+CHUNK_BYTES = 4 << 20
+
+_TALLY_SCHEMA = "holder bigint, code bigint, kmer_count bigint"
 
 
 def count_kmers(sequences: DataFrame, k: int, by: str, above: int = 0) -> DataFrame:
     """``kmer_count`` per 64-bit ``by`` and ``kmer`` of ``explode_kmers``, if it exceeds ``above``.
 
-    The sequences must be upper-cased. Where that is faster, k-mers of A, C, G and T are counted as
-    codes, and only the others as text.
+    The sequences must be upper-cased. In one pass over them, k-mers of A, C, G and T are counted
+    as codes where they fit one, and all others as text.
     """
-
-    def counted(kmers: DataFrame) -> DataFrame:
-        counts = kmers.groupBy(by, "kmer").agg(F.count("*").alias("kmer_count"))
-        return counts.where(F.col("kmer_count") > above)
+    sequences = sequences.select(by, "bases").where(F.col("bases") != "")
+    if k > MAX_K:
+        kmers = explode_kmers(sequences, k).withColumn("kmer_count", F.lit(1))
+        return _summed(kmers, [by, "kmer"], above)
 
     def has_no_code(text: str) -> Column:
         return (F.octet_length(text) < k) | F.col(text).rlike(f"[^{BASES}]")
 
-    sequences = sequences.select(by, "bases")
-    if not MAX_DENSE_K < k <= MAX_K:
-        return counted(explode_kmers(sequences, k))
-    clean = count_codes(sequences, k, by, "forward", above=above)
-    unclean = sequences.where(has_no_code("bases"))
-    others = explode_kmers(with_columns_once(unclean, is_mixed=has_clean_kmer("bases", k)), k)
-    others = others.where(~F.col("is_mixed") | has_no_code("kmer"))
-    return counted(others).union(clean.select(by, kmer_text("code", k), "kmer_count"))
+    pieces = _pieces(sequences, k, by).withColumn("needs_text", has_no_code("bases"))
+    step = partial(_tally_and_pass_on, k=k)
+    tallies = map_chunks(pieces, step, f"{_TALLY_SCHEMA}, bases string", chunk_bytes=CHUNK_BYTES)
+    is_mixed = has_clean_kmer("bases", k).eqNullSafe(True)
+    kmers = explode_kmers(with_columns_once(tallies, is_mixed=is_mixed), k)
+    kmers = kmers.where(~F.col("is_mixed") | has_no_code("kmer"))
+    kmer = F.coalesce("kmer", kmer_text("code", k)).alias("kmer")
+    counts = _summed(kmers, ["holder", "code", "kmer"], above)
+    return counts.select(F.col("holder").alias(by), kmer, "kmer_count")
 
 
 def count_codes(
@@ -54,81 +55,52 @@ def count_codes(
     strand: Strand = "canonical",
     *,
     above: int = 0,
-    top: int | None = None,
 ) -> DataFrame:
-    """``kmer_count`` per ``code``, and per value of the 64-bit column ``by``.
+    """``kmer_count`` per value of the 64-bit column ``by`` and ``code``, if it exceeds ``above``."""
+    keys = [by, "code"] if by else ["code"]
+    return _summed(chunk_tallies(sequences, k, by, strand), keys, above)
 
-    Only counts that exceed ``above`` are kept. With ``top``, rows that cannot be among so many of
-    their group's highest counts (the smaller code first) may be left out as well.
-    """
-    counts = packs.map_buckets(
-        _tallies(sequences, k, by, strand),
-        partial(_count_rows, above=above, top=top),
-        "holder bigint, code bigint, kmer_count bigint",
-    )
-    return counts.withColumnRenamed("holder", by) if by else counts.drop("holder")
 
+def count_codes_together(sequences: DataFrame, k: int, by: str) -> DataFrame:
+    """Canonical ``count_codes``, placed so that a further step per ``code`` needs no shuffle."""
+    return _summed(chunk_tallies(sequences, k, by, "canonical").repartition("code"), [by, "code"], 0)
 
-def code_holders(sequences: DataFrame, k: int, by: str, *, above: int = 0) -> DataFrame:
-    """One row per canonical ``code`` whose total ``kmer_count`` exceeds ``above``.
 
-    ``holders`` lists the values of ``by``, such as samples, that have it, and ``counts`` how often.
-    """
-    return packs.map_buckets(
-        _tallies(sequences, k, by, "canonical"),
-        partial(_holder_rows, above=above),
-        "code bigint, kmer_count bigint, holders array<bigint>, counts array<bigint>",
-    )
+def chunk_tallies(sequences: DataFrame, k: int, by: str | None, strand: Strand) -> DataFrame:
+    """The partial counts: one row per chunk of reads, value of ``by`` and ``code``."""
+    step = partial(_tally, k=k, strand=strand)
+    tallies = map_chunks(_pieces(sequences, k, by), step, _TALLY_SCHEMA, chunk_bytes=CHUNK_BYTES)
+    return tallies.withColumnRenamed("holder", by) if by else tallies.drop("holder")
 
 
-def _tallies(sequences: DataFrame, k: int, by: str | None, strand: Strand) -> DataFrame:
+def _pieces(sequences: DataFrame, k: int, by: str | None) -> DataFrame:
     holder = (F.col(by) if by else F.lit(0)).cast("long").alias("holder")
-    pieces = code_pieces(sequences.select(holder, "bases"), k).drop("piece_start")
-    return packs.gather_packs(pieces, partial(_tally, k=k, strand=strand))
+    return code_pieces(sequences.select(holder, "bases"), k).drop("piece_start")
+
+
+def _summed(tallies: DataFrame, keys: list[str], above: int) -> DataFrame:
+    counts = tallies.groupBy(*keys).agg(F.sum("kmer_count").alias("kmer_count"))
+    return counts.where(F.col("kmer_count") > above)
 
 
-def _tally(pieces: pa.Table, k: int, strand: Strand, bits: int) -> pa.Table:
+def _tally(pieces: pa.Table, k: int, strand: Strand) -> pa.Table:
+    """Where there are more codes than possible ones, they are added into a dense array."""
     tallies = []
     for holder, own in split_by(pieces, "holder"):
-        keys = packs.to_keys(clean_codes(own["bases"].combine_chunks(), k, strand))
-        tallies.append(packs.as_packs(holder, *np.unique(keys, return_counts=True), bits))
+        codes = clean_codes(own["bases"].combine_chunks(), k, strand)
+        if len(codes) >= 4**k:
+            dense = np.bincount(codes)
+            codes = np.flatnonzero(dense)
+            counts = dense[codes]
+        else:
+            codes, counts = np.unique(codes, return_counts=True)
+        holders = np.full(len(codes), holder)
+        tallies.append(pa.table({"holder": holders, "code": codes, "kmer_count": counts}))
     return pa.concat_tables(tallies)
 
 
-def _add_up(
-    tallies: pa.Table, above: int = 0, top: int | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Holders, keys and total counts, with each holder's distinct keys ascending."""
-    sums = []
-    for holder, keys, counts in packs.unpack_by_holder(tallies):
-        distinct, totals = np.unique(keys, return_counts=True)
-        repeated = np.flatnonzero(counts > 1)
-        np.add.at(totals, np.searchsorted(distinct, keys[repeated]), counts[repeated] - 1)
-        kept = np.flatnonzero(totals > above)
-        if top is not None and len(kept) > top:
-            contenders = np.flatnonzero(totals >= np.partition(totals, -top)[-top])
-            best_first = np.lexsort((packs.to_codes(distinct[contenders]), -totals[contenders]))
-            kept = np.sort(contenders[best_first[:top]])
-        sums.append((np.full(len(kept), holder), distinct[kept], totals[kept]))
-    return tuple(map(np.concatenate, zip(*sums)))
-
-
-def _count_rows(tallies: pa.Table, above: int, top: int | None) -> pa.Table:
-    holders, keys, counts = _add_up(tallies, above, top)
-    return pa.table({"holder": holders, "code": packs.to_codes(keys), "kmer_count": counts})
-
-
-def _holder_rows(tallies: pa.Table, above: int) -> pa.Table:
-    holders, keys, counts = _add_up(tallies)
-    order = np.argsort(keys, kind="stable")
-    codes, counts = packs.to_codes(keys[order]), counts[order]
-    starts = np.flatnonzero(np.diff(codes, prepend=-1))
-    bounds = np.append(starts, len(codes)).astype(np.int32)
-    totals = np.add.reduceat(counts, starts)
-    by_code = {
-        "code": codes[starts],
-        "kmer_count": totals,
-        "holders": pa.ListArray.from_arrays(bounds, holders[order]),
-        "counts": pa.ListArray.from_arrays(bounds, counts),
-    }
-    return pa.table(by_code).filter(totals > above)
+def _tally_and_pass_on(pieces: pa.Table, k: int) -> pa.Table:
+    """The tally of codes, followed by the distinct pieces that also have k-mers without one."""
+    others = pieces.filter(pieces["needs_text"]).group_by(["holder", "bases"], use_threads=False)
+    repeats = others.aggregate([([], "count_all")]).rename_columns({"count_all": "kmer_count"})
+    return pa.concat_tables([_tally(pieces, k, "forward"), repeats], promote_options="default")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from strandwork.functions.kmer_codes import UNCLEAN, Strand, kmer_codes, require_packable
 from strandwork.functions.text import chunks, cut, is_ascii
 from strandwork.functions.vectors import dense_shares, sparse_vector
+from strandwork.plans.joins import join_side
 from strandwork.plans.projection import with_columns_once
+from strandwork.plans.scratch import Stored
 
 TEXT_KMERS_PER_PIECE = 160
 CODES_PER_PIECE = 1024
@@ -22,12 +24,12 @@ MAX_PROFILE_K = 8
 def explode_kmers(sequences: DataFrame, k: int) -> DataFrame:
     """Replace ``bases`` by ``kmer``: its ``k`` characters at every offset, whatever they are.
 
-    A sequence shorter than ``k`` gives itself once, and an empty one gives nothing.
+    A sequence that is null or shorter than ``k`` gives itself once, and an empty one nothing.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
     carried = _carried(sequences)
-    pieces = sequences.where(F.col("bases") != "").select(
+    pieces = sequences.where(~F.col("bases").eqNullSafe("")).select(
         *carried, F.explode(chunks("bases", TEXT_KMERS_PER_PIECE, k - 1)).alias("_piece")
     )
     last_start = F.greatest(F.length("_piece") - k + 1, F.lit(1))
@@ -58,6 +60,12 @@ def explode_codes(
     return codes if keep_unclean else codes.where(F.col("code") != UNCLEAN)
 
 
+def look_up(sequences: DataFrame, table: Stored, k: int, keep_unclean: bool = False) -> DataFrame:
+    """``explode_codes`` with the columns of a table of distinct codes, null where it has none."""
+    codes = explode_codes(sequences, k, keep_unclean=keep_unclean)
+    return codes.join(join_side(table), "code", "left")
+
+
 def kmer_profiles(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """From ``kmer_count`` per group and ``code``: ``kmer_total``, and ``frequencies`` by code."""
     if k > MAX_PROFILE_K:

@@ -1,22 +1,22 @@
 """Links between the reads of a sample that share a canonical k-mer.
 
 The reads that have a k-mer are linked to the first of them only, which connects the same groups as
-linking all pairs would. That is done within each chunk of reads, and then among the chunks' first.
+linking all pairs would. That is done within each chunk of reads, and then among the chunks' first,
+so a hot k-mer is shuffled once per chunk.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from strandwork.functions.kmer_codes import UNCLEAN, code_lists
-from strandwork.operators import packs
 from strandwork.operators.kmers import code_pieces
-from strandwork.plans.batches import split_by
+from strandwork.plans.batches import map_chunks, split_by
 
-# The holder of packs that carry finished links, as keys and values, instead of a sample's k-mers.
-_FINISHED = 0
+CHUNK_BYTES = 2 << 20
 
 
 def shared_kmer_links(reads: DataFrame, k: int) -> DataFrame:
@@ -24,38 +24,26 @@ def shared_kmer_links(reads: DataFrame, k: int) -> DataFrame:
     pieces = code_pieces(reads.select("sample_key", "line_id", "bases"), k)
     # Sorted, so that a retried task cuts the same chunks and its links still fit together.
     pieces = pieces.sortWithinPartitions("sample_key", "line_id", "piece_start")
-    firsts = packs.gather_packs(pieces, partial(_link_within_chunk, k=k))
-    return packs.map_buckets(firsts, _link_chunks, "a bigint, b bigint").distinct()
+    schema = "sample_key bigint, code bigint, a bigint, b bigint"
+    found = map_chunks(pieces, partial(_link_within_chunk, k=k), schema, chunk_bytes=CHUNK_BYTES)
+    # A finished link has no sample. It passes through the window in a group of its own reads.
+    same_kmer = Window.partitionBy("sample_key", F.coalesce("code", "b"))
+    first = F.coalesce("a", F.min("b").over(same_kmer)).alias("a")
+    return found.select(first, "b").where("a < b").distinct()
 
 
-def _link_within_chunk(pieces: pa.Table, k: int, bits: int) -> pa.Table:
-    packed, links = [], []
+def _link_within_chunk(pieces: pa.Table, k: int) -> pa.Table:
+    """The first read ``b`` of each sample and code, and the links ``a``, ``b`` of later ones."""
+    firsts, links = [], []
     for sample, own in split_by(pieces, "sample_key"):
         lists = code_lists(own["bases"].combine_chunks(), k, "canonical")
         codes = lists.values.to_numpy()
-        lines = np.repeat(own["line_id"].to_numpy(), np.diff(lists.offsets))
-        is_clean = codes != UNCLEAN
-        keys, firsts, own_links = _link(packs.to_keys(codes[is_clean]), lines[is_clean])
-        packed.append(packs.as_packs(sample, keys, firsts, bits))
-        links.append(own_links.group_by(["a", "b"], use_threads=False).aggregate([]))
-    a, b = (ends.to_numpy() for ends in pa.concat_tables(links).columns)
-    finished = packs.as_packs(_FINISHED, *packs.by_key(packs.to_keys(b), a)[:2], bits)
-    return pa.concat_tables([*packed, finished])
-
-
-def _link_chunks(firsts: pa.Table) -> pa.Table:
-    return pa.concat_tables(
-        pa.table({"a": lines, "b": packs.to_codes(keys)})
-        if holder == _FINISHED
-        else _link(keys, lines)[2]
-        for holder, keys, lines in packs.unpack_by_holder(firsts)
-    )
-
-
-def _link(keys: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-    """The distinct keys, the first line of each, and the links of the other lines to that one."""
-    keys, lines, is_first = packs.by_key(keys, lines)
-    firsts = np.minimum.reduceat(lines, np.flatnonzero(is_first))
-    partners = firsts[np.cumsum(is_first) - 1]
-    differs = partners != lines
-    return keys[is_first], firsts, pa.table({"a": partners[differs], "b": lines[differs]})
+        lines = np.repeat(own["line_id"].to_numpy(), np.diff(lists.offsets))[codes != UNCLEAN]
+        distinct, first, numbers, _ = np.unique_all(codes[codes != UNCLEAN])
+        samples = np.full(len(distinct), sample)
+        firsts.append(pa.table({"sample_key": samples, "code": distinct, "b": lines[first]}))
+        partners = lines[first][numbers]
+        links.append(pa.table({"a": partners, "b": lines}).filter(partners != lines))
+    finished = pa.concat_tables(links).group_by(["a", "b"], use_threads=False).aggregate([])
+    both = pa.concat_tables([*firsts, finished], promote_options="default")
+    return both.select(["sample_key", "code", "a", "b"])

@@ -1,11 +1,15 @@
 """The sequence lines of read files, and the samples they belong to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import is_read
 from strandwork.functions.paths import fasta_stem
 from strandwork.operators.samples import sample_key
+from strandwork.plans.partitions import spread
+from strandwork.plans.scratch import materialize
 
 
 def sequence_reads(read_lines: DataFrame, max_length: int | None = None) -> DataFrame:
@@ -23,3 +27,15 @@ def sequence_reads(read_lines: DataFrame, max_length: int | None = None) -> Data
         sample_key(fasta_stem()).alias("sample_key"),
         F.upper("line_text").alias("bases"),
     )
+
+
+def once_per_text(reads: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace each read's ``bases`` by what a costly step finds for them, if it finds anything.
+
+    The step gets each distinct text once, as ``text_id`` and ``bases``, and answers by ``text_id``.
+    So the copies of a read, however many, add nothing to the k-mers that are joined.
+    """
+    texts = materialize(reads.groupBy("bases").agg(F.min("line_id").alias("text_id")))
+    digest = F.unhex(F.md5("bases")).alias("_digest")
+    answers = judge(spread(texts)).join(texts.select("text_id", digest), "text_id")
+    return reads.select("*", digest).join(answers, "_digest").drop("_digest", "text_id", "bases")

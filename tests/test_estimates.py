@@ -105,6 +105,19 @@ def test_host_filter_misses_no_host_read(spark, output, broadcast_bytes):
     assert written_lines(f"{output}/s.fa")[1::2] == [texts[x] for x in texts if not found.get(x)]
 
 
+def test_host_filter_makes_the_same_mistakes_whether_or_not_it_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("strandwork.operators.bloom.BITS_PER_CODE", 3)
+    study = make_study(
+        spark,
+        reference_lines={"chr1.fa": fasta_lines("chr1", SOURCE[:6000])},
+        read_lines={"s.fa": [random_dna(26, f"foreign{n}") for n in range(100)]},
+    )
+    verdicts = rows(read_screening.approx_host_read_filter(spark, study))
+    assert 0 < sum(is_host for *_, is_host in verdicts) < 100
+    with settings(spark, {BROADCAST_SETTING: -1}):
+        assert rows(read_screening.approx_host_read_filter(spark, study)) == verdicts
+
+
 def test_length_quantiles(spark):
     lengths = {"chr1": random.Random(3).choices(range(1, 900), k=5000), "odd": [7]}
     lines = [bed_line(chrom, 5, 4 + n) for chrom in lengths for n in lengths[chrom]]

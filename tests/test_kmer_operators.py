@@ -1,15 +1,25 @@
-"""Packed counting and lookups against dictionaries, with limits so low that every split occurs."""
+"""Counting and lookups against dictionaries, with chunks so small that every split occurs."""
 
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from strandwork.functions.kmer_codes import kmer_text
-from strandwork.operators import kmer_lookup, packs
-from strandwork.operators.kmer_counts import code_holders, count_codes
-from strandwork.operators.kmers import explode_codes
+from strandwork.operators import kmer_counts, read_links
+from strandwork.operators.kmer_counts import count_codes, count_codes_together, count_kmers
+from strandwork.operators.kmers import look_up
 from strandwork.operators.read_links import shared_kmer_links
-from tests.support import canonical_kmers, components, frame, random_dna, rows, settings
+from strandwork.plans.scratch import store
+from tests.support import (
+    canonical_kmers,
+    components,
+    frame,
+    random_dna,
+    rows,
+    settings,
+    text_kmer_counts,
+)
 
 K = 7
 SCHEMA = "sample_key long, line_id long, bases string"
@@ -23,14 +33,8 @@ COUNTS = Counter((key, kmer) for key, _, bases in READS for kmer in canonical_km
 
 @pytest.fixture
 def reads(spark, monkeypatch):
-    limits = {
-        "TEXT_CHUNK_BYTES": 200,
-        "PACK_CHUNK_BYTES": 200,
-        "MIN_BUCKET_BITS": 4,
-        "BUCKET_BITS_PER_SHUFFLE": 3,
-    }
-    for name, value in limits.items():
-        monkeypatch.setattr(packs, name, value)
+    for module in (kmer_counts, read_links):
+        monkeypatch.setattr(module, "CHUNK_BYTES", 200)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         yield frame(spark, SCHEMA, READS)
 
@@ -40,19 +44,30 @@ def test_counts_per_holder(reads):
     assert rows(counts) == sorted((*key, count) for key, count in COUNTS.items())
 
 
-def test_input_of_unknown_size_is_measured(spark):
+def test_input_of_unknown_size_is_counted(spark):
     counts = count_codes(spark.createDataFrame(READS, SCHEMA), K, above=100)
     assert rows(counts.withColumn("code", kmer_text("code", K))) == [("C" * K, 30 * 34)]
 
 
-def test_holders_of_each_repeated_kmer(reads):
-    found = code_holders(reads, K, "sample_key", above=1).withColumn("code", kmer_text("code", K))
-    totals = Counter(kmer for _, kmer in COUNTS.elements())
-    assert [(kmer, total, dict(zip(*holdings))) for kmer, total, *holdings in rows(found)] == [
-        (kmer, total, {key: COUNTS[key, kmer] for key in (-1, 1, 3) if COUNTS[key, kmer]})
-        for kmer, total in sorted(totals.items())
-        if total > 1
-    ]
+def test_holders_of_each_kmer_are_found_with_one_shuffle(reads, capsys):
+    holdings = F.map_from_entries(F.collect_list(F.struct("sample_key", "kmer_count")))
+    found = count_codes_together(reads, K, "sample_key").groupBy("code").agg(holdings)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert dict(found.withColumn("code", kmer_text("code", K)).collect()) == {
+        kmer: {key: COUNTS[key, kmer] for key in (-1, 1, 3) if COUNTS[key, kmer]}
+        for _, kmer in COUNTS
+    }
+
+
+@pytest.mark.parametrize("k", [2, K, 32])
+def test_coded_and_other_kmers_are_counted_in_one_scan(reads, k, capsys):
+    found = count_kmers(reads.withColumn("bases", F.upper("bases")), k, "sample_key")
+    found.explain()
+    assert capsys.readouterr().out.count("Scan") == 1
+    texts = {key: [bases.upper() for own, _, bases in READS if own == key] for key in (-1, 1, 3)}
+    expected = [(key, *entry) for key in texts for entry in text_kmer_counts(texts[key], k).items()]
+    assert rows(found) == sorted(expected)
 
 
 def test_links_connect_the_reads_that_share_kmers(reads):
@@ -62,15 +77,10 @@ def test_links_connect_the_reads_that_share_kmers(reads):
 
 
 @pytest.mark.parametrize("source", [random_dna(3000, "table") + "C" * K, ""], ids=["full", "empty"])
-def test_lookup_in_several_batches_and_waves(spark, reads, monkeypatch, source):
-    monkeypatch.setattr(packs, "CODES_PER_BUCKET", 300)
-    monkeypatch.setattr(kmer_lookup, "PIECES_PER_BATCH", 5)
-    entries = explode_codes(frame(spark, "bases string", [(source,)]), K)
-    found = kmer_lookup.look_up_in_batches(reads, entries.toDF("value", "code"), 3000, K)
-
-    table = {}
-    for offset, kmer in enumerate(canonical_kmers(source, K)):
-        table[kmer] = kmer_lookup.REPEATED if kmer in table else offset
+def test_lookup_by_shuffling(spark, reads, source, without_broadcast):
+    entries = count_codes(frame(spark, "bases string", [(source,)]), K)
+    found = look_up(reads, store(entries.toDF("code", "value")), K)
+    table = Counter(canonical_kmers(source, K))
     assert rows(found, "line_id", "offset", "value") == [
         (line_id, offset, table.get(kmer))
         for _, line_id, bases in READS

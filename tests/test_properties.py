@@ -1,18 +1,15 @@
 """Properties of the vectorised steps inside tasks, on generated input."""
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandwork.functions.kmer_codes import MAX_K, UNCLEAN, clean_codes, code_lists
-from strandwork.operators import packs
 from tests.support import canonical_kmers, mirror
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 stretches = st.text("ACGTacgt", max_size=50) | st.sampled_from(["N", " ", "é", "😀", "\x00"])
 sequences = st.lists(st.lists(stretches, max_size=5).map("".join), min_size=1, max_size=6)
-integers = st.integers(-(2**63), 2**63 - 1)
 
 
 @repeatable
@@ -24,14 +21,3 @@ def test_both_strands_give_the_same_canonical_codes(texts, k):
     assert [code for code in listed if code != UNCLEAN] == expected
     other_strand = pa.array(map(mirror, reversed(texts)))
     assert clean_codes(other_strand, k, "canonical").tolist() == expected[::-1]
-
-
-@repeatable
-@given(st.lists(st.tuples(integers, integers)), st.integers(1, 12))
-def test_packs_give_back_their_entries_and_hold_one_bucket_each(entries, bits):
-    codes, values = np.array(entries, np.int64).reshape(-1, 2).T
-    packed = packs.as_packs(7, *packs.by_key(packs.to_keys(codes), values)[:2], bits)
-    keys, values = packs.unpack(packed)
-    assert sorted(zip(packs.to_codes(keys).tolist(), values.tolist())) == sorted(entries)
-    for place, bucket in enumerate(packed["bucket"].to_pylist()):
-        assert set(packs.unpack(packed[place : place + 1])[0] >> (64 - bits)) == {bucket}

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.operators import packs
+from strandwork.jobs import read_screening
 from strandwork.operators.extraction import SequenceIndex
-from strandwork.operators.kmer_counts import count_codes
+from strandwork.operators.kmer_counts import chunk_tallies, count_codes
+from strandwork.operators.kmers import look_up
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.plans.ordering import with_line_number
+from strandwork.plans.scratch import store
 from tests.support import fasta_lines, frame, make_study, random_dna, rows, settings
 
 ROWS = 60_000
@@ -54,15 +56,34 @@ def test_hot_cell_is_shared_among_tasks_and_meets_another_pile_up_once(pile_up):
     assert sum(shares) == ROWS and max(shares) < ROWS / 3
 
 
-def test_hot_kmer_is_shuffled_once_per_chunk(spark, monkeypatch):
-    shuffled = []
+@pytest.mark.parametrize("k", [3, 21])
+@pytest.mark.parametrize("tasks", [1, 16])
+def test_hot_kmer_leaves_each_chunk_as_one_row_whatever_the_total_input(spark, k, tasks):
+    reads = spark.range(0, 1000 * tasks, 1, tasks).select(F.lit("A" * (99 + k)).alias("bases"))
+    assert rows(chunk_tallies(reads, k, None, "canonical")) == [(0, 100_000)] * tasks
+    assert rows(count_codes(reads, k)) == [(0, 100_000 * tasks)]
 
-    def watch(gathered, *arguments):
-        shuffled.extend(rows(gathered.select(F.octet_length("keys") / 8)))
-        return map_buckets(gathered, *arguments)
 
-    map_buckets = packs.map_buckets
-    monkeypatch.setattr(packs, "map_buckets", watch)
-    reads = frame(spark, "bases string", [("A" * 120,)] * 4000).repartition(4)
-    assert rows(count_codes(reads, 21)) == [(0, 400_000)]
-    assert shuffled == [(1,)] * 4
+def test_hot_code_is_looked_up_by_many_tasks(spark, pile_up):
+    table = store(frame(spark, "code long, value long", [(0, 7)]))
+    found = look_up(pile_up.withColumn("bases", F.lit("A" * 21)), table, 21)
+    shares = rows_per_task(found.where("id + value >= 7"))
+    assert sum(shares) == ROWS and max(shares) < ROWS / 3
+
+
+def test_copies_of_a_read_are_placed_once(spark, monkeypatch, without_broadcast):
+    def watch(texts, *arguments):
+        voting.append(texts.count())
+        return vote(texts, *arguments)
+
+    voting, vote = [], read_screening._voted_places
+    monkeypatch.setattr(read_screening, "_voted_places", watch)
+    genome, starts = random_dna(3000, "genome"), [*range(2000), *[7] * 1000]
+    study = make_study(
+        spark,
+        reference_lines={"chr1.fa": fasta_lines("x", genome)},
+        read_lines={"s.fa": [genome[start : start + 50] for start in starts]},
+    )
+    places = read_screening.place_reads_on_reference(spark, study)
+    assert rows(places, "start_pos", "votes") == sorted((start + 1, 30) for start in starts)
+    assert voting == [2000]
