@@ -9,10 +9,10 @@ from strandwork.operators import bed
 from strandwork.operators.intervals import merge_within_blocks
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.samples import file_owners
-from strandwork.plans.joins import lookup, with_group_totals
+from strandwork.plans.joins import lookup
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.quarantine import write_quarantine
-from strandwork.sinks.text import write_files, write_sorted
+from strandwork.sinks.text import write_files, write_parts, write_sorted
 from strandwork.sources.storage import Storage
 from strandwork.study import EXCLUSIONS, TARGETS, Study, StudySource
 
@@ -91,21 +91,21 @@ def intersect_paired_samples(spark: SparkSession, study: StudySource) -> DataFra
     """
     study = Study.of(spark, study)
     donors = study.labels().select("sample_uuid", "subject_code").dropna()
-    paired = with_group_totals(donors, ["subject_code"], samples=F.count("*")).where("samples > 1")
-    owners = lookup(file_owners(study.manifest()).join(paired, "sample_uuid"))
+    partners = donors.join(donors.toDF("other_sample", "subject_code"), "subject_code")
+    partners = materialize(partners.where("sample_uuid != other_sample"))
+    owners = lookup(file_owners(study.manifest()).join(partners, "sample_uuid", "left_semi"))
     records = bed.shaped(study.table("bed_lines").join(owners, "file_path"), "record")
+    records = materialize(
+        records.where("start_pos <= end_pos").select("sample_uuid", *bed.RECORD_COLUMNS).distinct()
+    )
 
     # Merged first, so that a record meets a pile-up in the other sample as a single interval.
-    others = merge_within_blocks(
-        records.where("start_pos <= end_pos"), ["subject_code", "sample_uuid", "chrom"], True
-    ).select("subject_code", F.col("sample_uuid").alias("other_sample"), *bed.REGION_COLUMNS)
-    return (
-        IntervalIndex(others, on=["subject_code", "chrom"], outline=True)
-        .pairs(records)
-        .where("sample_uuid != other_sample")
-        .select("sample_uuid", "other_sample", *bed.RECORD_COLUMNS)
-        .distinct()
+    others = merge_within_blocks(records, ["sample_uuid", "chrom"], True).select(
+        F.col("sample_uuid").alias("other_sample"), *bed.REGION_COLUMNS
     )
+    index = IntervalIndex(others, on=["other_sample", "chrom"], outline=True, only_for=records)
+    asking = records.join(partners, "sample_uuid")
+    return index.hits(asking.select("sample_uuid", "other_sample", *bed.RECORD_COLUMNS))
 
 
 def drop_excluded_fragments(
@@ -114,16 +114,19 @@ def drop_excluded_fragments(
     output: str | None = None,
     *,
     exclusions: str = EXCLUSIONS,
+    as_parts: bool = False,
 ) -> DataFrame:
     """Clean the BED files of every fragment that touches a known artefact area.
 
-    ``output`` gets a cleaned file per input file, under the input's path and in its order.
+    ``output`` gets a cleaned file per input file, under the input's path and in its order. One
+    task writes each; for very large inputs, ``as_parts`` makes each a folder that many write.
     """
     study = Study.of(spark, study)
     kept = IntervalIndex.outline_of(study.features(exclusions)).misses(study.fragments())
     if output is not None:
         kept = materialize(kept)
-        write_files(
+        write = write_parts if as_parts else write_files
+        write(
             kept,
             output,
             name="file_path",

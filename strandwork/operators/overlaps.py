@@ -44,18 +44,25 @@ class IntervalIndex:
         on: Sequence[str] = ("chrom",),
         grid_size: int = DEFAULT_GRID_SIZE,
         outline: bool = False,
+        only_for: DataFrame | None = None,
     ):
         """Index the intervals with all their columns.
 
         With ``outline``, the index only tells whether something is overlapped, per combination of
         the further columns. Intervals that no probe could tell apart become one, which bounds the
         entries of a cell however many intervals pile up there.
+
+        ``only_for`` holds all intervals that will probe the index. A pass over them finds the grids
+        that they use, and no others are built, which pays where the indexed side is large too.
         """
         if grid_size < 1:
             raise ValueError(f"grid_size must be positive, got {grid_size}")
         self._on = list(on)
         self._sizes = [min(grid_size, 2**32) * factor for factor in GRID_FACTORS] + [2 * _ORIGIN]
         entries = self._entries(intervals)
+        if only_for is not None:
+            in_use = only_for.selectExpr(f"bit_or(1 << {self._finest_level(1)})").first()[0] or 0
+            entries = entries.where(f"_level = _tier OR getbit({in_use}, _level) = 1")
         stored = store(
             self._outlined(entries) if outline else entries, tiers=F.expr("bit_or(1 << _tier)")
         )

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from strandwork.functions.arithmetic import ColumnOrName
 from strandwork.plans.batches import map_chunks, split_by
-from strandwork.plans.joins import join_side, matrix_cells
+from strandwork.plans.joins import join_side
+from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import Stored, materialize, store
 
 SAMPLES_PER_PANEL = 256
@@ -24,13 +25,14 @@ MEMBERS_PER_CHUNK = 100_000
 MEMBERS_PER_PRODUCT = 4096
 
 
-def compare_samples(members: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per two samples that have members, ``sample_a`` before ``sample_b``.
+def compare_samples(members: DataFrame, names: DataFrame, dense: bool = False) -> DataFrame:
+    """One row per two samples that share a member, ``sample_a`` before ``sample_b``.
 
     A row of ``members`` lists the sample keys of its ``holders`` and their positive ``counts``;
     ``names`` maps ``sample_key`` to ``sample_uuid``. The result tells each sample's number of
     members and summed counts (``count_a``, ``weight_a``, ...), the ``shared_count`` of members in
-    both, and ``shared_weight``, the sum over those of the smaller count.
+    both, and ``shared_weight``, the sum over those of the smaller count. With ``dense``, samples
+    that have members but share none get a row too.
     """
     samples = store(names)
     panels = max(1, math.ceil(samples.row_count / SAMPLES_PER_PANEL))
@@ -39,20 +41,37 @@ def compare_samples(members: DataFrame, names: DataFrame) -> DataFrame:
     own = own.selectExpr(
         "sample_uuid AS sample", "key_a AS key", "shared_count AS count", "shared_weight AS weight"
     )
-    pairs = unordered_pairs(store(own), "sample").join(shared, ["key_a", "key_b"], "left")
-    return pairs.fillna(0, ["shared_count", "shared_weight"]).drop("key_a", "key_b")
+    own = store(own)
+    if dense:
+        pairs = unordered_pairs(own, "sample").join(shared, ["key_a", "key_b"], "left")
+        return pairs.fillna(0, ["shared_count", "shared_weight"]).drop("key_a", "key_b")
+    first, second = (_suffixed(join_side(own), suffix) for suffix in ("_a", "_b"))
+    pairs = shared.join(first, "key_a").join(second, "key_b")
+    return pairs.where("sample_a < sample_b").drop("key_a", "key_b")
 
 
 def unordered_pairs(items: Stored, name: str) -> DataFrame:
-    """The upper triangle of an items-by-items matrix; columns get the suffixes ``_a``, ``_b``."""
+    """The upper triangle of an items-by-items matrix; columns get the suffixes ``_a``, ``_b``.
 
-    def side(suffix: str) -> DataFrame:
-        return items.rows.toDF(*(column + suffix for column in items.rows.columns))
+    Both sides are dealt into panels, so that each pair of panels is a small join key of its own.
+    """
+    panels = max(1, math.ceil(items.row_count / SAMPLES_PER_PANEL))
+    tasks, tile = max(full_width(items.rows), panels**2), ["panel_a", "panel_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        dealt = items.rows.withColumn("panel", F.pmod(F.hash(name), F.lit(panels)))
+        every_panel = F.explode(F.sequence(F.lit(0), F.lit(panels - 1)))
+        tiled = _suffixed(dealt, own).withColumn(f"panel{other}", every_panel)
+        return tiled.repartition(tasks, *tile)
 
-    cells = matrix_cells(side("_a"), Stored(side("_b"), items.row_count, items.memory_bytes, {}))
+    cells = side("_a", "_b").join(side("_b", "_a").hint("merge"), tile).drop(*tile)
     return cells.where(F.col(f"{name}_a") < F.col(f"{name}_b"))
 
 
+def _suffixed(rows: DataFrame, suffix: str) -> DataFrame:
+    return rows.toDF(*(column + suffix for column in rows.columns))
+
+
 def _shared_totals(members: DataFrame, panels: int) -> DataFrame:
     """``shared_count`` and ``shared_weight`` per ordered pair of keys, each with itself too."""
 

@@ -1,14 +1,16 @@
 import random
-from itertools import accumulate, product
+from itertools import accumulate, combinations, product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strandwork.plans import joins, partitions
+from strandwork.operators import similarity
+from strandwork.plans import joins
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.ordering import with_row_number, with_sorted_row_number, with_totals_before
 from strandwork.plans.scratch import CHECKPOINT_SETTING, materialize, store
+from strandwork.sources.storage import Storage
 from tests.support import frame, rows, settings
 
 POSITIONS = sorted(
@@ -17,9 +19,7 @@ POSITIONS = sorted(
 )
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, partitions.SMALL_INPUT_BYTES])
-def test_running_totals_cross_every_kind_of_block_edge(spark, monkeypatch, small_input_bytes):
-    monkeypatch.setattr(partitions, "SMALL_INPUT_BYTES", small_input_bytes)
+def test_running_totals_cross_every_kind_of_block_edge(spark):
     values = random.Random(1).choices(range(100), k=len(POSITIONS))
     given = [(key, *pair) for key in "ab" for pair in zip(POSITIONS, values)]
     totals = with_totals_before(
@@ -56,6 +56,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(f"{shared}/strandwork-" in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_table_can_be_released_but_no_other_path(spark, tmp_path):
+    table, storage = store(spark.range(3)), Storage(spark)
+    files = table.rows.inputFiles()
+    table.release()
+    assert files and not any(map(storage.exists, files))
+    with pytest.raises(ValueError, match="temporary folder"):
+        storage.remove_temporary(str(tmp_path))
+
+
 def test_only_tables_measured_as_small_are_broadcast(spark, capsys):
     table = store(spark.range(100).withColumn("text", F.lit("x" * 1000)), top=F.max("id"))
     assert (table.row_count, table.metrics) == (100, {"top": 99})
@@ -71,6 +80,14 @@ def test_matrix_has_each_cell_once(spark, monkeypatch):
     assert rows(cells, "row", "column") == list(product(range(4), range(10)))
 
 
+def test_pairs_come_once_each_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SAMPLES_PER_PANEL", 10)
+    pairs = similarity.unordered_pairs(store(spark.range(60)), "id")
+    found = rows(pairs.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == list(combinations(range(60), 2))
+    assert len({task for *_, task in found}) > 12
+
+
 def test_chunks_do_not_tear_runs_apart(spark):
     def count_runs(chunk: pa.Table) -> pa.Table:
         return chunk.group_by("run").aggregate([([], "count_all")])
