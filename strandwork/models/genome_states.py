@@ -2,9 +2,12 @@
 
 Each window gets yes-or-no *marks*: one per annotation track that touches it, and the few in
 ``SIGNAL_MARKS``. A hidden Markov model is learned over them by expectation-maximisation.
-Chromosomes are cut into stretches of bounded length, which are the unit of parallel work.
+Chromosomes are cut into stretches, which are the unit of parallel work. Only a small matrix per
+stretch is brought together per chromosome, and no result depends on the stretches' length.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,11 +18,11 @@ from strandwork.functions.arithmetic import div
 from strandwork.functions.intervals import midpoint, window_start
 from strandwork.functions.vectors import sparse_vector
 from strandwork.models import RESULT_DIGITS
-from strandwork.models.hidden_markov import PADDING, HiddenMarkovModel
+from strandwork.models.hidden_markov import HiddenMarkovModel, Stretches, Surroundings
 from strandwork.operators.bed import REGION_COLUMNS
 from strandwork.operators.genome import window_composition
 from strandwork.operators.intervals import disjoint_pieces, merge_intervals
-from strandwork.plans.batches import as_arrays, map_chunks, sum_arrays
+from strandwork.plans.batches import as_arrays, as_matrix, map_chunks, sum_arrays
 from strandwork.plans.names import distinct_names
 from strandwork.plans.scratch import materialize, store
 from strandwork.sinks.tables import write_table
@@ -27,11 +30,8 @@ from strandwork.study import Study, StudySource
 
 SIGNAL_MARKS = ("high_coverage", "low_coverage", "gc_rich", "repeat", "gap")
 GC_RICH_SHARE = 0.5
-MAX_MARKS = 62
 WINDOWS_PER_STRETCH = 256
-# When states are assigned, a stretch also sees this many windows on either side.
-CONTEXT_WINDOWS = 32
-SEED_CANDIDATES = 256
+STRETCHES_AT_ONCE = 256
 # Learning ends when a pass gains less than this in log-likelihood per window.
 MIN_GAIN = 0.005
 WINDOW = ["chrom", "window_start"]
@@ -44,28 +44,22 @@ def learn_genome_states(
     *,
     states: int = 6,
     window_size: int = 200,
-    max_passes: int = 30,
+    max_passes: int = 200,
 ) -> DataFrame:
     """Learn the genome's hidden states and cut every chromosome into maximal runs of one state.
 
     ``state_marks`` names the marks that most windows of the state have, and ``confidence`` is the
     mean posterior probability of the state over the run. ``output`` gets the model as a table.
+    The job fails if learning has not settled after ``max_passes``.
     """
     windows, marks = _marked_windows(Study.of(spark, study), window_size)
-    stretches = materialize(_stretches(windows, window_size, context=0))
-    model, reached = _initial_model(windows, states, len(marks)), -np.inf
-    for _ in range(max_passes):
-        counts = _expected_counts(stretches, model)
-        model = HiddenMarkovModel.from_counts(counts)
-        window_count, log_likelihood = counts[:, -2:].sum(axis=0)
-        if log_likelihood - reached <= MIN_GAIN * window_count:
-            break
-        reached = log_likelihood
+    stretches = materialize(_stretches(windows, window_size))
+    model = _learn(stretches, _initial_model(windows, states, len(marks)), max_passes)
 
     labels = ["+".join(np.array(marks)[row > 0.5]) or "none" for row in model.emissions]
     if output is not None:
         write_table(spark.createDataFrame(_describe(model, marks, labels)), output)
-    assigned = _assign_states(_stretches(windows, window_size, CONTEXT_WINDOWS), model, window_size)
+    assigned = _assign_states(_in_surroundings(stretches, model), model, window_size)
     runs = merge_intervals(
         assigned, ["chrom", "state_no"], touching=True, window_count=F.sum, posterior=F.sum
     )
@@ -79,22 +73,20 @@ def learn_genome_states(
 
 
 def _marked_windows(study: Study, window_size: int) -> tuple[DataFrame, list[str]]:
-    """Every window with its ``end_pos`` and the bit mask ``marks``, and the name of each bit."""
+    """Every window with its ``end_pos`` and the numbers of its ``marks``, and each mark's name."""
     features = materialize(
         study.genome.with_length(study.features())
         .where("start_pos <= chrom_length")
         .select("track", "chrom", "start_pos", F.least("end_pos", "chrom_length").alias("end_pos"))
     )
     tracks = distinct_names(features, "track")
-    if len(SIGNAL_MARKS) + len(tracks) > MAX_MARKS:
-        raise ValueError(f"At most {MAX_MARKS - len(SIGNAL_MARKS)} tracks fit, got {len(tracks)}")
     track_no = F.array_position(F.lit(tracks).cast("array<string>"), F.col("track"))
     touched = F.sequence(window_start("start_pos", window_size), "end_pos", F.lit(window_size))
     annotated = (
         disjoint_pieces(features, ["track", "chrom"])
         .withColumn("window_start", F.explode(touched))
         .groupBy(*WINDOW)
-        .agg(F.bit_or(F.pow(2, track_no + len(SIGNAL_MARKS) - 1).cast("long")).alias("track_marks"))
+        .agg(F.collect_set(track_no.cast("int") + len(SIGNAL_MARKS) - 1).alias("track_marks"))
     )
     middle = window_start(midpoint(), window_size).alias("window_start")
     measured = store(
@@ -104,7 +96,8 @@ def _marked_windows(study: Study, window_size: int) -> tuple[DataFrame, list[str
         .fillna(0),
         mean_count=F.zeroifnull(F.avg("count")),
     )
-    marks = F.col("track_marks") + _signal_marks(measured.metrics["mean_count"])
+    track_marks = F.sort_array(F.coalesce("track_marks", F.array()))
+    marks = F.concat(_signal_marks(measured.metrics["mean_count"]), track_marks)
     end_pos = F.col("window_start") + F.col("base_count") - 1
     windows = measured.rows.select(*WINDOW, end_pos.alias("end_pos"), marks.alias("marks"))
     return windows, [*SIGNAL_MARKS, *tracks]
@@ -118,66 +111,107 @@ def _signal_marks(mean_count: float) -> Column:
         "repeat": 2 * F.col("masked_count") > F.col("base_count"),
         "gap": 2 * F.col("unknown_count") > F.col("base_count"),
     }
-    return sum(tests[name].cast("long") * 2**bit for bit, name in enumerate(SIGNAL_MARKS))
+    numbers = (F.when(tests[name], number) for number, name in enumerate(SIGNAL_MARKS))
+    return F.array_compact(F.array(*numbers))
 
 
-def _stretches(windows: DataFrame, window_size: int, context: int) -> DataFrame:
+def _stretches(windows: DataFrame, window_size: int) -> DataFrame:
     """The ``marks`` of consecutive windows as arrays, which begin at window ``first_no``."""
     window_no = div(F.col("window_start") - 1, window_size)
-    first = div(F.greatest(window_no - context, F.lit(0)), WINDOWS_PER_STRETCH)
-    last = div(window_no + context, WINDOWS_PER_STRETCH)
-    return (
-        windows.withColumn("stretch_no", F.explode(F.sequence(first, last)))
-        .groupBy("chrom", "stretch_no")
-        .agg(
-            F.min(window_no).alias("first_no"),
-            F.max("end_pos").alias("last_position"),
-            sparse_vector(window_no, "marks")["value"].alias("marks"),
-        )
+    return windows.groupBy("chrom", div(window_no, WINDOWS_PER_STRETCH).alias("stretch_no")).agg(
+        F.min(window_no).alias("first_no"),
+        F.max("end_pos").alias("last_position"),
+        sparse_vector(window_no, "marks")["value"].alias("marks"),
     )
 
 
-def _padded(stretches: pa.Table) -> np.ndarray:
-    lengths = pc.list_value_length(stretches["marks"]).to_numpy()
-    matrix = np.full((len(lengths), lengths.max()), PADDING)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(stretches["marks"])
-    return matrix
+def _slices(batch: pa.Table, model: HiddenMarkovModel) -> Iterator[tuple[pa.Table, Stretches]]:
+    """A few rows at a time, with their marks as a dense array."""
+    for start in range(0, batch.num_rows, STRETCHES_AT_ONCE):
+        rows = batch[start : start + STRETCHES_AT_ONCE]
+        lengths = pc.list_value_length(rows["marks"]).to_numpy()
+        seen = np.arange(lengths.max()) < lengths[:, None]
+        windows = pc.list_flatten(rows["marks"])
+        places = np.repeat(np.flatnonzero(seen), pc.list_value_length(windows).to_numpy())
+        marks = np.zeros((seen.size, model.emissions.shape[1]), bool)
+        marks[places, pc.list_flatten(windows).to_numpy()] = True
+        yield rows, Stretches(marks.reshape(*seen.shape, -1), seen)
 
 
 def _initial_model(windows: DataFrame, states: int, mark_count: int) -> HiddenMarkovModel:
     """Seed each state with a common combination of marks that is unlike the seeds before it."""
-    common = windows.groupBy("marks").count().orderBy(F.desc("count"), "marks")
-    masks, frequency = np.array(common.take(SEED_CANDIDATES) or [(0, 1)]).T
-    patterns = masks[:, None] >> np.arange(mark_count) & 1
-    seeds = [patterns[0]]
-    while len(seeds) < states:
-        differences = (patterns[:, None] != np.array(seeds)).sum(axis=2).min(axis=1)
-        seeds.append(patterns[np.argmax(frequency * differences**3)])
+    patterns = materialize(windows.groupBy("marks").count())
+    seeds, nearest = np.zeros((states, mark_count)), F.lit(mark_count)
+    for seed in seeds:
+        best = patterns.orderBy(F.desc(F.col("count") * nearest**3), "marks").first()
+        marks = best.marks if best else []
+        seed[marks] = 1
+        shared = F.size(F.array_intersect("marks", F.lit(marks).cast("array<int>")))
+        nearest = F.least(nearest, F.size("marks") + len(marks) - 2 * shared)
     uniform = np.full(states, 1 / states)
     mostly_staying = 0.8 * np.eye(states) + 0.2 * uniform
-    return HiddenMarkovModel(uniform, mostly_staying, 0.05 + 0.9 * np.array(seeds))
+    return HiddenMarkovModel(uniform, mostly_staying, 0.05 + 0.9 * seeds)
 
 
-def _expected_counts(stretches: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
-    return sum_arrays(
-        stretches, lambda batch: model.expected_counts(_padded(batch)), model.counts_shape
+def _learn(stretches: DataFrame, model: HiddenMarkovModel, max_passes: int) -> HiddenMarkovModel:
+    reached = -np.inf
+    for _ in range(max_passes):
+        counts = _expected_counts(_in_surroundings(stretches, model), model)
+        model = HiddenMarkovModel.from_counts(counts)
+        window_count, log_likelihood = counts[:, -2:].sum(axis=0)
+        if log_likelihood - reached <= MIN_GAIN * window_count:
+            return model
+        reached = log_likelihood
+    raise RuntimeError(f"The genome's states had not converged after {max_passes} passes")
+
+
+def _in_surroundings(stretches: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """Add ``prior`` and ``onward``, which sum up the rest of each stretch's chromosome."""
+    states, keys = len(model.initial), ["chrom", "stretch_no"]
+
+    def transfer(batch: pa.Table) -> pa.Table:
+        matrices = np.concatenate([model.transfers(part) for _, part in _slices(batch, model)])
+        flat = as_arrays(matrices.reshape(batch.num_rows, -1))
+        return batch.select(keys).append_column("transfer", flat)
+
+    def chain(chromosome: pa.Table) -> pa.Table:
+        ordered = chromosome.sort_by("stretch_no")
+        around = model.surroundings(as_matrix(ordered, "transfer").reshape(-1, states, states))
+        columns = [*ordered.select(keys).columns, *map(as_arrays, around)]
+        return pa.table(columns, names=[*keys, *Surroundings._fields])
+
+    named = "chrom string, stretch_no bigint"
+    surroundings = (
+        map_chunks(stretches, transfer, f"{named}, transfer array<double>")
+        .groupBy("chrom")
+        .applyInArrow(chain, f"{named}, prior array<double>, onward array<double>")
     )
+    return stretches.join(surroundings, keys)
+
+
+def _surroundings_of(rows: pa.Table) -> Surroundings:
+    return Surroundings(*(as_matrix(rows, name) for name in Surroundings._fields))
+
+
+def _expected_counts(stretches: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+    def count(batch: pa.Table) -> np.ndarray:
+        parts = _slices(batch, model)
+        return sum(model.expected_counts(part, _surroundings_of(rows)) for rows, part in parts)
+
+    return sum_arrays(stretches, count, model.counts_shape)
 
 
 def _assign_states(stretches: DataFrame, model: HiddenMarkovModel, window_size: int) -> DataFrame:
-    """Each window, once, with its most probable state."""
-
-    def decode(batch: pa.Table) -> pa.Table:
-        marks = _padded(batch)
-        window_no = batch["first_no"].to_numpy()[:, None] + np.arange(marks.shape[1])
-        is_own = window_no // WINDOWS_PER_STRETCH == batch["stretch_no"].to_numpy()[:, None]
-        stretch, place = np.nonzero(is_own & (marks != PADDING))
-        posterior = model.posterior(marks)[stretch, place]
-        start_pos = window_no[stretch, place] * window_size + 1
-        last_position = batch["last_position"].to_numpy()[stretch]
+    """Each window with its most probable state."""
+
+    def decode(rows: pa.Table, part: Stretches) -> pa.Table:
+        stretch, place = np.nonzero(part.seen)
+        posterior = model.posterior(part, _surroundings_of(rows))[stretch, place]
+        start_pos = (rows["first_no"].to_numpy()[stretch] + place) * window_size + 1
+        last_position = rows["last_position"].to_numpy()[stretch]
         return pa.table(
             {
-                "chrom": batch["chrom"].take(stretch),
+                "chrom": rows["chrom"].take(stretch),
                 "start_pos": start_pos,
                 "end_pos": np.minimum(start_pos + window_size - 1, last_position),
                 "state_no": posterior.round(RESULT_DIGITS).argmax(axis=1).astype(np.int32),
@@ -185,8 +219,12 @@ def _assign_states(stretches: DataFrame, model: HiddenMarkovModel, window_size:
             }
         )
 
+    def decode_all(batch: pa.Table) -> pa.Table:
+        return pa.concat_tables(decode(*both) for both in _slices(batch, model))
+
     schema = "chrom string, start_pos bigint, end_pos bigint, state_no int, posterior double"
-    return materialize(map_chunks(stretches, decode, schema)).withColumn("window_count", F.lit(1))
+    assigned = materialize(map_chunks(stretches, decode_all, schema))
+    return assigned.withColumn("window_count", F.lit(1))
 
 
 def _describe(model: HiddenMarkovModel, marks: list[str], labels: list[str]) -> pa.Table:

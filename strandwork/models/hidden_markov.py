@@ -1,19 +1,38 @@
-"""A hidden Markov model whose states emit independent yes-or-no marks.
+"""A hidden Markov model whose states emit independent yes-or-no marks, on a chain cut in stretches.
 
-Observations are bit masks, in a matrix with one row per stretch of the sequence; ``PADDING`` fills
-the places that a short stretch lacks. All stretches of a matrix are worked on at once.
+A stretch's effect on the rest of its chain is one small *transfer matrix*. Chaining those gives
+every stretch its exact surroundings, so results do not depend on where the chain is cut. All
+stretches of a batch are worked on at once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-PADDING = -1
 PSEUDOCOUNT = 0.1
 
 
+class Stretches(NamedTuple):
+    """``marks`` by stretch, place and mark. Only a chain's last stretch has places not ``seen``."""
+
+    marks: np.ndarray
+    seen: np.ndarray
+
+
+class Surroundings(NamedTuple):
+    """What the rest of the chain says about each stretch, by stretch and state.
+
+    ``prior`` is the chance of each state at the first place, given all before. ``onward`` is
+    proportional to the chance of all that follows, given the next state; zeros end the chain.
+    """
+
+    prior: np.ndarray
+    onward: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """Probabilities of each state, of each step between states, and of each mark in each state."""
@@ -35,48 +54,72 @@ class HiddenMarkovModel:
         states, marks = self.emissions.shape
         return states, states + marks + 2
 
-    def expected_counts(self, stretches: np.ndarray) -> np.ndarray:
+    def transfers(self, stretches: Stretches) -> np.ndarray:
+        """Per stretch, up to a factor: the chance of its marks and next state, by first state."""
+        likelihood, _ = self._likelihoods(stretches)
+        transfer = np.eye(len(self.initial))
+        for place in range(likelihood.shape[1]):
+            transfer = (transfer * likelihood[:, None, place]) @ self.transitions
+            transfer /= transfer.sum(axis=(1, 2), keepdims=True)
+        return transfer
+
+    def surroundings(self, transfers: np.ndarray) -> Surroundings:
+        """Chain the transfer matrices of all stretches of one chain, given in order."""
+        priors, onward = [self.initial], [np.ones(len(self.initial))]
+        for earlier, later in zip(transfers[:-1], transfers[:0:-1], strict=True):
+            priors.append(_normalized(priors[-1] @ earlier))
+            onward.append(_normalized(later @ onward[-1]))
+        onward[0] *= 0
+        return Surroundings(np.array(priors), np.array(onward[::-1]))
+
+    def expected_counts(self, stretches: Stretches, around: Surroundings) -> np.ndarray:
         """Per state: steps to each state, emissions of each mark, and visits.
 
-        The last column adds up to the log-likelihood of the stretches.
+        The last column adds up to the stretches' part of the log-likelihood.
         """
-        posterior, steps, log_likelihood = self._forward_backward(stretches)
-        seen = stretches != PADDING
-        marks = posterior[seen].T @ self._unpack(stretches[seen])
+        posterior, steps, log_likelihood = self._forward_backward(stretches, around)
+        visits = posterior[stretches.seen]
+        marks = visits.T @ stretches.marks[stretches.seen]
         likelihood_parts = np.full(len(steps), log_likelihood / len(steps))
-        return np.column_stack([steps, marks, posterior[seen].sum(axis=0), likelihood_parts])
+        return np.column_stack([steps, marks, visits.sum(axis=0), likelihood_parts])
 
-    def posterior(self, stretches: np.ndarray) -> np.ndarray:
+    def posterior(self, stretches: Stretches, around: Surroundings) -> np.ndarray:
         """The probability of each state at each place of each stretch."""
-        return self._forward_backward(stretches)[0]
-
-    def _unpack(self, masks: np.ndarray) -> np.ndarray:
-        return (masks[:, None] >> np.arange(self.emissions.shape[1]) & 1).astype(float)
-
-    def _likelihoods(self, stretches: np.ndarray) -> np.ndarray:
-        masks, which = np.unique(stretches, return_inverse=True)
-        marks = self._unpack(masks)
-        logs = marks @ np.log(self.emissions).T + (1 - marks) @ np.log1p(-self.emissions).T
-        return np.where(masks[:, None] == PADDING, 1.0, np.exp(logs))[which]
-
-    def _forward_backward(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        likelihood = self._likelihoods(stretches)
-        forward, backward = np.empty_like(likelihood), np.ones_like(likelihood)
-        scale = np.empty((*stretches.shape, 1))
-        places = range(stretches.shape[1])
+        return self._forward_backward(stretches, around)[0]
+
+    def _likelihoods(self, stretches: Stretches) -> tuple[np.ndarray, float]:
+        """Each place's likelihoods relative to its highest, and the summed log of the highest."""
+        absent = np.log1p(-self.emissions)
+        logs = stretches.marks @ (np.log(self.emissions) - absent).T + absent.sum(axis=1)
+        logs[~stretches.seen] = 0
+        highest = logs.max(axis=2, keepdims=True)
+        return np.exp(logs - highest), highest.sum()
+
+    def _forward_backward(
+        self, stretches: Stretches, around: Surroundings
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        likelihood, log_factor = self._likelihoods(stretches)
+        forward, scale = np.empty_like(likelihood), np.empty((*stretches.seen.shape, 1))
+        places = range(likelihood.shape[1])
+        prior = around.prior
         for place in places:
-            prior = forward[:, place - 1] @ self.transitions if place else self.initial
             joint = prior * likelihood[:, place]
             scale[:, place] = joint.sum(axis=1, keepdims=True)
             forward[:, place] = joint / scale[:, place]
-        evidence = likelihood / scale
-        for place in reversed(places[1:]):
-            backward[:, place - 1] = (evidence[:, place] * backward[:, place]) @ self.transitions.T
-
-        is_step = (stretches[:, :-1] != PADDING) & (stretches[:, 1:] != PADDING)
-        arrivals = (evidence * backward)[:, 1:][is_step]
-        steps = self.transitions * (forward[:, :-1][is_step].T @ arrivals)
-        return forward * backward, steps, float(np.log(scale).sum())
+            prior = forward[:, place] @ self.transitions
+
+        # An arrival weighs the state at the next place by all marks from there on.
+        goes_on = around.onward.any(axis=1, keepdims=True)
+        arrival = np.where(goes_on, around.onward, 1)
+        arrival /= (prior * arrival).sum(axis=1, keepdims=True)
+        backward, arrivals = np.empty_like(likelihood), np.empty_like(likelihood)
+        for place in reversed(places):
+            arrivals[:, place], backward[:, place] = arrival, arrival @ self.transitions.T
+            arrival = likelihood[:, place] / scale[:, place] * backward[:, place]
+
+        is_step = np.hstack([stretches.seen[:, 1:], goes_on])
+        steps = self.transitions * (forward[is_step].T @ arrivals[is_step])
+        return forward * backward, steps, float(np.log(scale).sum() + log_factor)
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:

@@ -4,8 +4,6 @@ Neither the profiles nor their covariance matrix are gathered anywhere. Each pas
 covariance with a few dozen directions, in the tasks that hold the profiles.
 """
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +16,6 @@ from strandwork.plans.batches import as_matrix, map_chunks, sum_arrays
 from strandwork.plans.scratch import store
 from strandwork.study import Study, StudySource
 
-log = logging.getLogger(__name__)
-
 # Further directions that are carried along to speed up convergence.
 SPARE_DIRECTIONS = 48
 MAX_PASSES = 300
@@ -34,6 +30,7 @@ def kmer_profile_components(
     """Place the samples on the first principal components of their centred k-mer profiles.
 
     Components without variance are left out. Each direction points toward its heaviest k-mer.
+    The job fails rather than return directions that have not converged.
     """
     study = Study.of(spark, study)
     counts = count_codes(study.reads(), k, "sample_key", "forward")
@@ -77,7 +74,7 @@ def _leading_directions(
         if (errors <= TOLERANCE * variances + NOISE_SHARE * total).all():
             break
     else:
-        log.warning("Principal components had not converged after %d passes", MAX_PASSES)
+        raise RuntimeError(f"Principal components had not converged after {MAX_PASSES} passes")
     heaviest = np.abs(directions).round(RESULT_DIGITS).argmax(axis=0)
     signs = np.sign(directions[heaviest, np.arange(len(variances))])
     return directions * signs, variances / max(total, NOISE_FLOOR)

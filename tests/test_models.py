@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandwork import Study
-from strandwork.models import diagnosis, tumor_fraction
+from strandwork.models import diagnosis, genome_states, profile_components, tumor_fraction
 from strandwork.models.genome_states import learn_genome_states
-from strandwork.models.hidden_markov import PADDING, HiddenMarkovModel
+from strandwork.models.hidden_markov import HiddenMarkovModel, Stretches
 from strandwork.models.peak_prediction import predict_peaks_from_sequence
 from strandwork.models.profile_components import kmer_profile_components
 from strandwork.models.window_clusters import cluster_reference_windows
@@ -149,16 +149,44 @@ def test_held_out_peaks_do_not_influence_the_probabilities(spark):
     assert probabilities("chr1", "chrX") == found
 
 
-def test_posterior_equals_the_sum_over_all_state_paths():
+@pytest.mark.parametrize("shape", [(1, 5), (4, 1), (2, 3)])
+def test_posterior_equals_the_sum_over_all_state_paths_however_the_chain_is_cut(shape):
     transitions, emissions = np.array([[0.9, 0.1], [0.4, 0.6]]), np.array([[0.2], [0.7]])
     model, marks = HiddenMarkovModel(np.array([0.3, 0.7]), transitions, emissions), [1, 0, 0, 1]
-    weights = np.zeros((4, 2))
+    weights, moves = np.zeros((4, 2)), np.zeros((2, 2))
     for path in product(range(2), repeat=4):
         emitted = np.where(marks, emissions[path, 0], 1 - emissions[path, 0]).prod()
         steps = transitions[path[:-1], path[1:]].prod()
         weights[range(4), path] += model.initial[path[0]] * steps * emitted
-    posterior = model.posterior(np.array([[*marks, PADDING]]))[0, :4]
-    np.testing.assert_allclose(posterior, weights / weights[0].sum())
+        np.add.at(moves, (path[:-1], path[1:]), model.initial[path[0]] * steps * emitted)
+    seen = np.arange(np.prod(shape)).reshape(shape) < 4
+    stretches = Stretches(np.resize(marks, (*shape, 1)).astype(bool), seen)
+    around = model.surroundings(model.transfers(stretches))
+    np.testing.assert_allclose(model.posterior(stretches, around)[seen], weights / weights[0].sum())
+    counts = model.expected_counts(stretches, around)
+    np.testing.assert_allclose(counts[:, :2], moves / weights[0].sum())
+    assert counts[:, -1].sum() == pytest.approx(np.log(weights[0].sum()))
+
+
+def test_genome_states_are_equal_for_any_stretch_length_and_take_many_tracks(spark, monkeypatch):
+    study = make_study(
+        spark,
+        reference_lines={"chr1.fa": fasta_lines("chr1", random_dna(40_000, 3, "ACGTacgt"), 500)},
+        track_lines={f"{n}.bed": [bed_line("chr1", 500 * n + 1, 500 * n + 90)] for n in range(70)},
+        bed_lines={"a.bed": [bed_line("chr1", n * n, n * n) for n in range(1, 200)]},
+    )
+    whole = rows(learn_genome_states(spark, study, states=3))
+    monkeypatch.setattr(genome_states, "WINDOWS_PER_STRETCH", 3)
+    assert rows(learn_genome_states(spark, study, states=3)) == whole and len(whole) > 20
+    with pytest.raises(RuntimeError, match="not converged"):
+        learn_genome_states(spark, study, states=3, max_passes=1)
+
+
+def test_components_that_have_not_converged_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(profile_components, "MAX_PASSES", 1)
+    study = make_study(spark, read_lines={f"{n}.fa": [random_dna(200, n)] for n in range(5)})
+    with pytest.raises(RuntimeError, match="not converged"):
+        kmer_profile_components(spark, study)
 
 
 def test_genome_states_recover_planted_stretches(spark, output):
