@@ -1,14 +1,13 @@
 """Where a stream's lines come from, and for how long it waits for more."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from strandwork.plans.partitions import full_width, has_small_input, input_bytes
+from strandwork.plans.partitions import input_bytes
 from strandwork.session import defaults
 from strandwork.sources.storage import Storage
 from strandwork.sources.tables import TIMED_LINE_SCHEMA
@@ -16,8 +15,8 @@ from strandwork.sources.text import modification_time
 
 BACKFILL_BATCHES = 3
 MIN_FILE_BYTES, MAX_FILE_BYTES = 512 << 10, 128 << 20
-# State that may outgrow the executors' heap is kept in RocksDB.
-LARGE_STATE_SETTINGS = {
+# A checkpoint keeps the store that it began with, and any stream may outgrow the executors' heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,40 +32,41 @@ class Deliveries:
     lines have no ``line_id``, and the file's modification time as ``written_at``.
 
     Without a ``poll_interval`` such as ``"1 minute"``, a stream takes what has arrived and stops.
-    Streams start with the ``settings`` where the session has none of its own.
+    State is kept in RocksDB unless the session names another store.
     """
 
     folder: str
     file_format: Literal["parquet", "text"] = "parquet"
     files_per_batch: int = 1000
     poll_interval: str | None = None
-    settings: Mapping[str, str] = field(default_factory=LARGE_STATE_SETTINGS.copy)
 
     @classmethod
-    def of_table(cls, spark: SparkSession, path: str) -> "Deliveries | None":
-        """The files of a stored line table in several batches; nothing if it has too few."""
-        table = spark.read.schema(TIMED_LINE_SCHEMA).parquet(Storage(spark).literal(path))
-        share = len(table.inputFiles()) // BACKFILL_BATCHES
-        if share == 0:
-            return None
-        few_stores = {"spark.sql.shuffle.partitions": str(full_width(table))}
-        settings = few_stores if has_small_input(table) else LARGE_STATE_SETTINGS
-        return cls(path, files_per_batch=min(share, cls.files_per_batch), settings=settings)
+    def of_table(cls, spark: SparkSession, folder: str) -> "Deliveries":
+        """A folder of line-table files, read in place, in a few batches if it has enough."""
+        table = spark.read.schema(TIMED_LINE_SCHEMA).parquet(Storage(spark).literal(folder))
+        share = max(1, len(table.inputFiles()) // BACKFILL_BATCHES)
+        return cls(folder, files_per_batch=min(share, cls.files_per_batch))
 
     @classmethod
-    def of_copy(cls, lines: DataFrame, folder: str) -> "Deliveries":
-        """Write lines as files for a few batches, unless an earlier run has done so."""
+    def of_copy(cls, lines: DataFrame, output: str) -> "Deliveries":
+        """Lines that lie in no folder, copied below a stream's output as files for a few batches.
+
+        A restart goes on with the same copy, and is refused if the lines have changed since.
+        """
         spark = lines.sparkSession
-        storage = Storage(spark)
+        storage, folder = Storage(spark), f"{output}/backfill"
+        line_hash = F.xxhash64(*lines.columns).cast("decimal(20, 0)")
+        count, checksum = lines.agg(F.count("*"), F.sum(line_hash)).first()
+        _bind(storage, output, "content", f"{count} lines with checksum {checksum}")
         if not storage.exists(folder):
             stored_bytes = input_bytes(lines) or 0
             cores = spark.sparkContext.defaultParallelism
             busy_cores = min(cores, 1 + stored_bytes // MIN_FILE_BYTES)
             files = max(BACKFILL_BATCHES * busy_cores, stored_bytes // MAX_FILE_BYTES)
-            draft = f"{storage.make_temporary_folder(folder.rpartition('/')[0], '_staging')}/lines"
+            draft = f"{storage.make_temporary_folder(output, '_staging')}/lines"
             lines.repartition(files).write.parquet(draft)
             storage.move(draft, folder)
-        return cls.of_table(spark, folder) or cls(folder, files_per_batch=1)
+        return cls.of_table(spark, folder)
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The delivered lines, as a streaming line table."""
@@ -88,18 +88,30 @@ class Deliveries:
         """Run named queries side by side, each from its checkpoint below the output.
 
         Returns when all have ended. If one fails, the others are stopped and its error is raised.
+        Checkpoints only know their own source, so an output that began with another is refused.
         """
+        storage = Storage(spark)
+        _bind(storage, output, "source", f"{self.file_format} {storage.qualified(self.folder)}")
         interval = self.poll_interval
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         running = []
         try:
             for name, writer in writers.items():
-                checkpoint = Storage(spark).resolve(f"{output}/checkpoints/{name}")
+                checkpoint = storage.resolve(f"{output}/checkpoints/{name}")
                 writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-                with defaults(spark, self.settings):
+                with defaults(spark, STATE_SETTINGS):
                     running.append(writer.start())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:
                 query.stop()
+
+
+def _bind(storage: Storage, output: str, aspect: str, value: str) -> None:
+    """Record something about a stream's input on its first start, and insist on it afterwards."""
+    record = f"{output}/checkpoints/_{aspect}"
+    if not storage.exists(record):
+        storage.publish_text(record, value)
+    elif (recorded := storage.read_text(record)) != value:
+        raise ValueError(f"{output} continues another {aspect}: {recorded}, not {value}")

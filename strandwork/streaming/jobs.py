@@ -1,10 +1,11 @@
 """The streaming jobs.
 
 Each takes its arriving lines from ``deliveries`` and its static tables from the study. Without
-``deliveries`` it backfills: the study's own lines are streamed in a few batches. Results and
-checkpoints lie together in ``output``, by default a scratch folder; calling a job again with the
-same output continues where it stopped, without losing or repeating a line. No line is ever too
-late, so there are no watermarks. A job returns what its output holds when the stream ends.
+``deliveries`` it streams the study's own lines: in place if their table is a folder, which may
+grow, and otherwise from a copy. Results and checkpoints lie together in ``output``, by default a
+scratch folder; calling a job again with the same output and source continues where it stopped,
+without losing or repeating a line. No line is ever too late, so there are no watermarks. A job
+returns what its output holds when the stream ends.
 """
 
 from collections.abc import Callable
@@ -215,30 +216,18 @@ def stream_library_saturation(
 def _molecule_gains(fragments: DataFrame) -> DataFrame:
     """Per batch: each touched file's new total, and what each touched molecule adds to its file.
 
-    That depends on whether a molecule had no, one or more copies before. Every copy is stamped with
-    the time of its batch, which Spark keeps on a replay, and the least, greatest and summed stamps
-    tell whether none or exactly one of them differs from the current one.
+    Copies are counted in the stream's state. A molecule matters when it reaches one copy and when
+    it reaches two, and a second state lets each of these milestones through once.
     """
-    now = F.unix_millis(F.current_timestamp())
     molecule = ["file_path", *MOLECULE_COLUMNS]
-    stamped = fragments.withColumn("stamp", now)
-    sightings = stamped.groupingSets([molecule, ["file_path"]], *molecule).agg(
-        F.count("*").alias("copies"),
-        F.min("stamp").alias("least"),
-        F.max("stamp").alias("greatest"),
-        F.sum(F.col("stamp").cast("decimal(18, 0)")).alias("summed"),
-    )
-    copies, least, greatest = F.col("copies"), F.col("least") - now, F.col("greatest") - now
-    is_new = (least == 0) & (greatest == 0)
-    summed = F.col("summed") - copies.cast("decimal(18, 0)") * now
-    was_singleton = ~is_new & ((least == 0) | (greatest == 0)) & (summed == least + greatest)
-    is_molecule = F.col("chrom").isNotNull()
-    singleton_gain = (copies == 1).cast("long") - was_singleton.cast("long")
-    return sightings.select(
+    counted = fragments.groupingSets([molecule, ["file_path"]], *molecule).count()
+    milestones = "explode(if(chrom IS NULL, array(count), sequence(1L, least(count, 2))))"
+    reached = counted.select(*molecule, F.expr(milestones).alias("copies")).dropDuplicates()
+    return reached.selectExpr(
         "file_path",
-        F.when(~is_molecule, copies).alias("fragment_count"),
-        F.when(is_molecule, is_new.cast("long")).alias("molecule_count"),
-        F.when(is_molecule, singleton_gain).alias("singleton_count"),
+        "if(chrom IS NULL, copies, NULL) AS fragment_count",
+        "if(chrom IS NULL, NULL, if(copies = 1, 1L, 0L)) AS molecule_count",
+        "if(chrom IS NULL, NULL, if(copies = 1, 1L, -1L)) AS singleton_count",
     )
 
 
@@ -252,10 +241,10 @@ def _prepare(
     output = output or new_path(spark, "stream")
     study = Study.of(spark, study)
     if deliveries is None and study.is_stored(table):
-        deliveries = Deliveries.of_table(spark, table_path(study.table_folder, table))
-    if deliveries is None:
-        deliveries = Deliveries.of_copy(study.table(table), f"{output}/backfill")
-    return output, deliveries
+        path = table_path(study.table_folder, table)
+        if Storage(spark).is_folder(path):
+            deliveries = Deliveries.of_table(spark, path)
+    return output, deliveries or Deliveries.of_copy(study.table(table), output)
 
 
 def _updates(aggregate: DataFrame, record: Callable[[DataFrame, int], None]) -> DataStreamWriter:

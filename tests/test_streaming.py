@@ -1,5 +1,6 @@
 """Streams that are stopped, replayed and restarted while files keep arriving."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -116,6 +117,38 @@ def test_table_of_several_files_is_streamed_in_place(spark, tmp_path, output):
     assert "backfill" not in visible_names(output) and len(visible_names(f"{output}/commits")) == 3
 
 
+@pytest.mark.parametrize(
+    "job, columns, after_each_file",
+    [
+        (jobs.stream_kmer_counts, "kmer_count", [[], [(4,)], [(6,)]]),
+        (jobs.stream_intersect_targets, "start_pos", [[(1,)], [(1,), (3,)], [(1,), (3,)]]),
+        (jobs.stream_extract_sequences, "end_pos", [[(4,)], [(4,), (6,)], [(4,), (4,), (6,)]]),
+        (jobs.stream_hourly_yield, "fragment_count", [[(1,)], [(2,)], [(3,)]]),
+        (jobs.stream_library_saturation, "singleton_count", [[(1,)], [(2,)], [(1,)]]),
+    ],
+)
+def test_restarts_follow_a_growing_table(spark, study, tmp_path, job, columns, after_each_file):
+    growing, output = replace(study, table_folder=str(tmp_path)), f"{tmp_path}/output"
+    for number, (line, expected) in enumerate(zip([ON, ALSO_ON, ON], after_each_file)):
+        deliver(spark, number, [(line, NOON)], f"{tmp_path}/bed_lines.parquet")
+        deliver(spark, number, [("A" * 7, NOON)], f"{tmp_path}/read_lines.parquet")
+        assert rows(job(spark, growing, output), columns) == expected
+    began_with = next(Path(output).glob("checkpoints/*/offsets/0")).read_text()
+    assert "RocksDBStateStoreProvider" in began_with and 'partitions":"8"' in began_with
+
+
+def test_restart_with_other_input_is_refused(spark, tmp_path, output):
+    def run(*lines, **options):
+        study = make_study(spark, bed_lines={"a.bed": lines})
+        return rows(jobs.stream_library_saturation(spark, study, output, **options))
+
+    assert run(ON, ON) == run(ON, ON) == [("a.bed", 2, 1, 0)]
+    with pytest.raises(ValueError, match="another content"):
+        run(ON, OFF)
+    with pytest.raises(ValueError, match="another source"):
+        run(deliveries=Deliveries(write_text_files(tmp_path / "new", {"a.bed": [ON]}), "text"))
+
+
 def test_snapshots_make_earlier_batches_unnecessary(spark, output, monkeypatch):
     monkeypatch.setattr(current_table, "BATCHES_PER_SNAPSHOT", 2)
     schema = "key string, value int"
