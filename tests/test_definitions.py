@@ -9,6 +9,7 @@ from strandwork.catalog import all_jobs
 from strandwork.definitions import sql_definitions
 from tests.odd_rows import write_study_with_odd_rows
 from tests.sql_comparison import assert_matches_sql
+from tests.support import plan_text
 
 DEFINITIONS = sql_definitions()
 JOBS = all_jobs()
@@ -22,7 +23,7 @@ def tables(data_folder, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, tables, request):
+def comparisons(spark, tables, written_plans, request):
     """The selected jobs' comparisons, started side by side since each leaves most cores idle."""
 
     def compare(name: str) -> DataFrame:
@@ -38,10 +39,9 @@ def comparisons(spark, tables, request):
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_using_only_equi_joins(comparisons, name, capsys):
-    comparisons[name].result().explain()
-    plan = capsys.readouterr().out
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+def test_job_matches_its_definition_using_only_equi_joins(comparisons, written_plans, name):
+    for plan in [plan_text(comparisons[name].result()), *written_plans]:
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 @pytest.mark.parametrize(
