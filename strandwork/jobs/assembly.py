@@ -8,7 +8,7 @@ from strandwork.operators import kmer_graph
 from strandwork.operators.components import connected_components
 from strandwork.operators.read_links import shared_kmer_links
 from strandwork.plans.joins import join_side, lookup
-from strandwork.plans.scratch import Stored, materialize, store
+from strandwork.plans.scratch import Stored, keeping_last_table, materialize, store
 from strandwork.sinks.text import write_parts
 from strandwork.study import Study, StudySource
 
@@ -75,11 +75,10 @@ def assemble_contigs(
     return contigs if output is None else _write_fasta(contigs, output, "contigs.fa")
 
 
+@keeping_last_table()
 def _unitigs(study: Study, k: int, min_count: int) -> Stored:
     nodes = store(kmer_graph.frequent_nodes(study.reads(), k, min_count))
-    unitigs = kmer_graph.join_unbranched(nodes, k)
-    nodes.release()
-    return unitigs
+    return kmer_graph.join_unbranched(nodes, k)
 
 
 def _artefacts(paths: DataFrame, k: int, max_nodes: int) -> DataFrame:

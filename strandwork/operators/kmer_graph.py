@@ -22,7 +22,7 @@ from strandwork.functions.kmer_codes import kmer_text, mirror_code
 from strandwork.operators.kmer_counts import count_codes
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.partitions import full_width
-from strandwork.plans.scratch import Stored, store
+from strandwork.plans.scratch import Stored, keeping_last_table, store
 
 PATH_COLUMNS = ["head", "tail", "letters", "count_sum", "least_node", "least_mirror"]
 PATHS_PER_TASK = 250_000
@@ -70,6 +70,7 @@ def at_junctions(paths: DataFrame, k: int) -> DataFrame:
     return paths.select("*", ends.alias("junction", "leaves"))
 
 
+@keeping_last_table()
 def join_unbranched(paths: Stored, k: int) -> Stored:
     """Join paths wherever the graph does not branch. Closed ones are marked ``is_ring``.
 
@@ -83,21 +84,17 @@ def join_unbranched(paths: Stored, k: int) -> Stored:
         tasks = max(tasks, full_width(waiting))
     meeting_point = _minimizer("tail", k)
     is_finished = F.col("previous") == F.col("hook")
-    passes = []
+    finished = []
     while tasks:
         dealt = waiting.repartition(tasks, meeting_point)
         joined = map_chunks(dealt, _join_neighbours, _LINKED_SCHEMA, chunk_rows=2 * PATHS_PER_TASK)
         stored = store(joined, load=F.sum(F.when(~is_finished, _load()).otherwise(0)))
-        passes.append(stored)
+        finished.append(stored.rows.where(is_finished))
         waiting = stored.rows.where(~is_finished)
         tasks = math.ceil((stored.metrics["load"] or 0) / PATHS_PER_TASK)
-        meeting_point = _random_end(len(passes))
+        meeting_point = _random_end(len(finished))
     is_ring = (F.col("hook") != _END).alias("is_ring")
-    finished = reduce(DataFrame.union, (stored.rows for stored in passes)).where(is_finished)
-    result = store(finished.select(*PATH_COLUMNS, is_ring))
-    for stored in passes:
-        stored.release()
-    return result
+    return store(reduce(DataFrame.union, finished).select(*PATH_COLUMNS, is_ring))
 
 
 def spell_one_strand(unitigs: DataFrame, k: int) -> DataFrame:

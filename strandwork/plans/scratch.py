@@ -7,6 +7,9 @@ the loss of executors, and tells its exact size.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
@@ -23,6 +26,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ROW_BYTES = 24
 FIELD_BYTES = 8
 
+_written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -73,8 +78,23 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     return Stored(written, row_count, memory_bytes, measured, path)
 
 
+@contextmanager
+def keeping_last_table() -> Iterator[None]:
+    """For a step that ends by writing its result: remove the tables that it wrote on the way."""
+    tables = []
+    outer = _written.set(tables)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+    _written.get([]).extend(tables[-1:])
+    for spark, path in tables[:-1]:
+        Storage(spark).remove_temporary(path)
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
+    _written.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

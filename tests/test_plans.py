@@ -9,7 +9,7 @@ from strandwork.operators import similarity
 from strandwork.plans import joins
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.ordering import with_row_number, with_sorted_row_number, with_totals_before
-from strandwork.plans.scratch import CHECKPOINT_SETTING, materialize, store
+from strandwork.plans.scratch import CHECKPOINT_SETTING, keeping_last_table, materialize, store
 from strandwork.sources.storage import Storage
 from tests.support import frame, rows, settings
 
@@ -65,6 +65,15 @@ def test_a_scratch_table_can_be_released_but_no_other_path(spark, tmp_path):
         storage.remove_temporary(str(tmp_path))
 
 
+def test_a_step_leaves_only_its_result_and_earlier_tables(spark):
+    tables = [materialize(spark.range(3))]
+    with keeping_last_table():
+        with keeping_last_table():
+            tables.append(materialize(tables[-1]))
+        tables.append(materialize(tables[-1]))
+    assert [Storage(spark).exists(table.inputFiles()[0]) for table in tables] == [True, False, True]
+
+
 def test_only_tables_measured_as_small_are_broadcast(spark, capsys):
     table = store(spark.range(100).withColumn("text", F.lit("x" * 1000)), top=F.max("id"))
     assert (table.row_count, table.metrics) == (100, {"top": 99})
