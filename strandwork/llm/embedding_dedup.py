@@ -26,7 +26,7 @@ from strandwork.llm.lattice import LatticeTables
 from strandwork.plans.batches import map_chunks, split_by
 from strandwork.plans.joins import lookup
 from strandwork.plans.partitions import spread
-from strandwork.plans.scratch import materialize
+from strandwork.plans.scratch import keeping_last_table, materialize
 
 THRESHOLD = 0.93
 RECALL = 0.999
@@ -53,17 +53,9 @@ def near_duplicate_vectors(
         "label",
         F.col("embedding").alias("payload"),
     )
-    vectors = linking.collapse_copies(rows.where("fingerprint IS NOT NULL")).rows
-    cosine_test = partial(_cosine_test, threshold=threshold)
-
-    largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
-    tables = LatticeTables.plan(largest_label or 0, threshold, recall, seed)
-    cell_mates = linking.in_shared_buckets(_entries(vectors, tables)).join(vectors, "item")
-    cell_mates = cell_mates.withColumn("blocks", linking.blocks_for(F.col("size")))
-    components = linking.components_of(linking.compare_members(cell_mates, cosine_test))
-
+    linked = _linked(rows.where("fingerprint IS NOT NULL"), threshold, recall, seed)
     component_id = F.coalesce("component_id", "id")
-    return rows.join(_linked(vectors, components, cosine_test), "fingerprint", "left").select(
+    return rows.join(linked, "fingerprint", "left").select(
         F.col("id").alias("vec_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -90,8 +82,18 @@ def _entries(vectors: DataFrame, tables: LatticeTables) -> DataFrame:
     return materialize(map_chunks(spread(rows), enter, schema, chunk_bytes=CHUNK_BYTES))
 
 
-def _linked(vectors: DataFrame, components: DataFrame, measure: linking.Measure) -> DataFrame:
-    """``fingerprint``, ``n_links`` and ``component_id`` of the vectors that have links or copies."""
+@keeping_last_table()
+def _linked(rows: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+    """``fingerprint``, ``n_links`` and ``component_id`` of vectors that have links or copies."""
+    vectors = linking.collapse_copies(rows).rows
+    largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
+    tables = LatticeTables.plan(largest_label or 0, threshold, recall, seed)
+    measure = partial(_cosine_test, threshold=threshold)
+
+    cell_mates = linking.in_shared_buckets(_entries(vectors, tables)).join(vectors, "item")
+    cell_mates = cell_mates.withColumn("blocks", linking.blocks_for(F.col("size")))
+    components = linking.connect_members(cell_mates, measure)
+
     placed = vectors.join(lookup(components.toDF("item", "bucket")), "item", "left")
     members = placed.where("bucket IS NOT NULL")
     layout = lookup(

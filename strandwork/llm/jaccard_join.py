@@ -10,7 +10,7 @@ Words are lower-cased and separated by white space. The steps:
 
 A link is missed only if its texts end up in different groups, which happens to a pair at the
 threshold with a chance of at most ``1 - recall``. Counting the links among n different near copies
-takes n^2 comparisons, spread over tasks; nothing else grows faster than the input.
+takes n^2 comparisons, spread over tasks. Dropping them needs no counts and so far fewer.
 
 Odd rows: a text with fewer words than a shingle is one shingle. A text that is null or has no word
 links with nothing and stays. Repeated rows are copies of each other. A class is named by its
@@ -31,7 +31,7 @@ from strandwork.llm.hashing import GOLDEN, RunHasher, scramble
 from strandwork.llm.text_arrays import TextArray, bounds_of, expand
 from strandwork.plans.batches import joined_bytes
 from strandwork.plans.joins import lookup
-from strandwork.plans.scratch import materialize
+from strandwork.plans.scratch import keeping_last_table, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -53,7 +53,7 @@ def similarity_classes(
     ``n_links`` counts the other documents that are at least ``threshold`` similar. A class is all
     that links connect, and ``kept`` marks the document that names it.
     """
-    classes = _classes(documents, RecallModel(threshold, recall), shingle_words)
+    classes = _classes(documents, RecallModel(threshold, recall), shingle_words, count_links=True)
     class_id = F.coalesce("class_id", "doc_id")
     return (
         documents.select("doc_id", fingerprint().alias("fingerprint"))
@@ -74,7 +74,7 @@ def drop_near_duplicates(
     recall: float = RECALL,
 ) -> DataFrame:
     """Exactly one row of each class, the one with the smallest id, with all its columns."""
-    classes = _classes(documents, RecallModel(threshold, recall), shingle_words)
+    classes = _classes(documents, RecallModel(threshold, recall), shingle_words, count_links=False)
     rows = boxed(documents, fingerprint=fingerprint())
     keepers = (
         rows.join(classes.where("names_class"), "fingerprint")
@@ -85,22 +85,27 @@ def drop_near_duplicates(
     return rows.join(classes, "fingerprint", "left_anti").unionByName(keepers).select("row.*")
 
 
-def _classes(documents: DataFrame, model: RecallModel, width: int) -> DataFrame:
-    """For each text that has links: ``class_id``, ``n_links`` and whether it ``names_class``."""
+@keeping_last_table()
+def _classes(documents: DataFrame, model: RecallModel, width: int, count_links: bool) -> DataFrame:
+    """For each linked text: ``class_id``, whether it ``names_class``, and ``n_links`` if counted."""
     sets = linking.collapse_copies(_signatures(documents, width)).rows
     members = _with_texts(documents, sets, _candidate_groups(sets, model))
     exact = partial(_jaccard_test, threshold=model.threshold, width=width)
-    compared = materialize(linking.compare_members(members, exact))
-    linked = linking.components_of(compared).join(linking.link_totals(compared), "item")
+    if count_links:
+        compared = materialize(linking.compare_members(members, exact))
+        linked = linking.components_of(compared).join(linking.link_totals(compared), "item")
+    else:
+        components = linking.connect_members(materialize(members), exact)
+        linked = components.withColumn("links", F.lit(None).cast("bigint"))
 
     texts = materialize(
         sets.join(lookup(linked), "item", "left")
+        .where("component IS NOT NULL OR copies > 1")
         .selectExpr(
             "coalesce(component, item) AS component",
             "struct(id IS NULL AS lacks_id, id, fingerprint) AS name",
-            "copies - 1 + coalesce(links, 0) AS n_links",
+            "copies - 1 + if(component IS NULL, 0, links) AS n_links",
         )
-        .where("n_links > 0")
     )
     firsts = texts.groupBy("component").agg(F.min("name").alias("first"))
     return lookup(

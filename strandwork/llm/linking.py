@@ -3,7 +3,8 @@
 A bucket is dealt into blocks, and each pair of blocks is a *tile* that one task compares as a
 matrix. A bucket of any size thus becomes many pieces of bounded work. A tile reports one row per
 linked member: its number of links, and one other member that it is connected with. That is enough
-for link counts and components, and a group of n near copies never turns into n^2 rows.
+for link counts and components, and a group of n near copies never turns into n^2 rows. Where only
+components are wanted, such a group does not take n^2 comparisons either.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from strandwork.operators.components import connected_components, join_roots
 from strandwork.plans.batches import map_chunks, run_starts
-from strandwork.plans.joins import lookup
+from strandwork.plans.joins import join_side, lookup
 from strandwork.plans.partitions import full_width
-from strandwork.plans.scratch import Stored, store
+from strandwork.plans.scratch import Stored, keeping_last_table, materialize, store
 
 # Takes row numbers, (tiles, m) and (tiles, n), and tells which pairs are linked, (tiles, m, n).
 Similar = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -30,6 +31,7 @@ CHUNK_BYTES = 2 << 20
 PAIRS_AT_ONCE = 1 << 16
 
 _TILE = ("bucket", "low", "high")
+_OWN_BLOCK = "pmod(xxhash64(item), blocks)"
 
 
 def collapse_copies(rows: DataFrame) -> Stored:
@@ -61,9 +63,52 @@ def compare_members(members: DataFrame, measure: Measure) -> DataFrame:
     Summed over an ``item``'s rows of one bucket, ``links`` counts the copies of all items linked
     with it there. The edges from ``item`` to ``root`` connect exactly what the links connect.
     """
+    return _compare_tiles(members, measure, _OWN_BLOCK, "sequence(0L, blocks - 1)")
+
+
+@keeping_last_table()
+def connect_members(members: DataFrame, measure: Measure) -> DataFrame:
+    """The components of ``compare_members``, without the comparisons that cannot change them.
+
+    First each block meets only itself and its neighbours, which connects most of a large group of
+    near copies. Then the members outside their bucket's largest component meet everyone.
+    """
+    neighbours = "sequence(greatest(own - 1, 0), least(own + 1, blocks - 1))"
+    first = components_of(_compare_tiles(members, measure, _OWN_BLOCK, neighbours))
+    crowded = members.where("blocks > 2").join(lookup(first), "item", "left")
+    layout = store(
+        crowded.groupBy("bucket", "blocks", F.coalesce("component", "item").alias("part"))
+        .count()
+        .groupBy("bucket", "blocks")
+        .agg(F.expr("max(struct(count, part)) AS largest"), F.sum("count").alias("total"))
+        .where("largest.count < total")
+        .selectExpr("bucket", "largest.part", "ceil(blocks * (1 - largest.count / total)) AS outside")
+    )
+    if not layout.row_count:
+        return materialize(first)
+    is_inside = "coalesce(component, item) = part"
+    own = f"if({is_inside}, outside + {_OWN_BLOCK}, pmod(xxhash64(item), outside))"
+    others = f"sequence(0L, outside - 1 + if({is_inside}, 0, blocks))"
+    rest = _compare_tiles(crowded.join(join_side(layout), "bucket"), measure, own, others)
+    return materialize(components_of(rest.select("item", "root").union(first)))
+
+
+def components_of(compared: DataFrame) -> DataFrame:
+    """``item`` and ``component``, one of its items, for every item on an edge to a ``root``."""
+    edges = compared.where("item != root").selectExpr("root AS a", "item AS b").distinct()
+    return connected_components(edges).withColumnRenamed("vertex", "item")
+
+
+def link_totals(compared: DataFrame) -> DataFrame:
+    """``item`` and all its ``links``, where no pair was compared in two buckets."""
+    return compared.groupBy("item").agg(F.sum("links").alias("links"))
+
+
+def _compare_tiles(members: DataFrame, measure: Measure, own: str, others: str) -> DataFrame:
+    """Compare each member's ``own`` block with the ``others``; both are given as SQL."""
     tiles = (
-        members.withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")))
-        .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
+        members.withColumn("own", F.expr(own))
+        .withColumn("other", F.explode(F.expr(others)))
         .selectExpr(
             "bucket",
             "least(own, other) AS low",
@@ -92,17 +137,6 @@ def compare_members(members: DataFrame, measure: Measure) -> DataFrame:
     return map_chunks(tiles, compare, schema, chunk_bytes=CHUNK_BYTES, keep_together=_TILE)
 
 
-def components_of(compared: DataFrame) -> DataFrame:
-    """``item`` and ``component`` for every linked item of ``compare_members``."""
-    edges = compared.where("item != root").selectExpr("root AS a", "item AS b").distinct()
-    return connected_components(edges).withColumnRenamed("vertex", "item")
-
-
-def link_totals(compared: DataFrame) -> DataFrame:
-    """``item`` and all its ``links``, where no pair was compared in two buckets."""
-    return compared.groupBy("item").agg(F.sum("links").alias("links"))
-
-
 def _tile_batches(chunk: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the two sides of tiles. A block that meets itself is on both sides."""
     starts = np.flatnonzero(run_starts(chunk, _TILE))

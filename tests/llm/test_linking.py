@@ -1,15 +1,22 @@
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from strandwork.llm import linking
 from tests.support import rows
 
+# Tasks cannot import this module, so its functions travel with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def test_hot_bucket_is_shared_among_tasks_and_gives_no_row_per_pair(spark):
-    def same_payload(payloads):
-        values = np.asarray(payloads)
-        return lambda left, right: values[left][:, :, None] == values[right][:, None]
 
+def same_payload(payloads):
+    values = np.asarray(payloads)
+    return lambda left, right: values[left][:, :, None] == values[right][:, None]
+
+
+def test_hot_bucket_is_shared_among_tasks_and_gives_no_row_per_pair(spark):
     size = 6000
     members = spark.range(size).selectExpr("0L bucket", "id item", "2L copies", "id % 2 payload")
     members = members.withColumn("blocks", linking.blocks_for(F.lit(size)))
@@ -20,3 +27,20 @@ def test_hot_bucket_is_shared_among_tasks_and_gives_no_row_per_pair(spark):
     assert rows(linking.link_totals(compared).groupBy("links").count()) == [(size - 2, size)]
     groups = linking.components_of(compared).groupBy("component", F.col("item") % 2).count()
     assert rows(groups, "count") == [(size // 2,)] * 2
+
+
+def test_connecting_a_hot_bucket_skips_most_pairs_and_misses_no_link(spark):
+    pairs = spark.sparkContext.accumulator(0)
+
+    def counting(payloads):
+        def similar(left, right):
+            pairs.add(left.size * right.shape[1])
+            return same_payload(payloads)(left, right)
+
+        return similar
+
+    size, payload = 5000, "if(id < 40, id div 2, 99)"
+    columns = "0L bucket", "100L blocks", "id item", "1L copies", f"{payload} payload"
+    components = linking.connect_members(spark.range(size).selectExpr(*columns), counting)
+    assert rows(components.groupBy("component").count(), "count") == [(2,)] * 20 + [(size - 40,)]
+    assert pairs.value < size**2 / 20
