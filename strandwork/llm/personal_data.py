@@ -4,7 +4,7 @@ The words around each mention form lexical patterns such as ``call me _`` and ``
 and the distinct values that fill them make a graph, which is scored in rounds, in the manner of
 Snowball (Agichtein and Gravano, 2000):
 
-- a pattern's confidence is the share of its values that are known to be of one kind;
+- a pattern's confidence is the share of its values that are known to be personal data;
 - a candidate value that fills a confident pattern becomes known, and counts for further patterns.
 
 Only specific phrases take part: ``the`` precedes many phone numbers, but so many other things
@@ -26,7 +26,7 @@ from strandwork.llm.personal_mentions import CANDIDATE, context_words, find_ment
 from strandwork.plans.joins import join_side, lookup
 from strandwork.plans.partitions import spread
 from strandwork.plans.projection import with_columns_once
-from strandwork.plans.scratch import Stored, materialize, store
+from strandwork.plans.scratch import Stored, keeping_last_table, materialize, store
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,12 @@ def find_personal_data(documents: DataFrame, settings: Bootstrap | None = None)
     """
     span = F.struct("start", "rank", "end", "kind", "resembles", "confidence")
     ordered = F.transform(F.sort_array(F.collect_list(span)), lambda one: one.dropFields("rank"))
-    per_text = _spans(documents, settings).groupBy("fingerprint").agg(ordered.alias("spans"))
+    with keeping_last_table():
+        spans = _spans(documents, settings)
+        per_text = lookup(spans.groupBy("fingerprint").agg(ordered.alias("spans")))
     return (
         documents.select("doc_id", fingerprint().alias("fingerprint"))
-        .join(lookup(per_text), "fingerprint", "left")
+        .join(per_text, "fingerprint", "left")
         .select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
     )
 
@@ -66,12 +68,13 @@ def redact_personal_data(documents: DataFrame, settings: Bootstrap | None = None
     earlier = Window.partitionBy("fingerprint").orderBy("start", "rank")
     covered = F.max("end_byte").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     cut = F.expr("CASE WHEN covered <= start_byte THEN struct(start_byte, covered, kind) END")
-    per_text = (
-        _spans(documents, settings)
-        .withColumn("covered", F.coalesce(covered, F.lit(0)))
-        .groupBy("fingerprint")
-        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.max("end_byte").alias("rest"))
-    )
+    with keeping_last_table():
+        per_text = lookup(
+            _spans(documents, settings)
+            .withColumn("covered", F.coalesce(covered, F.lit(0)))
+            .groupBy("fingerprint")
+            .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.max("end_byte").alias("rest"))
+        )
 
     # Bytes can be cut at any offset at once, whereas a string is walked from its start each time.
     def between(start: Column, end: Column) -> Column:
@@ -82,7 +85,7 @@ def redact_personal_data(documents: DataFrame, settings: Bootstrap | None = None
         mark = F.format_string("[%s]", F.upper(cut["kind"]))
         return F.concat(between(cut["covered"], cut["start_byte"]), mark)
 
-    rows = boxed(documents, fingerprint=fingerprint()).join(lookup(per_text), "fingerprint", "left")
+    rows = boxed(documents, fingerprint=fingerprint()).join(per_text, "fingerprint", "left")
     rows = with_columns_once(rows, utf8=whole_text("row.text").cast("binary"))
     front = F.array_join(F.transform("cuts", up_to_span), "")
     redacted = F.concat(front, between(F.col("rest"), F.length("utf8")))
@@ -162,7 +165,7 @@ def _discover(graph: DataFrame, settings: Bootstrap) -> Stored:
 
 
 def _trusted_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Patterns with their best ``kind`` and ``trust``. One imagined miss tempers small counts."""
+    """Patterns with their commonest ``kind`` and ``trust``. One imagined miss tempers small counts."""
     return (
         edges.groupBy("side", "phrase", F.coalesce("seed_kind", "resembles").alias("kind"))
         .agg(
@@ -172,8 +175,8 @@ def _trusted_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
         .groupBy("side", "phrase")
         .agg(
             F.expr("max(struct(support, kind)).kind AS kind"),
-            F.expr("max(support) AS support"),
-            F.expr("max(support) / (sum(values) + 1) AS trust"),
+            F.expr("sum(support) AS support"),
+            F.expr("sum(support) / (sum(values) + 1) AS trust"),
         )
         .where(F.col("support") >= settings.min_support)
         .where(F.col("trust") >= settings.min_confidence)
