@@ -82,7 +82,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place``, the ``system`` turn, and the tokens ``before`` it but after that."""
+    """Add each turn's ``place``, the ``system`` turn, and the other tokens ``before`` it."""
     opening = F.expr("min(struct(turn, role, if(role = 'system', text, '') AS text, tokens))")
     along = Window.partitionBy("conversation").orderBy("block")
     first = F.first("opening").over(along)
@@ -135,20 +135,18 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
 def _choose_turns(cells: DataFrame) -> DataFrame:
     """One row per window, with all its ``turns``; the last ``n_new`` of them are new."""
     fits = "(t.before <= cell_start OR t.before + t.tokens - cell_start <= room)"
-    spans = f"array(filter(turns, t -> t.is_new AND {fits}), filter(turns, t -> t.is_new AND !{fits}))"
+    spans = ", ".join(f"filter(turns, t -> t.is_new AND {test})" for test in (fits, f"NOT {fits}"))
     end = "element_at(new, -1).before + element_at(new, -1).tokens"
     reach = f"greatest(new[0].before - history, {end} - room, 0)"
     repeated = f"filter(turns, t -> t.place < new[0].place AND t.before >= {reach})"
     retained = "filter(array(system), t -> t IS NOT NULL AND new[0].place > 0)"
     content = "t -> struct(t.role, t.text, t.tokens)"
-    return (
-        cells.withColumn("new", F.expr(f"explode(filter({spans}, span -> size(span) > 0))"))
-        .selectExpr(
-            "conversation.conv_id",
-            "new[0].place AS first_turn",
-            "size(new) AS n_new",
-            f"transform({retained}, {content}) || transform({repeated} || new, {content}) AS turns",
-        )
+    windows = cells.withColumn("new", F.expr(f"explode(filter(array({spans}), s -> size(s) > 0))"))
+    return windows.selectExpr(
+        "conversation.conv_id",
+        "new[0].place AS first_turn",
+        "size(new) AS n_new",
+        f"transform({retained}, {content}) || transform({repeated} || new, {content}) AS turns",
     )
 
 

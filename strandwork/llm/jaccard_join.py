@@ -87,7 +87,7 @@ def drop_near_duplicates(
 
 @keeping_last_table()
 def _classes(documents: DataFrame, model: RecallModel, width: int, count_links: bool) -> DataFrame:
-    """For each linked text: ``class_id``, whether it ``names_class``, and ``n_links`` if counted."""
+    """Per linked text: ``class_id``, whether it ``names_class``, and ``n_links`` if counted."""
     sets = linking.collapse_copies(_signatures(documents, width)).rows
     members = _with_texts(documents, sets, _candidate_groups(sets, model))
     exact = partial(_jaccard_test, threshold=model.threshold, width=width)

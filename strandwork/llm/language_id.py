@@ -100,7 +100,7 @@ def learn_profiles(examples: DataFrame, dimensions: int = DIMENSIONS) -> Languag
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the cosine with its prototype, from the text alone."""
+    """``doc_id``, ``lang_pred`` and ``score``, the winning cosine, from the text alone."""
     texts = spread(documents.select("doc_id", "text"))
     return texts.select("doc_id", _prediction(texts, profiles).alias("found")).select(
         "doc_id", "found.*"
@@ -108,12 +108,17 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
 
 
 def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """The documents that resemble some learned language more than noise does, unchanged."""
+    """The documents that resemble some learned language more than noise does, unchanged.
+
+    If no language was learned, nothing speaks against a text, and only those without a letter go.
+    """
+    if not profiles.languages:
+        return documents.where(whole_text().rlike(r"\p{L}"))
     return documents.where(_prediction(documents, profiles)["score"] > profiles.noise_level)
 
 
 def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
-    """One row of +1 and -1 per trigram. As bits, a product is XOR, and a rotation moves 64 places."""
+    """One row of +1 and -1 per trigram. As bits, a product is XOR; a rotation is by 64."""
     lanes = np.arange(dimensions // 64, dtype=np.uint64)
     bound = np.zeros((len(trigrams), len(lanes)), np.uint64)
     for place in range(3):

@@ -33,7 +33,7 @@ def shortest_vectors() -> np.ndarray:
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
-    """Decode along the last axis. E8 is the integer vectors of even sum, and those shifted by 1/2."""
+    """Decode along the last axis. E8 is the integer vectors of even sum, and those plus 1/2."""
     whole, halves = _nearest_even(points), _nearest_even(points - 0.5) + 0.5
     errors = [np.square(points - near).sum(axis=-1, keepdims=True) for near in (whole, halves)]
     return np.where(errors[0] <= errors[1], whole, halves)

@@ -82,10 +82,12 @@ def connect_members(members: DataFrame, measure: Measure) -> DataFrame:
         .groupBy("bucket", "blocks")
         .agg(F.expr("max(struct(count, part)) AS largest"), F.sum("count").alias("total"))
         .where("largest.count < total")
-        .selectExpr("bucket", "largest.part", "ceil(blocks * (1 - largest.count / total)) AS outside")
+        .withColumn("outside", F.expr("ceil(blocks * (1 - largest.count / total))"))
+        .select("bucket", "largest.part", "outside")
     )
     if not layout.row_count:
         return materialize(first)
+    # The first ``outside`` blocks hold the members outside the largest component.
     is_inside = "coalesce(component, item) = part"
     own = f"if({is_inside}, outside + {_OWN_BLOCK}, pmod(xxhash64(item), outside))"
     others = f"sequence(0L, outside - 1 + if({is_inside}, 0, blocks))"

@@ -102,6 +102,7 @@ class SourceMix:
         """The mix itself: each document once per ``epoch`` that takes it, counted from 0.
 
         The document on which a source's cut falls ends after its last word within the budget.
+        All columns stay, except that ``epoch`` replaces one of that name.
         """
         measures = dict(self._measures)
         size = measures.pop("size")

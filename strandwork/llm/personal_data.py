@@ -1,7 +1,7 @@
 """Finding personal data by bootstrapping from what is certain, with built-in functions only.
 
 The words around each mention form lexical patterns such as ``call me _`` and ``_ is my``. Patterns
-and the distinct values that fill them make a graph, which is scored in rounds, in the manner of
+and the distinct values that fill them make a graph, which is scored repeatedly, in the manner of
 Snowball (Agichtein and Gravano, 2000):
 
 - a pattern's confidence is the share of its values that are known to be personal data;
@@ -31,9 +31,9 @@ from strandwork.plans.scratch import Stored, keeping_last_table, materialize, st
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """How readily patterns are trusted. Each further round finds more and drifts more."""
+    """How readily patterns are trusted. Each further iteration finds more and drifts more."""
 
-    rounds: int = 3
+    iterations: int = 3
     # Known values that a pattern must have.
     min_support: int = 3
     min_confidence: float = 0.5
@@ -41,8 +41,8 @@ class Bootstrap:
     min_specificity: float = 0.2
 
     def __post_init__(self):
-        if self.rounds < 1:
-            raise ValueError("Bootstrapping takes at least one round")
+        if self.iterations < 1:
+            raise ValueError("Bootstrapping takes at least one iteration")
 
 
 def find_personal_data(documents: DataFrame, settings: Bootstrap | None = None) -> DataFrame:
@@ -148,7 +148,7 @@ def _discover(graph: DataFrame, settings: Bootstrap) -> Stored:
     """``value``, ``resembles`` and ``confidence`` of the candidates that trusted patterns hold."""
     nothing_yet = {"resembles": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
     edges, known = graph.withColumns(nothing_yet), 0
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         discovered = store(
             graph.where("seed_kind IS NULL")
             .join(_trusted_patterns(edges, settings), ["side", "phrase"])
@@ -165,7 +165,7 @@ def _discover(graph: DataFrame, settings: Bootstrap) -> Stored:
 
 
 def _trusted_patterns(edges: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Patterns with their commonest ``kind`` and ``trust``. One imagined miss tempers small counts."""
+    """Patterns with their commonest ``kind`` and ``trust``. An imagined miss tempers it."""
     return (
         edges.groupBy("side", "phrase", F.coalesce("seed_kind", "resembles").alias("kind"))
         .agg(

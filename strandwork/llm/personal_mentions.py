@@ -116,7 +116,7 @@ def find_mentions(documents: DataFrame) -> DataFrame:
 
 
 def _matches(documents: DataFrame) -> DataFrame:
-    """All matches, each with the ``chars`` and ``bytes`` from the end of the one before to its own."""
+    """All matches, each with the ``chars`` and ``bytes`` from the previous end to its own."""
     texts = spread(documents.select("text").where(F.col("text").rlike("[0-9@]")))
     texts = with_columns_once(texts, whole=whole_text(), fingerprint=fingerprint())
     values = {kind.name: F.regexp_extract_all("whole", F.lit(kind.pattern), 0) for kind in KINDS}

@@ -6,7 +6,7 @@ word's frequency class, and the word's count in the corpus its share of that cla
 the vocabulary form a class of their own and share it evenly.
 
 Counting and training both cover every word of the corpus. Training deals the documents into
-rounds. In a round each task trains a copy of the network on its own documents, and Spark averages
+portions. For each, every task trains a copy of the network on its own documents, and Spark averages
 the copies, weighted by their words.
 
 Odd rows: a text that is null or has no word scores 0 and has no mean or perplexity. Repeated
@@ -32,7 +32,7 @@ from strandwork.plans.scratch import store
 
 # The vocabulary is broadcast; this many words take 10 MB.
 VOCABULARY_SIZE = 1 << 18
-ROUNDS = 3
+PORTIONS = 3
 LEARNING_RATE = 0.01
 BATCH_WORDS = 2048
 
@@ -106,7 +106,7 @@ def train_masked_model(
     documents: DataFrame,
     shape: NetworkShape | None = None,
     vocabulary_size: int = VOCABULARY_SIZE,
-    rounds: int = ROUNDS,
+    portions: int = PORTIONS,
     epochs: int = 1,
     seed: int = 0,
 ) -> MaskedModel:
@@ -115,11 +115,11 @@ def train_masked_model(
     vocabulary = _count_vocabulary(documents, vocabulary_size, shape)
     shared = Shared(documents.sparkSession, vocabulary)
     weights = shape.initial_weights(vocabulary.class_shares, seed)
-    for step in range(epochs * rounds):
-        epoch, turn = divmod(step, rounds)
-        dealt = F.pmod(F.xxhash64("doc_id", F.lit(seed + epoch)), F.lit(rounds)) == turn
-        rate = LEARNING_RATE * (1 - step / (epochs * rounds))
-        weights = _train_round(documents.where(dealt), shared, shape, weights, rate)
+    for step in range(epochs * portions):
+        epoch, turn = divmod(step, portions)
+        dealt = F.pmod(F.xxhash64("doc_id", F.lit(seed + epoch)), F.lit(portions)) == turn
+        rate = LEARNING_RATE * (1 - step / (epochs * portions))
+        weights = _train_copies(documents.where(dealt), shared, shape, weights, rate)
     shared.release()
     return MaskedModel(vocabulary, shape, weights)
 
@@ -164,7 +164,7 @@ def _equal_mass_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     return numbers
 
 
-def _train_round(
+def _train_copies(
     documents: DataFrame,
     vocabulary: Shared[Vocabulary],
     shape: NetworkShape,

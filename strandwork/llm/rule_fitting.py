@@ -70,9 +70,10 @@ def fit_rule_ensemble(
     prior = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
     if len(np.unique(labels)) < 2:
         return RuleEnsemble(prior, {})
+    proposed = _tree_paths(values, names, labels, prior, seed)
     # Of rules that cover the same rows, the shortest stands for all.
-    proposed = sorted(_tree_paths(values, names, labels, prior, seed), key=lambda path: len(path[0]))
-    distinct = {np.packbits(rows).tobytes(): (rule, rows) for rule, rows in reversed(proposed)}
+    longest_first = sorted(proposed, key=lambda path: -len(path[0]))
+    distinct = {np.packbits(rows).tobytes(): (rule, rows) for rule, rows in longest_first}
     rules = [rule for rule, _ in distinct.values()]
     design = np.array([np.ones(len(labels), bool), *(rows for _, rows in distinct.values())])
     intercept, *weights = _lasso_logistic(design, labels, prior, penalty).tolist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-ODD_TEXTS = [None, "", " \t\n", "1234 !?", "é", "a\x00b c d 😀", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n", "1234 !?", "é", "a\x00b\xa0c\u2028d 😀", "x" * 70_000]
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row fingerprint item bucket size key range taken target score found class_id n_links "

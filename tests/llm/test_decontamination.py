@@ -63,7 +63,7 @@ def test_leaks_equal_brute_force_over_several_shards(spark, monkeypatch):
 def test_only_leaked_rows_are_dropped_whatever_their_ids(spark, without_broadcast):
     item = prose(20, "item")
     leaked = f"{prose(30_000, 1)} {item}"
-    given = documents(spark, [(1, leaked), (1, "clean"), (1, "clean"), (None, leaked), (None, None)])
+    given = documents(spark, [(1, leaked), *[(1, "clean")] * 2, (None, leaked), (None, None)])
     kept = drop_leaks(given, frame(spark, ITEM_SCHEMA, [(None, item)]))
     assert rows(kept) == [row for row in rows(given) if row[1] != leaked]
     assert rows(drop_leaks(given, frame(spark, ITEM_SCHEMA, []))) == rows(given)

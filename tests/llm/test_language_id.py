@@ -41,7 +41,8 @@ def test_filter_rejects_an_unknown_script_and_keeps_whole_rows(spark, profiles):
     assert rows(language_id.keep_known_languages(given, profiles)) == rows(documents(spark, good))
 
 
-def test_without_examples_every_text_is_undetermined(spark):
-    given = documents(spark, [(1, "words")])
-    found = language_id.identify_languages(given, language_id.learn_profiles(given))
-    assert rows(found) == [(1, "und", 0.0)]
+def test_without_examples_every_text_is_undetermined_and_only_letterless_ones_go(spark):
+    given = documents(spark, [(1, "words"), (2, "12")])
+    nothing = language_id.learn_profiles(given)
+    assert rows(language_id.identify_languages(given, nothing)) == [(1, "und", 0), (2, "und", 0)]
+    assert rows(language_id.keep_known_languages(given, nothing), "doc_id") == [(1,)]

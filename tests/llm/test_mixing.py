@@ -8,12 +8,13 @@ from tests.support import rows
 
 SOURCES = ["hot"] * 6 + ["B", "a", "é", None]
 ROWS = [(n, f" {prose(1 + n % 40, n)}\n", None, SOURCES[n % 10]) for n in range(400)]
-ROWS += [(400 + n, text, None, "odd") for n, text in enumerate(ODD_TEXTS)] + [(500, "", None, "nil")]
+ROWS += [(400 + n, text, None, "odd") for n, text in enumerate(ODD_TEXTS)]
+ROWS += [(500, "", None, "nil")]
 
 
 def test_weights_repeat_over_sources_in_code_point_order_with_null_last():
-    assigned = repeating_weights([5, 2, 1])([None, "é", "a", "B", "😀", "￿"])
-    assert assigned == {"B": 5, "a": 2, "é": 1, "￿": 5, "😀": 2, None: 1}
+    assigned = repeating_weights([5, 2, 1])([None, "é", "a", "B", "😀", "\uffff"])
+    assert assigned == {"B": 5, "a": 2, "é": 1, "\uffff": 5, "😀": 2, None: 1}
 
 
 def test_excess_of_full_sources_is_shared_again_until_none_is_above():

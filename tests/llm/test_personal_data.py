@@ -15,7 +15,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = [*" .-+@(é😀a1\n", "a@b.c", "10.0.0.", "255", "0000256", "4111 1111 1111 1111", "+1 (555) 01"]
+PIECES = [*" .-+@(é😀a1\n", "a@b.c", "10.0.0.", "255", "0000256"]
+PIECES += ["4111 1111 1111 1111", "+1 (555) 01"]
 
 
 def is_valid(kind: str, value: str) -> bool:
@@ -54,11 +55,11 @@ def test_seeds_equal_the_plain_patterns_also_in_very_long_runs(spark, tmp_path,
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
-def test_patterns_discover_unseen_identifiers_round_by_round(spark):
+def test_patterns_discover_unseen_identifiers_step_by_step(spark):
     local = [f"555-01{number:02}" for number in range(20)]
     texts = [f"{prose(9, n)} the +1 202 555 01{n:02} {prose(9, -n)}" for n in range(60)]
     texts += [f"{prose(9, n)} Call me: +1 202 555 01{n:02} {prose(9, -n)}" for n in range(60)]
-    # The first round learns "call me", the second "fax", which stands before no seed.
+    # The first iteration learns "call me", the second "fax", which stands before no seed.
     texts += [f"{cue} {number}" for cue in ("call me", "fax") for number in local]
     texts += ["the end " * 2000]
     probes = {
@@ -76,7 +77,7 @@ def test_patterns_discover_unseen_identifiers_round_by_round(spark):
 
     expected = {number: spans for number, (_, spans) in probes.items()}
     assert spans_of_probes(Bootstrap()) == expected
-    assert spans_of_probes(Bootstrap(rounds=1)) == expected | {-2: []}
+    assert spans_of_probes(Bootstrap(iterations=1)) == expected | {-2: []}
 
 
 def test_redaction_replaces_overlapping_spans_together(spark, without_broadcast):
@@ -90,5 +91,6 @@ def test_redaction_replaces_overlapping_spans_together(spark, without_broadcast)
     redacted = redact_personal_data(given)
     assert redacted.dtypes == given.dtypes
     assert rows(redacted, "doc_id", "text", "n_chars", "kind") == [
-        (number, after, 99 if after == text else len(after), "kind") for number, text, after in cases
+        (number, after, 99 if after == text else len(after), "kind")
+        for number, text, after in cases
     ]

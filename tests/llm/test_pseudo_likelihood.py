@@ -28,7 +28,7 @@ def word_scores(model, *texts: str) -> list[np.ndarray]:
 def model(spark):
     texts = [*(paired(800, n) for n in range(200)), None, "", "rare seldom"]
     given = documents(spark, enumerate(texts)).repartition(2)
-    return train_masked_model(given, vocabulary_size=len(WORDS), rounds=2)
+    return train_masked_model(given, vocabulary_size=len(WORDS), portions=2)
 
 
 def test_gradient_matches_finite_differences():
@@ -39,7 +39,8 @@ def test_gradient_matches_finite_differences():
     def loss(moved: np.ndarray) -> float:
         return -WindowNetwork(shape, moved).log_probabilities(inputs, targets).sum() / 7
 
-    slopes = [(loss(weights + step) - loss(weights - step)) * 50 for step in np.eye(shape.size) / 100]
+    steps = 0.01 * np.eye(shape.size)
+    slopes = [(loss(weights + step) - loss(weights - step)) / 0.02 for step in steps]
     gradient = WindowNetwork(shape, weights).gradient(inputs, targets)
     np.testing.assert_allclose(gradient, slopes, atol=1e-3)
 

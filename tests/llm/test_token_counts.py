@@ -14,7 +14,7 @@ from strandwork.llm.token_counts import PreTokenEncoder, count_tokens, tokenizer
 from tests.llm.corpus_rows import ODD_TEXTS, documents, prose
 from tests.support import rows
 
-PIECES = [*"'''   \n\tstdmSe1.é語😀²\x1c\x85\xa0 ́​", "re", "ve", "ll"]
+PIECES = [*"'''   \n\tstdmSe1.é語😀²\x1c\x85\xa0\u2003\u0301\u200b", "re", "ve", "ll"]
 
 
 @pytest.fixture(scope="module")
