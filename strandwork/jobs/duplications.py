@@ -40,9 +40,10 @@ def find_duplicated_segments(
     edges = _edges(materialize(copies.join(lookup(forks), _KMER, "left_semi")))
 
     diagonal = F.expr("if(strand = '+', start_b - start_a, start_b + start_a)")
-    along = Window.partitionBy("chrom_a", "chrom_b", "strand", diagonal).orderBy("start_a", "is_end")
+    along = Window.partitionBy("chrom_a", "chrom_b", "strand", diagonal)
+    next_edge = F.lead("start_a").over(along.orderBy("start_a", "is_end"))
     # A stretch that is its own reverse complement has no second edge, and is no pair.
-    matches = edges.withColumn("extra", F.lead("start_a").over(along) - F.col("start_a"))
+    matches = edges.withColumn("extra", next_edge - F.col("start_a"))
     return matches.where("NOT is_end AND extra IS NOT NULL").selectExpr(
         "chrom_a",
         "start_a",

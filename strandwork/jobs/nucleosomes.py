@@ -91,7 +91,8 @@ def _calls_in_block(key: tuple[pa.Scalar, ...], changes: pa.Table) -> pa.Table:
     protection = 2 * spanning - touching
     is_protected = (spanning > 0) & _exceeds_median(protection)
 
-    starts, ends = np.flatnonzero(np.diff(is_protected, prepend=False, append=False)).reshape(-1, 2).T
+    edges = np.diff(is_protected, prepend=False, append=False)
+    starts, ends = np.flatnonzero(edges).reshape(-1, 2).T
     is_own = (block_start <= origin + starts) & (origin + starts <= block_end)
     is_call = is_own & (CALL_LENGTHS[0] <= ends - starts) & (ends - starts <= CALL_LENGTHS[1])
     starts, ends = starts[is_call], ends[is_call]

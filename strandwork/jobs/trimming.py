@@ -117,7 +117,7 @@ def _trimmed_lengths(
         for shift, letter in enumerate(adapter[: sound.max()]):
             reach = len(letters) - shift
             mismatches[:reach] += (letters[shift:] != ord(letter)) & (rest[:reach] > shift)
-        compared = np.minimum(rest, len(adapter))
-        is_adapter |= compared >= np.maximum(BASES_PER_MISMATCH * mismatches, SHORTEST_ADAPTER_MATCH)
+        needed = np.maximum(BASES_PER_MISMATCH * mismatches, SHORTEST_ADAPTER_MATCH)
+        is_adapter |= np.minimum(rest, len(adapter)) >= needed
     left = np.minimum.reduceat(offsets + rest * ~is_adapter, starts)
     return sound.astype(np.int32), left.astype(np.int32)

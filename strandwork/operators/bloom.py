@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.plans.joins import lookup
-from strandwork.plans.scratch import FIELD_BYTES, ROW_BYTES
 
 WORDS = range(8)
 BLOCK_BITS = 64 * len(WORDS)
@@ -18,11 +17,6 @@ BLOCK_BITS = 64 * len(WORDS)
 BITS_PER_CODE = 20
 
 
-def filter_bytes(expected_codes: int) -> int:
-    """The most memory that the table for so many codes takes."""
-    return _block_count(expected_codes) * (ROW_BYTES + FIELD_BYTES * (1 + len(WORDS)))
-
-
 class BloomTable:
     """The filter of a column ``code``."""
 

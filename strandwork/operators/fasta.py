@@ -13,8 +13,9 @@ def entry_lines(lines: DataFrame) -> DataFrame:
     Comment lines are left out. ``start_pos`` lays an entry's lines end to end.
     """
     header = F.when(is_header(), F.struct("line_id", name_after(">").alias("name")))
+    uncommented = lines.where(~F.col("line_text").startswith(";"))
     positioned = with_totals_before(
-        lines.where(~F.col("line_text").startswith(";")).select("line_id", "file_path", "line_text"),
+        uncommented.select("line_id", "file_path", "line_text"),
         ["file_path"],
         ["line_id"],
         header=(F.max, header),

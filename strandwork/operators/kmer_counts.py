@@ -56,14 +56,15 @@ def count_codes(
     *,
     above: int = 0,
 ) -> DataFrame:
-    """``kmer_count`` per value of the 64-bit column ``by`` and ``code``, if it exceeds ``above``."""
+    """``kmer_count`` per 64-bit ``by``, if given, and ``code``, if it exceeds ``above``."""
     keys = [by, "code"] if by else ["code"]
     return _summed(chunk_tallies(sequences, k, by, strand), keys, above)
 
 
 def count_codes_together(sequences: DataFrame, k: int, by: str) -> DataFrame:
     """Canonical ``count_codes``, placed so that a further step per ``code`` needs no shuffle."""
-    return _summed(chunk_tallies(sequences, k, by, "canonical").repartition("code"), [by, "code"], 0)
+    tallies = chunk_tallies(sequences, k, by, "canonical")
+    return _summed(tallies.repartition("code"), [by, "code"], 0)
 
 
 def chunk_tallies(sequences: DataFrame, k: int, by: str | None, strand: Strand) -> DataFrame:

@@ -83,7 +83,8 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
             for file_no, part_no, entry in parts
         ]
     )
-    files = sized_side(spark.createDataFrame(listing), listing.nbytes + len(parts) * _NUMBERING_BYTES)
+    listing_bytes = listing.nbytes + len(parts) * _NUMBERING_BYTES
+    files = sized_side(spark.createDataFrame(listing), listing_bytes)
     unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
     named = scanned.join(files, "uri", "left").withColumn("file_path", F.nvl("file_path", unlisted))
     lines = _with_line_id(named, _split_count(scanned, len(parts)))

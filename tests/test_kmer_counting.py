@@ -75,8 +75,8 @@ def test_resumed_run_keeps_finished_samples_and_redoes_half_written_ones(spark,
 
     assert rows(resume_kmer_counting(spark, study, output, samples_per_wave=1)) == expected
     assert file_states(f"{output}/s1") == finished
-    parts = sorted(Path(output, "s2").rglob("part-*"))
-    assert sum(map(written_lines, parts), []) == [f"{kmer}, {n}" for kmer, n in counts_of("s2", 5, 1)]
+    lines = sum(map(written_lines, sorted(Path(output, "s2").rglob("part-*"))), [])
+    assert lines == [f"{kmer}, {n}" for kmer, n in counts_of("s2", 5, 1)]
     assert visible_names(output) == list(READS)
     complete = file_states(output)
     assert rows(resume_kmer_counting(spark, study, output)) == expected

@@ -16,7 +16,8 @@ def plain_calls(fragments: list[tuple[int, int]]) -> list[tuple]:
     sized = [(start, end) for start, end in fragments if 120 <= end - start + 1 <= 180]
     positions = range(1, LENGTH + 1)
     spanning = {p: sum(a <= p - 60 and p + 59 <= b for a, b in sized) for p in positions}
-    score = {p: 2 * spanning[p] - sum(a <= p + 59 and p - 60 <= b for a, b in sized) for p in positions}
+    touching = {p: sum(a <= p + 59 and p - 60 <= b for a, b in sized) for p in positions}
+    score = {p: spanning[p] - (touching[p] - spanning[p]) for p in positions}
 
     def is_protected(p: int) -> bool:
         around = (score[near] for near in range(p - 500, p + 501) if near in score)
@@ -36,7 +37,8 @@ def test_calls_do_not_depend_on_the_blocks(spark, output, monkeypatch, block_bas
     monkeypatch.setattr(nucleosomes, "BLOCK_BASES", block_bases)
     chance = random.Random(0)
     centres = chance.choices(range(85, LENGTH + 200, 193), k=150) + [1050] * 60
-    fragments = [(max(1, at - chance.randint(59, 95)), at + chance.randint(59, 95)) for at in centres]
+    arms = range(59, 96)
+    fragments = [(max(1, at - chance.choice(arms)), at + chance.choice(arms)) for at in centres]
     lines = [bed_line(chrom, *fragment) for fragment in fragments for chrom in ("chr1", "chrM")]
     study = make_study(
         spark,

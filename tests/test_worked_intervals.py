@@ -15,7 +15,7 @@ from tests.support import bed_line, fasta_lines, make_study, rows
 JOBS = all_jobs()
 
 
-def on_chr1(*fields) -> str:
+def chr1(*fields) -> str:
     return bed_line("chr1", *fields)
 
 
@@ -30,13 +30,13 @@ def study(spark):
             ("u", "absent.bed", "donor", "b02", "control"),
         ],
         bed_lines={
-            "a.bed": [on_chr1(1, 10), on_chr1(10, 20), on_chr1(21, 24, "n", 0, "-"), None],
-            "b.bed": [*[on_chr1(1, 10)] * 2, on_chr1(28, 35), bed_line("chrM", 1, 4), on_chr1(9, 5)],
+            "a.bed": [chr1(1, 10), chr1(10, 20), chr1(21, 24, "n", 0, "-"), None],
+            "b.bed": [*[chr1(1, 10)] * 2, chr1(28, 35), bed_line("chrM", 1, 4), chr1(9, 5)],
         },
         track_lines={
-            "targets.bed": [on_chr1(10, 12, "t1"), on_chr1(26, 27, "t2")],
-            "exclusions.bed": [on_chr1(11, 11)],
-            "genes.bed": [on_chr1(1, 20, "g1"), on_chr1(1, 10, "g2"), on_chr1(25, 27, "g3", 0, "-")],
+            "targets.bed": [chr1(10, 12, "t1"), chr1(26, 27, "t2")],
+            "exclusions.bed": [chr1(11, 11)],
+            "genes.bed": [chr1(1, 20, "g1"), chr1(1, 10, "g2"), chr1(25, 27, "g3", 0, "-")],
         },
         reference_lines={"chr1.fa": fasta_lines("x", "ACGTACGTAC" "GGGGGNcccc" "TTTTTTTTTT", 7)},
     )
@@ -202,8 +202,8 @@ def test_job_gives_the_rows_worked_out_by_hand(spark, study, name):
 
 def test_peaks_are_chained_where_they_share_half_of_each(spark):
     peaks = {
-        "peaks_a.bed": [on_chr1(1, 10), on_chr1(11, 20), on_chr1(17, 26)],
-        "peaks_b.bed": [on_chr1(6, 15), on_chr1(1, 4), on_chr1(1, 4)],
+        "peaks_a.bed": [chr1(1, 10), chr1(11, 20), chr1(17, 26)],
+        "peaks_b.bed": [chr1(6, 15), chr1(1, 4), chr1(1, 4)],
     }
     found = JOBS["cluster_replicate_peaks"](spark, make_study(spark, track_lines=peaks))
     expected = [(1, 4, 2, 1), (1, 20, 3, 2), (17, 26, 1, 1)]
@@ -217,10 +217,10 @@ def test_samples_without_a_hit_count_as_zero_in_the_comparison_of_groups(spark):
         spark,
         manifest=[(name, name, None, None, group) for name, group, _ in samples],
         bed_lines={
-            name: [on_chr1(5, 5)] * hit + [on_chr1(7, 7)] * (3 - hit) + [on_chr1(1, 1)]
+            name: [chr1(5, 5)] * hit + [chr1(7, 7)] * (3 - hit) + [chr1(1, 1)]
             for name, _, hit in samples
         },
-        track_lines={"targets.bed": [on_chr1(1, 1, "all"), on_chr1(2, 4, "no"), on_chr1(5, 6, "some")]},
+        track_lines={"targets.bed": [chr1(1, 1, "all"), chr1(2, 4, "no"), chr1(5, 6, "some")]},
     )
     cases, controls = ([hit * 250_000 for hit in group] for group in hits.values())
     means = statistics.mean(cases), statistics.mean(controls)

@@ -38,7 +38,8 @@ WORKED = {
         [("a", "header", 1, 1, 3, 3), ("a", "short_read", 3, 3, 12, 5)]
         + [("a", "unreadable", 1, 0, 0, 0), ("b", "short_read", 1, 1, 8, 8)]
         + [("c", "short_read", 1, 1, 4, 4), ("d", "marker", 5, 4, 10, 4)]
-        + [("d", "short_read", 2, 2, 3, 2), ("d", "not_dna", 2, 2, 3, 2), ("d", "blank", 1, 1, 0, 0)],
+        + [("d", "short_read", 2, 2, 3, 2), ("d", "not_dna", 2, 2, 3, 2)]
+        + [("d", "blank", 1, 1, 0, 0)],
     ),
     "fastq_cycle_quality": (
         {},
