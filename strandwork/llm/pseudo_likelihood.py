@@ -32,26 +32,44 @@ from strandwork.plans.scratch import store
 
 # The vocabulary is broadcast; this many words take 10 MB.
 VOCABULARY_SIZE = 1 << 18
+# Words seen once stay outside it, so that the network learns how likely an unknown word is.
+MIN_COUNT = 2
 PORTIONS = 3
 LEARNING_RATE = 0.01
 BATCH_WORDS = 2048
+RUN_WORDS = 28
 
 
-class Encoded(NamedTuple):
-    """Documents end to end with padding between; their words are at ``places`` in the stream."""
+class Stream(NamedTuple):
+    """What the network sees at each position, and the class that it is to predict there."""
 
     inputs: np.ndarray
     targets: np.ndarray
+    radius: int
+
+    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Stretches that overlap so that each position is a target once, with its whole window."""
+        for start in range(self.radius, len(self.inputs) - self.radius, BATCH_WORDS):
+            end = min(start + BATCH_WORDS, len(self.inputs) - self.radius)
+            yield self.inputs[start - self.radius : end + self.radius], self.targets[start:end]
+
+    def shuffled(self, random: np.random.Generator) -> "Stream":
+        """The same targets and windows in short runs of random order, so batches mix documents."""
+        starts = random.permutation(np.arange(0, len(self.inputs), RUN_WORDS))
+        places = starts[:, None] + np.arange(-self.radius, RUN_WORDS + self.radius)
+        targets = self.targets.take(places, mode="clip")
+        targets[:, : self.radius] = targets[:, -self.radius :] = NO_TARGET
+        return Stream(self.inputs.take(places, mode="clip").ravel(), targets.ravel(), self.radius)
+
+
+class Encoded(NamedTuple):
+    """Documents end to end with padding around each; their words are at ``places``."""
+
+    stream: Stream
     places: np.ndarray
     log_shares: np.ndarray
     bounds: np.ndarray
 
-    def batches(self, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Stretches that overlap so that each position is a target once, with its whole window."""
-        for start in range(radius, len(self.inputs) - radius, BATCH_WORDS):
-            end = min(start + BATCH_WORDS, len(self.inputs) - radius)
-            yield self.inputs[start - radius : end + radius], self.targets[start:end]
-
 
 class Vocabulary:
     """Words by falling count, in classes of about equal mass. The last class is for all others."""
@@ -82,7 +100,8 @@ class Vocabulary:
         targets = np.full(len(inputs), NO_TARGET)
         inputs[places] = np.where(has_own_input, ranks + 1, half + words.view(np.int64) % half)
         targets[places] = self._classes[ranks]
-        return Encoded(inputs, targets, places, self._log_shares[ranks], spans.bounds)
+        stream = Stream(inputs, targets, radius)
+        return Encoded(stream, places, self._log_shares[ranks], spans.bounds)
 
 
 @dataclass(frozen=True)
@@ -97,7 +116,7 @@ class MaskedModel:
         """Each word's log-probability given its neighbours, and the bounds of each text's words."""
         network = WindowNetwork(self.shape, self.weights)
         encoded = self.vocabulary.encode(texts)
-        batches = (network.log_probabilities(*part) for part in encoded.batches(self.shape.radius))
+        batches = (network.log_probabilities(*part) for part in encoded.stream.batches())
         of_classes = np.concatenate([np.zeros(self.shape.radius), *batches])
         return of_classes[encoded.places] + encoded.log_shares, encoded.bounds
 
@@ -147,7 +166,8 @@ def _count_vocabulary(documents: DataFrame, size: int, shape: NetworkShape) -> V
 
     tallies = map_texts(documents, tally, "word bigint, count bigint")
     totals = store(tallies.groupBy("word").agg(F.sum("count").alias("count")), all=F.sum("count"))
-    common = totals.rows.orderBy(F.desc("count"), "word").limit(size).toArrow()
+    contenders = totals.rows.where(F.col("count") >= MIN_COUNT)
+    common = contenders.orderBy(F.desc("count"), "word").limit(size).toArrow()
     counts = common["count"].to_numpy()
     rare = (totals.row_count - len(counts), (totals.metrics["all"] or 0) - counts.sum())
     return Vocabulary(common["word"].to_numpy().view(np.uint64), counts, rare, shape)
@@ -177,7 +197,7 @@ def _train_copies(
         for chunk in chunks_of(batches, size=CHUNK_BYTES):
             encoded = vocabulary.value.encode(chunk["text"])
             words += len(encoded.places)
-            for inputs, targets in encoded.batches(shape.radius):
+            for inputs, targets in encoded.stream.shuffled(np.random.default_rng(words)).batches():
                 optimizer.step(network.gradient(inputs, targets))
         if words:
             cells = np.arange(shape.size, dtype=np.int32)

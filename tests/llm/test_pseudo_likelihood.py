@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from strandwork.llm import pseudo_likelihood
+from strandwork.llm.corpus import is_held_out, read_corpus_table
 from strandwork.llm.pseudo_likelihood import score_documents, train_masked_model
 from strandwork.llm.window_network import NO_TARGET, NetworkShape, WindowNetwork
 from tests.llm.corpus_rows import ODD_TEXTS, documents
@@ -64,6 +66,25 @@ def test_scores_depend_on_neither_neighbouring_texts_nor_batches(model, monkeypa
     np.testing.assert_allclose(among_others, alone, atol=1e-5)
 
 
+def test_shuffling_keeps_every_word_once_with_its_window(model):
+    def examples(stream):
+        places = np.flatnonzero(stream.targets != NO_TARGET)
+        return [(stream.targets[at], *stream.inputs[at - 2 : at + 3]) for at in places]
+
+    stream = model.vocabulary.encode(pa.chunked_array([[paired(n, n) for n in range(30)]])).stream
+    shuffled = examples(stream.shuffled(np.random.default_rng(0)))
+    assert shuffled != examples(stream) and sorted(shuffled) == sorted(examples(stream))
+
+
+def test_context_beats_word_counts_alone_on_held_out_documents(spark, data_folder):
+    corpus = read_corpus_table(spark, str(data_folder / "sf0.01"), "documents")
+    trained = train_masked_model(corpus.where(~is_held_out()))
+    weights = trained.shape.initial_weights(trained.vocabulary.class_shares, 0)
+    unseen = corpus.where(is_held_out()).toArrow()["text"]
+    by_counts, _ = replace(trained, weights=weights).word_scores(unseen)
+    assert trained.word_scores(unseen)[0].mean() > by_counts.mean() + 0.1
+
+
 def test_unseen_text_beats_its_scrambled_self_and_odd_texts_have_scores(spark, model):
     text = paired(20_000, "unseen")
     scrambled = " ".join(random.Random(0).sample(text.split(), 40_000))
