@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strandwork.llm import queries
+from strandwork.llm.__main__ import main
 from strandwork.llm.corpus import is_held_out, read_corpus_table
 from strandwork.plans.scratch import materialize
 from tests.llm.corpus_rows import documents, edited, prose
@@ -49,6 +50,13 @@ def test_held_out_rows_are_predicted_and_never_learned(
     assert count > 100 and accuracy >= 0.98
 
 
+def test_command_line_writes_a_row_per_document(spark, corpus, output, monkeypatch):
+    monkeypatch.setattr("strandwork.llm.__main__.start_session", lambda _: spark)
+    main(["benchmark_leaks", corpus, output])
+    given = read_corpus_table(spark, corpus, "documents")
+    assert rows(spark.read.parquet(output), "doc_id") == rows(given, "doc_id")
+
+
 def test_empty_tables_give_empty_results(spark, corpus, tmp_path):
     for table in TABLES:
         empty = pq.read_schema(f"{corpus}/{table}.parquet").empty_table()
