@@ -82,17 +82,18 @@ def join_unbranched(paths: Stored, k: int) -> Stored:
     tasks = 1 + (paths.row_count + paths.memory_bytes // LETTERS_PER_LOAD) // PATHS_PER_TASK
     if tasks > 1:
         tasks = max(tasks, full_width(waiting))
-    meeting_point = _minimizer("tail", k)
+    # Unlike a plain shuffle, a rebalance lets Spark split the nodes of a frequent minimizer.
+    by_minimizer = waiting.withColumn("minimizer", _minimizer("tail", k))
+    dealt = by_minimizer.hint("rebalance", tasks, "minimizer").sortWithinPartitions("minimizer")
     is_finished = F.col("previous") == F.col("hook")
     finished = []
     while tasks:
-        dealt = waiting.repartition(tasks, meeting_point)
         joined = map_chunks(dealt, _join_neighbours, _LINKED_SCHEMA, chunk_rows=2 * PATHS_PER_TASK)
         stored = store(joined, load=F.sum(F.when(~is_finished, _load()).otherwise(0)))
         finished.append(stored.rows.where(is_finished))
         waiting = stored.rows.where(~is_finished)
         tasks = math.ceil((stored.metrics["load"] or 0) / PATHS_PER_TASK)
-        meeting_point = _random_end(len(finished))
+        dealt = waiting.repartition(max(tasks, 1), _random_end(len(finished)))
     is_ring = (F.col("hook") != _END).alias("is_ring")
     return store(reduce(DataFrame.union, finished).select(*PATH_COLUMNS, is_ring))
 

@@ -8,12 +8,13 @@ overwritten or removed, so readers always see a complete earlier state. One writ
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from strandwork.sources.storage import Storage
+from strandwork.sources.storage import CONCURRENT_REQUESTS, Storage, concurrently
 
 Commit = dict[str, Any]
 
@@ -41,10 +42,11 @@ class CommittedOutput:
         self._storage.publish_text(self._record_path(number), record)
 
     def commits(self) -> Iterator[Commit]:
-        """The records, newest first, each read when it is asked for."""
+        """The records, newest first, read several at a time as they are asked for."""
         records = self._storage.entries(f"{self._folder}/commits")
-        for path in sorted((record.path for record in records), reverse=True):
-            yield json.loads(self._storage.read_text(path))
+        newest_first = sorted((record.path for record in records), reverse=True)
+        for paths in batched(newest_first, CONCURRENT_REQUESTS):
+            yield from map(json.loads, concurrently(self._storage.read_text, paths))
 
     def read(self, commits: Iterable[Commit]) -> DataFrame:
         """The rows of these steps, in one scan."""
