@@ -1,19 +1,9 @@
-WITH lines AS (
-    SELECT *, regexp_matches(line_text, '^[\x00-\x20]*>') AS is_header,
-        count(*) FILTER (is_header) OVER (PARTITION BY file_path ORDER BY line_id) AS entry
-    FROM screen_lines WHERE NOT starts_with(line_text, ';')
-),
-entries AS (
-    SELECT min(regexp_extract(line_text, '>([^ \t]*)', 1)) FILTER (is_header) AS contaminant,
-        upper(string_agg(if(is_header, '', line_text), '' ORDER BY line_id)) AS letters
-    FROM lines WHERE entry > 0 GROUP BY file_path, entry
-),
-markers AS (
+WITH markers AS (
     SELECT least(word, reverse(translate(word, 'ACGT', 'TGCA'))) AS kmer,
         min(contaminant) AS marked_name
     FROM (
         SELECT contaminant, letters[i : i + 20] AS word
-        FROM (SELECT *, unnest(generate_series(1, length(letters))) AS i FROM entries)
+        FROM (SELECT *, unnest(generate_series(1, length(letters))) AS i FROM screen_entries)
     )
     WHERE regexp_full_match(word, '[ACGT]{21}') GROUP BY 1 HAVING count(DISTINCT contaminant) = 1
 ),

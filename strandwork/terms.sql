@@ -117,6 +117,16 @@ genome_runs AS NOT MATERIALIZED (
     FROM (SELECT *, regexp_extract(ahead, '^[ACGT]*') AS run FROM genome_positions)
 ),
 
+screen_entries AS NOT MATERIALIZED (
+    SELECT min(regexp_extract(line_text, '>([^ \t]*)', 1)) FILTER (is_header) AS contaminant,
+        upper(string_agg(if(is_header, '', line_text), '' ORDER BY line_id)) AS letters
+    FROM (
+        SELECT *, regexp_matches(line_text, '^[\x00-\x20]*>') AS is_header,
+            count(*) FILTER (is_header) OVER (PARTITION BY file_path ORDER BY line_id) AS entry
+        FROM screen_lines WHERE NOT starts_with(line_text, ';')
+    )
+    WHERE entry > 0 GROUP BY file_path, entry
+),
 fastq_entries AS MATERIALIZED (
     SELECT line_id, file_path, line_text, lead(line_text, 1) OVER in_order AS letters,
         lead(line_text, 2) OVER in_order AS separator, lead(line_text, 3) OVER in_order AS quality
