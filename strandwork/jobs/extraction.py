@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import fasta_entry, on_strand
@@ -12,6 +13,7 @@ from strandwork.functions.paths import FASTA_SUFFIX, with_suffix
 from strandwork.operators import bed
 from strandwork.operators.extraction import SequenceIndex
 from strandwork.operators.samples import file_owners, only_samples
+from strandwork.plans.names import collect_per_name
 from strandwork.plans.ordering import with_row_number
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.quarantine import write_quarantine
@@ -69,13 +71,14 @@ def extract_sample_sequences(
         Storage(spark).refuse_existing(output)
     study = Study.of(spark, study)
     study = study.with_manifest(only_samples(study.manifest(), samples))
-    lines = _owned_lines(study)
+    owners = _owned_files(study)
+    lines = _owned_lines(study, owners)
     if strict:
         bed.require_shape(lines, "region")
 
     # Regions are numbered before they get their bases, so that only narrow rows are sorted.
     index = SequenceIndex(study.genome)
-    regions = materialize(_numbered_regions(study, lines, index))
+    regions = materialize(_numbered_regions(lines, owners, index))
     sequences = index.extract(regions).withColumn("bases", F.lower("bases"))
     if output is not None:
         _write_extraction(study, regions, sequences, output)
@@ -142,20 +145,25 @@ def report_lost_regions(spark: SparkSession, study: StudySource) -> DataFrame:
     )
 
 
-def _owned_lines(study: Study) -> DataFrame:
+def _owned_files(study: Study) -> pa.Table:
+    """Each ``sample_uuid`` and ``file_path``, with a ``file_no`` that ascends with the paths."""
+    owners = sorted(collect_per_name(file_owners(study.manifest())))
+    records = [row.asDict() | {"file_no": number} for number, row in enumerate(owners)]
+    kinds = {"sample_uuid": pa.string(), "file_path": pa.string(), "file_no": pa.int32()}
+    return pa.Table.from_pylist(records, pa.schema(kinds))
+
+
+def _owned_lines(study: Study, owners: pa.Table) -> DataFrame:
     """The lines of the samples' files. A short list of paths is pushed into the scan."""
-    lines, owners = study.table("bed_lines"), file_owners(study.manifest())
-    paths = [row.file_path for row in owners.take(PUSHED_PATHS + 1)]
-    if len(paths) <= PUSHED_PATHS:
-        return lines.where(F.col("file_path").isin(paths))
-    return lines.join(owners, "file_path", "left_semi")
-
-
-def _numbered_regions(study: Study, lines: DataFrame, index: SequenceIndex) -> DataFrame:
-    in_path_order = Window.partitionBy("sample_uuid").orderBy("file_path")
-    owners = file_owners(study.manifest().repartition("sample_uuid"))
-    owners = owners.withColumn("file_no", F.row_number().over(in_path_order))
-    regions = bed.shaped(lines.join(owners, "file_path"), "region")
+    lines = study.table("bed_lines")
+    if owners.num_rows <= PUSHED_PATHS:
+        return lines.where(F.col("file_path").isin(owners["file_path"].to_pylist()))
+    return lines.join(study.spark.createDataFrame(owners), "file_path", "left_semi")
+
+
+def _numbered_regions(lines: DataFrame, owners: pa.Table, index: SequenceIndex) -> DataFrame:
+    owned = lines.join(lines.sparkSession.createDataFrame(owners), "file_path")
+    regions = bed.shaped(owned, "region")
     order = ["file_no", "line_id"]
     numbered = with_row_number(index.on_genome(regions), ["sample_uuid"], order, "output_line")
     return numbered.select("sample_uuid", "output_line", *bed.REGION_COLUMNS)
