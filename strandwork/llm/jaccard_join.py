@@ -18,6 +18,7 @@ smallest ``doc_id`` that is not null.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -218,17 +219,17 @@ def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     """How many shingles different sets share, as products of their incidence matrices."""
     first = left[0]
     members = sets[first : right[-1] + 1]
-    rows = np.repeat(np.arange(len(members)), [len(shingles) for shingles in members])
-    _, numbers, uses = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
-    is_shared = uses[numbers] > 1
-    rows, columns = rows[is_shared], (np.cumsum(uses > 1) - 1)[numbers[is_shared]]
+    rows = np.repeat(np.arange(len(members)), list(map(len, members)))
+    shingles = np.concatenate(members)
+    order = np.argsort(shingles)
+    repeats = np.append(False, np.diff(shingles[order]) == 0)
+    is_shared = repeats | np.roll(repeats, -1)
+    rows, numbers = rows[order][is_shared], np.cumsum(~repeats[is_shared]) - 1
+    products, columns = np.divmod(numbers, SHINGLES_PER_PRODUCT)
 
     overlaps = np.zeros((len(left), len(right)))
-    total = np.count_nonzero(uses > 1)
-    for start in range(0, total, SHINGLES_PER_PRODUCT):
-        count = min(SHINGLES_PER_PRODUCT, total - start)
-        inside = (start <= columns) & (columns < start + count)
-        incidence = np.zeros((len(members), count), np.float32)
-        incidence[rows[inside], columns[inside] - start] = 1
+    for start, end in pairwise(bounds_of(np.bincount(products))):
+        incidence = np.zeros((len(members), columns[end - 1] + 1), np.float32)
+        incidence[rows[start:end], columns[start:end]] = 1
         overlaps += incidence[left - first] @ incidence[right - first].T
     return overlaps
