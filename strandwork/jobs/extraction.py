@@ -16,6 +16,7 @@ from strandwork.operators.samples import file_owners, only_samples
 from strandwork.plans.names import collect_per_name
 from strandwork.plans.ordering import with_row_number
 from strandwork.plans.scratch import materialize
+from strandwork.session import meanwhile
 from strandwork.sinks.quarantine import write_quarantine
 from strandwork.sinks.text import safe_name, write_files, write_numbered
 from strandwork.sources.storage import Entry, Storage, concurrently
@@ -71,13 +72,14 @@ def extract_sample_sequences(
         Storage(spark).refuse_existing(output)
     study = Study.of(spark, study)
     study = study.with_manifest(only_samples(study.manifest(), samples))
+    tiling = meanwhile(spark, lambda: SequenceIndex(study.genome))
     owners = _owned_files(study)
     lines = _owned_lines(study, owners)
     if strict:
         bed.require_shape(lines, "region")
 
     # Regions are numbered before they get their bases, so that only narrow rows are sorted.
-    index = SequenceIndex(study.genome)
+    index = tiling.result()
     regions = materialize(_numbered_regions(lines, owners, index))
     sequences = index.extract(regions).withColumn("bases", F.lower("bases"))
     if output is not None:

@@ -19,13 +19,17 @@ from strandwork.operators.kmer_counts import count_kmers
 from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.samples import sample_key, sample_list, with_sample_uuid
 from strandwork.plans.names import distinct_names
+from strandwork.plans.partitions import full_width
 from strandwork.plans.scratch import materialize, new_path
+from strandwork.session import meanwhile
 from strandwork.sinks.text import safe_name, write_folders, write_parts
 from strandwork.sources.storage import Storage, concurrently
 from strandwork.study import TARGETS, Study, StudySource
 
 # What stands between a k-mer and its count in the text output.
 COUNT_SEPARATOR = ", "
+# Records whose starts differ only in so many low bits are extracted by the same task.
+LOCUS_BITS = 7
 
 
 def count_kmers_in_files(
@@ -130,12 +134,16 @@ def on_target_fragment_kmers(
     ``output`` gets each stage's result per sample, below ``records``, ``sequences`` and ``kmers``.
     """
     study = Study.of(spark, study)
+    tiling = meanwhile(spark, lambda: SequenceIndex(study.genome))
     records = study.owned(bed.records(study.table("bed_lines")))
     panel = IntervalIndex.outline_of(bed.records(study.track_lines(targets)))
     on_target = panel.hits(records.select("sample_uuid", *bed.RECORD_COLUMNS)).distinct()
     if output is not None:
         on_target = materialize(on_target)
-    sequences = SequenceIndex(study.genome).extract(on_target).withColumn("bases", F.upper("bases"))
+    # Neighbouring records share most of their k-mers, which their task then tallies as one.
+    locus = "sample_uuid", "chrom", F.shiftright("start_pos", LOCUS_BITS)
+    by_locus = on_target.repartition(full_width(records), *locus)
+    sequences = tiling.result().extract(by_locus).withColumn("bases", F.upper("bases"))
     if output is not None:
         sequences = materialize(sequences)
     counts = count_kmers(sequences.withColumn("sample_key", sample_key()), k, "sample_key", above)

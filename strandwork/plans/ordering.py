@@ -33,10 +33,10 @@ def with_totals_before(
     A total is ``(F.sum, value)``, which is 0 for the first row, or ``(F.max, value)``, which is
     null for it. The last ``order`` column must be an integer that no two rows of a group share;
     any before it should have few values per group. ``are_blocks`` tells that each row already
-    sums up a block of the input.
+    sums up a block of the input, and that a group's blocks are few enough for one window.
     """
     levels = [] if are_blocks else [BLOCK_BITS]
-    if dict(rows.dtypes)[order[-1]] == "bigint":
+    if levels and dict(rows.dtypes)[order[-1]] == "bigint":
         levels.append(OUTER_BLOCK_BITS)
     valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
     aggregates = {name: aggregate for name, (aggregate, _) in totals.items()}

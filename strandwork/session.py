@@ -1,10 +1,11 @@
 """The Spark session that the command line uses, and what any session needs to run the library."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied where the cluster or spark-submit has not chosen otherwise. Joins on a hot key rely on
@@ -52,6 +53,14 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+def meanwhile[Result](spark: SparkSession, step: Callable[[], Result]) -> Future[Result]:
+    """Start a step's Spark jobs beside the caller's, for steps that each leave most cores idle."""
+    pool = ThreadPoolExecutor(1)
+    started = pool.submit(inheritable_thread_target(spark)(step))
+    pool.shutdown(wait=False)
+    return started
+
+
 def ship_with_tasks() -> None:
     """Send the library's Arrow functions along with their tasks; executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
