@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.partitions import spread
-from strandwork.session import ship_with_tasks
+from strandwork.session import set_if_unset, ship_with_tasks
 from strandwork.sources.storage import Storage
 from strandwork.sources.tables import table_path
 
 # Tasks work on about this much text at a time, which keeps their arrays near the processor cache.
 CHUNK_BYTES = 1 << 20
+# By default a whole split goes to Python as one batch, which both sides copy off the heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,7 +61,11 @@ def unboxed(rows: DataFrame, text: Column, **columns: Column) -> DataFrame:
 def map_texts(
     documents: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str, *carried: Column | str
 ) -> DataFrame:
-    """Apply a vectorised step to chunks of whole ``text`` values and the carried columns."""
+    """Apply a vectorised step to chunks of whole ``text`` values and the carried columns.
+
+    Unless the session has chosen a size for Arrow batches, this sets it to that of a chunk.
+    """
+    set_if_unset(documents.sparkSession, BATCH_SETTING, str(CHUNK_BYTES))
     rows = spread(documents.select(*carried, whole_text().alias("text")))
     return map_chunks(rows, step, schema, chunk_bytes=CHUNK_BYTES)
 
