@@ -6,6 +6,9 @@ vectors by adding them, weighted by the square root of their counts so that no r
 it. A language's prototype is the profile of all its training texts, and a document gets the
 language whose prototype has the highest cosine with its own profile.
 
+That cosine grows with a text's length. So a text is rejected by its *fit*: its cosine over the one
+to be expected of a text of that length drawn from the language's trigrams.
+
 Letters are lower-cased, and whatever stands between them is one word break.
 
 Odd rows: a text that is null or has no letter is ``und`` with score 0, as is every text if nothing
@@ -26,6 +29,7 @@ from strandwork.llm.corpus import CHUNK_BYTES, Shared, map_texts, whole_text
 from strandwork.llm.hashing import GOLDEN, scramble
 from strandwork.llm.text_arrays import TextArray, factorize, owners
 from strandwork.plans.batches import chunks_of, sum_arrays
+from strandwork.plans.joins import with_group_totals
 from strandwork.plans.partitions import spread
 from strandwork.plans.scratch import materialize
 
@@ -35,6 +39,9 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 4096
 # Unrelated profiles have a cosine of 0 +- 1 / sqrt(dimensions). A match must be so many times that.
 NOISE_DEVIATIONS = 3
+MIN_FIT = 0.4
+# The numbers of trigrams for which the expected cosine is worked out.
+LENGTH_GRID = tuple(4**power for power in range(12))
 
 _CODE_BITS = 21
 # Trigrams and documents per matrix product, which bounds a task's memory.
@@ -44,10 +51,11 @@ _DOCUMENT_BLOCK = 1024
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Languages in code-point order, each with a row of ``prototypes`` of length 1."""
+    """Languages in code-point order, each with a unit prototype and its ``expected`` cosines."""
 
     languages: list[str]
     prototypes: np.ndarray
+    expected: np.ndarray
 
     @property
     def noise_level(self) -> float:
@@ -55,16 +63,19 @@ class LanguageProfiles:
         return NOISE_DEVIATIONS / self.prototypes.shape[1] ** 0.5
 
     def predict(self, texts: pa.ChunkedArray) -> pa.StructArray:
-        """``lang_pred`` and ``score`` of each text."""
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """``lang_pred``, ``score`` and ``fit`` of each text."""
+        best, (scores, fits) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
         if self.languages:
-            shape = (len(texts), self.prototypes.shape[1])
-            profiles = _bundle(*_tally(*_trigrams(texts)), shape)
-            known = np.flatnonzero(profiles.any(axis=1))
+            text, trigrams = _trigrams(texts)
+            profiles = _bundle(*_tally(text, trigrams), (len(texts), self.prototypes.shape[1]))
+            lengths = np.bincount(text, minlength=len(texts))
+            known = np.flatnonzero(lengths)
             cosines = _unit_rows(profiles[known]) @ self.prototypes.T
             best[known], scores[known] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
+            expected = [np.interp(lengths[n], LENGTH_GRID, self.expected[best[n]]) for n in known]
+            fits[known] = scores[known] / expected
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, scores, fits], ["lang_pred", "score", "fit"])
 
 
 def learn_profiles(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageProfiles:
@@ -85,9 +96,8 @@ def learn_profiles(examples: DataFrame, dimensions: int = DIMENSIONS) -> Languag
         .groupBy("lang", "trigram")
         .agg(F.sum("count").alias("count"))
     )
-    languages = sorted(row.lang for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
+    expected = _expected_cosines(totals)
+    languages = sorted(expected)
     shape = (len(languages), dimensions)
 
     def bundle(batch: pa.Table) -> np.ndarray:
@@ -96,25 +106,29 @@ def learn_profiles(examples: DataFrame, dimensions: int = DIMENSIONS) -> Languag
         row = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
         return _bundle(row, column, batch["count"].to_numpy(), distinct, shape)
 
-    return LanguageProfiles(languages, _unit_rows(sum_arrays(totals, bundle, shape)))
+    prototypes = _unit_rows(sum_arrays(totals, bundle, shape))
+    return LanguageProfiles(languages, prototypes, np.array([expected[name] for name in languages]))
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the winning cosine, from the text alone."""
+    """``doc_id``, ``lang_pred``, the winning cosine as ``score``, and ``fit``."""
     texts = spread(documents.select("doc_id", "text"))
     return texts.select("doc_id", _prediction(texts, profiles).alias("found")).select(
         "doc_id", "found.*"
     )
 
 
-def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """The documents that resemble some learned language more than noise does, unchanged.
+def keep_known_languages(
+    documents: DataFrame, profiles: LanguageProfiles, min_fit: float = MIN_FIT
+) -> DataFrame:
+    """The documents that fit a learned language and resemble it more than noise does, unchanged.
 
     If no language was learned, nothing speaks against a text, and only those without a letter go.
     """
     if not profiles.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
-    return documents.where(_prediction(documents, profiles)["score"] > profiles.noise_level)
+    found = _prediction(documents, profiles)
+    return documents.where((found["score"] > profiles.noise_level) & (found["fit"] >= min_fit))
 
 
 def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
@@ -127,10 +141,21 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return (1 - 2 * np.unpackbits(bound.view(np.uint8), axis=1).view(np.int8)).astype(np.float32)
 
 
+def _expected_cosines(totals: DataFrame) -> dict[str, list[float]]:
+    """Per language and length. A count with mean m has a root of about m / sqrt(1 + m)."""
+    share = F.col("count") / F.col("total")
+    cosines = (F.sum(share * F.sqrt(share / (share + 1 / length))) for length in LENGTH_GRID)
+    shares = with_group_totals(totals, ["lang"], total=F.sum("count"))
+    expected = dict(shares.groupBy("lang").agg(F.array(*cosines)).take(MAX_LANGUAGES + 1))
+    if len(expected) > MAX_LANGUAGES:
+        raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
+    return expected
+
+
 def _prediction(documents: DataFrame, profiles: LanguageProfiles) -> Column:
     shared = Shared(documents.sparkSession, profiles)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, fit double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = (pa.record_batch({"text": texts}) for texts in batches)
         for chunk in chunks_of(tables, size=CHUNK_BYTES):

@@ -132,4 +132,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from prototypes of the documents that are not ``held_out``."""
     documents = read_corpus_table(spark, folder, "documents")
     found = language_id.identify_languages(documents, standard_profiles(documents))
-    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "fit")

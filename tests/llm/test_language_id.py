@@ -1,9 +1,12 @@
+import random
+import string
+
 import numpy as np
 import pytest
 
 from strandwork.llm import language_id
 from tests.llm.corpus_rows import ODD_TEXTS, documents, prose
-from tests.support import rows
+from tests.support import plan_text, rows
 
 LANGUAGES = ["de", "en", "es"]
 
@@ -25,24 +28,27 @@ def test_unseen_texts_get_their_language_whatever_their_label_says(spark, profil
     unseen = [(n, prose(4 + n, ("new", n), LANGUAGES[n % 3]).title(), "xx") for n in range(150)]
     found = rows(language_id.identify_languages(documents(spark, unseen), profiles))
     assert profiles.languages == LANGUAGES
-    assert [lang for _, lang, _ in found] == LANGUAGES * 50
-    assert all(profiles.noise_level < score <= 1 for *_, score in found)
+    assert [lang for _, lang, *_ in found] == LANGUAGES * 50
+    assert all(profiles.noise_level < score <= 1 and fit > 0.6 for *_, score, fit in found)
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
     found = rows(language_id.identify_languages(documents(spark, enumerate(ODD_TEXTS)), profiles))
-    assert [row[1:] for row in found[:4]] == [("und", 0.0)] * 4
-    assert all(lang in LANGUAGES and 0 <= score <= 1 for _, lang, score in found[4:])
+    assert [row[1:] for row in found[:4]] == [("und", 0, 0)] * 4
+    assert all(lang in LANGUAGES and 0 <= score <= 1 for _, lang, score, _ in found[4:])
 
 
-def test_filter_rejects_an_unknown_script_and_keeps_whole_rows(spark, profiles):
+def test_filter_rejects_unknown_scripts_and_gibberish_and_keeps_whole_rows(spark, profiles):
     good = [(1, prose(20_000, "long")), (None, prose(9, 1, "es")), (None, prose(9, 1, "es"))]
-    given = documents(spark, [*good, (2, prose(300, 1, "ru")), (3, None), (4, "7 + 7")])
-    assert rows(language_id.keep_known_languages(given, profiles)) == rows(documents(spark, good))
+    gibberish = "".join(random.Random(0).choices(string.ascii_lowercase + "    ", k=2000))
+    bad = [prose(300, 1, "ru"), gibberish, "the " * 500, None, "7 + 7"]
+    kept = language_id.keep_known_languages(documents(spark, [*good, *enumerate(bad)]), profiles)
+    assert plan_text(kept).count("predict(") == 1
+    assert rows(kept) == rows(documents(spark, good))
 
 
 def test_without_examples_every_text_is_undetermined_and_only_letterless_ones_go(spark):
     given = documents(spark, [(1, "words"), (2, "12")])
     nothing = language_id.learn_profiles(given)
-    assert rows(language_id.identify_languages(given, nothing)) == [(1, "und", 0), (2, "und", 0)]
+    assert rows(language_id.identify_languages(given, nothing), "lang_pred") == [("und",)] * 2
     assert rows(language_id.keep_known_languages(given, nothing), "doc_id") == [(1,)]
