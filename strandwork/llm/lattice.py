@@ -14,7 +14,7 @@ import numpy as np
 
 # Neighbouring cells that a vector enters in each table.
 PROBES = 2
-# The lattice's unit, in distances of a pair at the threshold.
+# The lattice's smallest unit, in distances of a pair at the threshold.
 CELL_WIDTH = 5.5
 # Blocks are added until an entry expects to meet at most so many unrelated vectors.
 STRANGERS_PER_CELL = 0.25
@@ -55,11 +55,12 @@ class LatticeTables:
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
         distance = math.sqrt(2 - 2 * threshold)
-        width = float(np.clip(CELL_WIDTH * distance, _NARROWEST_CELL, _WIDEST_CELL))
-        # The chance that orthogonal vectors share a block's cell, from the density of their offset.
-        meeting = (2 * math.pi * (2 / width**2 + 2 * _CELL_VARIANCE)) ** -4
-        entries = max(vectors, 1) * (1 + PROBES)
-        blocks = math.ceil(math.log(STRANGERS_PER_CELL / entries, meeting))
+        narrowest = float(np.clip(CELL_WIDTH * distance, _NARROWEST_CELL, _WIDEST_CELL))
+        allowed = STRANGERS_PER_CELL / (max(vectors, 1) * (1 + PROBES))
+        blocks = math.ceil(math.log(allowed, _meeting_chance(narrowest)))
+        # Whole blocks overshoot. Wider cells give that back, and then fewer tables are needed.
+        widths = np.linspace(narrowest, min(2 * narrowest, _WIDEST_CELL))
+        width = float(widths[_meeting_chance(widths) ** blocks <= allowed].max(initial=narrowest))
 
         trial = cls(width, blocks, 1, seed, shortest_vectors())
         tables = math.ceil(math.log1p(-recall) / math.log1p(-trial.hit_rate(distance)))
@@ -104,6 +105,11 @@ class LatticeTables:
         return np.column_stack(names)
 
 
+def _meeting_chance(width: float | np.ndarray) -> float | np.ndarray:
+    """The chance that orthogonal vectors share a block's cell, from the density of their offset."""
+    return (2 * math.pi * (2 / width**2 + 2 * _CELL_VARIANCE)) ** -4
+
+
 def _nearest_even(points: np.ndarray) -> np.ndarray:
     """Round, and where the sum is odd, round the least certain coordinate the other way."""
     rounded = np.rint(points)
