@@ -31,8 +31,8 @@ from strandwork.llm.corpus import boxed, fingerprint, map_texts, whole_text
 from strandwork.llm.hashing import GOLDEN, RunHasher, scramble
 from strandwork.llm.text_arrays import TextArray, bounds_of, expand
 from strandwork.plans.batches import joined_bytes
-from strandwork.plans.joins import lookup
-from strandwork.plans.scratch import keeping_last_table, materialize
+from strandwork.plans.joins import join_side, lookup
+from strandwork.plans.scratch import keeping_last_table, materialize, store
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -77,13 +77,21 @@ def drop_near_duplicates(
     """Exactly one row of each class, the one with the smallest id, with all its columns."""
     classes = _classes(documents, RecallModel(threshold, recall), shingle_words, count_links=False)
     rows = boxed(documents, fingerprint=fingerprint())
-    keepers = (
-        rows.join(classes.where("names_class"), "fingerprint")
-        .where("row.doc_id <=> class_id")
+    is_first = "names_class AND row.doc_id <=> class_id"
+    kept = rows.join(classes, "fingerprint", "left").where(f"names_class IS NULL OR {is_first}")
+
+    # Only rows that repeat both the id and the text of a class's first are brought together.
+    firsts = rows.join(classes, "fingerprint").where(is_first)
+    tied = store(firsts.groupBy("fingerprint").count().where("count > 1"))
+    if not tied.row_count:
+        return kept.select("row.*")
+    winners = (
+        kept.join(join_side(tied), "fingerprint", "left_semi")
         .groupBy("fingerprint")
         .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     )
-    return rows.join(classes, "fingerprint", "left_anti").unionByName(keepers).select("row.*")
+    untied = kept.join(join_side(tied), "fingerprint", "left_anti")
+    return untied.select("row.*").union(winners.select("row.*"))
 
 
 @keeping_last_table()

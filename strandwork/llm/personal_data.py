@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strandwork.llm.corpus import boxed, fingerprint, unboxed, whole_text
 from strandwork.llm.personal_mentions import CANDIDATE, context_words, find_mentions
-from strandwork.plans.joins import join_side, lookup
+from strandwork.plans.joins import broadcast_limit, join_side, lookup
 from strandwork.plans.partitions import spread
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import Stored, keeping_last_table, materialize, store
@@ -123,10 +123,12 @@ def _pattern_graph(documents: DataFrame, mentions: DataFrame, settings: Bootstra
         .agg(F.count("*").alias("values"), F.sum("filled").alias("filled"))
         .where(F.col("values") >= settings.min_support)
     )
+    # A list too long to broadcast is joined only after counting, when no phrase is hot any more.
+    phrases = _phrases(documents)
+    if shortlist.memory_bytes <= broadcast_limit(documents.sparkSession):
+        phrases = phrases.join(join_side(shortlist), "phrase", "left_semi")
     specific = (
-        _phrases(documents)
-        .join(join_side(shortlist), "phrase", "left_semi")
-        .groupBy("phrase")
+        phrases.groupBy("phrase")
         .count()
         .join(join_side(shortlist), "phrase")
         .where(F.col("filled") >= settings.min_specificity * F.col("count"))

@@ -6,8 +6,9 @@ import re
 
 from strandwork.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from strandwork.llm.queries import personal_data_report
+from strandwork.plans.joins import BROADCAST_SETTING
 from tests.llm.corpus_rows import ODD_TEXTS, documents, prose
-from tests.support import rows
+from tests.support import rows, settings
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,13 +72,14 @@ def test_patterns_discover_unseen_identifiers_step_by_step(spark):
     }
     given = documents(spark, [*enumerate(texts), *((n, text) for n, (text, _) in probes.items())])
 
-    def spans_of_probes(settings: Bootstrap) -> dict:
-        found = find_personal_data(given, settings).where("doc_id < 0").collect()
+    def spans_of_probes(bootstrap: Bootstrap) -> dict:
+        found = find_personal_data(given, bootstrap).where("doc_id < 0").collect()
         return {row.doc_id: [tuple(span)[:4] for span in row.spans] for row in found}
 
     expected = {number: spans for number, (_, spans) in probes.items()}
     assert spans_of_probes(Bootstrap()) == expected
-    assert spans_of_probes(Bootstrap(iterations=1)) == expected | {-2: []}
+    with settings(spark, {BROADCAST_SETTING: -1}):
+        assert spans_of_probes(Bootstrap(iterations=1)) == expected | {-2: []}
 
 
 def test_redaction_replaces_overlapping_spans_together(spark, without_broadcast):
