@@ -166,7 +166,12 @@ def _count_vocabulary(documents: DataFrame, size: int, shape: NetworkShape) -> V
 
     tallies = map_texts(documents, tally, "word bigint, count bigint")
     totals = store(tallies.groupBy("word").agg(F.sum("count").alias("count")), all=F.sum("count"))
-    contenders = totals.rows.where(F.col("count") >= MIN_COUNT)
+    # The lowest count that qualifies is found first, so that ranking gathers only those words.
+    # A corpus of n words has at most sqrt(2 n) different counts.
+    spectrum = totals.rows.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    spectrum = spectrum.sort_by([("count", "descending")])
+    enough = spectrum["count"].to_numpy()[np.cumsum(spectrum["words"].to_numpy()) >= size]
+    contenders = totals.rows.where(F.col("count") >= int(enough.max(initial=MIN_COUNT)))
     common = contenders.orderBy(F.desc("count"), "word").limit(size).toArrow()
     counts = common["count"].to_numpy()
     rare = (totals.row_count - len(counts), (totals.metrics["all"] or 0) - counts.sum())
