@@ -6,8 +6,11 @@ mask, so no target is trained twice.
 
 The prefix sum of tokens before a turn decides its *cell*; cells are as wide as the budget less the
 system turn and the history. The turns that start in a cell make a window, and the last of them gets
-one of its own if it reaches too far. No step walks along a conversation or gathers it in one row:
-prefix sums are taken per block of turn numbers, and a group holds about one window of text.
+one of its own if it reaches too far. A row never holds much more than one window of text.
+
+A conversation of ordinary length is shuffled once, by its id, and all steps reuse that shuffle. A
+long one is range-sorted into blocks, whatever its turn numbers, and its prefix sums are carried
+from block to block. The windows are the same either way.
 
 Odd rows: a null text or role is empty. Rows without ``conv_id`` are one conversation. Turns are
 ordered by ``turn``, null last, then by role and text; repeated rows are repeated turns. The system
@@ -15,21 +18,29 @@ turn is the first one, if its role is ``system``. No turn is ever cut: one that
 the system turn gets a window that is marked ``over_budget``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwork.llm.chat_template import TURN_END, escape, parse_turns, turn_header, unescape
 from strandwork.llm.corpus import whole_text
+from strandwork.plans.joins import join_side
+from strandwork.plans.partitions import full_width
 from strandwork.plans.projection import with_columns_once
+from strandwork.plans.scratch import materialize, store
 
 BUDGET = 1024
 HISTORY = 256
 # What the markers, the role and the line ends of a turn take.
 TEMPLATE_TOKENS = 5
 
-# Turns whose numbers differ only in so many low bits form a block.
-BLOCK_BITS = 12
-_LAST_BLOCK = 2**63 - 1
+# A conversation with more turns or more text is shared among tasks.
+LONG_TURNS = 1 << 14
+LONG_BYTES = 16 << 20
+
+_ORDER = ("is_unnumbered", "turn", "role", "text", "tokens")
+_SYSTEM_TURN = "if(role = 'system', struct(role, text, tokens), NULL)"
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -50,20 +61,32 @@ def format_windows(
     place of the first new turn, from 0), ``n_repeated`` (the turns before it in the window),
     ``text``, ``loss_spans`` (``start`` and ``end`` in code points), ``n_tokens``, ``over_budget``.
     """
+    return reduce(DataFrame.union, format_in_parts(conversations, budget, history, text_tokens))
+
+
+def format_in_parts(
+    conversations: DataFrame,
+    budget: int = BUDGET,
+    history: int = HISTORY,
+    text_tokens: Column | None = None,
+) -> list[DataFrame]:
+    """``format_windows`` for the ordinary conversations and, if there are any, for the long ones.
+
+    The first part is still partitioned by ``conv_id``, so grouping it by that shuffles nothing.
+    """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
     counted = estimated_tokens(whole_text()) if text_tokens is None else text_tokens
     turns = conversations.select(
-        # As a struct, a null id equals itself in joins.
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.shiftright("turn", BLOCK_BITS), F.lit(_LAST_BLOCK)).alias("block"),
+        "conv_id",
+        F.isnull("turn").alias("is_unnumbered"),
         "turn",
         whole_text("role").alias("role"),
         whole_text().alias("text"),
         (F.greatest(counted, F.lit(0)).cast("bigint") + TEMPLATE_TOKENS).alias("tokens"),
     )
-    windows = _render(_choose_turns(_cells(_with_prefix_sums(turns), budget, history)))
-    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
+    parts = (_choose_turns(_cells(part, budget, history)) for part in _with_prefix_sums(turns))
+    return [_render(part).withColumn("over_budget", F.col("n_tokens") > budget) for part in parts]
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -81,11 +104,54 @@ def read_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place``, the ``system`` turn, and the other tokens ``before`` it."""
-    opening = F.expr("min(struct(turn, role, if(role = 'system', text, '') AS text, tokens))")
+def _with_prefix_sums(turns: DataFrame) -> list[DataFrame]:
+    """``_summed_within`` whole conversations: the ordinary ones, and then any long ones."""
+    long = store(
+        turns.groupBy(F.col("conv_id").alias("long_id"))
+        .agg(F.count("*").alias("turns"), F.sum(F.octet_length("text")).alias("bytes"))
+        .where(f"turns > {LONG_TURNS} OR bytes > {LONG_BYTES}")
+        .select("long_id")
+    )
+    if not long.row_count:
+        return [_summed_within(turns, "conv_id")]
+    is_long = F.expr("conv_id <=> long_id")
+    return [
+        _summed_within(turns.join(join_side(long), is_long, "left_anti"), "conv_id"),
+        _summed_across(_sorted_blocks(turns.join(join_side(long), is_long, "left_semi"))),
+    ]
+
+
+def _summed_within(turns: DataFrame, *keys: str) -> DataFrame:
+    """Add each turn's ``place`` in its group, the tokens ``before`` it, and the ``system`` turn."""
+    along = Window.partitionBy(*keys).orderBy(*_ORDER)
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    return turns.withColumns(
+        {
+            "place": F.row_number().over(along).cast("bigint") - 1,
+            "before": F.sum("tokens").over(so_far) - F.col("tokens"),
+            "previous_tokens": F.lag("tokens").over(along),
+            "system": F.first(F.expr(_SYSTEM_TURN)).over(so_far),
+        }
+    )
+
+
+def _sorted_blocks(turns: DataFrame) -> DataFrame:
+    """Add ``block``, which ascends along each conversation. Even equal rows fill several blocks.
+
+    Neither the numbers that tell equal rows apart nor the bounds of a range sort would be the same
+    if computed again, so both are written down.
+    """
+    numbered = materialize(turns.withColumn("copy", F.monotonically_increasing_id()))
+    ranged = numbered.repartitionByRange(full_width(numbered), "conv_id", *_ORDER, "copy")
+    return materialize(ranged.withColumn("block", F.spark_partition_id()).drop("copy"))
+
+
+def _summed_across(turns: DataFrame) -> DataFrame:
+    """``_summed_within`` each block, continued from the conversation's earlier blocks."""
+    # As a struct, a null id equals itself in the join.
+    turns = turns.withColumn("conversation", F.struct("conv_id"))
+    opening = F.expr(f"min(struct(is_unnumbered, turn, role, {_SYSTEM_TURN} AS system))")
     along = Window.partitionBy("conversation").orderBy("block")
-    first = F.first("opening").over(along)
     blocks = (
         turns.groupBy("conversation", "block")
         .agg(F.count("*").alias("turns"), F.sum("tokens").alias("sum"), opening.alias("opening"))
@@ -94,26 +160,23 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
             "block",
             (F.sum("turns").over(along) - F.col("turns")).alias("earlier_turns"),
             (F.sum("sum").over(along) - F.col("sum")).alias("earlier_tokens"),
-            F.when(first["role"] == "system", first).alias("system"),
+            F.first("opening.system").over(along).alias("first_system"),
         )
     )
-    within = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text", "tokens")
-    so_far = F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    system_tokens = F.coalesce("system.tokens", F.lit(0))
-    return turns.join(blocks, ["conversation", "block"]).withColumns(
-        {
-            "place": F.col("earlier_turns") + F.row_number().over(within) - 1,
-            "before": F.col("earlier_tokens") + so_far - F.col("tokens") - system_tokens,
-            "previous_tokens": F.lag("tokens").over(within),
-            "system_tokens": system_tokens,
-        }
-    )
+    continued = {
+        "place": F.col("earlier_turns") + F.col("place"),
+        "before": F.col("earlier_tokens") + F.col("before"),
+        "system": F.col("first_system"),
+    }
+    summed = _summed_within(turns, "conversation", "block")
+    return summed.join(blocks.hint("merge"), ["conversation", "block"]).withColumns(continued)
 
 
 def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """Per cell, its ``turns`` in order, preceded by those that may serve it as history."""
     placed = (
-        turns.withColumn("room", F.expr(f"greatest({budget} - system_tokens, 0)"))
+        turns.withColumn("before", F.expr("before - zeroifnull(system.tokens)"))
+        .withColumn("room", F.expr(f"greatest({budget} - zeroifnull(system.tokens), 0)"))
         .withColumn("history", F.expr(f"least({history}, room div 2)"))
         .withColumn("width", F.expr("greatest(room - history, 1)"))
         .withColumn("home", F.expr("greatest(before, 0) div width"))
@@ -123,7 +186,7 @@ def _cells(turns: DataFrame, budget: int, history: int) -> DataFrame:
     turn = "struct(place, before, tokens, role, text, cell = home AS is_new)"
     return (
         placed.withColumn("cell", F.expr(f"explode(sequence(home, home + int({ends_cell})))"))
-        .groupBy("conversation", "cell", "room", "history")
+        .groupBy("conv_id", "cell", "room", "history")
         .agg(
             F.expr(f"sort_array(collect_list({turn})) AS turns"),
             F.expr(f"max(if({opens_cell}, system, NULL)) AS system"),
@@ -143,7 +206,7 @@ def _choose_turns(cells: DataFrame) -> DataFrame:
     content = "t -> struct(t.role, t.text, t.tokens)"
     windows = cells.withColumn("new", F.expr(f"explode(filter(array({spans}), s -> size(s) > 0))"))
     return windows.selectExpr(
-        "conversation.conv_id",
+        "conv_id",
         "new[0].place AS first_turn",
         "size(new) AS n_new",
         f"transform({retained}, {content}) || transform({repeated} || new, {content}) AS turns",

@@ -1,5 +1,7 @@
 """Each operator applied to the whole tables of a stored corpus, with production settings."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,7 +93,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     This audits the formatting. SHA-256 cannot be computed in parts, so here, unlike in the windows
     themselves, the text of one conversation must fit in a row.
     """
-    windows = chat_windows.read_windows(chat_windows.format_windows(conversations))
+    parts = map(chat_windows.read_windows, chat_windows.format_in_parts(conversations))
+    return reduce(DataFrame.union, map(_digests, parts))
+
+
+def _digests(windows: DataFrame) -> DataFrame:
     transcript = r"array_join(transform(new_turns, t -> t.role || '\n' || t.text || '\n'), '')"
     part = F.expr(f"struct(first_turn, {transcript} AS transcript, loss_text)")
     return (

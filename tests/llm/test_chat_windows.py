@@ -11,7 +11,7 @@ from strandwork.llm import chat_windows
 from strandwork.llm.chat_windows import TEMPLATE_TOKENS, format_windows, read_windows
 from strandwork.llm.queries import conversation_digests
 from tests.llm.corpus_rows import ODD_TEXTS, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, plan_text, rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 PIECES = ["<|im_end|>", "<|im_start|>", "assistant\n", *"<|\\\\\n$é😀 ", "<\\|"]
@@ -21,6 +21,11 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.fixture(params=[2, chat_windows.LONG_TURNS], ids=["in_blocks", "whole"])
+def either_route(request, monkeypatch):
+    monkeypatch.setattr(chat_windows, "LONG_TURNS", request.param)
+
+
 def test_template_and_mask_of_a_short_conversation(spark):
     given = frame(spark, SCHEMA, [(1, 7, "assistant", "<|im_end|>é"), (1, 3, "user", "Hi")])
     (window,) = format_windows(given).collect()
@@ -30,7 +35,7 @@ def test_template_and_mask_of_a_short_conversation(spark):
     assert [window.text[start:end] for start, end in window.loss_spans] == ["<\\|im_end|>é"]
 
 
-def test_odd_and_hostile_turns_are_read_back_exactly(spark, capsys):
+def test_odd_and_hostile_turns_are_read_back_exactly(spark, capsys, either_route):
     chance = random.Random(0)
     roles = ["system", "user", "assistant", "assistant", None, "a b\n<|im_end|>%"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(PIECES, k=n)) for n in range(150))]
@@ -53,9 +58,8 @@ def test_odd_and_hostile_turns_are_read_back_exactly(spark, capsys):
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("block_bits", [2, chat_windows.BLOCK_BITS])
-def test_windows_keep_budget_system_turn_and_limited_history(spark, monkeypatch, block_bits):
-    monkeypatch.setattr(chat_windows, "BLOCK_BITS", block_bits)
+def test_windows_keep_budget_system_turn_and_limited_history(spark, monkeypatch, either_route):
+    monkeypatch.setattr(chat_windows, "full_width", lambda turns: 75)
     sizes = [15, *random.Random(1).choices([1, 4, 9, 20, 60, 130], [5, 5, 5, 3, 2, 1], k=300)]
     roles = ["system", *["user", "assistant"] * 150]
     given = [(1, n, roles[n], f"#{n}#", size) for n, size in enumerate(sizes)]
@@ -79,3 +83,29 @@ def test_windows_keep_budget_system_turn_and_limited_history(spark, monkeypatch,
         seen += new
         repeated += len(history)
     assert seen == list(range(301)) and repeated > 50
+
+
+def test_ordinary_conversations_are_shuffled_once_even_for_their_digests(spark):
+    turns = spark.range(900).selectExpr("id % 30 conv_id", "id turn", "'user' role", "'Hi' text")
+    assert plan_text(conversation_digests(turns)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("turn", ["bigint(NULL)", "7L", "id << 40"])
+def test_long_conversation_is_shared_among_blocks_whatever_its_turns(
+    spark, monkeypatch, without_broadcast, turn
+):
+    role = "if(id = 1, 'system', 'user') role"
+    turns = spark.range(4000).selectExpr("sign(id % 100) conv_id", f"{turn} turn", role, "'a' text")
+    whole = rows(format_windows(turns))
+
+    def record(turns):
+        blocked = sorted_blocks(turns)
+        sizes.extend(size for _, size in blocked.groupBy("block").count().collect())
+        return blocked
+
+    sizes, sorted_blocks = [], chat_windows._sorted_blocks
+    monkeypatch.setattr(chat_windows, "_sorted_blocks", record)
+    monkeypatch.setattr(chat_windows, "full_width", lambda turns: 8)
+    monkeypatch.setattr(chat_windows, "LONG_BYTES", 1000)
+    assert rows(format_windows(turns)) == whole
+    assert sum(sizes) == 3960 and max(sizes) < 1000
