@@ -1,9 +1,10 @@
 """Near-duplicate embeddings within each label, found by lattice hashing and verified by cosine.
 
 Equal vectors collapse first. Each remaining one enters its own and neighbouring cells in the tables
-of ``lattice``, as narrow rows; only vectors that share a cell are fetched and compared. Their links
-give the components. A pair may have met in many cells, so links are then counted in one more
-comparison within each component, which also finds the links there that no table saw.
+of ``lattice``, as narrow rows. Most vectors that share a cell do so by chance, and are told apart by
+their ``sign_sketches``. Only the others are fetched and compared, and cells with the same members
+only once. Their links give the components. A pair may still have met in several cells, so links are
+then counted in one more comparison within each component, which also finds those no table saw.
 
 No link is below the threshold. A pair exactly at it is missed with a chance of at most
 ``1 - recall``, and closer pairs far more rarely.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from strandwork.llm import linking
 from strandwork.llm.lattice import LatticeTables
+from strandwork.llm.sign_sketches import most_differing_bits, sign_sketches, sketch_test
 from strandwork.plans.batches import map_chunks, split_by
 from strandwork.plans.joins import lookup
 from strandwork.plans.partitions import spread
@@ -30,6 +32,8 @@ from strandwork.plans.scratch import keeping_last_table, materialize
 
 THRESHOLD = 0.93
 RECALL = 0.999
+# The share of the allowed misses that sketches may cause. The tables have the rest.
+SKETCH_MISSES = 0.01
 
 CHUNK_BYTES = 1 << 20
 
@@ -82,17 +86,31 @@ def _entries(vectors: DataFrame, tables: LatticeTables) -> DataFrame:
     return materialize(map_chunks(spread(rows), enter, schema, chunk_bytes=CHUNK_BYTES))
 
 
+def _sketches(vectors: DataFrame, seed: int) -> DataFrame:
+    def sketch(chunk: pa.Table) -> pa.Table:
+        sketches = sign_sketches(_unit_vectors(chunk["payload"]), seed)
+        return pa.table({"item": chunk["item"], "payload": sketches})
+
+    schema = "item bigint, payload binary"
+    return map_chunks(vectors.select("item", "payload"), sketch, schema, chunk_bytes=CHUNK_BYTES)
+
+
+def _cell_mates(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+    """The vectors that are worth comparing, as members of buckets."""
+    largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
+    sketch_misses = SKETCH_MISSES * (1 - recall)
+    tables = LatticeTables.plan(largest_label or 0, threshold, recall + sketch_misses, seed)
+    screen = partial(sketch_test, most_differing=most_differing_bits(threshold, sketch_misses))
+    entries = linking.screen_entries(_entries(vectors, tables), _sketches(vectors, seed), screen)
+    return entries.join(vectors, "item").withColumn("blocks", linking.blocks_for(F.col("size")))
+
+
 @keeping_last_table()
 def _linked(rows: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
     """``fingerprint``, ``n_links`` and ``component_id`` of vectors that have links or copies."""
     vectors = linking.collapse_copies(rows).rows
-    largest_label = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
-    tables = LatticeTables.plan(largest_label or 0, threshold, recall, seed)
     measure = partial(_cosine_test, threshold=threshold)
-
-    cell_mates = linking.in_shared_buckets(_entries(vectors, tables)).join(vectors, "item")
-    cell_mates = cell_mates.withColumn("blocks", linking.blocks_for(F.col("size")))
-    components = linking.connect_members(cell_mates, measure)
+    components = linking.connect_members(_cell_mates(vectors, threshold, recall, seed), measure)
 
     placed = vectors.join(lookup(components.toDF("item", "bucket")), "item", "left")
     members = placed.where("bucket IS NOT NULL")

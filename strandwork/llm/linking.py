@@ -52,6 +52,35 @@ def in_shared_buckets(entries: DataFrame) -> DataFrame:
     return entries.join(lookup(sizes), "bucket")
 
 
+def in_distinct_buckets(entries: DataFrame) -> DataFrame:
+    """``in_shared_buckets``, with only one of any buckets that hold the very same items.
+
+    Near copies meet again in most tables of an index. A bucket's items are named by 128 bits.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2))
+    chosen = (
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.struct(*halves).alias("items"))
+        .where("size > 1")
+        .groupBy("size", "items")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return entries.join(lookup(chosen), "bucket")
+
+
+def screen_entries(entries: DataFrame, sketches: DataFrame, measure: Measure) -> DataFrame:
+    """``in_distinct_buckets`` without the entries whose sketch is like no other in their bucket.
+
+    ``sketches`` has a small ``payload`` per ``item``. Buckets of more than a block stay whole, as
+    ``connect_members`` compares fewer of their pairs than screening them would.
+    """
+    shared = materialize(in_shared_buckets(entries)).withColumn("blocks", blocks_for(F.col("size")))
+    small = shared.where("blocks = 1").join(lookup(sketches), "item").withColumn("copies", F.lit(1))
+    plausible = compare_members(small, measure).select("bucket", "item")
+    crowded = shared.where("blocks > 1").select("bucket", "item")
+    return in_distinct_buckets(materialize(plausible.union(crowded)))
+
+
 def blocks_for(size: Column) -> Column:
     """The number of blocks for a bucket of so many members."""
     return F.ceil(size / BLOCK_ROWS)
@@ -60,8 +89,8 @@ def blocks_for(size: Column) -> Column:
 def compare_members(members: DataFrame, measure: Measure) -> DataFrame:
     """Compare members (``bucket``, ``blocks``, ``item``, ``copies``, ``payload``) per bucket.
 
-    Summed over an ``item``'s rows of one bucket, ``links`` counts the copies of all items linked
-    with it there. The edges from ``item`` to ``root`` connect exactly what the links connect.
+    Summed over an ``item``'s rows of one ``bucket``, ``links`` counts the copies of all items
+    linked with it there. The edges from ``item`` to ``root`` connect exactly what the links do.
     """
     return _compare_tiles(members, measure, _OWN_BLOCK, "sequence(0L, blocks - 1)")
 
@@ -133,9 +162,10 @@ def _compare_tiles(members: DataFrame, measure: Measure, own: str, others: str)
             links[left] = np.einsum("tlr,tr->tl", linked, copies[right])
             links[right] = np.einsum("tlr,tl->tr", linked, copies[left])
             roots = _connect(roots, left, right, linked)
-        return pa.table({"item": items, "root": items[roots], "links": links}).filter(links > 0)
+        found = {"bucket": chunk["bucket"], "item": items, "root": items[roots], "links": links}
+        return pa.table(found).filter(links > 0)
 
-    schema = "item bigint, root bigint, links bigint"
+    schema = "bucket bigint, item bigint, root bigint, links bigint"
     return map_chunks(tiles, compare, schema, chunk_bytes=CHUNK_BYTES, keep_together=_TILE)
 
 

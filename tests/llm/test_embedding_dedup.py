@@ -1,11 +1,13 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strandwork.llm import linking
 from strandwork.llm.embedding_dedup import near_duplicate_vectors
 from strandwork.llm.lattice import LatticeTables, nearest_points, shortest_vectors
+from strandwork.llm.sign_sketches import most_differing_bits, sign_sketches, sketch_test
 from tests.llm.corpus_rows import with_clashing_columns
 from tests.support import components, frame, rows
 
@@ -41,6 +43,24 @@ def test_tables_reach_the_recall_at_the_threshold_for_any_size(size):
     assert np.mean([not set(a).isdisjoint(b) for a, b in unrelated]) <= 30 / size + 0.002
 
 
+@pytest.mark.parametrize(("cosine", "passing"), [(1.0, 2000), (0.93, 2000), (0.3, 0)])
+def test_sketches_keep_pairs_at_the_threshold_and_rule_out_distant_ones(cosine, passing):
+    first = units(np.random.default_rng(6).normal(size=(2000, 64)))
+    sketches = [sign_sketches(side, seed=0) for side in (first, at_cosine(first, cosine, 7))]
+    similar = sketch_test(pa.chunked_array(sketches), most_differing_bits(0.93, 1e-5))
+    numbers = np.arange(2000)[:, None]
+    assert similar(numbers, numbers + 2000).sum() == passing
+
+
+def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
+    first = units(np.random.default_rng(8).normal(size=(2000, 64)))
+    second = at_cosine(first, np.repeat([[0.9301], [0.9299]], 1000, axis=0), 9)
+    given = [(n, vector, 1) for n, vector in enumerate(np.vstack([first, second]).tolist())]
+    found = near_duplicate_vectors(frame(spark, SCHEMA, given)).where("NOT kept")
+    pairs = set(rows(found, "component_id", "vec_id"))
+    assert pairs <= {(n, n + 2000) for n in range(1000)} and len(pairs) >= 996
+
+
 def test_links_and_components_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ROWS", 9)
     base = units(np.random.default_rng(3).normal(size=(80, 24)))

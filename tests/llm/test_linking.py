@@ -5,7 +5,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from strandwork.llm import linking
-from tests.support import rows
+from tests.support import frame, rows
 
 # Tasks cannot import this module, so its functions travel with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,3 +44,12 @@ def test_connecting_a_hot_bucket_skips_most_pairs_and_misses_no_link(spark):
     components = linking.connect_members(spark.range(size).selectExpr(*columns), counting)
     assert rows(components.groupBy("component").count(), "count") == [(2,)] * 20 + [(size - 40,)]
     assert pairs.value < size**2 / 20
+
+
+def test_buckets_with_the_same_items_count_once(spark, without_broadcast):
+    buckets = {1: [1, 2], 2: [2, 1], 3: [1, 2, 3], 4: [3], 5: [0, 3], 6: [3, 1, 2], 7: [2, 3]}
+    entries = [(bucket, item) for bucket, items in buckets.items() for item in items]
+    kept = linking.in_distinct_buckets(frame(spark, "bucket long, item long", entries))
+    assert rows(kept, "bucket", "item", "size") == sorted(
+        (bucket, item, len(buckets[bucket])) for bucket, item in entries if bucket in (1, 3, 5, 7)
+    )
