@@ -1,14 +1,14 @@
 """The tables of a stored corpus, and the steps on documents that all operators share."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandwork.plans.batches import map_chunks
+from strandwork.plans.batches import chunks_of, map_chunks
 from strandwork.plans.partitions import spread
 from strandwork.session import set_if_unset, ship_with_tasks
 from strandwork.sources.storage import Storage
@@ -70,6 +70,22 @@ def map_texts(
     return map_chunks(rows, step, schema, chunk_bytes=CHUNK_BYTES)
 
 
+def per_text(
+    spark: SparkSession, step: Callable[[pa.ChunkedArray], pa.Array], data_type: str
+) -> Column:
+    """``map_texts`` as a column with a value per ``text``. Other columns never enter Python."""
+    set_if_unset(spark, BATCH_SETTING, str(CHUNK_BYTES))
+    ship_with_tasks()
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables = (pa.record_batch({"text": texts}) for texts in batches)
+        for chunk in chunks_of(tables, size=CHUNK_BYTES):
+            yield step(chunk["text"])
+
+    apply.__name__ = step.__name__
+    return F.arrow_udf(apply, data_type)(whole_text())
+
+
 class Shared[Value]:
     """A broadcast object of bounded size, which each Python worker unpacks once and then keeps.
 

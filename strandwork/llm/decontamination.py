@@ -5,7 +5,7 @@ and punctuation cost nothing. An item of ``n`` words may differ from a passage b
 ``k = floor(n * error_rate)`` inserted, deleted or replaced words. Cut into ``k + 1`` pieces, it
 must then have one piece in the passage unchanged. Tasks look every position of every text up among
 the pieces, and compute the edit distance around the hits with Myers' bit-parallel algorithm. No
-occurrence within the budget is missed, and no document is shuffled.
+occurrence within the budget is missed, and the search shuffles no document.
 
 The benchmark is measured and indexed in shards of bounded size, with one scan of the corpus each.
 
@@ -20,10 +20,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.llm.corpus import Shared, boxed, fingerprint, map_texts, whole_text
+from strandwork.llm.corpus import Shared, boxed, fingerprint, map_texts, per_text, whole_text
 from strandwork.llm.hashing import MISSING, HashTable, RunHasher
 from strandwork.llm.text_arrays import TextArray, bounds_of, expand
 from strandwork.plans.joins import lookup
@@ -49,8 +49,8 @@ def find_leaks(
     The columns are ``doc_id``, ``contaminated``, ``n_items``, the sorted ``item_ids``, and
     ``min_distance``, the fewest word edits of any of them, which is null for a clean document.
     """
-    per_text = (
-        _matches(documents, items, error_rate, min_words)
+    leaks = (
+        _matches(documents, _shards(items), error_rate, min_words)
         .groupBy("fingerprint")
         .agg(
             F.array_sort(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"),
@@ -60,7 +60,7 @@ def find_leaks(
     item_ids = F.coalesce("item_ids", F.array())
     return (
         documents.select("doc_id", fingerprint().alias("fingerprint"))
-        .join(lookup(per_text), "fingerprint", "left")
+        .join(lookup(leaks), "fingerprint", "left")
         .select(
             "doc_id",
             F.col("min_distance").isNotNull().alias("contaminated"),
@@ -77,8 +77,15 @@ def drop_leaks(
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaked = _matches(documents, items, error_rate, min_words).select("fingerprint").distinct()
+    """The documents that hold no benchmark item, with all their columns.
+
+    With a benchmark of one shard this is a filter inside the scan, however many documents leak.
+    The findings of several shards are joined back, since a worker holds one index at a time.
+    """
+    shards = _shards(items)
+    if len(shards) == 1:
+        return documents.where(_is_clean(shards[0], error_rate, min_words))
+    leaked = _matches(documents, shards, error_rate, min_words).select("fingerprint").distinct()
     rows = boxed(documents, fingerprint=fingerprint())
     return rows.join(lookup(leaked), "fingerprint", "left_anti").select("row.*")
 
@@ -113,6 +120,8 @@ class PieceIndex:
     """The pieces of some benchmark items, by the hash of their words."""
 
     def __init__(self, texts: pa.ChunkedArray, error_rate: float, min_words: int):
+        if not 0 <= error_rate <= 0.5:
+            raise ValueError("error_rate must lie between 0 and 0.5")
         self._words, self._bounds = _normal_words(texts)
         self._sizes = np.diff(self._bounds)
         self._budgets = (self._sizes * error_rate + 1e-9).astype(np.int64)
@@ -179,19 +188,29 @@ def _normal_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return array.hashes(spans), spans.bounds
 
 
-def _matches(
-    documents: DataFrame, items: DataFrame, error_rate: float, min_words: int
-) -> DataFrame:
-    """``fingerprint``, ``item_id`` and ``distance`` for each document and item within budget."""
-    if not 0 <= error_rate <= 0.5:
-        raise ValueError("error_rate must lie between 0 and 0.5")
+def _shards(items: DataFrame) -> list[DataFrame]:
     distinct = store(items.select("item_id", whole_text().alias("text")).distinct())
     shards = max(1, math.ceil(distinct.memory_bytes / SHARD_BYTES))
     shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    found = (
-        _match_shard(documents, distinct.rows.where(shard_of == shard), error_rate, min_words)
-        for shard in range(shards)
-    )
+    return [distinct.rows.where(shard_of == shard) for shard in range(shards)]
+
+
+def _is_clean(shard: DataFrame, error_rate: float, min_words: int) -> Column:
+    index = Shared(shard.sparkSession, PieceIndex(shard.toArrow()["text"], error_rate, min_words))
+
+    def holds_no_item(texts: pa.ChunkedArray) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        clean[[text for text, _ in index.value.search(texts)]] = False
+        return pa.array(clean)
+
+    return per_text(shard.sparkSession, holds_no_item, "boolean")
+
+
+def _matches(
+    documents: DataFrame, shards: list[DataFrame], error_rate: float, min_words: int
+) -> DataFrame:
+    """``fingerprint``, ``item_id`` and ``distance`` for each document and item within budget."""
+    found = (_match_shard(documents, shard, error_rate, min_words) for shard in shards)
     return reduce(DataFrame.union, found)
 
 

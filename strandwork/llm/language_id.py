@@ -16,7 +16,6 @@ was learned. Rows without ``lang`` teach nothing. Of tied languages the first in
 wins. Every input row gives one output row.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.llm.corpus import CHUNK_BYTES, Shared, map_texts, whole_text
+from strandwork.llm.corpus import Shared, map_texts, per_text, whole_text
 from strandwork.llm.hashing import GOLDEN, scramble
 from strandwork.llm.text_arrays import TextArray, factorize, owners
-from strandwork.plans.batches import chunks_of, sum_arrays
+from strandwork.plans.batches import sum_arrays
 from strandwork.plans.joins import with_group_totals
 from strandwork.plans.partitions import spread
 from strandwork.plans.scratch import materialize
@@ -155,14 +154,11 @@ def _expected_cosines(totals: DataFrame) -> dict[str, list[float]]:
 def _prediction(documents: DataFrame, profiles: LanguageProfiles) -> Column:
     shared = Shared(documents.sparkSession, profiles)
 
-    @F.arrow_udf("lang_pred string, score double, fit double")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = (pa.record_batch({"text": texts}) for texts in batches)
-        for chunk in chunks_of(tables, size=CHUNK_BYTES):
-            for start in range(0, chunk.num_rows, _DOCUMENT_BLOCK):
-                yield shared.value.predict(chunk["text"][start : start + _DOCUMENT_BLOCK])
+    def predict(texts: pa.ChunkedArray) -> pa.Array:
+        blocks = (texts.slice(at, _DOCUMENT_BLOCK) for at in range(0, len(texts), _DOCUMENT_BLOCK))
+        return pa.concat_arrays([shared.value.predict(block) for block in blocks])
 
-    return predict(whole_text())
+    return per_text(documents.sparkSession, predict, "lang_pred string, score double, fit double")
 
 
 def _trigrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

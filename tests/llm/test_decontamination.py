@@ -1,13 +1,14 @@
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strandwork.llm import decontamination
 from strandwork.llm.decontamination import drop_leaks, find_leaks, substring_distance
 from tests.llm.corpus_rows import ODD_TEXTS, documents, edited, prose
-from tests.support import frame, rows
+from tests.support import frame, plan_text, rows
 
 ITEM_SCHEMA = "item_id long, text string"
 
@@ -60,10 +61,22 @@ def test_leaks_equal_brute_force_over_several_shards(spark, monkeypatch):
     assert rows(found) == expected
 
 
-def test_only_leaked_rows_are_dropped_whatever_their_ids(spark, without_broadcast):
+@pytest.mark.parametrize("shard_bytes", [100, decontamination.SHARD_BYTES])
+def test_only_leaked_rows_are_dropped_whatever_their_ids(
+    spark, without_broadcast, monkeypatch, shard_bytes
+):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
     item = prose(20, "item")
     leaked = f"{prose(30_000, 1)} {item}"
     given = documents(spark, [(1, leaked), *[(1, "clean")] * 2, (None, leaked), (None, None)])
     kept = drop_leaks(given, frame(spark, ITEM_SCHEMA, [(None, item)]))
     assert rows(kept) == [row for row in rows(given) if row[1] != leaked]
     assert rows(drop_leaks(given, frame(spark, ITEM_SCHEMA, []))) == rows(given)
+
+
+def test_one_shard_drops_leaks_inside_the_scan(spark, without_broadcast):
+    item = prose(20, "item")
+    texts = [*ODD_TEXTS, *(f"{prose(9, n)} {edited(item, 4, n)}" for n in range(30))]
+    kept = drop_leaks(documents(spark, enumerate(texts)), frame(spark, ITEM_SCHEMA, [(1, item)]))
+    assert not re.search("Exchange|Join", plan_text(kept))
+    assert rows(kept, "doc_id", "text") == list(enumerate(ODD_TEXTS))
