@@ -2,8 +2,9 @@
 
 Every word in turn is masked and predicted from the words on both sides; a document's score is the
 sum of these conditional log-probabilities. The prediction is factored: a window network gives the
-word's frequency class, and the word's count in the corpus its share of that class. Words outside
-the vocabulary form a class of their own and share it evenly.
+word's frequency class, and the word's count in the corpus its share of that class. The commonest
+words are broadcast with their shares. All others form the last class, and their counts are joined
+from a stored table. A word that the corpus does not hold counts as seen once.
 
 Counting and training both cover every word of the corpus. Training deals the documents into
 portions. For each, every task trains a copy of the network on its own documents, and Spark averages
@@ -15,7 +16,7 @@ probability 1.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 
 from strandwork.llm.corpus import CHUNK_BYTES, Shared, map_texts, whole_text
 from strandwork.llm.hashing import MISSING, HashTable
-from strandwork.llm.text_arrays import TextArray, group_sums, owners
+from strandwork.llm.text_arrays import TextArray, factorize, group_sums, owners
 from strandwork.llm.window_network import NO_TARGET, NetworkShape, RmsProp, WindowNetwork
 from strandwork.plans.batches import chunks_of
-from strandwork.plans.scratch import store
+from strandwork.plans.scratch import materialize, store
 
-# The vocabulary is broadcast; this many words take 10 MB.
+# So many words are broadcast, which takes 10 MB. The counts of the others stay in a table.
 VOCABULARY_SIZE = 1 << 18
 # Words seen once stay outside it, so that the network learns how likely an unknown word is.
 MIN_COUNT = 2
@@ -69,21 +70,28 @@ class Encoded(NamedTuple):
     places: np.ndarray
     log_shares: np.ndarray
     bounds: np.ndarray
+    words: np.ndarray
+    is_rare: np.ndarray
+
+    def rare_words(self) -> pa.ListArray:
+        """Per text, each distinct ``word`` of the last class and its number of ``uses``."""
+        distinct, numbers = factorize(self.words[self.is_rare].view(np.int64))
+        texts = owners(self.bounds)[self.is_rare]
+        cells, uses = np.unique(texts << 32 | numbers, return_counts=True)
+        entries = pa.StructArray.from_arrays([distinct[cells & 0xFFFFFFFF], uses], ["word", "uses"])
+        offsets = np.searchsorted(cells >> 32, np.arange(len(self.bounds)))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), entries)
 
 
 class Vocabulary:
     """Words by falling count, in classes of about equal mass. The last class is for all others."""
 
-    def __init__(
-        self, words: np.ndarray, counts: np.ndarray, rare: tuple[int, int], shape: NetworkShape
-    ):
-        rare_words, rare_count = rare
+    def __init__(self, words: np.ndarray, counts: np.ndarray, rare_count: int, shape: NetworkShape):
         self._shape = shape
         self._ranks = HashTable(words, np.arange(len(words)))
         self._classes = np.append(_equal_mass_classes(counts, shape.classes - 1), shape.classes - 1)
         masses = np.bincount(self._classes, np.append(counts, rare_count + 1), shape.classes)
-        shares = np.append(counts / masses[self._classes[:-1]], 1 / (rare_words + 1))
-        self._log_shares = np.log(shares)
+        self._log_shares = np.log(np.append(counts, 1) / masses[self._classes])
         self.class_shares = np.maximum(masses / masses.sum(), 1e-12)
 
     def encode(self, texts: pa.ChunkedArray) -> Encoded:
@@ -101,24 +109,36 @@ class Vocabulary:
         inputs[places] = np.where(has_own_input, ranks + 1, half + words.view(np.int64) % half)
         targets[places] = self._classes[ranks]
         stream = Stream(inputs, targets, radius)
-        return Encoded(stream, places, self._log_shares[ranks], spans.bounds)
+        log_shares = self._log_shares[ranks]
+        return Encoded(stream, places, log_shares, spans.bounds, words, ranks == MISSING)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the weights of a network trained with it."""
+    """A vocabulary and the weights of a network trained with it.
+
+    ``counts`` has each ``word`` that recurs and its ``count``, unless the vocabulary has them all.
+    """
 
     vocabulary: Vocabulary
     shape: NetworkShape
     weights: np.ndarray
+    counts: DataFrame | None
 
     def word_scores(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's log-probability given its neighbours, and the bounds of each text's words."""
-        network = WindowNetwork(self.shape, self.weights)
+        """The texts' ``encoded_scores``, and the bounds of each text's words."""
         encoded = self.vocabulary.encode(texts)
+        return self.encoded_scores(encoded), encoded.bounds
+
+    def encoded_scores(self, encoded: Encoded) -> np.ndarray:
+        """Each word's log-probability given its neighbours.
+
+        In the last class this is per occurrence in the corpus; ``score_documents`` adds the count.
+        """
+        network = WindowNetwork(self.shape, self.weights)
         batches = (network.log_probabilities(*part) for part in encoded.stream.batches())
         of_classes = np.concatenate([np.zeros(self.shape.radius), *batches])
-        return of_classes[encoded.places] + encoded.log_shares, encoded.bounds
+        return of_classes[encoded.places] + encoded.log_shares
 
 
 def train_masked_model(
@@ -131,7 +151,7 @@ def train_masked_model(
 ) -> MaskedModel:
     """Count the words of all texts, then train on each of them once per epoch."""
     shape = shape or NetworkShape()
-    vocabulary = _count_vocabulary(documents, vocabulary_size, shape)
+    vocabulary, counts = _count_vocabulary(documents, vocabulary_size, shape)
     shared = Shared(documents.sparkSession, vocabulary)
     weights = shape.initial_weights(vocabulary.class_shares, seed)
     for step in range(epochs * portions):
@@ -140,25 +160,51 @@ def train_masked_model(
         rate = LEARNING_RATE * (1 - step / (epochs * portions))
         weights = _train_copies(documents.where(dealt), shared, shape, weights, rate)
     shared.release()
-    return MaskedModel(vocabulary, shape, weights)
+    return MaskedModel(vocabulary, shape, weights, counts)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood``, ``mean_log_likelihood`` and ``perplexity``."""
-    shared = Shared(documents.sparkSession, model)
+    shared = Shared(documents.sparkSession, replace(model, counts=None))
+    needs_counts = model.counts is not None
 
     def score(chunk: pa.Table) -> pa.Table:
-        scores, bounds = shared.value.word_scores(chunk["text"])
+        encoded = shared.value.vocabulary.encode(chunk["text"])
+        scores, bounds = shared.value.encoded_scores(encoded), encoded.bounds
         sums = {"n_tokens": np.diff(bounds), "log_likelihood": group_sums(scores, bounds)}
-        return pa.table({"doc_id": chunk["doc_id"], **sums})
+        rare = {"rare": encoded.rare_words()} if needs_counts else {}
+        return pa.table({"doc_id": chunk["doc_id"], **sums, **rare})
 
     schema = "doc_id bigint, n_tokens bigint, log_likelihood double"
+    if needs_counts:
+        schema += ", rare array<struct<word: bigint, uses: bigint>>"
     mean = F.try_divide("log_likelihood", "n_tokens")
     scored = map_texts(documents, score, schema, documents["doc_id"].cast("bigint"))
+    if needs_counts:
+        scored = _add_rare_counts(scored, model.counts)
     return scored.withColumns({"mean_log_likelihood": mean, "perplexity": F.exp(-mean)})
 
 
-def _count_vocabulary(documents: DataFrame, size: int, shape: NetworkShape) -> Vocabulary:
+def _add_rare_counts(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Raise the share of each ``rare`` word from 1 / mass of its class to count / mass."""
+    # Ids may be null or repeat, so rows are numbered; writing them down fixes the numbers.
+    numbered = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
+    # All sides of these joins grow with the corpus.
+    gains = (
+        numbered.select("row_no", F.inline("rare"))
+        .join(counts.hint("merge"), "word")
+        .groupBy("row_no")
+        .agg(F.sum(F.col("uses") * F.log("count")).alias("gain"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return numbered.join(gains.hint("merge"), "row_no", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood")
+    )
+
+
+def _count_vocabulary(
+    documents: DataFrame, size: int, shape: NetworkShape
+) -> tuple[Vocabulary, DataFrame | None]:
     def tally(chunk: pa.Table) -> pa.Table:
         array = TextArray(chunk["text"])
         words, counts = np.unique(array.hashes(array.words()), return_counts=True)
@@ -174,8 +220,10 @@ def _count_vocabulary(documents: DataFrame, size: int, shape: NetworkShape) -> V
     contenders = totals.rows.where(F.col("count") >= int(enough.max(initial=MIN_COUNT)))
     common = contenders.orderBy(F.desc("count"), "word").limit(size).toArrow()
     counts = common["count"].to_numpy()
-    rare = (totals.row_count - len(counts), (totals.metrics["all"] or 0) - counts.sum())
-    return Vocabulary(common["word"].to_numpy().view(np.uint64), counts, rare, shape)
+    rare_count = (totals.metrics["all"] or 0) - counts.sum()
+    vocabulary = Vocabulary(common["word"].to_numpy().view(np.uint64), counts, rare_count, shape)
+    rare_words_recur = rare_count > totals.row_count - len(counts)
+    return vocabulary, totals.rows.where(F.col("count") > 1) if rare_words_recur else None
 
 
 def _equal_mass_classes(counts: np.ndarray, classes: int) -> np.ndarray:

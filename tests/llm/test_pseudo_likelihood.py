@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -94,3 +95,21 @@ def test_unseen_text_beats_its_scrambled_self_and_odd_texts_have_scores(spark, m
     assert fluent[2] == pytest.approx(word_scores(model, text)[0].sum(), rel=1e-4)
     assert [row[1:] for row in odd[:3]] == [(0, 0.0, None, None)] * 3
     assert all(count > 0 > total for _, count, total, *_ in odd[3:])
+
+
+def test_words_beyond_the_broadcast_ones_are_scored_by_their_counts(spark):
+    counts = Counter({"the": 40, "of": 30, "tied": 30, "often": 9, "twice": 2, "once": 1})
+    corpus = documents(spark, [(0, " ".join(counts.elements()))])
+    trained = train_masked_model(corpus, vocabulary_size=2, portions=1)
+    alone = rows(score_documents(documents(spark, enumerate([*counts, "unseen"])), trained))
+    chances = np.exp([row[2] for row in alone])
+    assert chances[3:] / chances[-1] == pytest.approx([9, 2, 1, 1], rel=1e-4)
+    assert chances.sum() == pytest.approx(1, rel=1e-4)
+
+    mixed = "often the twice often unseen once"
+    given = [(None, mixed), (1, None), (1, "the"), (1, mixed), (1, mixed), (2, "")]
+    (common,) = word_scores(trained, "the")[0]
+    whole = word_scores(trained, mixed)[0].sum() + np.log(9 * 2 * 9)
+    scored = rows(score_documents(documents(spark, given), trained))
+    assert [row[:2] for row in scored] == [(None, 6), (1, 0), (1, 1), (1, 6), (1, 6), (2, 0)]
+    assert [row[2] for row in scored] == pytest.approx([whole, 0, common, whole, whole, 0], 1e-4)
