@@ -1,7 +1,8 @@
 """Finding benchmark items in documents, also where they were edited.
 
 Texts are compared as sequences of lower-cased words (runs of letters and digits), so case, spacing
-and punctuation cost nothing. An item of ``n`` words may differ from a passage by
+and punctuation cost nothing. In scripts that are written without spaces, each character is a word.
+An item of ``n`` words may differ from a passage by
 ``k = floor(n * error_rate)`` inserted, deleted or replaced words. Cut into ``k + 1`` pieces, it
 must then have one piece in the passage unchanged. Tasks look every position of every text up among
 the pieces, and compute the edit distance around the hits with Myers' bit-parallel algorithm. No
@@ -9,11 +10,14 @@ occurrence within the budget is missed, and the search shuffles no document.
 
 The benchmark is measured and indexed in shards of bounded size, with one scan of the corpus each.
 
-Odd rows: null texts are empty. An item of fewer than ``min_words`` words is no evidence of a leak
-and matches nothing. Repeated items count once, and repeated documents each get their answer.
+Odd rows: null texts are empty. An item with both fewer than ``min_words`` words and fewer than
+``min_chars`` letters and digits is no evidence of a leak and matches nothing. Repeated items count
+once, and repeated documents each get their answer.
 """
 
 import math
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -25,24 +29,34 @@ from pyspark.sql import functions as F
 
 from strandwork.llm.corpus import Shared, boxed, fingerprint, map_texts, per_text, whole_text
 from strandwork.llm.hashing import MISSING, HashTable, RunHasher
-from strandwork.llm.text_arrays import TextArray, bounds_of, expand
+from strandwork.llm.text_arrays import Spans, TextArray, bounds_of, expand, group_sums
 from strandwork.plans.joins import lookup
 from strandwork.plans.scratch import materialize, store
 
 ERROR_RATE = 0.2
 MIN_WORDS = 5
+# About the letters of five short words, so that a few long ones are evidence too.
+MIN_CHARS = 20
+# How the Unicode names begin of the characters that are written without spaces.
+UNSPACED_SCRIPTS = re.compile(
+    r"(CJK|IDEOGRAPHIC|HIRAGANA|(HALFWIDTH )?KATAKANA|BOPOMOFO|YI|THAI|LAO|KHMER|MYANMAR|TIBETAN"
+    r"|(NEW )?TAI|JAVANESE|BALINESE|BUGINESE)\b"
+)
 
 # The benchmark text that one broadcast index covers. The index is about four times as large.
 SHARD_BYTES = 16 << 20
 # A piece that many items share makes many windows per hit; so many are held at a time.
 WINDOWS_AT_ONCE = 1 << 19
 
+_BREAK, _SPACED, _UNSPACED = range(3)
+
 
 def find_leaks(
     documents: DataFrame,
     items: DataFrame,
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """Per document, the benchmark items (``item_id``, ``text``) that it holds.
 
@@ -50,7 +64,7 @@ def find_leaks(
     ``min_distance``, the fewest word edits of any of them, which is null for a clean document.
     """
     leaks = (
-        _matches(documents, _shards(items), error_rate, min_words)
+        _matches(documents, _shards(items), error_rate, min_words, min_chars)
         .groupBy("fingerprint")
         .agg(
             F.array_sort(F.collect_set(F.struct("item_id")))["item_id"].alias("item_ids"),
@@ -76,6 +90,7 @@ def drop_leaks(
     items: DataFrame,
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns.
 
@@ -84,8 +99,9 @@ def drop_leaks(
     """
     shards = _shards(items)
     if len(shards) == 1:
-        return documents.where(_is_clean(shards[0], error_rate, min_words))
-    leaked = _matches(documents, shards, error_rate, min_words).select("fingerprint").distinct()
+        return documents.where(_is_clean(shards[0], error_rate, min_words, min_chars))
+    matches = _matches(documents, shards, error_rate, min_words, min_chars)
+    leaked = matches.select("fingerprint").distinct()
     rows = boxed(documents, fingerprint=fingerprint())
     return rows.join(lookup(leaked), "fingerprint", "left_anti").select("row.*")
 
@@ -119,14 +135,15 @@ def substring_distance(pattern: Sequence[int], text: Sequence[int]) -> int:
 class PieceIndex:
     """The pieces of some benchmark items, by the hash of their words."""
 
-    def __init__(self, texts: pa.ChunkedArray, error_rate: float, min_words: int):
+    def __init__(self, texts: pa.ChunkedArray, error_rate: float, min_words: int, min_chars: int):
         if not 0 <= error_rate <= 0.5:
             raise ValueError("error_rate must lie between 0 and 0.5")
         self._words, self._bounds = _normal_words(texts)
         self._sizes = np.diff(self._bounds)
         self._budgets = (self._sizes * error_rate + 1e-9).astype(np.int64)
 
-        item, place = expand(np.where(self._sizes >= max(min_words, 1), self._budgets + 1, 0))
+        telling = (self._sizes >= max(min_words, 1)) | (_characters(texts) >= max(min_chars, 1))
+        item, place = expand(np.where(telling, self._budgets + 1, 0))
         size, parts = self._sizes[item], self._budgets[item] + 1
         starts, ends = place * size // parts, (place + 1) * size // parts
         hashes = RunHasher(self._words)(self._bounds[item] + starts, self._bounds[item] + ends)
@@ -184,10 +201,27 @@ class PieceIndex:
 
 def _normal_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     array = TextArray(texts, lower=True)
-    spans = array.runs(array.classify(str.isalnum, bool))
+    kinds = array.classify(_kind)
+    edges, inside = array.edges(kinds), kinds != _BREAK
+    edges[:-1] |= (kinds == _UNSPACED) & (array.data >= 0xC0)
+    starts, ends = np.flatnonzero(edges[:-1] & inside), np.flatnonzero(edges[1:] & inside) + 1
+    spans = Spans(starts, ends, np.searchsorted(starts, array.bounds))
     return array.hashes(spans), spans.bounds
 
 
+def _kind(character: str) -> int:
+    if not character.isalnum():
+        return _BREAK
+    return _UNSPACED if UNSPACED_SCRIPTS.match(unicodedata.name(character, "")) else _SPACED
+
+
+def _characters(texts: pa.ChunkedArray) -> np.ndarray:
+    """The number of letters and digits in each text."""
+    array = TextArray(texts)
+    first_bytes = array.data & 0xC0 != 0x80
+    return group_sums(array.classify(str.isalnum, bool) & first_bytes, array.bounds)
+
+
 def _shards(items: DataFrame) -> list[DataFrame]:
     distinct = store(items.select("item_id", whole_text().alias("text")).distinct())
     shards = max(1, math.ceil(distinct.memory_bytes / SHARD_BYTES))
@@ -195,8 +229,9 @@ def _shards(items: DataFrame) -> list[DataFrame]:
     return [distinct.rows.where(shard_of == shard) for shard in range(shards)]
 
 
-def _is_clean(shard: DataFrame, error_rate: float, min_words: int) -> Column:
-    index = Shared(shard.sparkSession, PieceIndex(shard.toArrow()["text"], error_rate, min_words))
+def _is_clean(shard: DataFrame, error_rate: float, min_words: int, min_chars: int) -> Column:
+    pieces = PieceIndex(shard.toArrow()["text"], error_rate, min_words, min_chars)
+    index = Shared(shard.sparkSession, pieces)
 
     def holds_no_item(texts: pa.ChunkedArray) -> pa.Array:
         clean = np.ones(len(texts), bool)
@@ -207,18 +242,18 @@ def _is_clean(shard: DataFrame, error_rate: float, min_words: int) -> Column:
 
 
 def _matches(
-    documents: DataFrame, shards: list[DataFrame], error_rate: float, min_words: int
+    documents: DataFrame, shards: list[DataFrame], error_rate: float, min_words: int, min_chars: int
 ) -> DataFrame:
     """``fingerprint``, ``item_id`` and ``distance`` for each document and item within budget."""
-    found = (_match_shard(documents, shard, error_rate, min_words) for shard in shards)
+    found = (_match_shard(documents, shard, error_rate, min_words, min_chars) for shard in shards)
     return reduce(DataFrame.union, found)
 
 
 def _match_shard(
-    documents: DataFrame, items: DataFrame, error_rate: float, min_words: int
+    documents: DataFrame, items: DataFrame, error_rate: float, min_words: int, min_chars: int
 ) -> DataFrame:
     shard = items.toArrow()
-    index = PieceIndex(shard["text"], error_rate, min_words)
+    index = PieceIndex(shard["text"], error_rate, min_words, min_chars)
     shared = Shared(documents.sparkSession, (index, shard["item_id"].combine_chunks()))
 
     def search(chunk: pa.Table) -> pa.Table:

@@ -80,3 +80,31 @@ def test_one_shard_drops_leaks_inside_the_scan(spark, without_broadcast):
     kept = drop_leaks(documents(spark, enumerate(texts)), frame(spark, ITEM_SCHEMA, [(1, item)]))
     assert not re.search("Exchange|Join", plan_text(kept))
     assert rows(kept, "doc_id", "text") == list(enumerate(ODD_TEXTS))
+
+
+def test_items_of_few_long_words_or_without_spaces_are_found(spark):
+    # The questions and their edited copies are made up for the test.
+    items = [
+        "Define mitochondrial phosphorylation.",
+        "小明有三个苹果，又买了五个，一共有几个？",
+        "ひがしのそらにのぼるほしはなんですか",
+        "แมวของฉันชอบกินอะไร",
+        "Déjà évité, répété?",
+    ]
+    texts = [
+        "First DEFINE mitochondrial, phosphorylation here",
+        "题目说小明有三个苹果又买了五个一共有几个请回答",
+        "quiz小红有三个苹果，又买了六个，一共有几个end",
+        f"では{items[2]}ね",
+        f"ถามว่า{items[3]}นะ",
+        "define mitochondrial respiration",
+        "小明今天去学校，没有买苹果。",
+        items[4],
+    ]
+    given = documents(spark, enumerate(texts))
+    benchmark = frame(spark, ITEM_SCHEMA, enumerate(items))
+    found = rows(find_leaks(given, benchmark))
+    leaks = [([0], 0), ([1], 0), ([1], 2), ([2], 0), ([3], 0)]
+    assert [row[3:] for row in found] == leaks + [([], None)] * 3
+    assert rows(drop_leaks(given, benchmark), "doc_id") == [(5,), (6,), (7,)]
+    assert rows(drop_leaks(given, benchmark, min_chars=1), "doc_id") == [(5,), (6,)]
