@@ -118,8 +118,8 @@ def drop_excluded_fragments(
 ) -> DataFrame:
     """Clean the BED files of every fragment that touches a known artefact area.
 
-    ``output`` gets a cleaned file per input file, under the input's path and in its order. One
-    task writes each; for very large inputs, ``as_parts`` makes each a folder that many write.
+    ``output`` gets a cleaned file per input file, under the input's path and in its order. Many
+    tasks sort and write its parts, which are then joined; ``as_parts`` leaves them as a folder.
     """
     study = Study.of(spark, study)
     kept = IntervalIndex.outline_of(study.features(exclusions)).misses(study.fragments())

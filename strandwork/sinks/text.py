@@ -103,7 +103,7 @@ def write_files(
     line: Column,
     also: DataFrame | None = None,
 ) -> None:
-    """``write_parts`` with one plain file, and so one task, per name, for texts of bounded size."""
+    """``write_parts`` with one plain file per name, made by joining the finished parts in order."""
     texts, paths = _named_texts(rows, name, order, line, also)
     _write_named(texts, output, paths, order, plain=True)
 
@@ -151,9 +151,9 @@ def _write_named(
         }
     )
     texts = texts.join(F.broadcast(spark.createDataFrame(numbering)), "_name")
-    dealt = texts.repartition("text_no") if plain else texts.repartitionByRange("text_no", *order)
     (
-        dealt.sortWithinPartitions("text_no", *order)
+        texts.repartitionByRange("text_no", *order)
+        .sortWithinPartitions("text_no", *order)
         .select("text_no", "_line")
         .write.partitionBy("text_no")
         .option("maxRecordsPerFile", 0)
@@ -164,8 +164,7 @@ def _write_named(
         name, folder = names[text_no], f"{staged}/text_no={text_no}"
         target = f"{output}/{paths[name]}"
         if plain and storage.exists(folder):
-            (only_part,) = storage.entries(folder)
-            storage.move(only_part.path, target)
+            storage.move(_joined_parts(storage, folder), target)
         elif plain:
             storage.publish_text(target, "")
         elif storage.exists(folder):
@@ -174,3 +173,14 @@ def _write_named(
             storage.make_folder(target)
 
     concurrently(publish, range(len(names)))
+    storage.remove_temporary(staged)
+
+
+def _joined_parts(storage: Storage, folder: str) -> str:
+    """The path of one file in the folder that holds all its parts, in the order of their tasks."""
+    parts = sorted(storage.entries(folder), key=lambda part: int(part.name.split("-")[1]))
+    if len(parts) == 1:
+        return parts[0].path
+    whole = f"{folder}/whole"
+    storage.concatenate((part.path for part in parts), whole)
+    return whole

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -98,6 +99,14 @@ class Storage:
             stream.close()
         self.move(draft, path)
 
+    def concatenate(self, sources: Iterable[str], target: str) -> None:
+        """Create a new file of the sources' bytes, which are streamed and never enter Python."""
+        system, location = self._locate(target)
+        with closing(system.create(location, False)) as whole:
+            for source_system, source in map(self._locate, sources):
+                with closing(source_system.open(source)) as part:
+                    part.transferTo(whole)
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)

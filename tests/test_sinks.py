@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strandwork.sinks import text
 from strandwork.sinks.commits import CommittedOutput
 from strandwork.sinks.tables import write_table
+from strandwork.sources.storage import Storage
 from tests.support import frame, rows, settings, visible_names, written_lines
 
 
@@ -25,6 +26,20 @@ def test_layout_is_the_writers_whatever_the_size_of_a_text(spark, output, write)
     assert sum(map(written_lines, paths), []) == [str(number) for number in range(1000)]
 
 
+def test_plain_file_is_written_by_many_tasks_and_joined_in_order(spark, output, monkeypatch):
+    def backwards(storage, folder):
+        parts.extend(sorted(entries(storage, folder), key=lambda part: part.name, reverse=True))
+        return parts
+
+    parts, entries = [], Storage.entries
+    monkeypatch.setattr(Storage, "entries", backwards)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_ids(spark.range(999, -1, -1), output, F.lit("file"))
+    assert len(parts) > 3
+    assert Path(output, "file").read_text() == "".join(f"{number}\n" for number in range(1000))
+    assert not list(Path(output).rglob("part-*"))
+
+
 def test_names_from_the_data_cannot_leave_the_output(spark, tmp_path, output):
     names = ["../up", "/etc/x", "s3://bucket.example/y", "_hidden"]
     lines = frame(spark, "id int, name string", enumerate(names))
