@@ -38,11 +38,14 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 4096
 # Unrelated profiles have a cosine of 0 +- 1 / sqrt(dimensions). A match must be so many times that.
 NOISE_DEVIATIONS = 3
+# That is asked only where the expected cosine is so many noise levels, out of the noise's reach.
+NOISE_MARGIN = 2
 MIN_FIT = 0.4
 # The numbers of trigrams for which the expected cosine is worked out.
 LENGTH_GRID = tuple(4**power for power in range(12))
 
 _CODE_BITS = 21
+_CODE_MASK = (1 << _CODE_BITS) - 1
 # Trigrams and documents per matrix product, which bounds a task's memory.
 _TRIGRAM_BLOCK = 1024
 _DOCUMENT_BLOCK = 1024
@@ -50,11 +53,15 @@ _DOCUMENT_BLOCK = 1024
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Languages in code-point order, each with a unit prototype and its ``expected`` cosines."""
+    """Languages in code-point order, each with a unit prototype and its ``expected`` cosines.
+
+    ``letters`` has the code points that occur in any of them.
+    """
 
     languages: list[str]
     prototypes: np.ndarray
     expected: np.ndarray
+    letters: np.ndarray
 
     @property
     def noise_level(self) -> float:
@@ -62,8 +69,9 @@ class LanguageProfiles:
         return NOISE_DEVIATIONS / self.prototypes.shape[1] ** 0.5
 
     def predict(self, texts: pa.ChunkedArray) -> pa.StructArray:
-        """``lang_pred``, ``score`` and ``fit`` of each text."""
+        """``lang_pred``, ``score`` and ``fit`` of each text, and whether its score ``is_noise``."""
         best, (scores, fits) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
+        is_noise = np.ones(len(texts), bool)
         if self.languages:
             text, trigrams = _trigrams(texts)
             profiles = _bundle(*_tally(text, trigrams), (len(texts), self.prototypes.shape[1]))
@@ -73,8 +81,15 @@ class LanguageProfiles:
             best[known], scores[known] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
             expected = [np.interp(lengths[n], LENGTH_GRID, self.expected[best[n]]) for n in known]
             fits[known] = scores[known] / expected
+            is_noise = scores <= self.noise_level
+            too_short = np.zeros(len(texts), bool)
+            too_short[known] = np.less(expected, NOISE_MARGIN * self.noise_level)
+            at = np.flatnonzero(too_short[text])
+            learned = np.isin(trigrams[at] >> _CODE_BITS & _CODE_MASK, self.letters)
+            is_noise[text[at[learned]]] = False
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores, fits], ["lang_pred", "score", "fit"])
+        fields = ["lang_pred", "score", "fit", "is_noise"]
+        return pa.StructArray.from_arrays([names, scores, fits, is_noise], fields)
 
 
 def learn_profiles(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageProfiles:
@@ -106,28 +121,34 @@ def learn_profiles(examples: DataFrame, dimensions: int = DIMENSIONS) -> Languag
         return _bundle(row, column, batch["count"].to_numpy(), distinct, shape)
 
     prototypes = _unit_rows(sum_arrays(totals, bundle, shape))
-    return LanguageProfiles(languages, prototypes, np.array([expected[name] for name in languages]))
+    middle = F.shiftright("trigram", _CODE_BITS).bitwiseAND(_CODE_MASK)
+    letters = totals.select(middle.alias("letter")).distinct().toArrow()["letter"].to_numpy()
+    cosines = np.array([expected[name] for name in languages])
+    return LanguageProfiles(languages, prototypes, cosines, letters)
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """``doc_id``, ``lang_pred``, the winning cosine as ``score``, and ``fit``."""
     texts = spread(documents.select("doc_id", "text"))
     return texts.select("doc_id", _prediction(texts, profiles).alias("found")).select(
-        "doc_id", "found.*"
+        "doc_id", "found.lang_pred", "found.score", "found.fit"
     )
 
 
 def keep_known_languages(
     documents: DataFrame, profiles: LanguageProfiles, min_fit: float = MIN_FIT
 ) -> DataFrame:
-    """The documents that fit a learned language and resemble it more than noise does, unchanged.
+    """The documents that fit a learned language, unchanged.
+
+    They must also resemble it more than noise does, unless they are too short for even a clean
+    text to be sure of that. Without a learned letter, any resemblance is noise at every length.
 
     If no language was learned, nothing speaks against a text, and only those without a letter go.
     """
     if not profiles.languages:
         return documents.where(whole_text().rlike(r"\p{L}"))
     found = _prediction(documents, profiles)
-    return documents.where((found["score"] > profiles.noise_level) & (found["fit"] >= min_fit))
+    return documents.where(~found["is_noise"] & (found["fit"] >= min_fit))
 
 
 def trigram_vectors(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
@@ -158,7 +179,8 @@ def _prediction(documents: DataFrame, profiles: LanguageProfiles) -> Column:
         blocks = (texts.slice(at, _DOCUMENT_BLOCK) for at in range(0, len(texts), _DOCUMENT_BLOCK))
         return pa.concat_arrays([shared.value.predict(block) for block in blocks])
 
-    return per_text(documents.sparkSession, predict, "lang_pred string, score double, fit double")
+    schema = "lang_pred string, score double, fit double, is_noise boolean"
+    return per_text(documents.sparkSession, predict, schema)
 
 
 def _trigrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,3 +52,20 @@ def test_without_examples_every_text_is_undetermined_and_only_letterless_ones_go
     nothing = language_id.learn_profiles(given)
     assert rows(language_id.identify_languages(given, nothing), "lang_pred") == [("und",)] * 2
     assert rows(language_id.keep_known_languages(given, nothing), "doc_id") == [(1,)]
+
+
+def test_noise_level_binds_only_texts_that_are_long_enough_to_exceed_it(spark):
+    # A made-up language with so many trigrams that one word says little.
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcdefghijkl", k=chance.randint(1, 8))) for _ in range(9000)]
+    learned = language_id.learn_profiles(documents(spark, [(0, " ".join(words), "xx")]))
+    short = documents(spark, enumerate(f"{word.title()}." for word in words[:60]))
+    found = rows(language_id.identify_languages(short, learned))
+    fitting = {doc_id: score for doc_id, _, score, fit in found if fit >= language_id.MIN_FIT}
+    assert min(fitting.values()) < learned.noise_level
+    kept = language_id.keep_known_languages(short, learned)
+    assert rows(kept, "doc_id") == [(doc_id,) for doc_id in fitting]
+
+    unlearned = [prose(300, 1, "ru"), *(prose(1, n, "ru") for n in range(100))]
+    foreign = documents(spark, enumerate([*unlearned, "12", None]))
+    assert not rows(language_id.keep_known_languages(foreign, learned, min_fit=0))
