@@ -51,17 +51,22 @@ def kmer_codes(bases: ColumnOrName, k: int, strand: Strand = "canonical") -> Col
 
 def code_lists(texts: pa.Array, k: int, strand: Strand) -> pa.ListArray:
     """For use inside a task: ``kmer_codes`` of a batch of texts."""
+    return per_offset(texts, k, codes_of_joined(texts, k, strand))
+
+
+def per_offset(texts: pa.Array, k: int, values: np.ndarray) -> pa.ListArray:
+    """From a value per character of the texts joined by spaces: those at which a k-mer starts."""
     lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
     counts = np.maximum(lengths - k + 1, 0)
     within_and_across = np.column_stack([counts, lengths + 1 - counts]).ravel()
     is_within = np.repeat(np.tile([True, False], len(texts)), within_and_across)
     bounds = np.cumulative_sum(counts, dtype=np.int32, include_initial=True)
-    return pa.ListArray.from_arrays(bounds, _codes_of_joined(texts, k, strand)[is_within[:-1]])
+    return pa.ListArray.from_arrays(bounds, values[is_within[:-1]])
 
 
 def clean_codes(texts: pa.Array, k: int, strand: Strand) -> np.ndarray:
     """For use inside a task: the codes of all clean k-mers in a batch of texts."""
-    codes = _codes_of_joined(texts, k, strand)
+    codes = codes_of_joined(texts, k, strand)
     return codes[codes != UNCLEAN]
 
 
@@ -85,7 +90,7 @@ def mirror_code(code: ColumnOrName, k: int) -> Column:
     return F.conv(F.reverse(F.lpad(F.conv(complement, 10, 4), k, "0")), 4, 10).cast("long")
 
 
-def _codes_of_joined(texts: pa.Array, k: int, strand: Strand) -> np.ndarray:
+def codes_of_joined(texts: pa.Array, k: int, strand: Strand) -> np.ndarray:
     """The code that starts at each character, once the texts are joined by spaces."""
     encoded = joined_bytes(texts.fill_null(""), b" ")
     if encoded.max(initial=0) >= 0x80:

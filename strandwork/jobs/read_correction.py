@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES, reverse_complement
-from strandwork.functions.kmer_codes import kmer_codes, kmer_text
+from strandwork.functions.kmer_codes import kmer_codes, mirror_code
 from strandwork.functions.text import chunks
 from strandwork.operators.kmer_counts import count_codes
 from strandwork.operators.kmers import look_up
-from strandwork.plans.joins import join_side
-from strandwork.plans.partitions import full_width
+from strandwork.plans.joins import sized_side
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import Stored, materialize, store
 from strandwork.sinks.text import write_parts
 from strandwork.study import Study, StudySource
 
 POSITIONS_PER_PIECE = 160
+# All substitutions at so many neighbouring positions are tried by one row of a join.
+POSITIONS_PER_BLOCK = 5
+_PIECE = ["line_id", "piece_no"]
 _CORRECTION = ["line_id", "read_pos", "old_base", "new_base"]
 
 
@@ -37,10 +39,10 @@ def correct_read_errors(
     """
     study = Study.of(spark, study)
     reads = study.reads()
-    trusted = store(count_codes(reads, k, above=min_count - 1).toDF("code", "value"))
-    suspects = _with_weak_marks(_overlapping_pieces(reads, k), trusted, k)
+    trusted = store(count_codes(reads, k, above=min_count - 1).selectExpr("code", "true AS value"))
+    suspects = materialize(_with_weak_marks(_overlapping_pieces(reads, k), trusted, k))
     corrections = (
-        _confirmed(_promising_substitutions(suspects, trusted, k), trusted, k)
+        _confirmed(materialize(_promising_substitutions(suspects, trusted, k)), trusted, k)
         .groupBy("line_id", "read_pos", "old_base")
         .agg(F.min("new_base").alias("new_base"), F.count("*").alias("choices"))
         .where("choices = 1")
@@ -70,51 +72,30 @@ def _with_weak_marks(pieces: DataFrame, trusted: Stored, k: int) -> DataFrame:
     """
     words = range(math.ceil((POSITIONS_PER_PIECE + k - 1) / 64))
     bits = (f"bit_or(if(offset div 64 = {word}, 1L << offset % 64, 0L))" for word in words)
-    digits = " || ".join(f"reverse(lpad(bin({word}), 64, '0'))" for word in bits)
-    is_last = f"piece_no * {POSITIONS_PER_PIECE} + length(piece) = read_length"
+    digits = " || ".join(f"reverse(lpad(bin(weak{word}), 64, '0'))" for word in words)
+    is_last = f"piece_no * {POSITIONS_PER_PIECE} + length(bases) = read_length"
     before, after = (f"repeat(if({end}, '1', '0'), {k - 1})" for end in ("piece_no = 0", is_last))
-    marks = f"{before} || left({digits}, length(piece) - {k - 1}) || {after} AS marks"
+    marks = f"{before} || left({digits}, length(bases) - {k - 1}) || {after} AS marks"
     return (
-        look_up(pieces.withColumn("piece", F.col("bases")), trusted, k, keep_unclean=True)
+        look_up(pieces.select(*_PIECE, "bases"), trusted, k, keep_unclean=True)
         .where("value IS NULL")
-        .groupBy("line_id", "read_length", "piece_no", "piece")
-        .agg(F.expr(marks))
+        .groupBy(*_PIECE)
+        .agg(*(F.expr(weak).alias(f"weak{word}") for word, weak in zip(words, bits)))
+        .join(pieces.hint("merge"), _PIECE)
+        .selectExpr(*_PIECE, "bases", marks)
         .where(F.col("marks").contains("1" * k))
-        .withColumnRenamed("piece", "bases")
     )
 
 
 def _promising_substitutions(suspects: DataFrame, trusted: Stored, k: int) -> DataFrame:
-    """The substitutions that make the first covering k-mer trusted, each with its ``context``.
-
-    That k-mer alone rules out nearly all, and is tried by flipping bits of its two strands' codes.
-    """
-    as_coded = F.replace("bases", F.lit("N"), F.lit(BASES[0]))
-    coded = with_columns_once(
-        suspects.repartition(full_width(suspects)),
-        forward=kmer_codes(as_coded, k, "forward"),
-        mirrored=kmer_codes(reverse_complement(as_coded), k, "forward"),
-        has_n=F.col("bases").contains("N"),
-        digits=F.col("marks").cast("binary"),
-    )
-    # The k-mer starts ``reach`` bases before the position; ``flip`` turns the base into another.
-    before = "substring(bases, at - reach + 1, reach)"
+    """The substitutions at suspect positions that are worth confirming, with their ``context``."""
+    before = f"substring(bases, greatest(at - {k - 2}, 1), least(at, {k - 1}))"
     after = f"substring(bases, at + 2, {k - 1})"
-    shift = f"2 * ({k - 1} - reach)"
     return (
-        coded.selectExpr("*", "explode(sequence(0, length(bases) - 1)) AS at")
-        .where(f"substring(digits, at + 1, {k}) = binary(repeat('1', {k}))")
-        .selectExpr("*", f"least(at, {k - 1}) AS reach")
-        .where(f"NOT has_n OR NOT contains({before} || {after}, 'N')")
-        .selectExpr("*", "explode(if(has_n, array(0L, 1L, 2L, 3L), array(1L, 2L, 3L))) AS flip")
-        .selectExpr(
-            "*",
-            f"forward[at - reach] ^ (flip << {shift}) AS tried",
-            "element_at(mirrored, reach - at - 1) ^ (flip << 2 * reach) AS tried_mirror",
-        )
-        .withColumn("code", F.least("tried", "tried_mirror"))
-        .join(join_side(trusted), "code", "left_semi")
-        .withColumn("new_base", kmer_text(F.expr(f"tried >> {shift}"), 1))
+        _not_ruled_out(suspects, trusted, k)
+        .join(suspects.hint("merge"), _PIECE)
+        .where(f"substring(marks, at + 1, {k}) = repeat('1', {k})")
+        .selectExpr("*", f"substring('{BASES}', digit + 1, 1) AS new_base")
         .selectExpr(
             "line_id",
             f"piece_no * {POSITIONS_PER_PIECE} + at + 1 AS read_pos",
@@ -122,7 +103,42 @@ def _promising_substitutions(suspects: DataFrame, trusted: Stored, k: int) -> Da
             "new_base",
             f"{before} || new_base || {after} AS context",
         )
+        .where("new_base != old_base AND NOT contains(context, 'N')")
+    )
+
+
+def _not_ruled_out(suspects: DataFrame, trusted: Stored, k: int) -> DataFrame:
+    """Each position ``at`` and ``digit`` of a base that makes one covering k-mer trusted.
+
+    That k-mer ends in the position's block, read on whichever strand has room for it, and is joined
+    to the trusted ones that begin alike. In the middle of a very short read neither strand has
+    room, and nothing is ruled out.
+    """
+    size = min(POSITIONS_PER_BLOCK, k)
+    blocks = (
+        suspects.selectExpr("*", f"explode(sequence(0, length(bases) - 1, {size})) AS low")
+        .where(f"contains(substring(marks, low + 1, {k + size - 1}), repeat('1', {k}))")
+        .selectExpr("*", f"least(low + {size}, length(bases)) - 1 AS high")
+        .selectExpr("*", f"high >= {k - 1} AS is_forward")
+    )
+    has_room = F.expr(f"is_forward OR low + {k} <= length(bases)")
+    kmer = F.when(F.col("is_forward"), F.substring("bases", F.col("high") - k + 2, k)).otherwise(
+        reverse_complement(F.substring("bases", F.col("low") + 1, k))
+    )
+    seen = kmer_codes(F.replace(kmer, F.lit("N"), F.lit(BASES[0])), k, "forward")[0]
+    probes = with_columns_once(blocks.where(has_room), seen=seen)
+    strands = trusted.rows.select(F.explode(F.array("code", mirror_code("code", k))).alias("code"))
+    begins_alike = F.shiftright("seen", 2 * size) == F.shiftright("code", 2 * size)
+    positions = "explode(sequence(low, high)) AS at"
+    matched = (
+        probes.join(sized_side(strands, 2 * trusted.memory_bytes), begins_alike)
+        .selectExpr("*", positions)
+        .selectExpr("*", "2 * if(is_forward, high - at, at - low) AS shift")
+        .where("((seen ^ code) & ~(3L << shift)) = 0")
+        .selectExpr(*_PIECE, "at", "int((code >> shift) & 3) ^ if(is_forward, 0, 3) AS digit")
     )
+    untried = blocks.where(~has_room).selectExpr(*_PIECE, positions)
+    return matched.union(untried.selectExpr("*", "explode(sequence(0, 3)) AS digit"))
 
 
 def _confirmed(substitutions: DataFrame, trusted: Stored, k: int) -> DataFrame:

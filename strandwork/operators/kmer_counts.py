@@ -2,6 +2,9 @@
 
 Tasks code each chunk of reads and tally it, so a hot k-mer leaves a chunk as one row. Spark's own
 aggregate then exchanges, sums and spills those rows. A chunk's work depends on nothing but itself.
+
+Long k-mers seldom repeat within a chunk, so they are tallied and exchanged as runs. All copies of
+a k-mer then lie in one task, where the aggregate needs no further shuffle.
 """
 
 from functools import partial
@@ -13,14 +16,22 @@ from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES, has_clean_kmer
 from strandwork.functions.kmer_codes import MAX_K, Strand, clean_codes, kmer_text
+from strandwork.functions.kmer_runs import RUN_SCHEMA, pack_runs
+from strandwork.operators.kmer_runs import SHARD, explode_runs, sharded
 from strandwork.operators.kmers import code_pieces, explode_kmers
 from strandwork.plans.batches import map_chunks, split_by
+from strandwork.plans.partitions import width_by_input
 from strandwork.plans.projection import with_columns_once
 
 # How much text a task tallies at once.
 CHUNK_BYTES = 4 << 20
+# From this length on, there are as many possible k-mers as a chunk can hold.
+LONG_K = 11
+# So much stored input makes the k-mers that one task sums.
+INPUT_BYTES_PER_TASK = 1 << 20
 
 _TALLY_SCHEMA = "holder bigint, code bigint, kmer_count bigint"
+_RUN_TALLY_SCHEMA = f"holder bigint, {RUN_SCHEMA}, kmer_count bigint"
 
 
 def count_kmers(sequences: DataFrame, k: int, by: str, above: int = 0) -> DataFrame:
@@ -58,7 +69,12 @@ def count_codes(
 ) -> DataFrame:
     """``kmer_count`` per 64-bit ``by``, if given, and ``code``, if it exceeds ``above``."""
     keys = [by, "code"] if by else ["code"]
-    return _summed(chunk_tallies(sequences, k, by, strand), keys, above)
+    if k < LONG_K:
+        return _summed(chunk_tallies(sequences, k, by, strand), keys, above)
+    step = partial(_tally_runs, k=k)
+    runs = map_chunks(_pieces(sequences, k, by), step, _RUN_TALLY_SCHEMA, chunk_bytes=CHUNK_BYTES)
+    counts = _summed(explode_runs(_dealt(runs), k, strand), [SHARD, "holder", "code"], above)
+    return counts.withColumnRenamed("holder", by or "holder").select(*keys, "kmer_count")
 
 
 def count_codes_together(sequences: DataFrame, k: int, by: str) -> DataFrame:
@@ -79,6 +95,10 @@ def _pieces(sequences: DataFrame, k: int, by: str | None) -> DataFrame:
     return code_pieces(sequences.select(holder, "bases"), k).drop("piece_start")
 
 
+def _dealt(runs: DataFrame) -> DataFrame:
+    return sharded(runs, width_by_input(runs, INPUT_BYTES_PER_TASK), F.hash("holder", "minimizer"))
+
+
 def _summed(tallies: DataFrame, keys: list[str], above: int) -> DataFrame:
     counts = tallies.groupBy(*keys).agg(F.sum("kmer_count").alias("kmer_count"))
     return counts.where(F.col("kmer_count") > above)
@@ -102,6 +122,15 @@ def _tally(pieces: pa.Table, k: int, strand: Strand) -> pa.Table:
 
 def _tally_and_pass_on(pieces: pa.Table, k: int) -> pa.Table:
     """The tally of codes, followed by the distinct pieces that also have k-mers without one."""
-    others = pieces.filter(pieces["needs_text"]).group_by(["holder", "bases"], use_threads=False)
-    repeats = others.aggregate([([], "count_all")]).rename_columns({"count_all": "kmer_count"})
+    repeats = _repeats(pieces.filter(pieces["needs_text"]).select(["holder", "bases"]))
     return pa.concat_tables([_tally(pieces, k, "forward"), repeats], promote_options="default")
+
+
+def _tally_runs(pieces: pa.Table, k: int) -> pa.Table:
+    return _repeats(pack_runs(pieces.select(["holder", "bases"]), k).drop_columns("offset"))
+
+
+def _repeats(rows: pa.Table) -> pa.Table:
+    """The distinct rows, with the number of each as ``kmer_count``."""
+    counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counted.rename_columns({"count_all": "kmer_count"})

@@ -5,20 +5,25 @@ needed first. Long sequences are cut into overlapping pieces, which keeps the wo
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.functions.kmer_codes import UNCLEAN, Strand, kmer_codes, require_packable
+from strandwork.functions.kmer_runs import RUN_SCHEMA, minimizer_of, pack_runs
 from strandwork.functions.text import chunks, cut, is_ascii
 from strandwork.functions.vectors import dense_shares, sparse_vector
-from strandwork.plans.joins import join_side
+from strandwork.operators.kmer_runs import SHARD, explode_runs, side_by_side
+from strandwork.plans.batches import map_chunks
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import Stored
 
 TEXT_KMERS_PER_PIECE = 160
 CODES_PER_PIECE = 1024
 MAX_PROFILE_K = 8
+# How much text a task cuts into runs at once.
+CHUNK_BYTES = 4 << 20
 
 
 def explode_kmers(sequences: DataFrame, k: int) -> DataFrame:
@@ -60,10 +65,26 @@ def explode_codes(
     return codes if keep_unclean else codes.where(F.col("code") != UNCLEAN)
 
 
+def kmer_runs(sequences: DataFrame, k: int, keep_unclean: bool = False) -> DataFrame:
+    """Replace ``bases`` by the ``offset``, ``minimizer``, ``head`` and ``tail`` of each run."""
+    pieces = code_pieces(sequences, k)
+    schema = f"{pieces.drop('bases').schema.toDDL()}, offset int, {RUN_SCHEMA}"
+    step = partial(pack_runs, k=k, keep_unclean=keep_unclean)
+    runs = map_chunks(pieces, step, schema, chunk_bytes=CHUNK_BYTES)
+    offset = "piece_start + offset AS offset"
+    return runs.selectExpr("minimizer", "head", "tail", *_carried(sequences), offset)
+
+
 def look_up(sequences: DataFrame, table: Stored, k: int, keep_unclean: bool = False) -> DataFrame:
-    """``explode_codes`` with the columns of a table of distinct codes, null where it has none."""
-    codes = explode_codes(sequences, k, keep_unclean=keep_unclean)
-    return codes.join(join_side(table), "code", "left")
+    """``explode_codes`` with the columns of a table of distinct codes, null where it has none.
+
+    Only runs are shuffled, and the k-mers of a run stay together, so an aggregate per sequence
+    shuffles at most a row per run too. The sequences are read twice.
+    """
+    entries = table.rows.withColumn("minimizer", minimizer_of("code", k))
+    runs, entries = side_by_side(kmer_runs(sequences, k, keep_unclean), entries, table.row_count)
+    found = explode_runs(runs, k).join(entries.hint("shuffle_hash"), [SHARD, "code"], "left")
+    return found.drop(SHARD)
 
 
 def kmer_profiles(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
