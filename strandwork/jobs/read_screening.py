@@ -66,11 +66,10 @@ def approx_host_read_filter(
     ``output`` gets all reads not marked as host as ``SAMPLE.fa``, with their ``line_id`` as header.
     """
     study = Study.of(spark, study)
-    genome_kmers = explode_codes(study.genome.kmer_tiles(k).select("bases"), k)
-    host_filter = BloomTable(genome_kmers, study.genome.size())
+    host_filter = BloomTable(study.genome.kmer_tiles(k).select("bases"), k, study.genome.size())
 
     def judge(texts: DataFrame) -> DataFrame:
-        kmers = host_filter.with_membership(explode_codes(texts, k), "hit")
+        kmers = host_filter.with_membership(texts, "hit")
         return kmers.groupBy("text_id").agg(F.expr("2 * count_if(hit) >= count(*) AS is_host"))
 
     reads = study.reads().select("line_id", "sample_key", "bases")

@@ -1,7 +1,8 @@
-"""A Bloom filter of k-mer codes that is a table, built and asked without leaving the JVM.
+"""A Bloom filter of canonical k-mers that is a table.
 
 Each row is a block of eight 64-bit words. A code picks one block and one bit in each of its words,
-so building the filter is one aggregation and asking it is one equi-join.
+so building the filter is one aggregation and asking it is one equi-join. The blocks form sections,
+and a k-mer's minimizer picks its section, so both steps shuffle whole runs of k-mers.
 """
 
 import math
@@ -9,32 +10,49 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandwork.plans.joins import lookup
+from strandwork.operators.kmer_runs import SHARD, explode_runs, sharded, side_by_side
+from strandwork.operators.kmers import kmer_runs
+from strandwork.plans.scratch import store
 
 WORDS = range(8)
 BLOCK_BITS = 64 * len(WORDS)
 # About one absent code in four thousand then passes for present.
 BITS_PER_CODE = 20
+# A section this large has so many minimizers that all sections fill about evenly.
+CODES_PER_SECTION = 4 << 20
 
 
 class BloomTable:
-    """The filter of a column ``code``."""
+    """The filter of the k-mers in a column ``bases``."""
 
-    def __init__(self, codes: DataFrame, expected_codes: int):
-        self._block_count = _block_count(expected_codes)
+    def __init__(self, sequences: DataFrame, k: int, expected_codes: int):
+        self._k = k
+        self._sections = max(1, math.ceil(expected_codes / CODES_PER_SECTION))
+        self._block_count = _block_count(math.ceil(expected_codes / self._sections))
+        runs = sharded(kmer_runs(sequences, k), self._sections, F.col("minimizer"))
         words = (F.expr(f"bit_or({_bit(word)}) AS _word{word}") for word in WORDS)
-        self._blocks = lookup(self._located(codes).groupBy("_block").agg(*words))
+        blocks = self._located(runs, SHARD).groupBy(SHARD, "_block").agg(*words)
+        self._blocks = store(blocks.withColumnRenamed(SHARD, "minimizer"))
 
-    def with_membership(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a flag that is true for every ``code`` in the filter, and rarely for another."""
+    def with_membership(self, sequences: DataFrame, name: str) -> DataFrame:
+        """Replace ``bases`` by a flag per k-mer: true if it is in the filter, and rarely if not."""
+        carried = sequences.drop("bases").columns
+        section = F.col("minimizer") % self._sections
+        runs = kmer_runs(sequences, self._k)
+        runs = runs.withColumns({"minimizer": section, "_section": section})
+        runs, blocks = side_by_side(runs, self._blocks.rows, self._blocks.row_count)
         all_set = " AND ".join(f"(_word{word} & {_bit(word)}) != 0" for word in WORDS)
-        probed = self._located(rows).join(self._blocks, "_block", "left")
-        return probed.select(*rows.columns, F.expr(f"coalesce({all_set}, false)").alias(name))
+        return (
+            self._located(runs, "_section")
+            .join(blocks.hint("shuffle_hash"), [SHARD, "_block"], "left")
+            .select(*carried, F.expr(f"coalesce({all_set}, false)").alias(name))
+        )
 
-    def _located(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
+    def _located(self, runs: DataFrame, section: str) -> DataFrame:
+        count = self._block_count
+        return explode_runs(runs, self._k).selectExpr(
             "*",
-            f"pmod(xxhash64(code), {self._block_count}) AS _block",
+            f"{section} * {count}L + pmod(xxhash64(code), {count}) AS _block",
             "xxhash64(code, 1) AS _bits",
         )
 

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 import pytest
 
 from strandwork.jobs.read_correction import correct_read_errors
+from strandwork.jobs.read_screening import approx_host_read_filter
+from strandwork.operators import bloom
 from tests.support import canonical_kmers, fasta_lines, make_study, mirror, random_dna, rows
 
 GENOME = random_dna(100_000, "moved")
@@ -78,3 +80,12 @@ def test_correction_does_not_shuffle_a_row_per_kmer_or_substitution(spark):
         found = rows(correct_read_errors(spark, study), "read_pos", "old_base", "new_base")
     assert found == [(41, "N", READS[9][40])]
     assert moved["bytes"] < 25 * READ_BASES
+
+
+def test_host_filter_is_built_and_asked_by_runs(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "CODES_PER_SECTION", 4000, raising=False)
+    study = study_of(spark, [*map(mirror, READS), *(random_dna(100, n) for n in range(50))])
+    with measured(spark) as moved:
+        found = rows(approx_host_read_filter(spark, study), "line_id", "is_host")
+    assert [is_host for _, is_host in found] == [True] * len(READS) + [False] * 50
+    assert moved["bytes"] < 15 * READ_BASES
