@@ -13,7 +13,8 @@ from strandwork.operators.bloom import BloomTable
 from strandwork.operators.fasta import entry_lines
 from strandwork.operators.genome import Genome, cut_into_tiles
 from strandwork.operators.kmer_counts import count_codes
-from strandwork.operators.kmers import CODES_PER_PIECE, explode_codes
+from strandwork.operators.kmer_runs import SHARD, explode_runs, side_by_side
+from strandwork.operators.kmers import CODES_PER_PIECE, explode_codes, kmer_runs
 from strandwork.operators.reads import once_per_text
 from strandwork.operators.samples import with_sample_uuid
 from strandwork.plans.joins import join_side, lookup
@@ -106,9 +107,8 @@ def place_reads_on_reference(
     if k % 2 == 0:
         raise ValueError("k must be odd, so that every k-mer tells its strand")
     study = Study.of(spark, study)
-    anchors = lookup(_anchors(study.genome, k))
     reads = study.reads().select("line_id", "bases").where(has_clean_kmer("bases", k))
-    places = once_per_text(reads, lambda texts: _voted_places(texts, anchors, k, min_votes))
+    places = once_per_text(reads, lambda texts: _voted_places(texts, study.genome, k, min_votes))
     if output is not None:
         places = materialize(places)
         write_parts(
@@ -166,32 +166,40 @@ def _marker_kmers(screen_lines: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _anchors(genome: Genome, k: int) -> DataFrame:
-    """Each k-mer that the genome has once: its ``anchor`` is twice its place, plus one if mirrored.
+def _genome_runs(genome: Genome, k: int) -> DataFrame:
+    """The genome's runs of k-mers, each with its place as ``offset``.
 
     Chromosomes are numbered in text order, so places sort as chrom and position do.
     """
     chrom_no = F.array_position(F.lit(sorted(CHROMOSOMES)), F.col("chrom"))
     tile_place = chrom_no * PLACES_PER_CHROMOSOME + F.col("tile_start")
     tiles = genome.kmer_tiles(k).select(tile_place.alias("place"), "bases")
+    return kmer_runs(tiles, k).withColumn("offset", F.expr("place + offset")).drop("place")
+
+
+def _anchors(genome_runs: DataFrame, k: int) -> DataFrame:
+    """Each k-mer that the genome has once: ``anchor`` is twice its place, plus one if mirrored."""
     return (
-        explode_codes(tiles, k, "oriented")
-        .groupBy(F.shiftright("code", 1).alias("canonical"))
-        .agg(F.expr("if(count(*) = 1, min(2 * (place + offset) + (code & 1)), null) AS anchor"))
+        explode_runs(genome_runs, k, "oriented")
+        .groupBy(SHARD, F.shiftright("code", 1).alias("canonical"))
+        .agg(F.expr("if(count(*) = 1, min(2 * offset + (code & 1)), null) AS anchor"))
         .where("anchor IS NOT NULL")
     )
 
 
-def _voted_places(texts: DataFrame, anchors: DataFrame, k: int, min_votes: int) -> DataFrame:
+def _voted_places(texts: DataFrame, genome: Genome, k: int, min_votes: int) -> DataFrame:
     """Per ``text_id``, the place and strand that most of its anchors vote for."""
+    runs = kmer_runs(texts.withColumn("length", F.length("bases")), k)
+    runs, genome_runs = side_by_side(runs, _genome_runs(genome, k), genome.size())
     is_reverse = F.expr("((code ^ anchor) & 1) = 1")
     offset = F.when(is_reverse, F.col("length") - k - F.col("offset")).otherwise(F.col("offset"))
     best_first = F.struct((-F.col("count")).alias("negated"), "place", "is_reverse")
     chrom_no = div(F.col("best.place") + PLACES_PER_CHROMOSOME // 2, PLACES_PER_CHROMOSOME)
     start_pos = F.col("best.place") - chrom_no * PLACES_PER_CHROMOSOME
     return (
-        explode_codes(texts.withColumn("length", F.length("bases")), k, "oriented")
-        .join(anchors, F.shiftright("code", 1) == F.col("canonical"))
+        explode_runs(runs, k, "oriented")
+        .withColumn("canonical", F.shiftright("code", 1))
+        .join(_anchors(genome_runs, k).hint("shuffle_hash"), [SHARD, "canonical"])
         .withColumns({"place": F.shiftright("anchor", 1) - offset, "is_reverse": is_reverse})
         .groupBy("text_id", "length", "place", "is_reverse")
         .count()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strandwork.functions.kmer_codes import UNCLEAN, Strand
 from strandwork.plans.partitions import WIDEST_SHUFFLE, full_width
+from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import store
 
 SHARD = "_shard"
@@ -53,20 +54,20 @@ def explode_runs(runs: DataFrame, k: int, strand: Strand = "canonical") -> DataF
     If the runs have an ``offset``, it becomes that of the k-mer.
     """
     added = "(tail >> (2 * (_last - _at))) & ((1L << (2 * _at)) - 1)"
-    bases = (f"(((code >> {2 * at}) & 3) << {2 * (k - 1 - at)})" for at in range(k))
+    bases = (f"(((_forward >> {2 * at}) & 3) << {2 * (k - 1 - at)})" for at in range(k))
     on_strand = {
-        "forward": "code",
-        "canonical": "least(code, _mirror)",
-        "oriented": "2 * least(code, _mirror) + int(_mirror < code)",
+        "forward": "_forward",
+        "canonical": "least(_forward, _mirror)",
+        "oriented": "2 * least(_forward, _mirror) + int(_mirror < _forward)",
     }
     # A tail of n bases lies between 4^n and twice that, so its logarithm is safely rounded down.
     codes = (
         runs.withColumn("_last", F.expr("int(log(4, tail) + 0.25)"))
         .withColumn("_at", F.expr("explode_outer(sequence(0, _last))"))
-        .withColumn("code", F.expr(f"((head << (2 * _at)) | ({added})) & {4**k - 1}L"))
+        .withColumn("_forward", F.expr(f"((head << (2 * _at)) | ({added})) & {4**k - 1}L"))
         .withColumn("_mirror", F.expr(f"({' | '.join(bases)}) ^ {4**k - 1}L"))
-        .withColumn("code", F.expr(f"if(head = {UNCLEAN}, head, {on_strand[strand]})"))
     )
+    codes = with_columns_once(codes, code=f"if(head = {UNCLEAN}, head, {on_strand[strand]})")
     if "offset" in runs.columns:
         codes = codes.withColumn("offset", F.expr("offset + _at"))
-    return codes.drop("head", "tail", "_last", "_at", "_mirror")
+    return codes.drop("head", "tail", "_last", "_at", "_forward", "_mirror")

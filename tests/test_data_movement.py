@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from strandwork.jobs.read_correction import correct_read_errors
-from strandwork.jobs.read_screening import approx_host_read_filter
+from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
 from strandwork.operators import bloom
 from tests.support import canonical_kmers, fasta_lines, make_study, mirror, random_dna, rows
 
@@ -89,3 +89,10 @@ def test_host_filter_is_built_and_asked_by_runs(spark, monkeypatch):
         found = rows(approx_host_read_filter(spark, study), "line_id", "is_host")
     assert [is_host for _, is_host in found] == [True] * len(READS) + [False] * 50
     assert moved["bytes"] < 15 * READ_BASES
+
+
+def test_reads_meet_their_anchors_as_runs(spark):
+    with measured(spark) as moved:
+        found = rows(place_reads_on_reference(spark, study_of(spark)), "start_pos", "votes")
+    assert found == [(start + 1, 80) for start in STARTS]
+    assert moved["bytes"] < 15 * READ_BASES
