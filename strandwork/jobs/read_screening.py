@@ -188,11 +188,12 @@ def _anchors(genome_runs: DataFrame, k: int) -> DataFrame:
 
 
 def _voted_places(texts: DataFrame, genome: Genome, k: int, min_votes: int) -> DataFrame:
-    """Per ``text_id``, the place and strand that most of its anchors vote for."""
-    runs = kmer_runs(texts.withColumn("length", F.length("bases")), k)
-    runs, genome_runs = side_by_side(runs, _genome_runs(genome, k), genome.size())
-    is_reverse = F.expr("((code ^ anchor) & 1) = 1")
-    offset = F.when(is_reverse, F.col("length") - k - F.col("offset")).otherwise(F.col("offset"))
+    """Per ``text_id``, the place and strand that most of its anchors vote for.
+
+    Votes name the place of the read's first k-mer, so that they need not carry its length.
+    """
+    runs, genome_runs = side_by_side(kmer_runs(texts, k), _genome_runs(genome, k), genome.size())
+    lengths = texts.select("text_id", F.length("bases").alias("length"))
     best_first = F.struct((-F.col("count")).alias("negated"), "place", "is_reverse")
     chrom_no = div(F.col("best.place") + PLACES_PER_CHROMOSOME // 2, PLACES_PER_CHROMOSOME)
     start_pos = F.col("best.place") - chrom_no * PLACES_PER_CHROMOSOME
@@ -200,10 +201,13 @@ def _voted_places(texts: DataFrame, genome: Genome, k: int, min_votes: int) -> D
         explode_runs(runs, k, "oriented")
         .withColumn("canonical", F.shiftright("code", 1))
         .join(_anchors(genome_runs, k).hint("shuffle_hash"), [SHARD, "canonical"])
-        .withColumns({"place": F.shiftright("anchor", 1) - offset, "is_reverse": is_reverse})
-        .groupBy("text_id", "length", "place", "is_reverse")
+        .withColumn("is_reverse", F.expr("((code ^ anchor) & 1) = 1"))
+        .withColumn("place", F.expr("(anchor >> 1) + if(is_reverse, offset, -offset)"))
+        .groupBy("text_id", "place", "is_reverse")
         .count()
         .where(F.col("count") >= min_votes)
+        .join(lengths.hint("merge"), "text_id")
+        .withColumn("place", F.expr(f"place - if(is_reverse, length - {k}, 0)"))
         .groupBy("text_id", "length")
         .agg(F.min(best_first).alias("best"))
         .select(

@@ -9,6 +9,7 @@ import pytest
 
 from strandwork.jobs.read_correction import correct_read_errors
 from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
+from strandwork.jobs.variants import call_study_variants
 from strandwork.operators import bloom
 from tests.support import canonical_kmers, fasta_lines, make_study, mirror, random_dna, rows
 
@@ -96,3 +97,12 @@ def test_reads_meet_their_anchors_as_runs(spark):
         found = rows(place_reads_on_reference(spark, study_of(spark)), "start_pos", "votes")
     assert found == [(start + 1, 80) for start in STARTS]
     assert moved["bytes"] < 15 * READ_BASES
+
+
+def test_variants_are_called_without_shuffling_a_row_per_kmer(spark):
+    other = mirror(GENOME[520])
+    study = study_of(spark, [*READS, *[GENOME[470:520] + other + GENOME[521:570]] * 3])
+    with measured(spark) as moved:
+        found = rows(call_study_variants(spark, study))
+    assert found == [("chr1", 521, GENOME[520], other, 3, 1, 5, 0.6)]
+    assert moved["bytes"] < 18 * READ_BASES
