@@ -28,7 +28,7 @@ CHUNK_BYTES = 4 << 20
 # From this length on, there are as many possible k-mers as a chunk can hold.
 LONG_K = 11
 # So much stored input makes the k-mers that one task sums.
-INPUT_BYTES_PER_TASK = 1 << 20
+INPUT_BYTES_PER_TASK = 512 << 10
 
 _TALLY_SCHEMA = "holder bigint, code bigint, kmer_count bigint"
 _RUN_TALLY_SCHEMA = f"holder bigint, {RUN_SCHEMA}, kmer_count bigint"

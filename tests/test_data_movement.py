@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from strandwork.jobs.genome_scans import reference_kmer_uniqueness
 from strandwork.jobs.read_correction import correct_read_errors
 from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
 from strandwork.jobs.variants import call_study_variants
@@ -106,3 +107,12 @@ def test_variants_are_called_without_shuffling_a_row_per_kmer(spark):
         found = rows(call_study_variants(spark, study))
     assert found == [("chr1", 521, GENOME[520], other, 3, 1, 5, 0.6)]
     assert moved["bytes"] < 18 * READ_BASES
+
+
+def test_genome_is_compared_with_its_repeats_as_runs(spark):
+    study = study_of(spark, genome=GENOME[:-1] + "N" + mirror(GENOME[:500]))
+    with measured(spark) as moved:
+        found = rows(reference_kmer_uniqueness(spark, study).drop("chrom"))
+    unique = [(start, 1000, 1000, 1) for start in range(1001, 99_001, 1000)]
+    assert found == [(1, 1000, 523, 2), *unique, (99_001, 976, 976, 1), (100_001, 477, 0, 2)]
+    assert moved["bytes"] < 12 * len(GENOME)
