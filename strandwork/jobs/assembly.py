@@ -77,7 +77,7 @@ def assemble_contigs(
 
 @keeping_last_table()
 def _unitigs(study: Study, k: int, min_count: int) -> Stored:
-    nodes = store(kmer_graph.frequent_nodes(study.reads(), k, min_count))
+    nodes = kmer_graph.frequent_nodes(study.reads(), k, min_count)
     return kmer_graph.join_unbranched(nodes, k)
 
 

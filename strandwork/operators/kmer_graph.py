@@ -10,6 +10,7 @@ Both strands are separate nodes. A *path* is a row that stands for consecutive n
 """
 
 import math
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -22,6 +23,7 @@ from strandwork.functions.kmer_codes import kmer_text, mirror_code
 from strandwork.operators.kmer_counts import count_codes
 from strandwork.plans.batches import map_chunks
 from strandwork.plans.partitions import full_width
+from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import Stored, keeping_last_table, store
 
 PATH_COLUMNS = ["head", "tail", "letters", "count_sum", "least_node", "least_mirror"]
@@ -38,17 +40,21 @@ _LINKED_SCHEMA = (
 )
 
 
-def frequent_nodes(reads: DataFrame, k: int, min_count: int) -> DataFrame:
-    """One-node paths for the k-mers seen ``min_count`` times in the reads and their mirrors."""
+def frequent_nodes(reads: DataFrame, k: int, min_count: int) -> Stored:
+    """One-node paths for the k-mers seen ``min_count`` times in the reads and their mirrors.
+
+    Only the canonical counts are written. Each is read back as two paths of twice its size.
+    """
     if k % 2 == 0:
         raise ValueError("k must be odd, so that no k-mer is its own reverse complement")
-    counts = count_codes(reads, k, above=min_count - 1)
-    strands = counts.withColumn("mirror", mirror_code("code", k)).selectExpr(
+    counts = store(count_codes(reads, k, above=min_count - 1))
+    strands = counts.rows.withColumn("mirror", mirror_code("code", k)).selectExpr(
         "kmer_count", "stack(2, code, mirror, mirror, code) AS (node, mirror)"
     )
     last_letter = kmer_text(F.col("node").bitwiseAND(3), 1)
     nodes = strands.select("node", "node", last_letter, "kmer_count", "node", "mirror")
-    return nodes.toDF(*PATH_COLUMNS)
+    sizes = {"row_count": 2 * counts.row_count, "memory_bytes": 4 * counts.memory_bytes}
+    return replace(counts, rows=nodes.toDF(*PATH_COLUMNS), **sizes)
 
 
 def entry_junction() -> Column:
@@ -78,13 +84,10 @@ def join_unbranched(paths: Stored, k: int) -> Stored:
     hold. The first deals by minimizer, which long runs of nodes share. Later ones deal by either
     end at random, which brings a third of all neighbours together, so passes are logarithmic.
     """
-    waiting = _linked(paths.rows, k)
     tasks = 1 + (paths.row_count + paths.memory_bytes // LETTERS_PER_LOAD) // PATHS_PER_TASK
     if tasks > 1:
-        tasks = max(tasks, full_width(waiting))
-    # Unlike a plain shuffle, a rebalance lets Spark split the nodes of a frequent minimizer.
-    by_minimizer = waiting.withColumn("minimizer", _minimizer("tail", k))
-    dealt = by_minimizer.hint("rebalance", tasks, "minimizer").sortWithinPartitions("minimizer")
+        tasks = max(tasks, full_width(paths.rows))
+    dealt = _linked(_ends_by_minimizer(paths.rows, k, tasks))
     is_finished = F.col("previous") == F.col("hook")
     finished = []
     while tasks:
@@ -123,11 +126,28 @@ def spell_one_strand(unitigs: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _linked(paths: DataFrame, k: int) -> DataFrame:
+def _ends_by_minimizer(paths: DataFrame, k: int, tasks: int) -> DataFrame:
+    """``at_junctions``, partitioned by the junction's ``minimizer``.
+
+    A path is shuffled once if its junctions share that, as those of most nodes do. Otherwise a
+    copy without letters goes to the junction that it runs into.
+    """
+    keyed = with_columns_once(
+        paths, entry=_minimizer("shiftright(head, 2)", k - 1), exit=_minimizer("tail", k - 1)
+    )
+    copies = (
+        keyed.withColumn("minimizer", F.explode(F.array_distinct(F.array("entry", "exit"))))
+        .withColumns({end: F.col(end) == F.col("minimizer") for end in ("entry", "exit")})
+        .withColumn("letters", F.when(F.col("entry"), F.col("letters")).otherwise(""))
+    )
+    return at_junctions(copies.repartition(tasks, "minimizer"), k).where("if(leaves, entry, exit)")
+
+
+def _linked(ends: DataFrame) -> DataFrame:
     """Tell each path its predecessor, and close each unitig with a path of no nodes."""
-    junction = Window.partitionBy("junction")
+    junction = Window.partitionBy("minimizer", "junction")
     leaves, unbranched = F.col("leaves"), F.col("unbranched")
-    ends = at_junctions(paths, k).withColumns(
+    ends = ends.withColumns(
         {
             "unbranched": (F.count_if(leaves).over(junction) == 1)
             & (F.count("*").over(junction) == 2),

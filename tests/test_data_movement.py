@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from strandwork.jobs import assembly
 from strandwork.jobs.genome_scans import reference_kmer_uniqueness
 from strandwork.jobs.read_correction import correct_read_errors
 from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
@@ -116,3 +117,10 @@ def test_genome_is_compared_with_its_repeats_as_runs(spark):
     unique = [(start, 1000, 1000, 1) for start in range(1001, 99_001, 1000)]
     assert found == [(1, 1000, 523, 2), *unique, (99_001, 976, 976, 1), (100_001, 477, 0, 2)]
     assert moved["bytes"] < 12 * len(GENOME)
+
+
+def test_nodes_are_shuffled_once_on_their_way_into_unitigs(spark):
+    with measured(spark) as moved:
+        [(bases,)] = rows(assembly.assemble_unitigs(spark, study_of(spark, [GENOME] * 3)), "bases")
+    assert bases in (GENOME, mirror(GENOME))
+    assert moved["bytes"] < 130 * len(GENOME)
