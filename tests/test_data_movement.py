@@ -124,3 +124,12 @@ def test_nodes_are_shuffled_once_on_their_way_into_unitigs(spark):
         [(bases,)] = rows(assembly.assemble_unitigs(spark, study_of(spark, [GENOME] * 3)), "bases")
     assert bases in (GENOME, mirror(GENOME))
     assert moved["bytes"] < 130 * len(GENOME)
+
+
+def test_contigs_are_joined_with_one_shuffle_of_the_nodes(spark):
+    bubble = GENOME[470:520] + mirror(GENOME[520]) + GENOME[521:570]
+    study = study_of(spark, [GENOME] * 4 + [bubble] * 3)
+    with measured(spark) as moved:
+        [(bases,)] = rows(assembly.assemble_contigs(spark, study), "bases")
+    assert bases in (GENOME, mirror(GENOME))
+    assert moved["bytes"] < 130 * len(GENOME)
