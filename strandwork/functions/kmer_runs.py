@@ -47,6 +47,20 @@ def minimizer_of(code: ColumnOrName, k: int) -> Column:
     return find_minimizers(code)
 
 
+def runs_of(bases: ColumnOrName, k: int) -> Column:
+    """An array with the ``offset``, ``size`` and ``minimizer`` of each run, for any ``k``."""
+    ship_with_tasks()
+
+    @F.arrow_udf("array<struct<offset: int, size: int, minimizer: int>>")
+    def list_runs(texts: pa.Array) -> pa.Array:
+        text_no, *fields = find_runs(texts, k)
+        bounds = np.searchsorted(text_no, np.arange(len(texts) + 1)).astype(np.int32)
+        runs = pa.StructArray.from_arrays(fields, ["offset", "size", "minimizer"])
+        return pa.ListArray.from_arrays(bounds, runs)
+
+    return list_runs(bases)
+
+
 def find_runs(texts: pa.Array, k: int) -> Runs:
     """For use inside a task: the runs of a batch; unclean k-mers have the minimizer ``UNCLEAN``."""
     words = codes_of_joined(texts, _word_size(k), "canonical")

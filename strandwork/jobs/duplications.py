@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES, reverse_complement
-from strandwork.functions.kmer_codes import MAX_K, UNCLEAN, kmer_codes
+from strandwork.functions.kmer_codes import MAX_K, UNCLEAN
+from strandwork.functions.kmer_runs import runs_of
 from strandwork.operators.genome import Genome
-from strandwork.plans.joins import lookup
+from strandwork.operators.kmer_runs import SHARD, sharded
+from strandwork.plans.partitions import width_by_input
 from strandwork.plans.projection import with_columns_once
 from strandwork.plans.scratch import materialize
 from strandwork.study import Study, StudySource
 
 TILE_BASES = 1000
-
-_KMER = ["front", "back"]
+# So many stored bytes of runs make the k-mers that one task compares.
+RUN_BYTES_PER_TASK = 512 << 10
 
 
 def find_duplicated_segments(
@@ -31,13 +33,15 @@ def find_duplicated_segments(
     """
     if not 2 <= min_length <= 2 * MAX_K:
         raise ValueError(f"min_length must lie between 2 and {2 * MAX_K}")
-    copies = materialize(_kmer_copies(Study.of(spark, study).genome, min_length))
+    copies = _kmer_copies(materialize(_runs(Study.of(spark, study).genome, min_length)), min_length)
+    lowest, highest = F.min(F.ascii("before")), F.max(F.ascii("before"))
     forks = (
-        copies.groupBy(*_KMER)
-        .agg(F.expr("count(*) > 1 AND (min(before) != max(before) OR min(before) = 'N') AS forks"))
+        copies.groupBy(SHARD, "kmer")
+        .agg(((F.count("*") > 1) & ((lowest != highest) | (lowest == ord("N")))).alias("forks"))
         .where("forks")
     )
-    edges = _edges(materialize(copies.join(lookup(forks), _KMER, "left_semi")))
+    forking = copies.join(forks.hint("shuffle_hash"), [SHARD, "kmer"], "left_semi")
+    edges = _edges(materialize(forking.drop(SHARD)))
 
     diagonal = F.expr("if(strand = '+', start_b - start_a, start_b + start_a)")
     along = Window.partitionBy("chrom_a", "chrom_b", "strand", diagonal)
@@ -54,36 +58,47 @@ def find_duplicated_segments(
     )
 
 
-def _kmer_copies(genome: Genome, k: int) -> DataFrame:
-    """Each k-mer as read on either strand: the codes of its halves, and the base ``before`` it.
+def _runs(genome: Genome, k: int) -> DataFrame:
+    """The runs of unmasked k-mers, as ``bases`` that include one more letter at either end.
 
-    A tile gives those that start after its first base, so that it sees both neighbours.
+    A tile gives the k-mers that start after its first base, so that it sees both neighbours.
     """
-    half = (k + 1) // 2
-    forward = F.regexp_replace("bases", f"[^{BASES}]", "N")
-    strands = genome.tiles(TILE_BASES, overhang=k + 1).select(
-        "chrom",
-        "tile_start",
-        F.posexplode(F.array(forward, reverse_complement(forward))).alias("is_flipped", "bases"),
-    )
-    coded = with_columns_once(
-        strands.where(F.length("bases") >= k),
-        codes=kmer_codes("bases", half, "forward"),
-        letters=F.concat(F.lit("N"), "bases").cast("binary"),
-        last=F.length("bases") - k,
+    tiles = genome.tiles(TILE_BASES, overhang=k + 1)
+    tiles = tiles.withColumn("bases", F.regexp_replace("bases", f"[^{BASES}]", "N"))
+    letters = F.concat(F.lit("N"), "bases", F.lit("N")).cast("binary")
+    return (
+        with_columns_once(tiles, letters=letters, runs=runs_of("bases", k))
+        .select("chrom", "tile_start", "letters", F.inline("runs"))
+        .withColumn("first", F.expr("greatest(offset, int(tile_start > 1))"))
+        .withColumn("last", F.expr(f"least(offset + size - 1, {TILE_BASES})"))
+        .where(f"minimizer != {UNCLEAN} AND first <= last")
+        .selectExpr(
+            "minimizer",
+            "chrom",
+            "tile_start + first AS run_start",
+            f"string(substring(letters, first + 1, last - first + {k + 2})) AS bases",
+        )
     )
+
+
+def _kmer_copies(runs: DataFrame, k: int) -> DataFrame:
+    """Each ``kmer`` as read on either strand, and the base ``before`` it.
+
+    Only the runs are shuffled; that puts all copies of a k-mer into the same ``SHARD``.
+    """
+    strands = F.array("bases", reverse_complement("bases")).cast("array<binary>")
     return (
-        coded.withColumn("at", F.expr("explode(sequence(0, last))"))
-        .withColumn("offset", F.expr("if(is_flipped = 1, last - at, at)"))
-        .where(f"offset <= {TILE_BASES} AND (offset > 0 OR tile_start = 1)")
+        sharded(runs, width_by_input(runs, RUN_BYTES_PER_TASK), F.col("minimizer"))
+        .select(SHARD, "chrom", "run_start", F.posexplode(strands).alias("is_flipped", "letters"))
+        .withColumn("last", F.length("letters") - k - 2)
+        .withColumn("at", F.expr("explode(sequence(0, last))"))
         .selectExpr(
-            "codes[at] AS front",
-            f"codes[at + {k - half}] AS back",
+            SHARD,
+            f"string(substring(letters, at + 2, {k})) AS kmer",
             "string(substring(letters, at + 1, 1)) AS before",
-            "struct(chrom, tile_start + offset AS start) AS place",
+            "struct(chrom, run_start + if(is_flipped = 1, last - at, at) AS start) AS place",
             "is_flipped",
         )
-        .where(F.least(*_KMER) != UNCLEAN)
     )
 
 
@@ -92,7 +107,7 @@ def _edges(copies: DataFrame) -> DataFrame:
     unlike = F.array_append(F.array_remove(F.lit(list(BASES)), F.col("before")), "N")
     first, second = copies.withColumn("before", F.explode(unlike)).alias("a"), copies.alias("b")
     return (
-        first.join(second.hint("merge"), [*_KMER, "before"])
+        first.join(second.hint("merge"), ["kmer", "before"])
         .where("a.place < b.place")
         .selectExpr(
             "a.place.chrom AS chrom_a",

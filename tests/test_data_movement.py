@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from strandwork.jobs import assembly
+from strandwork.jobs.duplications import find_duplicated_segments
 from strandwork.jobs.genome_scans import reference_kmer_uniqueness
 from strandwork.jobs.read_correction import correct_read_errors
 from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
@@ -133,3 +134,11 @@ def test_contigs_are_joined_with_one_shuffle_of_the_nodes(spark):
         [(bases,)] = rows(assembly.assemble_contigs(spark, study), "bases")
     assert bases in (GENOME, mirror(GENOME))
     assert moved["bytes"] < 130 * len(GENOME)
+
+
+def test_copies_are_found_without_shuffling_a_row_per_kmer(spark):
+    study = study_of(spark, genome=GENOME + "N" + mirror(GENOME[900:2100]))
+    with measured(spark) as moved:
+        found = rows(find_duplicated_segments(spark, study))
+    assert found == [("chr1", 901, "chr1", 100_002, "-", 1200)]
+    assert moved["bytes"] < 15 * len(GENOME)
