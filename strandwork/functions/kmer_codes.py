@@ -104,9 +104,9 @@ def codes_of_joined(texts: pa.Array, k: int, strand: Strand) -> np.ndarray:
 
 
 def _codes_of_digits(digits: np.ndarray, k: int, strand: Strand) -> np.ndarray:
-    codes = _rolling_codes(digits & 3, k)
+    codes = rolling_codes(digits & 3, k)
     if strand != "forward":
-        mirrored = _rolling_codes(~digits[::-1] & 3, k)[::-1]
+        mirrored = rolling_codes(~digits[::-1] & 3, k)[::-1]
         smaller = np.minimum(codes, mirrored)
         codes = smaller if strand == "canonical" else 2 * smaller + (smaller != codes)
     is_unclean, width = digits == _OTHER_LETTER, 1
@@ -116,7 +116,7 @@ def _codes_of_digits(digits: np.ndarray, k: int, strand: Strand) -> np.ndarray:
     return codes
 
 
-def _rolling_codes(digits: np.ndarray, k: int) -> np.ndarray:
+def rolling_codes(digits: np.ndarray, k: int) -> np.ndarray:
     """The code of every ``k`` consecutive digits, by doubling the packed width up to 32."""
     words = np.concatenate([digits, np.zeros(32 - k, np.uint8)])
     for width in (1, 2, 4, 8, 16):

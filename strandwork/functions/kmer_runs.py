@@ -9,12 +9,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from strandwork.functions.arithmetic import ColumnOrName
-from strandwork.functions.kmer_codes import UNCLEAN, code_lists, codes_of_joined, per_offset
+from strandwork.functions.kmer_codes import (
+    UNCLEAN,
+    code_lists,
+    codes_of_joined,
+    per_offset,
+    rolling_codes,
+)
+from strandwork.plans.batches import joined_bytes
 from strandwork.session import ship_with_tasks
 
 WORD_BASES = 10
@@ -80,9 +88,35 @@ def pack_runs(pieces: pa.Table, k: int, keep_unclean: bool = False) -> pa.Table:
     codes, first = lists.values.to_numpy(), lists.offsets.to_numpy()[text_no] + offset
     one_bit = 1 << 2 * (size.astype(np.int64) - 1)
     tail = one_bit | (codes[first + size - 1] & (one_bit - 1))
-    carried = {name: pieces[name].take(text_no) for name in pieces.column_names if name != "bases"}
     packed = {"offset": offset, "minimizer": minimizer, "head": codes[first], "tail": tail}
-    return pa.table(carried | packed)
+    return pa.table(_carried(pieces, text_no) | packed)
+
+
+def unclean_runs(pieces: pa.Table, k: int) -> pa.Table:
+    """For use inside a task: cut ``bases`` into the runs of k-mers that have no code.
+
+    These stay text. Their ``minimizer`` is taken over two bits of each character.
+    """
+    texts = pieces["bases"].combine_chunks()
+    encoded = joined_bytes(texts, b" ")
+    starts = np.append(np.flatnonzero(encoded & 0xC0 != 0x80), len(encoded))
+    digits = np.pad((encoded[starts[:-1]] * 0x9D) >> 6, (0, _word_size(k) - 1))
+    minimizers = _lowest_per_kmer(_hashed(rolling_codes(digits, _word_size(k))), k)
+    minimizers[codes_of_joined(texts, k, "forward") != UNCLEAN] = UNCLEAN
+    runs = _cut(per_offset(texts, k, minimizers), k)
+    text_no, offset, size, minimizer = (values[runs.minimizer != UNCLEAN] for values in runs)
+
+    lengths = pc.utf8_length(texts).to_numpy()
+    first = np.cumulative_sum(lengths + 1, include_initial=True)[text_no] + offset
+    widths = starts[first + size + k - 1] - starts[first]
+    content = encoded[np.repeat(starts[first], widths) + _count_within(widths)]
+    bounds = np.cumulative_sum(widths, dtype=np.int32, include_initial=True)
+    bases = pa.StringArray.from_buffers(len(widths), pa.py_buffer(bounds), pa.py_buffer(content))
+    return pa.table(_carried(pieces, text_no) | {"minimizer": minimizer, "bases": bases})
+
+
+def _carried(pieces: pa.Table, text_no: np.ndarray) -> dict[str, pa.ChunkedArray]:
+    return {name: pieces[name].take(text_no) for name in pieces.column_names if name != "bases"}
 
 
 def _count_within(sizes: np.ndarray) -> np.ndarray:

@@ -11,15 +11,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES, has_clean_kmer
 from strandwork.functions.kmer_codes import MAX_K, Strand, clean_codes, kmer_text
-from strandwork.functions.kmer_runs import RUN_SCHEMA, pack_runs
+from strandwork.functions.kmer_runs import RUN_SCHEMA, pack_runs, unclean_runs
 from strandwork.operators.kmer_runs import SHARD, explode_runs, sharded
 from strandwork.operators.kmers import code_pieces, explode_kmers
-from strandwork.plans.batches import map_chunks, split_by
+from strandwork.plans.batches import chunks_of, map_chunks, split_by
 from strandwork.plans.partitions import width_by_input
 from strandwork.plans.projection import with_columns_once
 
@@ -45,17 +46,12 @@ def count_kmers(sequences: DataFrame, k: int, by: str, above: int = 0) -> DataFr
         kmers = explode_kmers(sequences, k).withColumn("kmer_count", F.lit(1))
         return _summed(kmers, [by, "kmer"], above)
 
-    def has_no_code(text: str) -> Column:
-        return (F.octet_length(text) < k) | F.col(text).rlike(f"[^{BASES}]")
-
-    pieces = _pieces(sequences, k, by).withColumn("needs_text", has_no_code("bases"))
-    step = partial(_tally_and_pass_on, k=k)
-    tallies = map_chunks(pieces, step, f"{_TALLY_SCHEMA}, bases string", chunk_bytes=CHUNK_BYTES)
-    is_mixed = has_clean_kmer("bases", k).eqNullSafe(True)
-    kmers = explode_kmers(with_columns_once(tallies, is_mixed=is_mixed), k)
-    kmers = kmers.where(~F.col("is_mixed") | has_no_code("kmer"))
+    pieces = _pieces(sequences, k, by).withColumn("needs_text", _has_no_code("bases", k))
+    if k < LONG_K:
+        counts = _summed(_short_kmers(pieces, k), ["holder", "code", "kmer"], above)
+    else:
+        counts = _summed(_long_kmers(pieces, k), [SHARD, "holder", "code", "kmer"], above)
     kmer = F.coalesce("kmer", kmer_text("code", k)).alias("kmer")
-    counts = _summed(kmers, ["holder", "code", "kmer"], above)
     return counts.select(F.col("holder").alias(by), kmer, "kmer_count")
 
 
@@ -95,6 +91,27 @@ def _pieces(sequences: DataFrame, k: int, by: str | None) -> DataFrame:
     return code_pieces(sequences.select(holder, "bases"), k).drop("piece_start")
 
 
+def _has_no_code(text: str, k: int) -> Column:
+    return (F.octet_length(text) < k) | F.col(text).rlike(f"[^{BASES}]")
+
+
+def _short_kmers(pieces: DataFrame, k: int) -> DataFrame:
+    """Partial counts of each ``code``, or of the ``kmer`` that has none."""
+    step = partial(_tally_and_pass_on, k=k)
+    tallies = map_chunks(pieces, step, f"{_TALLY_SCHEMA}, bases string", chunk_bytes=CHUNK_BYTES)
+    is_mixed = has_clean_kmer("bases", k).eqNullSafe(True)
+    kmers = explode_kmers(with_columns_once(tallies, is_mixed=is_mixed), k)
+    return kmers.where(~F.col("is_mixed") | _has_no_code("kmer", k))
+
+
+def _long_kmers(pieces: DataFrame, k: int) -> DataFrame:
+    """As ``_short_kmers``, but already in the ``SHARD`` that sums them."""
+    step, schema = partial(_tally_all_runs, k=k), f"{_RUN_TALLY_SCHEMA}, bases string"
+    runs = map_chunks(pieces, step, schema, chunk_bytes=CHUNK_BYTES)
+    runs = runs.withColumn("minimizer", F.coalesce("minimizer", F.hash("bases")))
+    return explode_runs(explode_kmers(_dealt(runs), k), k, "forward")
+
+
 def _dealt(runs: DataFrame) -> DataFrame:
     return sharded(runs, width_by_input(runs, INPUT_BYTES_PER_TASK), F.hash("holder", "minimizer"))
 
@@ -130,6 +147,16 @@ def _tally_runs(pieces: pa.Table, k: int) -> pa.Table:
     return _repeats(pack_runs(pieces.select(["holder", "bases"]), k).drop_columns("offset"))
 
 
+def _tally_all_runs(pieces: pa.Table, k: int) -> pa.Table:
+    """The tallies of coded runs, of pieces too short for a run, and of runs that stay text."""
+    others = pieces.filter(pieces["needs_text"]).select(["holder", "bases"])
+    short = others.filter(pc.less(pc.utf8_length(others["bases"]), k))
+    # Runs of text overlap, which makes them several times as large as their pieces.
+    parts = chunks_of(iter(others.to_batches()), size=CHUNK_BYTES // 8)
+    as_text = map(_repeats, [short, *(unclean_runs(part, k) for part in parts)])
+    return pa.concat_tables([_tally_runs(pieces, k), *as_text], promote_options="permissive")
+
+
 def _repeats(rows: pa.Table) -> pa.Table:
     """The distinct rows, with the number of each as ``kmer_count``."""
     counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])

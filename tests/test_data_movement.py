@@ -7,14 +7,22 @@ from contextlib import contextmanager
 
 import pytest
 
-from strandwork.jobs import assembly
+from strandwork.jobs import assembly, kmer_counting
 from strandwork.jobs.duplications import find_duplicated_segments
 from strandwork.jobs.genome_scans import reference_kmer_uniqueness
 from strandwork.jobs.read_correction import correct_read_errors
 from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
 from strandwork.jobs.variants import call_study_variants
 from strandwork.operators import bloom
-from tests.support import canonical_kmers, fasta_lines, make_study, mirror, random_dna, rows
+from tests.support import (
+    canonical_kmers,
+    fasta_lines,
+    make_study,
+    mirror,
+    random_dna,
+    rows,
+    text_kmer_counts,
+)
 
 GENOME = random_dna(100_000, "moved")
 STARTS = range(0, len(GENOME) - 100, 50)
@@ -142,3 +150,21 @@ def test_copies_are_found_without_shuffling_a_row_per_kmer(spark):
         found = rows(find_duplicated_segments(spark, study))
     assert found == [("chr1", 901, "chr1", 100_002, "-", 1200)]
     assert moved["bytes"] < 15 * len(GENOME)
+
+
+def test_reads_and_quality_lines_are_counted_as_runs(spark):
+    qualities = [random_dna(100, n, "#,5:<?ABCDEFGHI") for n in range(1000)]
+    lines = [*READS, *READS[:99], *qualities, *qualities[:9] * 2]
+    with measured(spark) as moved:
+        found = rows(kmer_counting.count_sample_kmers(spark, study_of(spark, lines)))
+    counts = text_kmer_counts(lines, 21)
+    assert found == sorted(("s", kmer, count) for kmer, count in counts.items() if count > 2)
+    assert moved["bytes"] < 6 * 100 * len(lines)
+
+
+@pytest.mark.parametrize("k", [11, 12, 31])
+def test_runs_hold_every_kmer_of_any_text_once(spark, k):
+    mixed = [random_dna(n, n, "ACGT" * 9 + "NÉ 語😀") for n in (*range(1, 80), 2500)]
+    lines = [*mixed, "G" * 200, "N" * 200, "AC" * 99, "É" * (k - 1), "T" * k, "ACG", "ACG"]
+    found = kmer_counting.count_sample_kmers(spark, study_of(spark, lines), k=k, above=0)
+    assert dict(rows(found, "kmer", "kmer_count")) == text_kmer_counts(lines, k)
