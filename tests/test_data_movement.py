@@ -10,6 +10,7 @@ import pytest
 from strandwork.jobs import assembly, kmer_counting
 from strandwork.jobs.duplications import find_duplicated_segments
 from strandwork.jobs.genome_scans import reference_kmer_uniqueness
+from strandwork.jobs.kmer_statistics import kmer_spectrum
 from strandwork.jobs.read_correction import correct_read_errors
 from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
 from strandwork.jobs.variants import call_study_variants
@@ -168,3 +169,12 @@ def test_runs_hold_every_kmer_of_any_text_once(spark, k):
     lines = [*mixed, "G" * 200, "N" * 200, "AC" * 99, "É" * (k - 1), "T" * k, "ACG", "ACG"]
     found = kmer_counting.count_sample_kmers(spark, study_of(spark, lines), k=k, above=0)
     assert dict(rows(found, "kmer", "kmer_count")) == text_kmer_counts(lines, k)
+
+
+def test_spectrum_is_counted_where_the_runs_arrive(spark):
+    study = study_of(spark, [*READS[::2], *map(mirror, READS[1::2])])
+    with measured(spark) as moved:
+        found = dict(rows(kmer_spectrum(spark, study), "multiplicity", "distinct_kmers"))
+    counts = Counter(kmer for read in READS for kmer in canonical_kmers(read, 21))
+    assert found == Counter(counts.values())
+    assert moved["bytes"] < 4 * READ_BASES
