@@ -89,10 +89,12 @@ def _marked_windows(study: Study, window_size: int) -> tuple[DataFrame, list[str
         .agg(F.collect_set(track_no.cast("int") + len(SIGNAL_MARKS) - 1).alias("track_marks"))
     )
     middle = window_start(midpoint(), window_size).alias("window_start")
+    covered = study.fragments().groupBy("chrom", middle).count()
+    # Both have a row per window, however small the files from which Spark estimates their size.
     measured = store(
         window_composition(study.genome, window_size)
-        .join(annotated, WINDOW, "left")
-        .join(study.fragments().groupBy("chrom", middle).count(), WINDOW, "left")
+        .join(annotated.hint("merge"), WINDOW, "left")
+        .join(covered.hint("merge"), WINDOW, "left")
         .fillna(0),
         mean_count=F.zeroifnull(F.avg("count")),
     )
@@ -186,7 +188,8 @@ def _in_surroundings(stretches: DataFrame, model: HiddenMarkovModel) -> DataFram
         .groupBy("chrom")
         .applyInArrow(chain, f"{named}, prior array<double>, onward array<double>")
     )
-    return stretches.join(surroundings, keys)
+    # The stored marks compress so well that Spark would broadcast all of them in every pass.
+    return stretches.join(surroundings.hint("merge"), keys)
 
 
 def _surroundings_of(rows: pa.Table) -> Surroundings:

@@ -14,14 +14,17 @@ from strandwork.jobs.kmer_statistics import kmer_spectrum
 from strandwork.jobs.read_correction import correct_read_errors
 from strandwork.jobs.read_screening import approx_host_read_filter, place_reads_on_reference
 from strandwork.jobs.variants import call_study_variants
+from strandwork.models import genome_states
 from strandwork.operators import bloom
 from tests.support import (
     canonical_kmers,
     fasta_lines,
     make_study,
     mirror,
+    plan_text,
     random_dna,
     rows,
+    settings,
     text_kmer_counts,
 )
 
@@ -178,3 +181,20 @@ def test_spectrum_is_counted_where_the_runs_arrive(spark):
     counts = Counter(kmer for read in READS for kmer in canonical_kmers(read, 21))
     assert found == Counter(counts.values())
     assert moved["bytes"] < 4 * READ_BASES
+
+
+def test_learning_states_does_not_send_the_windows_through_the_driver(spark, monkeypatch):
+    def watch(stretches, *arguments):
+        plans.append(plan_text(stretches))
+        return add_up(stretches, *arguments)
+
+    plans, add_up = [], genome_states.sum_arrays
+    monkeypatch.setattr(genome_states, "sum_arrays", watch)
+    lines = {"genes.bed": ["chr1\t1\t900\tn\t0\t+"]}
+    reference = {"chr1.fa": fasta_lines("chr1", "A" * 2000)}
+    study = make_study(spark, reference_lines=reference, bed_lines=lines, track_lines=lines)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        found = genome_states.learn_genome_states(spark, study, states=2)
+    # The window with the only fragment's midpoint differs from all others in two marks.
+    assert rows(found, "start_pos", "end_pos") == [(1, 400), (401, 600), (601, 2000)]
+    assert plans and not any("Broadcast" in plan for plan in plans)
