@@ -16,31 +16,42 @@ from strandwork.operators.intervals import (
     merge_intervals,
 )
 from strandwork.operators.overlaps import IntervalIndex
+from strandwork.plans.partitions import width_by_input
 from strandwork.plans.scratch import materialize
 from strandwork.sinks.text import write_parts
 from strandwork.study import TARGETS, Study, StudySource
 
 # The depth from which a position of a target counts as well covered.
 GOOD_DEPTH = 30
+# A file's fragments are binned in blocks of so many bins, and a task gets so much stored input.
+BINS_PER_BLOCK = 256
+INPUT_BYTES_PER_TASK = 2 << 20
 
 
 def grid_bin_counts(spark: SparkSession, study: StudySource, *, grid_size: int = 100) -> DataFrame:
     """Spread all fragments over a grid, for a coarse coverage track that reveals hot bins.
 
-    Position ``p`` lies in bin ``p // grid_size + 1``.
+    Position ``p`` lies in bin ``p // grid_size + 1``. Bins are first summed per file, in as many
+    tasks as the input needs, so that no task has to hold the bins of a whole input split.
     """
-    bins = F.sequence(div("start_pos", grid_size) + 1, div("end_pos", grid_size) + 1)
+    fragments = Study.of(spark, study).fragments().select("file_path", *REGION_COLUMNS)
+    first, last = div("start_pos", grid_size) + 1, div("end_pos", grid_size) + 1
+    blocks = F.sequence(div(first, BINS_PER_BLOCK), div(last, BINS_PER_BLOCK))
+    lowest = F.col("block") * BINS_PER_BLOCK
+    bins = F.sequence(F.greatest(first, lowest), F.least(last, lowest + BINS_PER_BLOCK - 1))
     bin_start = (F.col("bin_no") - 1) * grid_size
     return (
-        Study.of(spark, study)
-        .fragments()
+        fragments.withColumn("block", F.explode(blocks))
+        .repartition(width_by_input(fragments, INPUT_BYTES_PER_TASK), "file_path", "chrom", "block")
         .withColumn("bin_no", F.explode(bins))
         .withColumns({"other_start": bin_start, "other_end": bin_start + grid_size - 1})
+        .groupBy("file_path", "chrom", "block", "bin_no")
+        .agg(F.count("*").alias("fragment_count"), F.sum(overlap_bases()).alias("base_count"))
         .groupBy("chrom", "bin_no")
         .agg(
-            F.count("*").alias("fragment_count"),
-            F.count_distinct("file_path").alias("file_count"),
-            F.sum(overlap_bases()).alias("base_count"),
+            F.sum("fragment_count").alias("fragment_count"),
+            F.count("file_path").alias("file_count"),
+            F.sum("base_count").alias("base_count"),
         )
     )
 

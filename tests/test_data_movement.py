@@ -7,7 +7,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from strandwork import Study
 from strandwork.jobs import assembly, kmer_counting
+from strandwork.jobs.coverage import grid_bin_counts
 from strandwork.jobs.duplications import find_duplicated_segments
 from strandwork.jobs.genome_scans import reference_kmer_uniqueness
 from strandwork.jobs.kmer_statistics import kmer_spectrum
@@ -17,6 +19,7 @@ from strandwork.jobs.variants import call_study_variants
 from strandwork.models import genome_states
 from strandwork.operators import bloom
 from tests.support import (
+    bed_line,
     canonical_kmers,
     fasta_lines,
     make_study,
@@ -198,3 +201,13 @@ def test_learning_states_does_not_send_the_windows_through_the_driver(spark, mon
     # The window with the only fragment's midpoint differs from all others in two marks.
     assert rows(found, "start_pos", "end_pos") == [(1, 400), (401, 600), (601, 2000)]
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_each_bin_of_a_file_is_held_by_one_task(spark):
+    lines = [bed_line("chr1", 100, 999_999)] * 40
+    study = make_study(spark, bed_lines={"a.bed": lines, "b.bed": lines})
+    with measured(spark) as moved:
+        spread = Study.from_frames(bed_lines=study.table("bed_lines").repartition(16))
+        found = rows(grid_bin_counts(spark, spread))
+    assert found == [("chr1", bin_no, 80, 2, 8000) for bin_no in range(2, 10_001)]
+    assert moved["bytes"] < 40 * len(found)
