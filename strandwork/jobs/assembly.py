@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from strandwork.functions.dna import fasta_entry, has_clean_kmer
 from strandwork.operators import kmer_graph
 from strandwork.operators.components import connected_components
+from strandwork.operators.graph_edits import EditedGraph
 from strandwork.operators.read_links import shared_kmer_links
-from strandwork.plans.joins import join_side, lookup
+from strandwork.plans.joins import lookup
 from strandwork.plans.scratch import Stored, keeping_last_table, materialize, store
 from strandwork.sinks.text import write_parts
 from strandwork.study import Study, StudySource
@@ -62,16 +63,18 @@ def assemble_contigs(
 
     Errors and variants add short side paths that keep unitigs apart. Each pass removes those of up
     to ``max_artefact_nodes`` nodes that lose against a better supported alternative, and joins what
-    no longer branches. Rows are as for unitigs; ``output`` gets ``contigs.fa``.
+    no longer branches. Only the first looks at the whole graph; the others look around the last
+    changes. Rows are as for unitigs; ``output`` gets ``contigs.fa``.
     """
-    paths = _unitigs(Study.of(spark, study), k, min_count)
-    while (artefacts := store(_artefacts(paths.rows, k, max_artefact_nodes))).row_count:
-        remaining = store(paths.rows.join(join_side(artefacts), "head", "left_anti"))
-        superseded = paths, artefacts, remaining
-        paths = kmer_graph.join_unbranched(remaining, k)
-        for table in superseded:
-            table.release()
-    contigs = kmer_graph.spell_one_strand(paths.rows, k)
+    graph = EditedGraph(k, _unitigs(Study.of(spark, study), k, min_count))
+    losing = _losing_ends(kmer_graph.at_junctions(graph.paths(), k), k, max_artefact_nodes)
+    artefacts = store(losing.drop("junction"))
+    while artefacts.row_count:
+        graph, changed = graph.without(artefacts)
+        artefacts.release()
+        artefacts = _artefacts_beside(changed, graph, max_artefact_nodes)
+        changed.release()
+    contigs = kmer_graph.spell_one_strand(graph.paths(), k)
     return contigs if output is None else _write_fasta(contigs, output, "contigs.fa")
 
 
@@ -81,8 +84,20 @@ def _unitigs(study: Study, k: int, min_count: int) -> Stored:
     return kmer_graph.join_unbranched(nodes, k)
 
 
-def _artefacts(paths: DataFrame, k: int, max_nodes: int) -> DataFrame:
-    """The ``head`` of every short path that is a losing dead end or the losing side of a bubble.
+@keeping_last_table()
+def _artefacts_beside(changed: Stored, graph: EditedGraph, max_nodes: int) -> Stored:
+    """The ``head`` and ``tail`` of the paths that lose now that some have changed.
+
+    A path that has held its ground can only lose at a junction of a changed one. Whether the
+    rivals there are dead ends shows at their other junctions, so those are looked at too.
+    """
+    rivals = store(graph.ends_beside(changed).select("head", "tail").distinct())
+    losing = _losing_ends(graph.ends_beside(rivals), graph.k, max_nodes)
+    return store(losing.join(graph.junctions(changed), "junction", "left_semi").drop("junction"))
+
+
+def _losing_ends(ends: DataFrame, k: int, max_nodes: int) -> DataFrame:
+    """``head``, ``tail`` and ``junction`` wherever a short path loses as a dead end or in a bubble.
 
     A dead end loses against any path beside it that goes on, is long, or has more support. Support
     is the same for a path and its mirror, so both strands are always treated alike.
@@ -93,23 +108,24 @@ def _artefacts(paths: DataFrame, k: int, max_nodes: int) -> DataFrame:
         F.least("least_node", "least_mirror").alias("tie_break"),
     )
     is_short = size <= max_nodes
-    facts = paths.select("head", "tail", is_short.alias("short"), support.alias("support"))
+    facts = ends.select(
+        "head", "tail", "junction", "leaves", is_short.alias("short"), support.alias("support")
+    )
 
     junction, side = Window.partitionBy("junction"), Window.partitionBy("junction", "leaves")
-    route = Window.partitionBy(kmer_graph.entry_junction(), kmer_graph.exit_junction(k))
+    route = Window.partitionBy("junction", "leaves", kmer_graph.exit_junction(k))
+    is_detour = F.col("leaves") & F.col("short") & (F.col("support") < F.max("support").over(route))
     leads_nowhere = F.min("leaves").over(junction) == F.max("leaves").over(junction)
     is_stub = F.col("short") & F.max("leads_nowhere").over(Window.partitionBy("head"))
     standing = F.struct((~F.col("is_stub")).alias("is_sound"), "support")
-    dead_ends = (
-        kmer_graph.at_junctions(facts, k)
-        .withColumn("leads_nowhere", leads_nowhere)
+    return (
+        facts.withColumn("leads_nowhere", leads_nowhere)
+        .withColumn("is_detour", is_detour)
         .withColumn("is_stub", is_stub)
         .withColumn("loses", F.col("is_stub") & (standing < F.max(standing).over(side)))
+        .where("loses OR is_detour")
+        .select("head", "tail", "junction")
     )
-    bubbles = facts.withColumn(
-        "loses", F.col("short") & (F.col("support") < F.max("support").over(route))
-    )
-    return dead_ends.where("loses").select("head").union(bubbles.where("loses").select("head"))
 
 
 def _write_fasta(sequences: DataFrame, output: str, name: str) -> DataFrame:

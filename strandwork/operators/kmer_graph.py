@@ -77,17 +77,20 @@ def at_junctions(paths: DataFrame, k: int) -> DataFrame:
 
 
 @keeping_last_table()
-def join_unbranched(paths: Stored, k: int) -> Stored:
+def join_unbranched(paths: Stored, k: int, may_follow: str = "true") -> Stored:
     """Join paths wherever the graph does not branch. Closed ones are marked ``is_ring``.
 
     Each pass deals the unfinished paths into tasks of bounded size, which join all neighbours they
     hold. The first deals by minimizer, which long runs of nodes share. Later ones deal by either
     end at random, which brings a third of all neighbours together, so passes are logarithmic.
+
+    If the paths are only part of a graph, the condition ``may_follow`` must tell those whose entry
+    junction has all its paths among them. No other is joined to a predecessor.
     """
     tasks = 1 + (paths.row_count + paths.memory_bytes // LETTERS_PER_LOAD) // PATHS_PER_TASK
     if tasks > 1:
         tasks = max(tasks, full_width(paths.rows))
-    dealt = _linked(_ends_by_minimizer(paths.rows, k, tasks))
+    dealt = _linked(_ends_by_minimizer(paths.rows, k, tasks), F.expr(may_follow))
     is_finished = F.col("previous") == F.col("hook")
     finished = []
     while tasks:
@@ -143,13 +146,14 @@ def _ends_by_minimizer(paths: DataFrame, k: int, tasks: int) -> DataFrame:
     return at_junctions(copies.repartition(tasks, "minimizer"), k).where("if(leaves, entry, exit)")
 
 
-def _linked(ends: DataFrame) -> DataFrame:
+def _linked(ends: DataFrame, may_follow: Column) -> DataFrame:
     """Tell each path its predecessor, and close each unitig with a path of no nodes."""
     junction = Window.partitionBy("minimizer", "junction")
     leaves, unbranched = F.col("leaves"), F.col("unbranched")
     ends = ends.withColumns(
         {
-            "unbranched": (F.count_if(leaves).over(junction) == 1)
+            "unbranched": (F.count_if(leaves & may_follow).over(junction) == 1)
+            & (F.count_if(~leaves).over(junction) == 1)
             & (F.count("*").over(junction) == 2),
             "arriving": F.max(F.when(~leaves, F.col("tail"))).over(junction),
         }
