@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType
 from strandwork.functions.arithmetic import ColumnOrName
 from strandwork.functions.kmer_codes import (
     UNCLEAN,
+    Strand,
     code_lists,
     codes_of_joined,
     per_offset,
@@ -92,6 +93,25 @@ def pack_runs(pieces: pa.Table, k: int, keep_unclean: bool = False) -> pa.Table:
     return pa.table(_carried(pieces, text_no) | packed)
 
 
+def run_codes(
+    head: np.ndarray, tail: np.ndarray, k: int, strand: Strand
+) -> tuple[np.ndarray, np.ndarray]:
+    """For use inside a task: the codes of all k-mers in clean runs, and how many each run has."""
+    head, tail = head.astype(np.int64), tail.astype(np.int64)
+    # A tail of n bases lies between 4^n and twice that, so its logarithm is safely rounded down.
+    sizes = (np.log2(tail) / 2 + 0.25).astype(np.int64) + 1
+    # With the further bases in the highest bits, a shift by the offset brings in the next ones.
+    further = (tail << (64 - 2 * sizes)) & (2**62 - 1)
+    shifts = 2 * _count_within(sizes)
+    codes = np.repeat(head, sizes) << shifts
+    codes |= np.repeat(further, sizes) >> (62 - shifts)
+    codes &= 4**k - 1
+    if strand != "forward":
+        smaller = np.minimum(codes, _mirrored(codes, k))
+        codes = smaller if strand == "canonical" else 2 * smaller + (smaller != codes)
+    return codes, sizes
+
+
 def unclean_runs(pieces: pa.Table, k: int) -> pa.Table:
     """For use inside a task: cut ``bases`` into the runs of k-mers that have no code.
 

@@ -4,7 +4,7 @@ Tasks code each chunk of reads and tally it, so a hot k-mer leaves a chunk as on
 aggregate then exchanges, sums and spills those rows. A chunk's work depends on nothing but itself.
 
 Long k-mers seldom repeat within a chunk, so they are tallied and exchanged as runs. All copies of
-a k-mer then lie in one task, where the aggregate needs no further shuffle.
+a k-mer then lie in one task, which counts them without a further shuffle.
 """
 
 from functools import partial
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from strandwork.functions.dna import BASES, has_clean_kmer
 from strandwork.functions.kmer_codes import MAX_K, Strand, clean_codes, kmer_text
-from strandwork.functions.kmer_runs import RUN_SCHEMA, pack_runs, unclean_runs
-from strandwork.operators.kmer_runs import SHARD, explode_runs, sharded
+from strandwork.functions.kmer_runs import pack_runs, unclean_runs
 from strandwork.operators.kmers import code_pieces, explode_kmers
+from strandwork.operators.run_counts import BUNDLE_SCHEMA, bucket_count, bundle_runs, sum_runs
 from strandwork.plans.batches import chunks_of, map_chunks, split_by
+from strandwork.plans.packing import repartition_packed
 from strandwork.plans.partitions import width_by_input
 from strandwork.plans.projection import with_columns_once
 
@@ -28,11 +29,11 @@ from strandwork.plans.projection import with_columns_once
 CHUNK_BYTES = 4 << 20
 # From this length on, there are as many possible k-mers as a chunk can hold.
 LONG_K = 11
-# So much stored input makes the k-mers that one task sums.
-INPUT_BYTES_PER_TASK = 512 << 10
+# So much stored input makes the runs that one task sorts.
+INPUT_BYTES_PER_TASK = 8 << 20
 
 _TALLY_SCHEMA = "holder bigint, code bigint, kmer_count bigint"
-_RUN_TALLY_SCHEMA = f"holder bigint, {RUN_SCHEMA}, kmer_count bigint"
+_ALL_RUNS_SCHEMA = f"{BUNDLE_SCHEMA}, bases string, kmer_count bigint, minimizer int"
 
 
 def count_kmers(sequences: DataFrame, k: int, by: str, above: int = 0) -> DataFrame:
@@ -50,7 +51,7 @@ def count_kmers(sequences: DataFrame, k: int, by: str, above: int = 0) -> DataFr
     if k < LONG_K:
         counts = _summed(_short_kmers(pieces, k), ["holder", "code", "kmer"], above)
     else:
-        counts = _summed(_long_kmers(pieces, k), [SHARD, "holder", "code", "kmer"], above)
+        counts = sum_runs(_all_runs(pieces, k), k, "forward", above)
     kmer = F.coalesce("kmer", kmer_text("code", k)).alias("kmer")
     return counts.select(F.col("holder").alias(by), kmer, "kmer_count")
 
@@ -67,9 +68,10 @@ def count_codes(
     keys = [by, "code"] if by else ["code"]
     if k < LONG_K:
         return _summed(chunk_tallies(sequences, k, by, strand), keys, above)
-    step = partial(_tally_runs, k=k)
-    runs = map_chunks(_pieces(sequences, k, by), step, _RUN_TALLY_SCHEMA, chunk_bytes=CHUNK_BYTES)
-    counts = _summed(explode_runs(_dealt(runs), k, strand), [SHARD, "holder", "code"], above)
+    step = partial(_tally_runs, k=k, buckets=bucket_count(sequences))
+    runs = map_chunks(_pieces(sequences, k, by), step, BUNDLE_SCHEMA, chunk_bytes=CHUNK_BYTES)
+    dealt = runs.repartition(width_by_input(runs, INPUT_BYTES_PER_TASK), "holder", "bucket")
+    counts = sum_runs(dealt, k, strand, above)
     return counts.withColumnRenamed("holder", by or "holder").select(*keys, "kmer_count")
 
 
@@ -104,16 +106,15 @@ def _short_kmers(pieces: DataFrame, k: int) -> DataFrame:
     return kmers.where(~F.col("is_mixed") | _has_no_code("kmer", k))
 
 
-def _long_kmers(pieces: DataFrame, k: int) -> DataFrame:
-    """As ``_short_kmers``, but already in the ``SHARD`` that sums them."""
-    step, schema = partial(_tally_all_runs, k=k), f"{_RUN_TALLY_SCHEMA}, bases string"
-    runs = map_chunks(pieces, step, schema, chunk_bytes=CHUNK_BYTES)
-    runs = runs.withColumn("minimizer", F.coalesce("minimizer", F.hash("bases")))
-    return explode_runs(explode_kmers(_dealt(runs), k), k, "forward")
-
-
-def _dealt(runs: DataFrame) -> DataFrame:
-    return sharded(runs, width_by_input(runs, INPUT_BYTES_PER_TASK), F.hash("holder", "minimizer"))
+def _all_runs(pieces: DataFrame, k: int) -> DataFrame:
+    """The tallied runs of codes and of text, in the tasks that sum their k-mers."""
+    buckets, tasks = bucket_count(pieces), width_by_input(pieces, INPUT_BYTES_PER_TASK)
+    step = partial(_tally_all_runs, k=k, buckets=buckets)
+    runs = map_chunks(pieces, step, _ALL_RUNS_SCHEMA, chunk_bytes=CHUNK_BYTES)
+    text_bucket = -1 - F.pmod(F.coalesce("minimizer", F.hash("bases")), F.lit(buckets))
+    runs = runs.withColumn("bucket", F.coalesce("bucket", text_bucket)).drop("minimizer")
+    task = F.pmod(F.hash("holder", "bucket"), F.lit(tasks))
+    return repartition_packed(runs.withColumn("task", task), tasks, "task")
 
 
 def _summed(tallies: DataFrame, keys: list[str], above: int) -> DataFrame:
@@ -143,18 +144,21 @@ def _tally_and_pass_on(pieces: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables([_tally(pieces, k, "forward"), repeats], promote_options="default")
 
 
-def _tally_runs(pieces: pa.Table, k: int) -> pa.Table:
-    return _repeats(pack_runs(pieces.select(["holder", "bases"]), k).drop_columns("offset"))
+def _tally_runs(pieces: pa.Table, k: int, buckets: int) -> pa.Table:
+    runs = pack_runs(pieces.select(["holder", "bases"]), k).drop_columns("offset")
+    return bundle_runs(_repeats(runs), k, buckets)
 
 
-def _tally_all_runs(pieces: pa.Table, k: int) -> pa.Table:
+def _tally_all_runs(pieces: pa.Table, k: int, buckets: int) -> pa.Table:
     """The tallies of coded runs, of pieces too short for a run, and of runs that stay text."""
     others = pieces.filter(pieces["needs_text"]).select(["holder", "bases"])
-    short = others.filter(pc.less(pc.utf8_length(others["bases"]), k))
+    short = _repeats(others.filter(pc.less(pc.utf8_length(others["bases"]), k)))
+    short = short.append_column("minimizer", pa.nulls(short.num_rows, pa.int32()))
     # Runs of text overlap, which makes them several times as large as their pieces.
     parts = chunks_of(iter(others.to_batches()), size=CHUNK_BYTES // 8)
-    as_text = map(_repeats, [short, *(unclean_runs(part, k) for part in parts)])
-    return pa.concat_tables([_tally_runs(pieces, k), *as_text], promote_options="permissive")
+    as_text = (_repeats(unclean_runs(part, k)) for part in parts)
+    tallies = [_tally_runs(pieces, k, buckets), short, *as_text]
+    return pa.concat_tables(tallies, promote_options="permissive")
 
 
 def _repeats(rows: pa.Table) -> pa.Table:

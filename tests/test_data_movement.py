@@ -41,7 +41,7 @@ pytestmark = pytest.mark.usefixtures("without_broadcast")
 
 @contextmanager
 def measured(spark):
-    """The ``bytes`` that the jobs of a block shuffle."""
+    """The ``bytes`` and ``rows`` that the jobs of a block shuffle."""
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -53,6 +53,7 @@ def measured(spark):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}:
         moved["bytes"] += store.lastStageAttempt(stage).shuffleWriteBytes()
+        moved["rows"] += store.lastStageAttempt(stage).shuffleWriteRecords()
     assert moved["bytes"] > 0
 
 
@@ -186,6 +187,15 @@ def test_spectrum_is_counted_where_the_runs_arrive(spark):
     assert moved["bytes"] < 4 * READ_BASES
 
 
+def test_spectrum_is_counted_without_a_row_per_run(spark):
+    reads = [*READS, *READS[:500], *["G" * 100] * 70]
+    with measured(spark) as moved:
+        found = rows(kmer_spectrum(spark, study_of(spark, reads)), "multiplicity", "distinct_kmers")
+    counts = Counter(kmer for read in reads for kmer in canonical_kmers(read, 21))
+    assert dict(found) == Counter(counts.values())
+    assert moved["rows"] < 3 * len(reads)
+
+
 def test_learning_states_does_not_send_the_windows_through_the_driver(spark, monkeypatch):
     def watch(stretches, *arguments):
         plans.append(plan_text(stretches))

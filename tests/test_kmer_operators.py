@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandwork.functions.kmer_codes import kmer_text
-from strandwork.operators import kmer_counts, read_links
+from strandwork.operators import kmer_counts, read_links, run_counts
 from strandwork.operators.kmer_counts import count_codes, count_codes_together, count_kmers
-from strandwork.operators.kmers import look_up
+from strandwork.operators.kmers import explode_codes, look_up
 from strandwork.operators.read_links import shared_kmer_links
 from strandwork.plans.scratch import store
 from tests.support import (
@@ -44,6 +44,14 @@ def test_counts_per_holder(reads):
     assert rows(counts) == sorted((*key, count) for key, count in COUNTS.items())
 
 
+@pytest.mark.parametrize("k, strand", [(11, "canonical"), (16, "forward"), (31, "oriented")])
+def test_a_large_bucket_of_codes_is_counted_in_steps(reads, monkeypatch, k, strand):
+    monkeypatch.setattr(run_counts, "RUNS_AT_ONCE", 2)
+    monkeypatch.setattr(kmer_counts, "bucket_count", lambda sequences: 1)
+    expected = explode_codes(reads, k, strand).groupBy("sample_key", "code").count()
+    assert rows(count_codes(reads, k, "sample_key", strand)) == rows(expected)
+
+
 def test_input_of_unknown_size_is_counted(spark):
     counts = count_codes(spark.createDataFrame(READS, SCHEMA), K, above=100)
     assert rows(counts.withColumn("code", kmer_text("code", K))) == [("C" * K, 30 * 34)]
