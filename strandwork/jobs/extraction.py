@@ -15,7 +15,7 @@ from strandwork.operators.extraction import SequenceIndex
 from strandwork.operators.samples import file_owners, only_samples
 from strandwork.plans.names import collect_per_name
 from strandwork.plans.ordering import with_row_number
-from strandwork.plans.scratch import materialize
+from strandwork.plans.scratch import materialize, materialize_compactly
 from strandwork.session import meanwhile
 from strandwork.sinks.quarantine import write_quarantine
 from strandwork.sinks.text import safe_name, write_files, write_numbered
@@ -80,7 +80,7 @@ def extract_sample_sequences(
 
     # Regions are numbered before they get their bases, so that only narrow rows are sorted.
     index = tiling.result()
-    regions = materialize(_numbered_regions(lines, owners, index))
+    regions = materialize_compactly(_numbered_regions(lines, owners, index))
     sequences = index.extract(regions).withColumn("bases", F.lower("bases"))
     if output is not None:
         _write_extraction(study, regions, sequences, output)

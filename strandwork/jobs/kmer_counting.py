@@ -20,7 +20,7 @@ from strandwork.operators.overlaps import IntervalIndex
 from strandwork.operators.samples import sample_key, sample_list, with_sample_uuid
 from strandwork.plans.names import distinct_names
 from strandwork.plans.partitions import full_width
-from strandwork.plans.scratch import materialize, new_path
+from strandwork.plans.scratch import materialize, materialize_compactly, new_path
 from strandwork.session import meanwhile
 from strandwork.sinks.text import safe_name, write_folders, write_parts
 from strandwork.sources.storage import Storage, concurrently
@@ -166,8 +166,8 @@ def write_kmer_counts(counts: DataFrame, output: str, samples: Iterable[str]) ->
     folders = {sample: safe_name(sample) for sample in samples}
     storage = Storage(counts.sparkSession)
     concurrently(storage.refuse_existing, (f"{output}/{folder}" for folder in folders.values()))
-    counts = materialize(counts)
-    write_folders(counts, output, folders, by="sample_uuid", order=["kmer"], line=count_line())
+    counts = materialize_compactly(counts)
+    write_folders(counts, output, folders, by="sample_uuid", key="kmer", line=count_line())
     return counts
 
 

@@ -8,19 +8,25 @@ whatever the size of a text.
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandwork.functions.arithmetic import ColumnOrName, column, div
+from strandwork.plans.joins import join_side
 from strandwork.plans.names import collect_per_name, distinct_names
+from strandwork.plans.packing import repartition_packed
 from strandwork.plans.partitions import full_width
+from strandwork.plans.scratch import store
 from strandwork.sources.storage import Storage, concurrently
 
-LINES_PER_TASK = 5_000_000
+# A task sorts so many lines of a few hundred characters in memory.
+LINES_PER_TASK = 1_000_000
+# Keys that share so many first characters are sorted by the same task.
+PREFIX_CHARACTERS = 4
 # The characters that Spark escapes in the name of a partition's folder.
 _PARTITION_ESCAPES = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
 
@@ -40,22 +46,16 @@ def write_numbered(
     lines. That tells every line its task, so this writer reads its rows only once. A value with no
     lines gets an empty folder.
     """
-    spark = rows.sparkSession
-    storage = Storage(spark)
-    names, counts = zip(*sorted(collect_per_name(sizes)) or [("", 1)])
-    total = max(sum(counts), 1)
-    places = pa.table({by: names, "_before": [0, *accumulate(counts[:-1])]})
-    tasks = max(min(full_width(rows), total), total // LINES_PER_TASK)
-    task = div(F.col("_before") + F.col(number) - 1, math.ceil(total / tasks))
+    storage = Storage(rows.sparkSession)
+    counts = dict(collect_per_name(sizes))
     (
-        rows.join(F.broadcast(spark.createDataFrame(places)), by)
-        .repartitionById(tasks, task.cast("int"))
+        _dealt_in_order(rows, by, number, counts, kept=[by, number, line.alias("line")])
         .sortWithinPartitions(by, number)
-        .select(by, line.alias("line"))
+        .select(by, "line")
         .write.partitionBy(by)
         .text(storage.resolve(output))
     )
-    empty = (_escaped(_PARTITION_ESCAPES, name) for name, count in zip(names, counts) if not count)
+    empty = (_escaped(_PARTITION_ESCAPES, name) for name, count in counts.items() if not count)
     concurrently(storage.make_folder, (f"{output}/{by}={name}" for name in empty))
 
 
@@ -65,15 +65,27 @@ def write_folders(
     folders: Mapping[str, str],
     *,
     by: str,
-    order: Sequence[str],
+    key: str,
     line: Column,
 ) -> None:
     """Write one folder of parts per value of a column; ``folders`` maps values to their names.
 
-    A value without rows gets an empty folder.
+    Lines are sorted by ``key``, a non-null text whose beginnings vary, such as a k-mer. They are
+    only spelled out once they are in order. A value without rows gets an empty folder.
     """
-    texts = rows.select(F.col(by).alias("_name"), *order, line.alias("_line"))
-    _write_named(texts, output, folders, order, plain=False)
+
+    def in_order(numbered: DataFrame) -> DataFrame:
+        kept = numbered.drop("_name").columns
+        texts = numbered.withColumn("_prefix", F.left(key, F.lit(PREFIX_CHARACTERS)))
+        so_far = F.sum("count").over(Window.partitionBy("text_no").orderBy("_prefix"))
+        sizes = texts.groupBy("text_no", "_prefix").count()
+        ends = store(sizes.select("text_no", "_prefix", so_far.alias("_last")))
+        counts = dict(collect_per_name(ends.rows.groupBy("text_no").max("_last")))
+        placed = texts.join(join_side(ends), ["text_no", "_prefix"])
+        dealt = _dealt_in_order(placed, "text_no", "_last", counts, kept)
+        return dealt.sortWithinPartitions("text_no", key).withColumn("_line", line)
+
+    _write_named(rows.withColumnRenamed(by, "_name"), output, folders, in_order, plain=False)
 
 
 def write_parts(
@@ -91,7 +103,7 @@ def write_parts(
     should have a text, even an empty one.
     """
     texts, paths = _named_texts(rows, name, order, line, also)
-    _write_named(texts, output, paths, order, plain=False)
+    _write_named(texts, output, paths, _by_range(order), plain=False)
 
 
 def write_files(
@@ -105,7 +117,7 @@ def write_files(
 ) -> None:
     """``write_parts`` with one plain file per name, made by joining the finished parts in order."""
     texts, paths = _named_texts(rows, name, order, line, also)
-    _write_named(texts, output, paths, order, plain=True)
+    _write_named(texts, output, paths, _by_range(order), plain=True)
 
 
 def safe_name(name: str) -> str:
@@ -123,6 +135,26 @@ def _escaped(characters: str, name: str) -> str:
     return re.sub(characters, lambda found: f"%{ord(found[0]):02X}", name)
 
 
+def _dealt_in_order(
+    rows: DataFrame, by: str, number: str, sizes: Mapping[str | int, int], kept: list[ColumnOrName]
+) -> DataFrame:
+    """Deal the texts, end to end, into equal tasks by the ``number`` of each line in its text."""
+    names = sorted(sizes)
+    *before, total = accumulate(map(sizes.get, names), initial=0)
+    if not total:
+        return rows.select(*kept)
+    places = rows.sparkSession.createDataFrame(pa.table({by: names, "_before": before}))
+    tasks = max(min(full_width(rows), total), total // LINES_PER_TASK)
+    task = div(F.col("_before") + F.col(number) - 1, math.ceil(total / tasks))
+    placed = rows.join(F.broadcast(places), by).select(*kept, task.alias("_task"))
+    return repartition_packed(placed, tasks, "_task")
+
+
+def _by_range(order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    keys = "text_no", *order
+    return lambda texts: texts.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def _named_texts(
     rows: DataFrame, name: ColumnOrName, order: Sequence[str], line: Column, also: DataFrame | None
 ) -> tuple[DataFrame, dict[str, str]]:
@@ -135,7 +167,7 @@ def _write_named(
     texts: DataFrame,
     output: str,
     paths: Mapping[str, str],
-    order: Sequence[str],
+    in_order: Callable[[DataFrame], DataFrame],
     plain: bool,
 ) -> None:
     """Write all texts in one job to a staging folder, then move each to its own name."""
@@ -152,8 +184,7 @@ def _write_named(
     )
     texts = texts.join(F.broadcast(spark.createDataFrame(numbering)), "_name")
     (
-        texts.repartitionByRange("text_no", *order)
-        .sortWithinPartitions("text_no", *order)
+        in_order(texts)
         .select("text_no", "_line")
         .write.partitionBy("text_no")
         .option("maxRecordsPerFile", 0)
